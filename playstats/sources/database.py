@@ -1,0 +1,98 @@
+"""A warehouse in an outside SQL database, reached over JDBC. Layers are schemas there."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playstats.sources.tables import Table
+
+# Standard SQL types for Spark's.
+_SQL_TYPES = {
+    "string": "VARCHAR(32000)",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+}
+_UNBOUNDED_TEXT = ("raw_data", "raw_text", "payload")
+
+
+class DatabaseWarehouse:
+    """Creates, appends to, replaces and reads tables. Merges need a `FolderWarehouse`.
+
+    Credentials belong in the URL, and the database's JDBC jar on Spark's class path.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, max_connections: int = 16):
+        self.spark = spark
+        self._url = url
+        self._options = {"url": url, "numPartitions": str(max_connections), "preferTimestampNTZ": "true"}
+
+    def create_layer(self, layer: str) -> None:
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            if not catalog.getSchemas(None, _as_stored(catalog, layer)).next():
+                connection.createStatement().execute(f"CREATE SCHEMA {layer}")
+
+    def create(self, table: Table) -> None:
+        """Create the table, empty, unless it exists."""
+        self.create_layer(table.layer)
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            found = catalog.getTables(None, _as_stored(catalog, table.layer), _as_stored(catalog, table.name), None)
+            if not found.next():
+                columns = ", ".join(f"{name} {self._sql_type(name, kind)}" for name, kind in table.columns.items())
+                connection.createStatement().execute(f"CREATE TABLE {table} ({columns}, load_id VARCHAR(100))")
+
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        rows = self.spark.read.format("jdbc").options(**self._options, dbtable=str(table)).load()
+        rows = table.conform(rows.toDF(*(name.lower() for name in rows.columns)))
+        return rows if where is None else rows.where(where)
+
+    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add rows. Repeating a load under the same `load_id` first takes back its earlier rows."""
+        self.create(table)
+        if load_id:
+            self._delete(table, "load_id = ?", load_id)
+        loaded = table.conform(rows).withColumn("load_id", F.lit(load_id or uuid.uuid4().hex))
+        loaded.write.format("jdbc").options(**self._options, dbtable=str(table)).mode("append").save()
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Load `rows`, then delete the former rows. In between, readers see both."""
+        load_id = uuid.uuid4().hex
+        self.append(table, rows, load_id)
+        self._delete(table, "load_id <> ?", load_id)
+
+    def _delete(self, table: Table, condition: str, load_id: str) -> None:
+        with self._connect() as connection:
+            statement = connection.prepareStatement(f"DELETE FROM {table} WHERE {condition}")
+            statement.setString(1, load_id)
+            statement.executeUpdate()
+
+    def _sql_type(self, name: str, kind: str) -> str:
+        """Payloads get the database's own type for long text, which Spark's dialects know."""
+        if name not in _UNBOUNDED_TEXT:
+            return _SQL_TYPES[kind]
+        sql = self.spark._jvm.org.apache.spark.sql
+        known = sql.jdbc.JdbcDialects.get(self._url).getJDBCType(sql.types.DataTypes.StringType)
+        return known.get().databaseTypeDefinition() if known.isDefined() else "TEXT"
+
+    @contextmanager
+    def _connect(self) -> Iterator:
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self._url)
+        try:
+            yield connection
+            if not connection.getAutoCommit():
+                connection.commit()
+        finally:
+            connection.close()
+
+
+def _as_stored(catalog, name: str) -> str:
+    """An unquoted name in the case that the database's catalog lists it in."""
+    return name.upper() if catalog.storesUpperCaseIdentifiers() else name
