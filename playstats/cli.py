@@ -8,19 +8,21 @@ import signal
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats import loads
-from playstats.operators import delivery, publishing, rollups
-from playstats.operators.catalog import current_catalog
+from playstats import loads, schemas, verification
+from playstats.locations import Location
+from playstats.operators import charts, delivery, publishing, rollups
+from playstats.operators.catalog import as_snapshot, first_available, unique_tracks
 from playstats.plans.registry import PLANS
 from playstats.session import build_session
 from playstats.sources import tables
-from playstats.sources.dataset import Dataset
+from playstats.sources.parquet import read_parquet, stream_parquet
 from playstats.sources.snapshots import read_newest_snapshots
-from playstats.sources.topics import PLAY_TOPIC, Intake, open_topics
+from playstats.sources.topics import Intake, open_topics
 from playstats.sources.warehouse import open_warehouse, set_up
 from playstats.streaming import queries, supervision
 from playstats.streaming.job import LIVE, StreamJob, StreamSettings
@@ -39,6 +41,14 @@ STREAMS = {
     "dedupe": (queries.unique_events, queries.set_aside_messages),
 }
 
+_PLACES = {
+    "data": "folder of input tables",
+    "listens": "Parquet folder of player reports",
+    "topics": "kafka://host:port, or a folder",
+    "warehouse": "a folder, or a jdbc: URL",
+    "checkpoints": "shared folder for the queries' positions and state",
+}
+
 
 def setup(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Create the warehouse's layers and core tables. Safe to repeat."""
@@ -46,16 +56,30 @@ def setup(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Load the newest JSON snapshot of the first usable root into the track catalog table."""
-    entries = read_newest_snapshots(spark, dict(enumerate(arguments.roots, 1)))
+    """Load the track catalog from the first source that has tracks: snapshot roots, chart, built-in list."""
+    sources = [read_newest_snapshots(spark, {rank: root}) for rank, root in enumerate(arguments.roots, 1)]
+    if arguments.charts:
+        responses = read_parquet(Location(spark, arguments.charts), schemas.CHART_RESPONSE)
+        sources.append(as_snapshot(charts.chart_entries(charts.newest_response(responses)), "chart"))
+    if arguments.builtin:
+        sources.append(as_snapshot(read_parquet(Location(spark, arguments.builtin), schemas.TRACK), "builtin"))
+    entries = first_available(*sources)
+    if entries.isEmpty():
+        raise SystemExit("No source has any tracks; the stored catalog is unchanged")
     loads.refresh_catalog(open_warehouse(spark, arguments.warehouse), entries)
 
 
 def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Publish a dataset's player reports to the play and skip topics."""
-    data = Dataset(spark, arguments.data)
-    events = publishing.events_from_listens(data.table("listens"), current_catalog(data.table("catalog_entries")))
-    open_topics(spark, arguments.topics).publish(publishing.route_events(events, "listen_id"))
+    """Complete player reports from the warehouse's catalog and publish them to the play and skip topics."""
+    topics, warehouse = open_topics(spark, arguments.topics), open_warehouse(spark, arguments.warehouse)
+    listens, tracks = Location(spark, arguments.listens), unique_tracks(warehouse.read(tables.TRACK_CATALOG))
+    if arguments.checkpoints:
+        settings = StreamSettings(interval=None if arguments.once else arguments.interval)
+        starter = partial(queries.published_events, listens=stream_parquet(listens, schemas.LISTEN), catalog=tracks)
+        _run_until_interrupted(StreamJob(topics, warehouse, arguments.checkpoints, settings), [starter])
+    else:
+        events = publishing.events_from_listens(read_parquet(listens, schemas.LISTEN), tracks)
+        topics.publish(publishing.route_events(events, "listen_id"))
 
 
 def peek(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -73,11 +97,18 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         lateness=arguments.lateness,
     )
     topics, warehouse = open_topics(spark, arguments.topics), open_warehouse(spark, arguments.warehouse)
-    stop = Event()
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stop.set())
     starters = [starter for name in dict.fromkeys(arguments.jobs) for starter in STREAMS[name]]
-    supervision.run(StreamJob(topics, warehouse, arguments.checkpoints, settings), starters, stop)
+    _run_until_interrupted(StreamJob(topics, warehouse, arguments.checkpoints, settings), starters)
+
+
+def _run_until_interrupted(job: StreamJob, starters: Sequence[supervision.Starter]) -> None:
+    stop = Event()
+    former = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        supervision.run(job, starters, stop)
+    finally:
+        for number, handler in former.items():
+            signal.signal(number, handler)
 
 
 def replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -87,34 +118,36 @@ def replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Print the core tables' row counts, the newest artist rows and the busiest track rows."""
+    """Print the core tables' row counts, the newest artist rows, the busiest track rows and the rollup tests."""
     warehouse = open_warehouse(spark, arguments.warehouse)
-    loads.table_counts(warehouse).show()
+    verification.table_counts(warehouse).show()
     rollups.newest_rows(warehouse.read(tables.AGG_ARTIST_PLAYS)).show()
     rollups.busiest_rows(warehouse.read(tables.AGG_TRACK_PLAYS)).show()
+    verification.rollup_tests(warehouse).show(truncate=False)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a plan over a dataset, and print its first rows or save them all."""
     plan = PLANS[arguments.plan]
-    result = plan(spark, arguments.data, **plan_settings(plan, arguments.set))
+    result = plan(spark, arguments.data, **plan_settings(plan, dict(arguments.set)))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=40)
 
 
-def plan_settings(plan: Callable[..., DataFrame], assignments: Sequence[str]) -> dict:
-    """Read `name=value` texts as the types that the plan declares: ISO times, seconds, text or JSON."""
+def plan_settings(plan: Callable[..., DataFrame], texts: dict[str, str]) -> dict[str, object]:
+    """Read settings as the types that the plan declares: ISO times, seconds, text, or else JSON."""
     parameters = dict(list(inspect.signature(plan).parameters.items())[2:])
     readers = {datetime: datetime.fromisoformat, timedelta: _seconds, str: str}
     settings = {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
+    for name, text in texts.items():
         if name not in parameters:
             raise SystemExit(f"{plan.__name__} has no setting {name!r}; it has: {', '.join(parameters) or 'none'}")
         declared = parameters[name].annotation
         kind = typing.get_args(declared)[0] if type(None) in typing.get_args(declared) else declared
+        if kind is StreamSettings:
+            raise SystemExit("For live settings, use the command `stream`")
         settings[name] = None if text == "null" else readers.get(kind, json.loads)(text)
     return settings
 
@@ -123,22 +156,25 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
     parser = argparse.ArgumentParser(prog="playstats", description="Analytics for music play events.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    parser.add_argument("--conf", help="a Spark setting", **assignments)
     commands = parser.add_subparsers(required=True, metavar="command")
-    places = {
-        "data": "folder of input tables",
-        "topics": "kafka://host:port, or a folder",
-        "warehouse": "a folder, or a jdbc: URL",
-        "checkpoints": "shared folder for the queries' positions and state",
-    }
 
     def command(action: Callable, *needs: str) -> argparse.ArgumentParser:
         options = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         for name in needs:
-            options.add_argument(f"--{name}", required=True, help=places[name])
+            options.add_argument(f"--{name}", required=True, help=_PLACES[name])
         return options
 
     def duration(options: argparse.ArgumentParser, name: str, purpose: str) -> None:
@@ -146,23 +182,33 @@ def build_parser() -> argparse.ArgumentParser:
         text = f"{purpose} (default {default.total_seconds():.0f})"
         options.add_argument(f"--{name}", type=_seconds, default=default, metavar="SECONDS", help=text)
 
+    def trigger(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--once", action="store_true", help="process what is there, then stop")
+        duration(options, "interval", "time between batches")
+
     command(setup, "warehouse")
-    command(catalog, "warehouse").add_argument("roots", nargs="+", help="snapshot roots, most trusted first")
-    command(publish, "data", "topics")
+
+    options = command(catalog, "warehouse")
+    options.add_argument("roots", nargs="+", help="folders of JSON snapshots, most trusted first")
+    options.add_argument("--charts", help="Parquet folder of chart responses, used if no root has tracks")
+    options.add_argument("--builtin", help="Parquet file of tracks, the last resort")
+
+    options = command(publish, "listens", "warehouse", "topics")
+    options.add_argument("--checkpoints", help="keep publishing new reports, saving the position in this folder")
+    trigger(options)
 
     options = command(peek, "topics")
-    options.add_argument("--topic", default=PLAY_TOPIC)
+    options.add_argument("--topic", default=schemas.PLAY_TOPIC)
     options.add_argument("--count", type=int, default=5)
 
     options = command(stream, "topics", "warehouse", "checkpoints")
     options.add_argument("jobs", nargs="+", choices=STREAMS)
     options.add_argument("--start", choices=("latest", "earliest"), default=LIVE.intake.start, help="on a first start")
-    options.add_argument("--once", action="store_true", help="process what is there, then stop")
     options.add_argument(
         "--max-messages", type=int, default=LIVE.intake.max_messages, help="per batch from a broker; 0 for no cap"
     )
     options.add_argument("--max-files", type=int, help="per batch from a folder")
-    duration(options, "interval", "time between batches")
+    trigger(options)
     duration(options, "window", "length of a rollup window")
     duration(options, "lateness", "how long a window waits for late events")
 
@@ -171,7 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(run, "data")
     options.add_argument("plan", choices=PLANS, metavar="plan", help="see the command `plans`")
-    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the plan")
+    options.add_argument("--set", help="a setting of the plan", **assignments)
     options.add_argument("--output", help="new folder for the result, as Parquet")
 
     commands.add_parser("plans", help="List the plans that `run` knows.").set_defaults(action=None)
@@ -186,4 +232,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playstats").setLevel(logging.INFO)
-    arguments.action(build_session(arguments.master), arguments)
+    with build_session(arguments.master, dict(arguments.conf)) as spark:
+        arguments.action(spark, arguments)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playstats.functions.numbers import quotient
+from playstats.functions.numbers import finite, quotient
 
 # A play is full from 80% of the track on; a skip within the first 30 seconds is early.
 FULL_LISTEN_PERCENT = 80
@@ -34,12 +34,42 @@ def round_binary(value: Column) -> Column:
 
 
 def rounded_ratio(total: Column, count: Column) -> Column:
-    """An integer or decimal `total` over `count`, to three places with halves away from zero.
+    """An integer `total` over `count`, to three places with halves away from zero. Null if `count` is 0."""
+    return _round_mean(total * 2000, count)
 
-    The division is exact, so a true tie is always seen as one. Null if `count` is 0.
+
+def rate_sums(rate: Column) -> dict[str, Column]:
+    """Aggregates from which `mean_rate` gets the exact mean. Those of several groups can be added up.
+
+    A sum of doubles depends on row order, and a sum of decimals is slow. So each rate is taken as the
+    decimal it prints as and cut into whole numbers: its thousandths and, for the rare rate that has
+    more than three places, two runs of the digits after them. NaN and infinities count as null.
     """
-    half_steps = quotient((total * 2000).cast("bigint"), F.nullif(count, F.lit(0)))
-    return (half_steps - quotient(half_steps, 2)) / 1000
+    rate = finite(rate)
+    nearest = F.rint(rate * 1000)
+    digits = F.when(nearest / 1000 != rate, rate.try_cast("decimal(28, 18)") * 10**18)
+    return {
+        "rate_count": F.count(rate),
+        "rate_thousandths": F.sum(F.coalesce(quotient(digits, 10**15).cast("double"), nearest)),
+        "rate_places_4_to_10": F.sum(quotient(digits % 10**15, 10**8)),
+        "rate_places_11_to_18": F.sum((digits % 10**8).cast("bigint")),
+    }
+
+
+def mean_rate() -> Column:
+    """The mean behind the columns of `rate_sums`, to three places with halves away from zero."""
+    thousandths = F.col("rate_thousandths")
+    finer = F.col("rate_places_4_to_10").cast("decimal(19, 0)") * 10**8 + F.col("rate_places_11_to_18")
+    digits = finer + thousandths.try_cast("decimal(18, 0)") * 10**15
+    half_thousandths = F.coalesce(quotient(digits, 10**15 // 2).cast("double"), thousandths * 2)
+    return _round_mean(half_thousandths, F.col("rate_count"))
+
+
+def _round_mean(half_thousandths: Column, count: Column) -> Column:
+    """Doubles hold whole numbers below 2^53 exactly, so a true tie is always seen as one."""
+    shifted = half_thousandths + F.signum(half_thousandths) * count
+    thousandths = F.try_divide(shifted - F.try_mod(shifted, count * 2), count * 2)
+    return thousandths / 1000 + 0.0
 
 
 def is_full_listen(played_ms: Column, duration_ms: Column) -> Column:

@@ -4,53 +4,80 @@
 text as the only item of a list, followed by a closing flag, makes it check both ends in one pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playstats.schemas import Columns, ddl
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
+# The types that a JSON value can fail to have. A string column takes any value, as its JSON text.
+_CHECKED_TYPES = ("int", "double", "boolean")
 
 
-def enclose(text: Column) -> Column:
-    """The text inside the list and closing flag that `parse_enclosed` expects."""
-    return F.concat(F.lit('{"enclosed":['), text, F.lit('],"closed":true}'))
+def parse_object(text: Column, keys: Columns) -> Column:
+    """A struct of the given keys, or null unless the text is a JSON object.
 
+    An absent or mistyped value nulls only its own field, and of a repeated key the last one counts.
+    """
 
-def parse_enclosed(enclosed: Column, kind: str) -> Column:
-    """Parse enclosed text. The result's `flawed` field repeats the text if a value did not fit."""
-    return F.from_json(enclosed, f"enclosed array<{kind}>, closed boolean, flawed string", _OPTIONS)
+    def fields(parsed: Column) -> Column:
+        found = parsed["items"][0]
+        return F.when(_is_one_value(parsed), F.when(parsed["flawed"].isNull(), found).otherwise(recheck(found)))
 
+    def recheck(found: Column) -> Column:
+        # Where the last value of a repeated key is mistyped, `from_json` keeps an earlier one. The
+        # few texts with a mistyped value are therefore read again, without types.
+        untyped = {key: "variant" for key, kind in keys.items() if kind in _CHECKED_TYPES}
 
-def is_single_value(parsed: Column) -> Column:
-    """Whether the text behind a result of `parse_enclosed` was exactly one value."""
-    return F.coalesce(parsed["closed"] & (F.size(parsed["enclosed"]) == 1), F.lit(False))
+        def confirmed(key: str, last: Column) -> Column:
+            if key not in untyped:
+                return found[key]
+            return F.when(F.to_json(last[key]).try_cast(keys[key]) == found[key], found[key])
 
+        if not untyped:
+            return found
+        last_values = F.get(_parse(text, f"struct<{ddl(untyped)}>")["items"], 0)
+        checked = _using(last_values, lambda last: F.struct(*(confirmed(key, last).alias(key) for key in keys)))
+        return F.when(found.isNotNull(), checked)
 
-def single_value(parsed: Column) -> Column:
-    """The value in a result of `parse_enclosed`, or null unless there was exactly one."""
-    return F.when(is_single_value(parsed), F.get(parsed["enclosed"], 0))
+    return _using(_parse(text, f"struct<{ddl(keys)}>"), fields)
 
 
 def is_json(text: Column) -> Column:
     """Whether text is valid JSON of any kind. Objects are only skimmed, which is cheaper."""
-
-    def parses_as(kind: str) -> Column:
-        return F.exists(F.array(parse_enclosed(enclose(text), kind)), is_single_value)
-
-    return F.when(text.startswith("{"), parses_as("struct<unused string>")).otherwise(parses_as("string"))
+    as_object, as_anything = (_using(_parse(text, kind), _is_one_value) for kind in ("struct<unused string>", "string"))
+    return F.when(text.startswith("{"), as_object).otherwise(as_anything)
 
 
 def json_type(value: Column) -> Column:
     """The JSON name for the type of a variant value."""
     kind = F.schema_of_variant(value)
     return (
-        F.when(kind == "VOID", "null")
-        .when(kind == "STRING", "string")
+        F.when(kind == "STRING", "string")
         .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
         .when(kind.startswith("OBJECT"), "object")
         .when(kind.startswith("ARRAY"), "array")
         .otherwise("number")
     )
+
+
+def _parse(text: Column, kind: str) -> Column:
+    """A struct of the `items` in the text, the `closed` flag, and `flawed`, set if a value did not fit."""
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    return F.from_json(enclosed, f"items array<{kind}>, closed boolean, flawed string", _OPTIONS)
+
+
+def _is_one_value(parsed: Column) -> Column:
+    return F.coalesce(parsed["closed"] & (F.size(parsed["items"]) == 1), F.lit(False))
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]

@@ -1,9 +1,7 @@
 """Batch loads that keep warehouse tables current. Every one of them is safe to repeat."""
 
 import logging
-from collections.abc import Iterable
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,56 +12,38 @@ from playstats.operators import catalog, charts, rollups
 from playstats.operators.events import event_fingerprint, with_event_time, with_play_date
 from playstats.operators.payloads import decode_events, decode_plays, validate_events
 from playstats.operators.relational import join_null_safe
-from playstats.scratch import cached, materialize
+from playstats.scratch import cached, materialize, materialized
 from playstats.sources import tables
-from playstats.sources.warehouse import FolderWarehouse, Warehouse
+from playstats.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 ROLLUPS = (
-    (tables.AGG_ARTIST_PLAYS, rollups.artist_plays),
-    (tables.AGG_TRACK_PLAYS, rollups.track_plays),
-    (tables.AGG_DEVICE_STATS, rollups.device_stats),
-)
-_ROLLUP_INPUT = sorted(
-    {*rollups.ARTIST_KEYS, *rollups.TRACK_KEYS, *rollups.DEVICE_KEYS}
-    | {"event_time", "user_id", "skipped", "completion_rate"}
+    (tables.AGG_ARTIST_PLAYS, rollups.BY_ARTIST),
+    (tables.AGG_TRACK_PLAYS, rollups.BY_TRACK),
+    (tables.AGG_DEVICE_STATS, rollups.BY_DEVICE),
 )
 
 
 def append_rollups(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
     """Add the artist, track and device rollups of a batch of plays to their tables."""
     for table, rollup in ROLLUPS:
-        warehouse.append(table, table.clustered(rollup(plays)), load_id)
+        warehouse.append(table, table.clustered(rollup.of(plays)), load_id)
 
 
 def rebuild_rollups(warehouse: Warehouse, raw: DataFrame, window: timedelta = rollups.WINDOW) -> None:
     """Replace the three rollup tables with what the raw payloads give, decoding those once."""
-    plays = materialize(decode_plays(raw, "raw_data").select(*_ROLLUP_INPUT))
-    for table, rollup in ROLLUPS:
-        warehouse.replace(table, rollup(plays, window))
-
-
-def table_counts(warehouse: Warehouse, counted: Iterable[tables.Table] = tables.CORE_TABLES) -> DataFrame:
-    """Each table's rows, and how many of them carry a load time."""
-
-    def count(table: tables.Table) -> DataFrame:
-        stamp = "loaded_at" if "loaded_at" in table.columns else "consumed_at"
-        return warehouse.read(table).agg(
-            F.lit(table.layer).alias("layer"),
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count(stamp).alias("stamped_rows"),
-        )
-
-    return reduce(DataFrame.unionByName, map(count, counted))
+    fields = sorted({field for _, rollup in ROLLUPS for field in rollup.fields})
+    with materialized(decode_plays(raw, "raw_data", fields).select("event_time", *fields)) as plays:
+        for table, rollup in ROLLUPS:
+            warehouse.replace(table, rollup.of(plays, window))
 
 
 def screen_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     """Replace the tables of valid events and rejected messages, checking each payload once."""
     rejected = F.col("reject_reason").isNotNull()
-    judged = validate_events(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
-    with cached(judged):
+    kept_only_if_rejected = {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
+    with cached(validate_events(messages).withColumns(kept_only_if_rejected)) as judged:
         warehouse.replace(tables.VALID_EVENTS, judged.where(~rejected))
         warehouse.replace(tables.REJECTED_MESSAGES, judged.where(rejected))
 
@@ -76,14 +56,14 @@ def refresh_catalog(warehouse: Warehouse, entries: DataFrame) -> None:
     logger.info("Loaded %d tracks from %s", warehouse.read(tables.TRACK_CATALOG).count(), snapshot)
 
 
-def upsert_chart_tracks(warehouse: FolderWarehouse, responses: DataFrame) -> None:
+def upsert_chart_tracks(warehouse: Warehouse, responses: DataFrame) -> None:
     """Bring the chart track table up to date with more responses."""
     warehouse.create(tables.CHART_TRACKS)
     known = warehouse.read(tables.CHART_TRACKS)
     warehouse.replace(tables.CHART_TRACKS, charts.merge_chart_tracks(known, charts.chart_entries(responses)))
 
 
-def merge_plays(warehouse: FolderWarehouse, copies: DataFrame) -> None:
+def merge_plays(warehouse: Warehouse, copies: DataFrame) -> None:
     """Merge rows of `payload` text and `arrived_at` into the staging table of one row per event.
 
     The copy that arrived last wins, and then the greatest payload, so the order of loads does not
@@ -92,16 +72,15 @@ def merge_plays(warehouse: FolderWarehouse, copies: DataFrame) -> None:
     staged, quarantine = tables.STAGED_PLAYS, tables.UNIDENTIFIED_PAYLOADS
     warehouse.create(staged)
     warehouse.create(quarantine)
-    keyed = materialize(decode_events(copies, "payload", ["event_id"]))
-    identified = F.col("event_id").isNotNull()
-
-    unidentified = quarantine.conform(keyed.where(~identified))
-    warehouse.append(quarantine, unidentified.exceptAll(warehouse.read(quarantine)))
+    identified, arrival = F.col("event_id").isNotNull(), F.col("arrived_at")
+    with materialized(decode_events(copies, "payload", ["event_id"])) as keyed:
+        unidentified = quarantine.conform(keyed.where(~identified))
+        warehouse.append(quarantine, unidentified.exceptAll(warehouse.read(quarantine)))
 
-    arrival = F.col("arrived_at")
-    incoming = _latest_copies(keyed.where(identified).withColumns({"first_seen": arrival, "last_seen": arrival}))
-    known = warehouse.read(staged).select(*incoming.columns).join(incoming, "event_id", "left_semi")
-    warehouse.upsert(staged, decode_plays(_latest_copies(known.unionByName(incoming)), "payload"))
+        incoming = keyed.where(identified).withColumns({"first_seen": arrival, "last_seen": arrival}).drop("arrived_at")
+        known = warehouse.read(staged).join(incoming.select("event_id").distinct(), "event_id", "left_semi")
+        merged = _latest_copies(known.select(*incoming.columns).unionByName(incoming))
+        warehouse.upsert(staged, decode_plays(merged, "payload"))
 
 
 def _latest_copies(copies: DataFrame) -> DataFrame:
@@ -112,7 +91,7 @@ def _latest_copies(copies: DataFrame) -> DataFrame:
     )
 
 
-def load_daily_artists(warehouse: FolderWarehouse, events: DataFrame) -> None:
+def load_daily_artists(warehouse: Warehouse, events: DataFrame) -> None:
     """Take more events into the daily artist mart, rebuilding only the days that they fall on.
 
     Distinct counts cannot be added up, so the events behind the mart are kept by day, narrowed to
@@ -121,11 +100,10 @@ def load_daily_artists(warehouse: FolderWarehouse, events: DataFrame) -> None:
     detail = tables.DISTINCT_PLAYS
     warehouse.create(detail)
     dated = with_play_date(with_event_time(events)).withColumn("digest", F.unhex(event_fingerprint()))
-    incoming = materialize(detail.conform(dated).distinct())
-    on_touched_days = _among(incoming, F.col("play_date"), "play_date")
-
-    unseen = incoming.join(warehouse.read(detail, on_touched_days), "digest", "left_anti")
-    warehouse.append(detail, detail.clustered(unseen))
+    with materialized(detail.conform(dated).distinct()) as incoming:
+        on_touched_days = detail.split.among(incoming)
+        unseen = incoming.join(warehouse.read(detail, on_touched_days), "digest", "left_anti")
+        warehouse.append(detail, detail.clustered(unseen))
     days = (
         warehouse.read(detail, on_touched_days)
         .groupBy("play_date", "artist_id")
@@ -146,7 +124,7 @@ def is_late(window: timedelta = rollups.WINDOW, lateness: timedelta = rollups.AL
     return epoch_micros(F.col("consumed_at")) > window_end + in_micros(lateness)
 
 
-def correct_artist_rollup(warehouse: FolderWarehouse, plays: DataFrame, late: Column) -> DataFrame:
+def correct_artist_rollup(warehouse: Warehouse, plays: DataFrame, late: Column) -> DataFrame:
     """Recompute the stored groups that have a `late` play, and report their old and new values.
 
     A listener may be both on time and late, so those groups are recomputed from all their `plays`.
@@ -155,7 +133,7 @@ def correct_artist_rollup(warehouse: FolderWarehouse, plays: DataFrame, late: Co
     warehouse.create(table)
     placed = plays.withColumn("window_start", rollups.event_window()["start"])
     groups = materialize(placed.where(late).select(*table.key).distinct())
-    on_touched_days = _among(groups, F.to_date("window_start"), table.split.name)
+    on_touched_days = table.split.among(table.with_split(groups))
 
     corrected = rollups.artist_plays(join_null_safe(placed, groups, table.key, "left_semi").select(*plays.columns))
     stored = warehouse.read(table, on_touched_days).select(
@@ -168,8 +146,3 @@ def correct_artist_rollup(warehouse: FolderWarehouse, plays: DataFrame, late: Co
         F.when(F.col("old_play_count").isNull(), "inserted").otherwise("updated").alias("change_kind"),
         *("old_play_count", "old_unique_listeners", "play_count", "unique_listeners", "skip_count"),
     )
-
-
-def _among(rows: DataFrame, day: Column, split: str) -> Column:
-    """A filter on a table's split for the days of `rows`, spelled out so that it prunes folders."""
-    return F.col(split).isin([row[0] for row in rows.select(day).distinct().collect()])

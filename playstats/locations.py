@@ -1,13 +1,12 @@
-"""Folders on any file system that Spark can read: local, HDFS or an object store."""
+"""Paths on any file system that Spark can read: local, HDFS or an object store."""
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-from playstats.schemas import Columns, ddl
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -20,32 +19,41 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's `FileSystem` and `Path` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def is_file(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.isFile(path)
 
     def names(self) -> list[str]:
         """The names of the folder's direct children, sorted; none if the folder is missing."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         if not system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def file_sizes(self, limit: int) -> list[int]:
+        """The sizes in bytes of the files at or below this location. The listing stops at `limit` files."""
+        system, path = self.resolve()
+        files, sizes = system.listFiles(path, True), []
+        while len(sizes) < limit and files.hasNext():
+            sizes.append(files.next().getLen())
+        return sizes
+
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self.resolve()
         system.mkdirs(path)
 
     def write_text(self, text: str) -> None:
         """Create a small file. Fails if it exists."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
@@ -57,18 +65,6 @@ class Location:
         return Location(self.spark, f"{self.path}.draft-{uuid.uuid4().hex}")
 
     def move_to(self, target: Location) -> None:
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
+        system, path = self.resolve()
+        if not system.rename(path, target.resolve()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
-
-
-def stream_parquet(location: Location, columns: Columns, max_files: int | None = None) -> DataFrame:
-    """Read a Parquet folder, or a single Parquet file, as a stream."""
-    reader = location.spark.readStream.schema(ddl(columns))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if not location.is_file():
-        return reader.parquet(location.path)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    folder, separator, name = location.path.rpartition("/")
-    return reader.parquet(f"{folder}{separator}{{{name}}}")

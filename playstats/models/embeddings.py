@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.operators.graphs import both_directions, undirected
-from playstats.operators.ordered import with_running_sum
+from playstats.operators.ordered import with_row_number
 from playstats.operators.relational import top_per_group
 from playstats.operators.sessions import transitions
 from playstats.scratch import materialize
@@ -29,8 +29,8 @@ def track_vectors(plays: DataFrame, dimensions: int = DIMENSIONS, iterations: in
     merely have the same neighbours.
     """
     links = materialize(undirected(transitions(plays)))
-    tracks = links.groupBy(F.col("source").alias("track_id")).agg(F.max("weight").alias("weight"), F.lit(1).alias("one"))
-    numbered = with_running_sum(tracks, [], "track_id", F.pmod(F.hash("track_id"), F.lit(4096)), "one", "id")
+    tracks = links.groupBy(F.col("source").alias("track_id")).agg(F.max("weight").alias("weight"))
+    numbered = with_row_number(tracks, "track_id", F.pmod(F.hash("track_id"), F.lit(4096)), "id")
     numbers = materialize(numbered.select("track_id", F.col("id").cast("int"), "weight"))
     size = links.count()
     if not size:
@@ -91,8 +91,8 @@ def _hashed_neighbours(vectors: DataFrame, dimensions: int, count: int, seed: in
         return F.transform(constant, lambda plane: _dot(F.col("vector"), plane, dimensions) > 0)
 
     coded = vectors.select("track_id", F.posexplode(F.array(*(sides() for _ in range(orders)))).alias("order", "code"))
-    ahead = Window.partitionBy("order", F.slice("code", 1, bucket_bits)).orderBy("code", "track_id").rowsBetween(1, count)
-    listed = coded.select("track_id", F.collect_list("track_id").over(ahead).alias("ahead"))
+    in_bucket = Window.partitionBy("order", F.slice("code", 1, bucket_bits)).orderBy("code", "track_id")
+    listed = coded.select("track_id", F.collect_list("track_id").over(in_bucket.rowsBetween(1, count)).alias("ahead"))
     return listed.select(F.col("track_id").alias("source"), F.explode("ahead").alias("target"))
 
 

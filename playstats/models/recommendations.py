@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.graphs import undirected
-from playstats.operators.ordered import with_running_sum
+from playstats.operators.ordered import with_row_number
 from playstats.operators.relational import explode_range, top_per_group
 from playstats.operators.sessions import transitions
 from playstats.scratch import materialize
@@ -56,8 +56,8 @@ def recommend(plays: DataFrame, count: int = 10, links: int = 20, popularity_wei
 
 def _popularity_order(heard: DataFrame) -> DataFrame:
     """Each track's `share` of all listener-track pairs, and its `place` by that share, from 1."""
-    tracks = heard.groupBy("track_id").agg(F.count("*").alias("listeners")).withColumn("one", F.lit(1))
+    tracks = heard.groupBy("track_id").agg(F.count("*").alias("listeners"))
     # Most tracks tie on a few listeners, so each tie is cut further by a hash.
     block = -F.col("listeners") * 256 + F.pmod(F.hash("track_id"), F.lit(256))
     share = F.col("listeners") / heard.agg(F.count("*")).scalar()
-    return with_running_sum(tracks, [], "track_id", block, "one", "place").select("place", "track_id", share.alias("share"))
+    return with_row_number(tracks, "track_id", block, "place").select("place", "track_id", share.alias("share"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.events import with_play_date
-from playstats.operators.relational import top_per_group
+from playstats.operators.relational import pinned_by, top_per_group
 from playstats.scratch import materialize
 
 _MASK_BITS = 63
@@ -61,8 +61,7 @@ def _with_partners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.col("mask").alias("other_mask"),
     )
     # The join's output is far larger than its input, so its tasks must not be merged by input size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartition(tasks, *keys, "slice").join(partners, [*keys, "slice"]).where("code < other_code")
+    return pinned_by(sliced, *keys, "slice").join(partners, [*keys, "slice"]).where("code < other_code")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Choosing, cleaning and comparing track catalogs."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from playstats.functions.text import fingerprint, first_filled
 from playstats.operators.graphs import connected_components
 from playstats.operators.relational import fill_blank_ids, first_per_group
-from playstats.schemas import TRACK, TRACK_DETAILS
+from playstats.schemas import CATALOG_ENTRY, TRACK, TRACK_DETAILS
 from playstats.scratch import materialize
 
 # The key names that each attribute may come under, in order of preference.
@@ -25,6 +24,8 @@ DETAIL_DEFAULTS = {"track_name": "Unknown Track", "artist_name": "Unknown Artist
 
 
 class Snapshot(NamedTuple):
+    """One export of the catalog. Roots with a lower rank are trusted more, and greater names are newer."""
+
     root_rank: int
     name: str
 
@@ -37,6 +38,12 @@ def newest_snapshots(entries: DataFrame, count: int = 1) -> list[Snapshot | None
     return found + [None] * (count - len(found))
 
 
+def newest_of_roots(entries: DataFrame, count: int) -> list[Snapshot]:
+    """The newest snapshot of each of the first `count` roots."""
+    newest = entries.groupBy("root_rank").agg(F.max("snapshot_name"))
+    return [Snapshot(*row) for row in newest.orderBy("root_rank").take(count)]
+
+
 def entries_of(entries: DataFrame, snapshot: Snapshot | None) -> DataFrame:
     """The entries of one snapshot."""
     if snapshot is None:
@@ -67,6 +74,11 @@ def snapshot_tracks(entries: DataFrame) -> DataFrame:
     return first_per_group(listed, ["root_rank", "snapshot_name", "track_id"], ["entry_id"])
 
 
+def unique_tracks(tracks: DataFrame) -> DataFrame:
+    """One row per `track_id` of a single catalog. Of a repeated id the first entry counts."""
+    return first_per_group(tracks, ["track_id"], ["entry_id"])
+
+
 def current_catalog(entries: DataFrame) -> DataFrame:
     """The tracks of the first root's newest snapshot, unique by `track_id`."""
     return snapshot_tracks(entries_of(entries, *newest_snapshots(entries))).select(*TRACK)
@@ -83,39 +95,23 @@ def with_weights(tracks: DataFrame) -> DataFrame:
     return tracks.withColumn("weight", effective_popularity().cast("double") / total)
 
 
-def candidate_catalogs(entries: DataFrame, chart: DataFrame, builtin: DataFrame) -> DataFrame:
-    """All catalogs that could be used, told apart by `origin` and `priority`; lower goes first.
-
-    They are each root's newest snapshot, then the chart, then the built-in tracks.
-    """
-    newest = entries.groupBy("root_rank").agg(F.max("snapshot_name").alias("snapshot_name"))
-    snapshots = conform_entries(entries.join(newest, ["root_rank", "snapshot_name"], "left_semi"))
+def first_available(*catalogs: DataFrame) -> DataFrame:
+    """The whole of the first catalog that has entries, or the last. Later ones are never computed."""
+    return next((catalog for catalog in catalogs[:-1] if not catalog.isEmpty()), catalogs[-1])
 
-    def ranked(tracks: DataFrame, origin: str, tier: int, root_rank: Column) -> DataFrame:
-        priority = F.struct(F.lit(tier).alias("tier"), root_rank.alias("root_rank"))
-        return tracks.select(F.lit(origin).alias("origin"), priority.alias("priority"), *TRACK)
 
-    return (
-        ranked(snapshots.withColumnRenamed("listed_id", "track_id"), "snapshot", 0, F.col("root_rank"))
-        .unionByName(ranked(chart, "chart", 1, F.lit(0)))
-        .unionByName(ranked(builtin, "builtin", 2, F.lit(0)))
+def as_snapshot(tracks: DataFrame, name: str) -> DataFrame:
+    """A list of tracks, such as a chart, in the form of catalog entries, so it can stand in for a snapshot."""
+    values = {column: F.col(column) for column in TRACK} | {
+        "entry_id": F.monotonically_increasing_id(),
+        "root_rank": F.lit(0),
+        "snapshot_name": F.lit(name),
+    }
+    return tracks.select(
+        *(values.get(column, F.lit(None)).try_cast(kind).alias(column) for column, kind in CATALOG_ENTRY.items())
     )
 
 
-def first_available(candidates: DataFrame, scenarios: Mapping[str, Column]) -> DataFrame:
-    """For each scenario, the whole of the first catalog that has entries and meets its condition.
-
-    Conditions may use `origin` and `priority`. Catalogs are never merged.
-    """
-    choices = [
-        F.struct(F.lit(name).alias("scenario"), F.min(F.when(available, F.col("priority"))).alias("priority"))
-        for name, available in scenarios.items()
-    ]
-    winners = candidates.select("origin", "priority").distinct().agg(F.array(*choices).alias("choices"))
-    chosen = candidates.join(F.broadcast(winners.select(F.inline("choices"))), "priority")
-    return chosen.select("scenario", "origin", *TRACK)
-
-
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The tracks that were `added`, `removed` or `changed` in their details between two catalogs."""
     sides = {"old": old, "new": new}
@@ -142,7 +138,7 @@ def track_versions(entries: DataFrame) -> DataFrame:
     unchanged = F.lag(details).over(by_snapshot).eqNullSafe(details)
     return (
         snapshot_tracks(root)
-        .join(succession, ["root_rank", "snapshot_name"])
+        .join(materialize(succession), ["root_rank", "snapshot_name"])
         .withColumn("opens", ~(unbroken & unchanged))
         .withColumn("valid_from", F.max(F.when(F.col("opens"), F.col("snapshot_name"))).over(by_snapshot))
         .groupBy("track_id", "valid_from", *TRACK_DETAILS)

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.functions.times import slot_number
+from playstats.functions.numbers import quotient
+from playstats.functions.times import epoch_micros, in_micros, slot_number
 from playstats.operators.ordered import join_as_of
-from playstats.operators.payloads import parse_objects
+from playstats.operators.payloads import with_document
 from playstats.operators.relational import first_per_group, with_computed
 from playstats.scratch import materialize
 
@@ -20,6 +21,10 @@ DEFAULT_DURATION_SECONDS = 210
 _BODY = {"tracks": "struct<track array<string>>"}
 _ELEMENT = "mbid string, name string, duration string, playcount string, artist struct<mbid string, name string>"
 
+# A play is compared with the fetches of one block of time: the longest kind that never holds more than a few.
+_BLOCKS = tuple(timedelta(seconds=seconds) for seconds in (300, 60, 10, 1))
+_FETCHES_PER_BLOCK = 16
+
 
 def _identifier(item: Column) -> Column:
     fallback = F.concat_ws("", F.lit(FALLBACK_ID_PREFIX), F.lower(item["name"]))
@@ -35,8 +40,8 @@ def chart_entries(responses: DataFrame) -> DataFrame:
 
     A missing or malformed field takes its default and affects nothing else.
     """
-    elements = parse_objects(responses, "body", _BODY).select(
-        "response_id", "fetched_at", F.posexplode("tracks.track").alias("index", "element")
+    elements = with_document(responses, "body", _BODY).select(
+        "response_id", "fetched_at", F.posexplode("document.tracks.track").alias("index", "element")
     )
     track = F.col("track")
     return with_computed(elements, "track", F.from_json("element", _ELEMENT)).select(
@@ -95,17 +100,28 @@ def id_collisions(entries: DataFrame, events: DataFrame) -> DataFrame:
     return shared.join(plays, "track_id", "left").fillna({"affected_plays": 0})
 
 
-def with_chart_standing(plays: DataFrame, entries: DataFrame, block: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """Add the chart entry that was the latest for each play's track when the play began.
-
-    A play is compared with the fetches of one `block` of time, so that should hold few of them.
-    """
+def with_chart_standing(plays: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the chart entry that was the latest for each play's track when the play began."""
     standings = first_per_group(entries, ["track_id", "fetched_at"], [F.desc("response_id"), "position"])
     facts = materialize(standings.select("track_id", F.col("fetched_at").alias("event_time"), "position", "popularity"))
-    joined = join_as_of(plays, facts, "track_id", "event_time", slot_number(F.col("event_time"), block))
-    return joined.select(
+    block = slot_number(F.col("event_time"), _uncrowded_block(facts))
+    return join_as_of(plays, facts, "track_id", "event_time", block).select(
         *plays.columns,
         F.col("fact.event_time").alias("chart_fetched_at"),
         F.col("fact.position").alias("chart_position"),
         F.col("fact.popularity").alias("chart_popularity"),
     )
+
+
+def _uncrowded_block(facts: DataFrame) -> timedelta:
+    shortest_crowded = (
+        facts.select(epoch_micros(F.col("event_time")).alias("time"))
+        .distinct()
+        .withColumn("length", F.explode(F.lit([in_micros(block) for block in _BLOCKS])))
+        .groupBy("length", quotient(F.col("time"), F.col("length")))
+        .count()
+        .agg(F.min(F.when(F.col("count") > _FETCHES_PER_BLOCK, F.col("length"))))
+        .first()[0]
+    )
+    uncrowded = (block for block in _BLOCKS if shortest_crowded is None or in_micros(block) < shortest_crowded)
+    return next(uncrowded, _BLOCKS[-1])

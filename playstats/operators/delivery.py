@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import floor_div
 from playstats.functions.text import utf8_text
 from playstats.functions.times import epoch_micros, hour_start, in_micros, slot_number
-from playstats.operators.ordered import earlier_rows, with_previous, with_running_max
+from playstats.operators.ordered import earlier_rows, with_running_max
 from playstats.operators.payloads import decode_events, decode_plays
 from playstats.operators.percentiles import exact_percentiles
 from playstats.operators.rollups import ALLOWED_LATENESS, WINDOW
@@ -17,7 +17,7 @@ from playstats.scratch import materialize
 
 _PARTITION = ["topic", "partition_id"]
 # Offsets are unique within a partition, so this bounds the messages that are sorted together.
-_OFFSETS_PER_BLOCK = 2**16
+_OFFSETS_PER_BLOCK = 2**15
 
 
 def first_messages(messages: DataFrame, count: int = 5) -> DataFrame:
@@ -49,21 +49,30 @@ def partition_health(messages: DataFrame) -> DataFrame:
             F.max(F.when(keyed, F.col("sent")).otherwise(0)).alias("top_key_messages"),
         )
     )
-    offset = F.col("msg_offset")
-    offsets = messages.select(*_PARTITION, offset)
-    gaps = (
-        with_previous(offsets, _PARTITION, ["msg_offset"], floor_div(offset, _OFFSETS_PER_BLOCK))
-        .withColumn("gap", F.greatest(offset - F.col("previous.msg_offset") - 1, F.lit(0)))
-        .groupBy(*_PARTITION)
-        .agg(F.sum("gap").alias("missing_offsets"), F.max("gap").alias("longest_gap"))
-    )
-    return volume.join(gaps, _PARTITION).select(
+    missing = F.col("last_offset") - F.col("first_offset") - F.col("messages") + 1
+    return volume.join(_longest_gaps(messages), _PARTITION).select(
         *_PARTITION,
-        *("messages", "first_offset", "last_offset", "missing_offsets", "longest_gap"),
+        *("messages", "first_offset", "last_offset", missing.alias("missing_offsets"), "longest_gap"),
         *("payload_bytes", "null_keys", "distinct_keys", "top_key_messages"),
     )
 
 
+def _longest_gaps(messages: DataFrame) -> DataFrame:
+    """Each partition's longest run of missing offsets: first within blocks of offsets, then between them."""
+    offset = F.col("msg_offset")
+    in_block = Window.partitionBy(*_PARTITION, "block").orderBy(offset)
+    by_block = Window.partitionBy(*_PARTITION).orderBy("block")
+    return (
+        messages.select(*_PARTITION, offset, floor_div(offset, _OFFSETS_PER_BLOCK).alias("block"))
+        .withColumn("step", offset - F.lag(offset).over(in_block))
+        .groupBy(*_PARTITION, "block")
+        .agg(F.max("step").alias("step"), F.min(offset).alias("first"), F.max(offset).alias("last"))
+        .withColumn("step", F.greatest("step", F.col("first") - F.lag("last").over(by_block), F.lit(1)))
+        .groupBy(*_PARTITION)
+        .agg((F.max("step") - 1).alias("longest_gap"))
+    )
+
+
 def ordering_faults(messages: DataFrame) -> DataFrame:
     """Per message key: is it in one partition, in time order, and the listener its payloads name?"""
     plays = decode_plays(messages.where(F.col("msg_key").isNotNull()), fields=["user_id"])
@@ -148,7 +157,7 @@ def watermark_losses(
     frontiers = materialize(
         events.groupBy("batch")
         .agg(F.max("event_time").alias("latest"))
-        .select("batch", epoch_micros(F.max("latest").over(earlier_rows([], "batch"))).alias("frontier"))
+        .select("batch", epoch_micros(F.max("latest").over(earlier_rows(Window.orderBy("batch")))).alias("frontier"))
     )
     window_end = (slot_number(F.col("event_time"), window) + 1) * in_micros(window)
     watermark = F.col("frontier") - F.col("delay_minutes").cast("bigint") * in_micros(timedelta(minutes=1))

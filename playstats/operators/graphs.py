@@ -8,7 +8,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.scratch import materialize
+from playstats.functions.numbers import quotient
+from playstats.operators.relational import pinned_by
+from playstats.scratch import LoopState, cached, materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -31,9 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node with the least hash among itself and its neighbours. That shrinks any graph by a constant
     factor, so even a long chain takes logarithmically many iterations, each smaller than the last.
     """
-    merges = []
+    merges, remaining = [], LoopState()
     for iteration in count():
-        edges = materialize(both_directions(edges.where("source != target")).distinct())
+        edges = remaining.advance(both_directions(edges.where("source != target")).distinct())
         if edges.isEmpty():
             break
         own, neighbour = (
@@ -55,41 +57,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(components)
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, slice_edges: int = 10_000) -> DataFrame:
     """The PageRank `score` and summed `incoming` weight of each `node`; edges have a `weight`.
 
     A node passes its score on in proportion to the weights of its edges, or evenly to all nodes if
-    it has none, so the scores always sum to 1.
+    it has none, so the scores always sum to 1. The edges are shuffled once, and after that only
+    scores move. A node with more than `slice_edges` edges is shared among several tasks.
     """
     edges = materialize(edges)
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.col("weight").alias("outgoing"), F.lit(0).alias("incoming")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("outgoing"), F.col("weight").alias("incoming")),
-    )
     nodes = materialize(
-        edges.select(F.inline(ends))
+        edges.select(F.stack(F.lit(2), "source", "weight", F.lit(None), "target", F.lit(None), "weight"))
+        .toDF("node", "outgoing", "incoming")
         .groupBy("node")
-        .agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
+        .agg(
+            F.sum("outgoing").alias("outgoing"),
+            F.zeroifnull(F.sum("incoming")).alias("incoming"),
+            (quotient(F.count("outgoing"), slice_edges) + 1).alias("slices"),
+        )
     )
-    size = max(nodes.count(), 1)
     shares = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "node", "target", (F.col("weight") / F.col("outgoing")).alias("share")
+        "node", F.pmod(F.hash("target"), "slices").alias("slice"), "target", F.expr("weight / outgoing").alias("share")
     )
-    # An empty edge from each node to itself keeps nodes that nothing points to in the result.
-    anchors = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    routes = materialize(shares.unionByName(anchors))
-
-    scores = nodes.select("node", F.lit(1 / size).alias("score"))
-    for _ in range(iterations):
-        received = materialize(
-            routes.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
-        )
-        passed_on = received.agg(F.zeroifnull(F.sum("received"))).first()[0]
-        even_share = (1 - damping * passed_on) / size
-        scores = received.select("node", (even_share + damping * F.col("received")).alias("score"))
-    return scores.join(nodes.select("node", "incoming"), "node")
+    # An empty edge from each node to itself keeps the node, and its number of slices, in every iteration.
+    anchors = nodes.selectExpr("node", "0 as slice", "node as target", "0d as share", "slices")
+    routes = pinned_by(shares.unionByName(anchors, allowMissingColumns=True), "node", "slice")
+
+    size = max(nodes.count(), 1)
+    scores, state = nodes.withColumn("score", F.lit(1 / size)), LoopState()
+    with cached(routes.sortWithinPartitions("node", "slice")) as routes:
+        for _ in range(iterations):
+            per_slice = scores.selectExpr("node", "explode(sequence(0, slices - 1)) as slice", "score")
+            received = state.advance(
+                routes.join(per_slice, ["node", "slice"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("share") * F.col("score")).alias("received"), F.max("slices").alias("slices"))
+            )
+            passed_on = received.agg(F.zeroifnull(F.sum("received"))).first()[0]
+            scores = received.withColumn("score", (1 - damping * passed_on) / size + damping * F.col("received"))
+    return scores.join(nodes, "node").select("node", "score", "incoming")
 
 
 def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
@@ -101,7 +106,8 @@ def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
     """
     edges = materialize(edges)
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("label", F.col("node")))
+    state = LoopState()
+    labels = state.advance(degrees.withColumn("label", F.col("node")))
     total = labels.agg(F.sum("degree")).first()[0]
 
     for iteration in range(max_iterations):
@@ -109,7 +115,7 @@ def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
         others = F.col("volume") - F.when(F.col("offer") == F.col("label"), F.col("degree")).otherwise(0)
         gain = F.round(F.col("pull") - F.col("degree") * others / total, 9)
         rests = F.pmod(F.xxhash64(F.lit(iteration), "node"), F.lit(4)) == 0
-        labels = materialize(
+        labels = state.advance(
             edges.join(labels.select(F.col("node").alias("target"), F.col("label").alias("offer")), "target")
             .groupBy(F.col("source").alias("node"), "offer")
             .agg(F.sum("weight").alias("pull"))
@@ -118,7 +124,8 @@ def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
             .groupBy("node", "degree", "label")
             .agg(F.max(F.struct(gain, "offer"))["offer"].alias("choice"))
             .withColumn("restless", F.col("choice") != F.col("label"))
-            .select("node", "degree", F.when(rests, F.col("label")).otherwise(F.col("choice")).alias("label"), "restless")
+            .withColumn("label", F.when(rests, F.col("label")).otherwise(F.col("choice")))
+            .drop("choice")
         )
         if labels.where("restless").isEmpty():
             break

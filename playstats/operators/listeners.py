@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playstats.functions.numbers import floor_div, positive_part
 from playstats.functions.times import epoch_micros, from_epoch_micros, in_micros
 from playstats.operators.events import with_play_date
-from playstats.operators.ordered import with_running_sum
+from playstats.operators.ordered import TIME_BLOCK, earlier_rows, with_running_sum
 from playstats.scratch import materialize
 
 _VOLUME = ("play_count", "skip_count", "listened_ms")
@@ -133,29 +133,35 @@ def device_country_totals(plays: DataFrame) -> DataFrame:
     )
 
 
-def peak_concurrency(plays: DataFrame, block: timedelta = timedelta(minutes=1)) -> DataFrame:
+def peak_concurrency(plays: DataFrame) -> DataFrame:
     """Per hour, the most plays that were running when one started, and when that first happened.
 
-    Each play adds one at its start and takes one away at its end. The running sum of those steps
-    is computed in blocks of time; only the blocks' totals are ordered in one place.
+    Each play adds one at its start and takes one away at its end. Those steps are summed up within
+    each hour, block by block. Only one total per hour is then ordered in one place, which gives the
+    number of plays that were running when the hour began.
     """
     start = epoch_micros(F.col("event_time"))
     end = start + F.col("played_ms").cast("bigint") * 1000
+    hour = in_micros(timedelta(hours=1))
     steps = materialize(
         plays.where(F.col("event_time").isNotNull() & (F.col("played_ms") > 0))
         .select(F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("time", "step"))
         .groupBy("time")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("started"))
-    )
-    hour = in_micros(timedelta(hours=1))
-    peak = F.max(F.struct("running", (-F.col("time")).alias("earliness")))
+    ).withColumn("hour", floor_div(F.col("time"), hour))
+
+    block = floor_div(F.col("time"), in_micros(TIME_BLOCK))
+    peak = F.max(F.when(F.col("started") > 0, F.struct("gain", (-F.col("time")).alias("earliness"))))
+    already_running = F.zeroifnull(F.sum("change").over(earlier_rows(Window.orderBy("hour"))))
     return (
-        with_running_sum(steps, [], "time", floor_div(F.col("time"), in_micros(block)), "change", "running")
-        .where(F.col("started") > 0)
-        .groupBy(from_epoch_micros(floor_div(F.col("time"), hour) * hour).alias("hour_start"))
-        .agg(
-            F.sum("started").alias("plays_started"),
-            peak["running"].alias("peak_plays"),
-            from_epoch_micros(-peak["earliness"]).alias("peak_at"),
+        with_running_sum(steps, ["hour"], "time", block, "change", "gain")
+        .groupBy("hour")
+        .agg(F.sum("started").alias("plays_started"), F.sum("change").alias("change"), peak.alias("peak"))
+        .select(
+            from_epoch_micros(F.col("hour") * hour).alias("hour_start"),
+            "plays_started",
+            (already_running + F.col("peak.gain")).alias("peak_plays"),
+            from_epoch_micros(-F.col("peak.earliness")).alias("peak_at"),
         )
+        .where(F.col("plays_started") > 0)
     )

@@ -1,23 +1,59 @@
 """Order-dependent operations that never send all rows of a key to one task.
 
 A plain window function sorts a whole key in one task, and one shared account or hit track can hold
-a large part of all rows. Here the rows are cut into blocks along their order, such as quarters of
-an hour. Blocks are processed independently, and only one or two rows per block meet to carry
-information across the cuts. A `block` expression must never decrease along the order, and keys and
-order columns must not be null.
+a large part of all rows. Here the rows are cut into blocks along their order. Blocks are processed
+independently, and only one or two rows per block meet to carry information across the cuts.
+A `block` expression must never decrease along the order, and keys and order columns must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playstats.scratch import materialize
 
+# Bounds both steps at any volume: a block has ten million instants, and a year three million blocks.
+TIME_BLOCK = timedelta(seconds=10)
 
-def earlier_rows(keys: Sequence[str], *order: str) -> WindowSpec:
-    """The window of a key's rows before the current one."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+def earlier_rows(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The windows for a computation in blocks. Rows must be unique by `keys` and `order`.
+
+    After `cut`, compute running values over `inside`. A block's closing row then sums the block up,
+    so functions over `across` can combine whole blocks. `spread` hands their results to all rows.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @property
+    def inside(self) -> WindowSpec:
+        """The rows of one block, in order."""
+        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+
+    @property
+    def across(self) -> WindowSpec:
+        """For a closing row, those of all the key's blocks. Other rows stay apart, block by block."""
+        return Window.partitionBy(*self.keys, "_apart").orderBy(*self.order)
+
+    def cut(self, rows: DataFrame, block: Column) -> DataFrame:
+        """The rows with the helper columns that the windows need."""
+        return rows.withColumn("_block", block).withColumn("_apart", F.lead("_block").over(self.inside))
+
+    def spread(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add columns that hold, in every row, what `values` are in the closing row of its block."""
+        backwards = self.inside.orderBy(*map(F.desc, self.order)).rowsBetween(Window.unboundedPreceding, 0)
+        from_closing_row = {name: F.first(name).over(backwards) for name in values}
+        return rows.withColumns(dict(values)).withColumns(from_closing_row).drop("_block", "_apart")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
@@ -25,16 +61,16 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bl
 
     Rows must be unique by `keys` and `order`.
     """
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
+    blocks = Blocks(keys, order)
     before = F.lag(F.struct(*order))
-    linked = (
-        rows.withColumn("_block", block)
-        .withColumns({"previous": before.over(in_block), "_closes": F.lead("_block").over(in_block).isNull()})
-        .withColumn("_opens", F.col("previous").isNull())
+    return (
+        blocks.cut(rows, block)
+        .withColumn("previous", before.over(blocks.inside))
+        # An opening row joins the closing rows, among which it finds its predecessor.
+        .withColumn("_apart", F.when(F.col("previous").isNotNull(), F.col("_apart")))
+        .withColumn("previous", F.coalesce("previous", before.over(blocks.across)))
+        .drop("_block", "_apart")
     )
-    openers = linked.where("_opens or _closes").withColumn("previous", before.over(in_key)).where("_opens")
-    return linked.where("not _opens").unionByName(openers).drop("_block", "_opens", "_closes")
 
 
 def with_running_sum(
@@ -42,10 +78,10 @@ def with_running_sum(
 ) -> DataFrame:
     """Add the sum of non-null `value` over the key's rows up to this one, ties in `order` included.
 
-    Reads `rows` twice.
+    Reads `rows` twice and shuffles them once.
     """
     carried, local = _carry(rows, keys, order, block, value, F.sum)
-    return carried.withColumn(name, local + F.coalesce("_carry", F.lit(0))).drop("_block", "_carry")
+    return carried.withColumn(name, local + F.zeroifnull("_carry")).drop("_block", "_carry")
 
 
 def with_running_max(
@@ -53,19 +89,27 @@ def with_running_max(
 ) -> DataFrame:
     """Add the greatest `value` of the key's rows up to this one, ties in `order` included.
 
-    Reads `rows` twice.
+    Reads `rows` twice and shuffles them once.
     """
     carried, local = _carry(rows, keys, order, block, value, F.max)
     return carried.withColumn(name, F.greatest(local, "_carry")).drop("_block", "_carry")
 
 
-def _carry(rows, keys, order, block, value, aggregate) -> tuple[DataFrame, Column]:
+def with_row_number(rows: DataFrame, order: str, block: Column, name: str) -> DataFrame:
+    """Number all rows from 1, by `block` and then by the unique column `order`. Blocks must be few."""
+    return with_running_sum(rows.withColumn("_one", F.lit(1)), [], order, block, "_one", name).drop("_one")
+
+
+def _carry(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, aggregate: Callable[[str], Column]
+) -> tuple[DataFrame, Column]:
     """The rows with the aggregate of all earlier blocks, and the running aggregate within a block."""
     blocked = rows.withColumn("_block", block)
+    earlier_blocks = earlier_rows(Window.partitionBy(*keys).orderBy("_block"))
     carries = (
         blocked.groupBy(*keys, "_block")
         .agg(aggregate(value).alias("_total"))
-        .select(*keys, "_block", aggregate("_total").over(earlier_rows(keys, "_block")).alias("_carry"))
+        .select(*keys, "_block", aggregate("_total").over(earlier_blocks).alias("_carry"))
     )
     local = aggregate(value).over(Window.partitionBy(*keys, "_block").orderBy(order))
     return blocked.join(carries, [*keys, "_block"]), local
@@ -85,7 +129,7 @@ def join_as_of(rows: DataFrame, facts: DataFrame, key: str, time: str, block: Co
         placed.unionByName(wanted, allowMissingColumns=True)
         .groupBy(key, "_block")
         .agg(F.max(F.col("fact")[time]).alias(time))
-        .withColumn(time, F.max(time).over(earlier_rows([key], "_block")))
+        .withColumn(time, F.max(time).over(earlier_rows(Window.partitionBy(key).orderBy("_block"))))
         .join(facts, [key, time])
         .select(key, "_block", fact.alias("fact"))
     )

@@ -5,69 +5,60 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.functions import strict_json
 from playstats.functions.numbers import finite
 from playstats.functions.rates import completion_rate
-from playstats.functions.text import utf8_text
+from playstats.functions.strict_json import parse_object
 from playstats.operators.events import with_event_time
 from playstats.operators.relational import with_computed
-from playstats.schemas import EVENT_FIELDS, PAYLOAD_KEYS, Columns, ddl
+from playstats.schemas import EVENT_FIELDS, PAYLOAD_KEYS, Columns
 
+# The sender of an event that names none, and the keys that a payload may leave out.
 DEFAULT_SOURCE = "simulator"
 OPTIONAL_KEYS = ("source", "completion_rate")
 
-_STRICT_TYPES = ("int", "double", "boolean")
 
+def with_document(rows: DataFrame, payload: str, keys: Columns) -> DataFrame:
+    """Add `document`: a struct of the payload's JSON `keys`, or null unless it is a JSON object.
 
-def parse_objects(rows: DataFrame, payload: str, keys: Columns) -> DataFrame:
-    """Add a column for each of the JSON `keys`, and `is_object`, parsing each payload once.
-
-    An absent or mistyped value nulls only its own column. All are null unless the payload is a
-    JSON object.
+    The payload may be text or UTF-8 bytes, and is parsed once whatever is done with the struct.
     """
-    enclosed = strict_json.enclose(utf8_text(F.col(payload)))
-    parsed = with_computed(rows, "_parsed", strict_json.parse_enclosed(enclosed, f"struct<{ddl(keys)}>"))
-    values = {key: _last_value(key, kind) for key, kind in keys.items()}
-    return (
-        parsed.withColumn("_object", strict_json.single_value(F.col("_parsed")))
-        .withColumns(values | {"is_object": F.col("_object").isNotNull()})
-        .drop("_parsed", "_object")
-    )
+    return with_computed(rows, "document", parse_object(F.col(payload).cast("string"), keys))
 
 
-def _last_value(key: str, kind: str) -> Column:
-    """A key's parsed value, unless the key is repeated and its last value has another type.
+def decode_events(rows: DataFrame, payload: str = "msg_value", fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
+    """Add the event fields of each payload. A bad payload or value gives nulls, never an error.
 
-    The parser keeps the earlier value in that case, so the few flawed payloads get a second look.
+    Nothing is defaulted or recomputed. Asking for fewer of the declared `fields` makes parsing cheaper.
     """
-    value = F.col("_object")[key]
-    if kind not in _STRICT_TYPES:
-        return value
-    flawed = F.col("_parsed.flawed")
-    last = strict_json.parse_enclosed(flawed, f"struct<{ddl({key: 'variant'})}>")["enclosed"]
-    return F.when(flawed.isNull() | (F.to_json(F.get(last, 0)[key]).try_cast(kind) == value), value)
+    return _decode(rows, payload, list(fields)).drop("document")
 
 
-def _decode(rows: DataFrame, payload: str, fields: Iterable[str]) -> DataFrame:
-    fields = list(fields)
-    parsed = parse_objects(rows, payload, {PAYLOAD_KEYS[field]: EVENT_FIELDS[field] for field in fields})
-    events = parsed.withColumnsRenamed({PAYLOAD_KEYS[field]: field for field in fields})
-    if "completion_rate" in fields:
-        events = events.withColumn("completion_rate", finite(F.col("completion_rate")))
-    return events
+def decode_plays(rows: DataFrame, payload: str = "msg_value", fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
+    """Like `decode_events`, with `event_time` added."""
+    return with_event_time(decode_events(rows, payload, [*fields, "event_ts"]))
 
 
-def decode_events(rows: DataFrame, payload: str = "msg_value", fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
-    """Add the event fields in each payload, which may be bytes or text. No payload is an error.
+def _decode(rows: DataFrame, payload: str, fields: list[str]) -> DataFrame:
+    values = {field: F.col("document")[PAYLOAD_KEYS[field]] for field in fields}
+    if "completion_rate" in values:
+        values["completion_rate"] = finite(values["completion_rate"])
+    keys = {PAYLOAD_KEYS[field]: EVENT_FIELDS[field] for field in fields}
+    return with_document(rows, payload, keys).withColumns(values)
 
-    Nothing is defaulted or recomputed. Asking for fewer `fields` makes parsing cheaper.
-    """
-    return _decode(rows, payload, fields).drop("is_object")
 
+def payload_keys(payload: str = "msg_value") -> Column:
+    """The top-level keys of a payload that is a JSON object."""
+    return F.json_object_keys(F.col(payload).cast("string"))
 
-def decode_plays(rows: DataFrame, payload: str = "msg_value", fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
-    """Like `decode_events`, with `event_time` added."""
-    return with_event_time(decode_events(rows, payload, dict.fromkeys([*fields, "event_ts"])))
+
+def missing_keys(keys: Column) -> Column:
+    """The required payload keys that are not among `keys`."""
+    return F.array_except(F.lit([key for key in PAYLOAD_KEYS.values() if key not in OPTIONAL_KEYS]), keys)
+
+
+def unknown_keys(keys: Column) -> Column:
+    """Those of `keys` that the event schema does not declare, each once."""
+    return F.array_except(keys, F.lit(list(PAYLOAD_KEYS.values())))
 
 
 def validate_events(messages: DataFrame) -> DataFrame:
@@ -76,21 +67,21 @@ def validate_events(messages: DataFrame) -> DataFrame:
     The reasons are `not_object`, `missing_key` and `unknown_key`; values are not judged. An
     accepted event gets the default source if it names none, and a recomputed completion rate.
     """
-    declared = F.lit(list(PAYLOAD_KEYS.values()))
-    required = F.lit([key for key in PAYLOAD_KEYS.values() if key not in OPTIONAL_KEYS])
     keys = F.col("_keys")
     reason = (
-        F.when(~F.col("is_object"), "not_object")
-        .when(F.size(F.array_except(required, keys)) > 0, "missing_key")
-        .when(F.size(F.array_except(keys, declared)) > 0, "unknown_key")
+        F.when(F.col("document").isNull(), "not_object")
+        # Most payloads list exactly the declared keys in order, which is cheap to see.
+        .when(keys == F.lit(list(PAYLOAD_KEYS.values())), None)
+        .when(F.size(missing_keys(keys)) > 0, "missing_key")
+        .when(F.size(unknown_keys(keys)) > 0, "unknown_key")
     )
-    listed = with_computed(messages, "_keys", F.json_object_keys(utf8_text(F.col("msg_value"))))
     completed = {
         "source": F.when(F.array_contains(keys, "source"), F.col("source")).otherwise(DEFAULT_SOURCE),
         "completion_rate": completion_rate(F.col("played_ms"), F.col("duration_ms")),
         "reject_reason": reason,
     }
-    return _decode(listed, "msg_value", EVENT_FIELDS).withColumns(completed).drop("_keys", "is_object")
+    events = _decode(messages, "msg_value", list(EVENT_FIELDS))
+    return with_computed(events, "_keys", payload_keys()).withColumns(completed).drop("_keys", "document")
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from playstats.functions.times import iso_text
 from playstats.operators.catalog import DETAIL_DEFAULTS
 from playstats.operators.events import with_completion_rate
 from playstats.operators.payloads import DEFAULT_SOURCE, encode_events
-from playstats.schemas import TRACK_DETAILS
+from playstats.schemas import PLAY_TOPIC, SKIP_TOPIC, TRACK_DETAILS
 from playstats.scratch import materialize
-from playstats.sources.topics import PLAY_TOPIC, SKIP_TOPIC
 
 
 def enrich_listens(listens: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Data quality tests on typed play events."""
+"""Data quality tests on payloads, typed play events and stored rollups."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from playstats.functions.numbers import finite
 from playstats.functions.rates import completion_rate, is_full_listen
 from playstats.functions.text import is_blank
+from playstats.functions.times import hour_start
+from playstats.operators.payloads import missing_keys, payload_keys, unknown_keys
+from playstats.operators.relational import with_computed
 from playstats.schemas import DEVICES
 from playstats.scratch import materialize
 
@@ -45,10 +49,37 @@ def quality_report(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         _tally(plays.withColumn("count", F.lit(1)), row_faults)
         .unionByName(_tally(by_id, {"event_id_repeated": repeated}))
         .unionByName(_tally(by_track, {"track_not_in_catalog": unlisted}))
-        .withColumn("passed", F.col("failed_rows") == 0)
     )
 
 
+def rollup_report(rollup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A row per test of a stored rollup: each key once, counts that fit together, and plausible rates."""
+    listeners = "unique_listeners" if "unique_listeners" in rollup.columns else "unique_users"
+    faults = {"listeners_exceed_plays": F.col(listeners) > F.col("play_count")}
+    if "skip_count" in rollup.columns:
+        faults["skips_exceed_plays"] = F.col("skip_count") > F.col("play_count")
+    if "avg_completion_rate" in rollup.columns:
+        faults["completion_out_of_range"] = ~F.col("avg_completion_rate").between(0, 1)
+    repeats = _tally(rollup.groupBy(*key).count(), {"key_repeated": F.col("count") > 1})
+    return repeats.unionByName(_tally(rollup.withColumn("count", F.lit(1)), faults))
+
+
+def window_total_report(rollups: Mapping[str, DataFrame]) -> DataFrame:
+    """A test row per named rollup. It fails for each window in which another rollup has more plays.
+
+    Rollups of the same events must agree, so a failure means a lost batch here or a doubled one there.
+    """
+    named = (rows.select("window_start", F.col("play_count").alias(name)) for name, rows in rollups.items())
+    windows = (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+        .groupBy("window_start")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rollups), F.lit(1).alias("count"))
+    )
+    short = {name: F.col(name) < F.array_max(F.array(*rollups)) for name in rollups}
+    report = _tally(windows, short).withColumnRenamed("check_name", "table_name")
+    return report.withColumn("check_name", F.lit("window_total_short"))
+
+
 def _not_true(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
@@ -58,7 +89,33 @@ def _tally(groups: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     failed = (F.zeroifnull(F.sum(F.when(fault, F.col("count")))).alias(name) for name, fault in faults.items())
     totals = groups.agg(F.zeroifnull(F.sum("count")).alias("checked_rows"), *failed)
     listed = totals.unpivot("checked_rows", list(faults), "check_name", "failed_rows")
-    return listed.select("check_name", "checked_rows", "failed_rows")
+    return listed.select("check_name", "checked_rows", "failed_rows", (F.col("failed_rows") == 0).alias("passed"))
+
+
+def rejection_causes(messages: DataFrame) -> DataFrame:
+    """Per log hour, the keys behind the `reject_reason` of validated or quarantined messages.
+
+    A message counts once for each key that it lacks or should not have. The first such message is
+    named, so that it can be looked up.
+    """
+
+    def causes(cause: str, keys: Column) -> Column:
+        return F.transform(keys, lambda key: F.struct(F.lit(cause).alias("cause"), key.alias("key_name")))
+
+    keys = F.col("keys")
+    of_object = F.concat(causes("missing_key", missing_keys(keys)), causes("unknown_key", unknown_keys(keys)))
+    of_other = causes("not_object", F.array(F.lit(None).cast("string")))
+    first = F.min(F.struct("logged_at", "partition_id", "msg_offset"))
+    return (
+        with_computed(messages.where(F.col("reject_reason").isNotNull()), "keys", payload_keys())
+        .select("*", F.inline(F.when(F.col("reject_reason") == "not_object", of_other).otherwise(of_object)))
+        .groupBy(hour_start(F.col("logged_at")).alias("log_hour"), "cause", "key_name")
+        .agg(
+            F.count("*").alias("messages"),
+            first["partition_id"].alias("first_partition"),
+            first["msg_offset"].alias("first_offset"),
+        )
+    )
 
 
 def artist_name_variants(events: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from playstats.functions.strict_json import is_json, json_type
 from playstats.functions.text import utf8_text
 from playstats.functions.times import utc_now, within
-from playstats.operators.payloads import decode_events, decode_plays, parse_objects
+from playstats.operators.payloads import decode_events, decode_plays, with_document
 from playstats.operators.relational import with_computed
-from playstats.schemas import EVENT_FIELDS, PAYLOAD_KEYS, ddl, quoted
+from playstats.schemas import EVENT_FIELDS, PAYLOAD_KEYS, ddl
 
 
 def land_messages(messages: DataFrame) -> DataFrame:
@@ -67,17 +67,15 @@ def field_breakdown(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """
     steps = {name: path.split(".") for name, path in paths.items()}
     keys = _schema_for(list(steps.values())) | {field: EVENT_FIELDS[field] for field in ("user_id", "skipped")}
-    values = (
-        reduce(Column.getField, path[1:], F.col(quoted(path[0]))).cast("string").alias(name)
-        for name, path in steps.items()
-    )
+    document = F.col("document")
+    values = (reduce(Column.getField, path, document).cast("string").alias(name) for name, path in steps.items())
     return (
-        parse_objects(raw, "raw_data", keys)
+        with_document(raw, "raw_data", keys)
         .groupBy(*values)
         .agg(
             F.count("*").alias("play_count"),
-            F.count_distinct("user_id").alias("unique_listeners"),
-            F.count_if("skipped").alias("skip_count"),
+            F.count_distinct("document.user_id").alias("unique_listeners"),
+            F.count_if("document.skipped").alias("skip_count"),
         )
     )
 

@@ -49,6 +49,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def pinned_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into the session's full number of partitions, which Spark may then not merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def explode_range(rows: DataFrame, key: str, name: str, first: Column, last: Column) -> DataFrame:
     """A copy of each row for every integer from `first` to `last`, which must not be smaller.
 

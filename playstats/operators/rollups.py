@@ -1,20 +1,15 @@
-"""Event-time rollups. The same functions serve tables and watermarked streams.
+"""Event-time rollups. The same functions serve tables and watermarked streams."""
 
-Listeners are counted exactly in two steps: first per group and listener, then per group. Streams
-allow no other exact distinct count, and it spreads a popular artist over as many tasks and state
-rows as the artist has listeners.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.functions.numbers import finite
-from playstats.functions.rates import EARLY_SKIP_MS, rounded_ratio
-from playstats.functions.times import interval_text
-from playstats.operators.relational import ascending, top_per_group
+from playstats.functions.rates import EARLY_SKIP_MS, mean_rate, rate_sums, rounded_ratio
+from playstats.functions.times import interval_text, slot_number
+from playstats.operators.relational import ascending, join_null_safe, top_per_group
 from playstats.operators.sketches import listener_sketch
 
 WINDOW = timedelta(minutes=5)
@@ -35,57 +30,100 @@ def window_bounds() -> list[Column]:
     return [F.col(f"window.{end}").cast("timestamp_ntz").alias(f"window_{end}") for end in ("start", "end")]
 
 
-def _roll_up(plays: DataFrame, keys: Sequence[str], window: timedelta, totals: Mapping[str, Column]) -> DataFrame:
-    """Per window and keys: `unique_listeners`, and the `totals`, which must be sums or counts."""
-    per_listener = plays.groupBy(event_window(window), *keys, "user_id").agg(
-        *(total.alias(name) for name, total in totals.items())
-    )
-    return per_listener.groupBy("window", *keys).agg(
-        F.count("user_id").alias("unique_listeners"), *(F.sum(name).alias(name) for name in totals)
-    )
-
+@dataclass(frozen=True)
+class Rollup:
+    """An aggregation per window and `keys` that counts listeners exactly, in two steps.
 
-def _play_measures(plays: DataFrame, keys: Sequence[str], window: timedelta) -> DataFrame:
-    """Rates are summed as the decimals they print as, since float sums depend on row order.
+    Plays are first tallied per group and listener, and the tallies then combined per group. That
+    spreads a popular artist over as many tasks and state rows as the artist has listeners. A stream
+    needs state only for the tallies, because those of one window are all released in the same batch.
 
-    No true rate is too large for that; absurd ones are summed as doubles rather than dropped.
+    `sums` gives counts and sums of the event fields in `inputs`. `measures` gives the output columns
+    in terms of those and of `unique_listeners`.
     """
-    rate = finite(F.col("completion_rate"))
-    totals = {
-        "play_count": F.count("*"),
-        "skip_count": F.count_if("skipped"),
-        "rates": F.count(rate),
-        "rate_sum": F.sum(F.when(F.abs(rate) < 1e10, rate).cast("decimal(28, 18)")),
-        "absurd_rate_sum": F.sum(F.when(F.abs(rate) >= 1e10, rate)),
+
+    keys: Sequence[str]
+    inputs: Sequence[str]
+    sums: Callable[[], dict[str, Column]]
+    measures: Callable[[], list[Column | str]]
+
+    @property
+    def fields(self) -> list[str]:
+        """The event fields that the rollup reads, besides the time."""
+        return [*self.keys, "user_id", *self.inputs]
+
+    def tally(self, plays: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+        """The sums per window, keys and listener."""
+        sums = (total.alias(name) for name, total in self.sums().items())
+        return plays.groupBy(event_window(window), *self.keys, "user_id").agg(*sums)
+
+    def combine(self, tallies: DataFrame) -> DataFrame:
+        """The finished rows for the windows whose tallies are given."""
+        sums = (F.sum(name).alias(name) for name in tallies.drop("window", *self.keys, "user_id").columns)
+        totals = tallies.groupBy("window", *self.keys).agg(F.count("user_id").alias("unique_listeners"), *sums)
+        return totals.select(*window_bounds(), *self.keys, *self.measures())
+
+    def of(self, plays: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+        """Both steps in one."""
+        return self.combine(self.tally(plays, window))
+
+
+def _play_sums() -> dict[str, Column]:
+    return {"play_count": F.count("*"), "skip_count": F.count_if("skipped"), **rate_sums(F.col("completion_rate"))}
+
+
+def _play_measures() -> list[Column | str]:
+    return ["play_count", "unique_listeners", mean_rate().alias("avg_completion_rate"), "skip_count"]
+
+
+def _skip_sums() -> dict[str, Column]:
+    return {
+        "skip_count": F.count("*"),
+        "early_skips": F.count_if(F.col("played_ms") <= EARLY_SKIP_MS),
+        "timed_skips": F.count("played_ms"),
+        "played_sum": F.sum("played_ms"),
     }
-    exact_sum = F.when(F.col("absurd_rate_sum").isNull(), F.col("rate_sum").try_cast("decimal(33, 18)"))
-    float_sum = F.zeroifnull("rate_sum") + F.zeroifnull("absurd_rate_sum")
-    mean = F.coalesce(rounded_ratio(exact_sum, F.col("rates")), F.round(F.try_divide(float_sum, "rates"), 3))
-    return _roll_up(plays, keys, window, totals).select(
-        *window_bounds(), *keys, "play_count", "unique_listeners", mean.alias("avg_completion_rate"), "skip_count"
-    )
 
 
-def with_skip_rate(rollup: DataFrame) -> DataFrame:
-    """Add `skip_rate` to rows with `skip_count` and `play_count`."""
-    return rollup.withColumn("skip_rate", rounded_ratio(F.col("skip_count"), F.col("play_count")))
+def _skip_measures() -> list[Column | str]:
+    mean = F.try_divide("played_sum", "timed_skips")
+    return ["skip_count", "unique_listeners", "early_skips", mean.alias("avg_played_ms")]
+
+
+def _skip_rate() -> Column:
+    return rounded_ratio(F.col("skip_count"), F.col("play_count")).alias("skip_rate")
+
+
+BY_ARTIST = Rollup(ARTIST_KEYS, ("skipped", "completion_rate"), _play_sums, lambda: [*_play_measures(), _skip_rate()])
+BY_TRACK = Rollup(TRACK_KEYS, ("skipped", "completion_rate"), _play_sums, _play_measures)
+BY_DEVICE = Rollup(
+    DEVICE_KEYS,
+    inputs=(),
+    sums=lambda: {"play_count": F.count("*")},
+    measures=lambda: ["play_count", F.col("unique_listeners").alias("unique_users")],
+)
+# Takes every row for a skip, and tells how many, whose and how early they are.
+SKIPS_BY_TRACK = Rollup(("track_id",), ("played_ms",), _skip_sums, _skip_measures)
 
 
 def artist_plays(plays: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Plays, listeners, mean completion, skips and skip rate per window and artist."""
-    return with_skip_rate(_play_measures(plays, ARTIST_KEYS, window))
+    return BY_ARTIST.of(plays, window)
 
 
 def track_plays(plays: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Plays, listeners, mean completion and skips per window and track."""
-    return _play_measures(plays, TRACK_KEYS, window)
+    return BY_TRACK.of(plays, window)
 
 
 def device_stats(plays: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     """Plays and users per window, device and country."""
-    return _roll_up(plays, DEVICE_KEYS, window, {"play_count": F.count("*")}).select(
-        *window_bounds(), *DEVICE_KEYS, "play_count", F.col("unique_listeners").alias("unique_users")
-    )
+    return BY_DEVICE.of(plays, window)
+
+
+def with_skip_rate(rollup: DataFrame) -> DataFrame:
+    """Add `skip_rate` to rows with `skip_count` and `play_count`."""
+    return rollup.select("*", _skip_rate())
 
 
 def track_play_counts(plays: DataFrame, window: timedelta = WINDOW) -> DataFrame:
@@ -101,21 +139,7 @@ def sliding_skip_rates(
     counts = plays.groupBy(event_window(length, slide), "track_id").agg(
         F.count("*").alias("play_count"), F.count_if("skipped").alias("skip_count")
     )
-    return with_skip_rate(counts.select(*window_bounds(), "track_id", "play_count", "skip_count"))
-
-
-def track_skips(skips: DataFrame, window: timedelta = WINDOW) -> DataFrame:
-    """How many, whose and how early the given skips are, per window and track."""
-    totals = {
-        "skip_count": F.count("*"),
-        "early_skips": F.count_if(F.col("played_ms") <= EARLY_SKIP_MS),
-        "timed_skips": F.count("played_ms"),
-        "played_sum": F.sum("played_ms"),
-    }
-    mean = F.try_divide("played_sum", "timed_skips").alias("avg_played_ms")
-    return _roll_up(skips, ["track_id"], window, totals).select(
-        *window_bounds(), "track_id", "skip_count", "unique_listeners", "early_skips", mean
-    )
+    return counts.select(*window_bounds(), "track_id", "play_count", "skip_count", _skip_rate())
 
 
 def approx_artist_listeners(plays: DataFrame, window: timedelta = WINDOW) -> DataFrame:
@@ -140,3 +164,18 @@ def newest_rows(artist_rollup: DataFrame, count: int = 10) -> DataFrame:
 def busiest_rows(track_rollup: DataFrame, count: int = 10) -> DataFrame:
     """The rows of a track rollup with the most plays."""
     return track_rollup.orderBy(F.desc("play_count"), *ascending("window_start", *TRACK_KEYS)).limit(count)
+
+
+def newest_artist_plays(plays: DataFrame, count: int = 10, window: timedelta = WINDOW) -> DataFrame:
+    """The newest rows of the artist rollup. They lie in the last `count` windows, so only those are rolled up."""
+    slot = slot_number(F.col("event_time"), window)
+    last_slots = plays.select(slot.alias("slot")).distinct().orderBy(F.desc("slot")).limit(count)
+    return newest_rows(artist_plays(plays.where(slot >= last_slots.agg(F.min("slot")).scalar()), window), count)
+
+
+def busiest_track_plays(plays: DataFrame, count: int = 10, window: timedelta = WINDOW) -> DataFrame:
+    """The busiest rows of the track rollup. Play counts pick them, so listeners are counted only for those."""
+    keys = ["window_start", *TRACK_KEYS]
+    winners = F.broadcast(busiest_rows(track_play_counts(plays, window), count).select(*keys))
+    placed = plays.withColumn("window_start", event_window(window)["start"])
+    return busiest_rows(track_plays(join_null_safe(placed, winners, keys, "left_semi"), window), count)

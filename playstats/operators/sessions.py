@@ -1,7 +1,7 @@
 """What follows from the order of a listener's plays.
 
-No listener is sorted as a whole. Plays are handled in blocks of time, and only one summary row per
-block is ordered across a listener's history, however many plays the account has.
+No listener is sorted as a whole. Plays are handled in blocks of time, and only one or two rows per
+block are ordered across a listener's history, however many plays the account has.
 """
 
 from datetime import timedelta
@@ -9,40 +9,44 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.functions.times import epoch_micros, from_epoch_micros, in_micros, slot_number
-from playstats.operators.ordered import earlier_rows, with_previous
+from playstats.functions.numbers import floor_div
+from playstats.functions.times import epoch_micros, from_epoch_micros, in_micros
+from playstats.operators.ordered import TIME_BLOCK, Blocks, earlier_rows, with_previous
 from playstats.operators.relational import top_per_group
 from playstats.operators.rollups import with_skip_rate
 from playstats.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
-BLOCK = timedelta(minutes=15)
 
 
-def _timed(plays: DataFrame, block: timedelta) -> DataFrame:
-    """The plays with a listener and a time, with that `time` in microseconds and its `block`."""
-    time = F.col("event_time")
-    known = plays.where(F.col("user_id").isNotNull() & time.isNotNull())
-    return known.withColumns({"time": epoch_micros(time), "block": slot_number(time, block)})
+def _timed(plays: DataFrame) -> DataFrame:
+    """The plays with a listener and an event time, with that `time` in microseconds."""
+    return plays.dropna(subset=["user_id", "event_time"]).withColumn("time", epoch_micros(F.col("event_time")))
 
 
-def _session_blocks(timed: DataFrame, gap: timedelta, *totals: Column) -> DataFrame:
-    """A row per listener and block, with its `session`. No block may be longer than the gap."""
-    by_time = Window.partitionBy("user_id").orderBy("block")
-    pause = F.col("first") - F.lag("last").over(by_time)
-    return (
-        timed.groupBy("user_id", "block")
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("plays"), *totals)
-        .withColumn("after_pause", pause > in_micros(gap))
-        .withColumn("session", F.count_if("after_pause").over(by_time))
-    )
+def _block(length: timedelta = TIME_BLOCK) -> Column:
+    return floor_div(F.col("time"), in_micros(length))
 
 
 def sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each listener's runs of plays that start at most `gap` apart. A session ends a gap later."""
-    blocks = _session_blocks(_timed(plays, gap), gap, F.count_if("skipped").alias("skips"))
+    """Each listener's runs of plays that start at most `gap` apart. A session ends a gap later.
+
+    A block as long as the gap cannot hold a break, so it shrinks to one row before the shuffle.
+    """
+    by_block = Window.partitionBy("user_id").orderBy("first")
+    pause = F.col("first") - F.lag("last").over(by_block)
     return (
-        blocks.groupBy("user_id", "session")
+        _timed(plays)
+        .groupBy("user_id", _block(gap))
+        .agg(
+            F.min("time").alias("first"),
+            F.max("time").alias("last"),
+            F.count("*").alias("plays"),
+            F.count_if("skipped").alias("skips"),
+        )
+        .withColumn("after_break", pause > in_micros(gap))
+        .withColumn("session", F.count_if("after_break").over(by_block))
+        .groupBy("user_id", "session")
         .agg(
             from_epoch_micros(F.min("first")).alias("session_start"),
             from_epoch_micros(F.max("last") + in_micros(gap)).alias("session_end"),
@@ -56,28 +60,32 @@ def sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def skips_by_position(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The skip rate by a play's place in its session and by the run of skips just before it.
 
-    Rows of one listener and time are one play, which is skipped if any of them is.
+    Rows of one listener and time are one play, which is skipped if any of them is. Each play gets its
+    number in the listener's history, and both figures are distances to an earlier number.
     """
-    keys = ["user_id", "block"]
-    numbered = materialize(
-        _timed(plays, min(gap, BLOCK))
-        .groupBy(*keys, "time")
-        .agg((F.count_if("skipped") > 0).alias("skipped"))
-        .withColumn("index", F.row_number().over(Window.partitionBy(*keys).orderBy("time")))
+    blocks = Blocks(["user_id"], ["time"])
+    distinct = _timed(plays).groupBy("user_id", "time").agg((F.count_if("skipped") > 0).alias("skipped"))
+    earlier_blocks = earlier_rows(blocks.across)
+    numbered = (
+        blocks.cut(distinct, _block(min(gap, TIME_BLOCK)))
+        .withColumns({"index": F.row_number().over(blocks.inside), "opened": F.min("time").over(blocks.inside)})
         .withColumn("heard", F.when(~F.col("skipped"), F.col("index")))
-        .withColumn("heard_before", F.max("heard").over(earlier_rows(keys, "time")))
+        .withColumn("heard_in_block", F.max("heard").over(earlier_rows(blocks.inside)))
+        .withColumn("offset", F.zeroifnull(F.sum("index").over(earlier_blocks)))
+        .withColumn("after_break", F.col("opened") - F.lag("time").over(blocks.across) > in_micros(gap))
     )
-    earlier_blocks = earlier_rows(["user_id", "session"], "block")
-    carried = (
-        _session_blocks(numbered, gap, F.max("heard").alias("heard"))
-        .withColumn("offset", F.zeroifnull(F.sum("plays").over(earlier_blocks)))
-        .select(*keys, "offset", F.max(F.col("offset") + F.col("heard")).over(earlier_blocks).alias("heard_earlier"))
-    )
-    position = F.col("offset") + F.col("index")
-    last_heard = F.coalesce(F.col("offset") + F.col("heard_before"), "heard_earlier", F.lit(0))
+    from_earlier_blocks = {
+        "offset": F.col("offset"),
+        "before_session": F.zeroifnull(F.max(F.when(F.col("after_break"), F.col("offset"))).over(blocks.across)),
+        "heard_earlier": F.max(F.col("offset") + F.coalesce("heard", "heard_in_block")).over(earlier_blocks),
+    }
+    number = F.col("offset") + F.col("index")
+    before_run = F.greatest(F.col("offset") + F.col("heard_in_block"), "heard_earlier", "before_session")
     return with_skip_rate(
-        numbered.join(carried, keys)
-        .groupBy(position.alias("session_position"), (position - last_heard - 1).alias("prior_skips"))
+        blocks.spread(numbered, from_earlier_blocks)
+        .groupBy(
+            (number - F.col("before_session")).alias("session_position"), (number - before_run - 1).alias("prior_skips")
+        )
         .agg(F.count("*").alias("play_count"), F.count_if("skipped").alias("skip_count"))
     )
 
@@ -87,10 +95,10 @@ def transitions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
     Repeated rows count once, and plays at the same time are ordered by track.
     """
-    distinct = _timed(plays, BLOCK).select("user_id", "block", "time", "track_id").dropna().distinct()
-    steps = with_previous(distinct, ["user_id"], ["time", "track_id"], F.col("block"))
+    distinct = _timed(plays.where(F.col("track_id").isNotNull())).select("user_id", "time", "track_id").distinct()
     return (
-        steps.where(F.col("time") - F.col("previous.time") <= in_micros(gap))
+        with_previous(distinct, ["user_id"], ["time", "track_id"], _block())
+        .where(F.col("time") - F.col("previous.time") <= in_micros(gap))
         .select(F.col("previous.track_id").alias("source"), F.col("track_id").alias("target"))
         .where("source != target")
         .groupBy("source", "target")
@@ -115,37 +123,32 @@ def likeliest_followers(edges: DataFrame, count: int = 5) -> DataFrame:
 def cross_country_overlaps(plays: DataFrame) -> DataFrame:
     """The listeners with plays that start while one of theirs is running in another country.
 
-    No pairs of plays are formed. Two values sum up all plays so far: the one that ends last, with
-    its country, and the time until which two countries are both playing. They are computed within
-    blocks and then, by the same rule, across blocks.
+    No pairs of plays are formed. Two values sum up all plays so far: `reach`, the end and country of
+    the play that ends last, and `shared`, the time until which two countries are both playing. They
+    are computed within blocks and then, by the same rule, across blocks.
     """
-    keys = ["user_id", "block"]
+    blocks = Blocks(["user_id"], ["time", "country"])
     starts = (
-        _timed(plays.where(F.col("country").isNotNull() & (F.col("played_ms") > 0)), BLOCK)
-        .groupBy(*keys, "time", "country")
+        _timed(plays.where(F.col("country").isNotNull() & (F.col("played_ms") > 0)))
+        .groupBy("user_id", "time", "country")
         .agg(F.count_distinct("played_ms").alias("plays"), F.max("played_ms").cast("bigint").alias("longest_ms"))
         .withColumn("reach", F.struct((F.col("time") + F.col("longest_ms") * 1000).alias("end"), "country"))
     )
-    so_far = Window.partitionBy(*keys).orderBy("time")
-    shared = _shared_until(F.col("reach"), F.max("reach").over(earlier_rows(keys, "time", "country")))
-    within = materialize(
-        starts.withColumn("shared", shared).withColumns(
-            {"reach": F.max("reach").over(so_far), "shared": F.max("shared").over(so_far)}
-        )
-    )
-
-    earlier_blocks = earlier_rows(["user_id"], "block")
-    across = _shared_until(F.col("reach"), F.col("earlier_reach"))
-    carried = (
-        within.groupBy(*keys)
-        .agg(F.max("reach").alias("reach"), F.max("shared").alias("shared"))
+    up_to_this_instant, earlier_blocks = blocks.inside.orderBy("time"), earlier_rows(blocks.across)
+    running = (
+        blocks.cut(starts, _block())
+        .withColumn("shared", _shared_until(F.col("reach"), F.max("reach").over(earlier_rows(blocks.inside))))
+        .withColumns({name: F.max(name).over(up_to_this_instant) for name in ("reach", "shared")})
         .withColumn("earlier_reach", F.max("reach").over(earlier_blocks))
-        .withColumn("earlier_shared", F.max(F.greatest("shared", across)).over(earlier_blocks))
-        .drop("reach", "shared")
     )
-    overlaps = F.greatest("shared", "earlier_shared", across) > F.col("time")
+    shared = F.greatest("shared", _shared_until(F.col("reach"), F.col("earlier_reach")))
+    from_earlier_blocks = {
+        "earlier_reach": F.col("earlier_reach"),
+        "earlier_shared": F.max(shared).over(earlier_blocks),
+    }
+    overlaps = F.greatest(shared, "earlier_shared") > F.col("time")
     return (
-        within.join(carried, keys)
+        blocks.spread(running, from_earlier_blocks)
         .groupBy("user_id")
         .agg(
             F.sum("plays").alias("play_count"),

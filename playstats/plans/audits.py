@@ -5,9 +5,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats.operators import delivery, quality
+from playstats import loads, verification
+from playstats.operators import delivery, payloads, quality
 from playstats.plans.workspace import Workspace
-from playstats.sources.topics import SKIP_TOPIC
+from playstats.schemas import SKIP_TOPIC
 
 
 def event_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,18 @@ def event_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(space.plays(), space.catalog())
 
 
+def rollup_quality_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild the rollup tables from the raw table and test them, as one would before taking them into use."""
+    space = Workspace(spark, data_dir, work_dir)
+    loads.rebuild_rollups(space.warehouse, space.raw())
+    return verification.rollup_tests(space.warehouse)
+
+
+def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour which keys get play messages quarantined, to find the sender release at fault."""
+    return quality.rejection_causes(payloads.validate_events(Workspace(spark, data_dir).messages()))
+
+
 def completion_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events whose sent rate or skip flag disagrees with the time played; rollups trust both."""
     return quality.rate_disagreements(Workspace(spark, data_dir).events()).select(
@@ -41,7 +54,7 @@ def user_ordering_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events of the play topic that the raw loader lost, landed too often or has yet to land."""
     space = Workspace(spark, data_dir)
-    return delivery.reconcile_raw(space.messages(), space.table("raw_events"))
+    return delivery.reconcile_raw(space.messages(), space.raw())
 
 
 def skip_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +75,4 @@ def late_event_audit(
 
 def landing_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track hour by hour how long events take from the player to the raw table."""
-    return delivery.landing_delays(Workspace(spark, data_dir).table("raw_events"))
+    return delivery.landing_delays(Workspace(spark, data_dir).raw())

@@ -1,6 +1,7 @@
 """The track catalog and the chart service's answers."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from playstats import loads
 from playstats.functions.times import periods
 from playstats.operators import catalog, charts, sampling
 from playstats.plans.workspace import Workspace
+from playstats.schemas import TRACK
 from playstats.scratch import materialize
 from playstats.sources import snapshots, tables
 
@@ -35,23 +37,33 @@ def catalog_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the catalog that is in use, and the one that each kind of outage would leave in use."""
     space = Workspace(spark, data_dir)
     entries = space.table("catalog_entries")
-    chart = charts.chart_entries(charts.newest_response(space.table("chart_responses")))
-    candidates = materialize(catalog.candidate_catalogs(entries, chart, space.table("fallback_tracks")))
-
-    beyond_roots = F.col("origin") != "snapshot"
-    first_root = entries.agg(F.min("root_rank")).first()[0]
-    scenarios = {
-        "all_up": F.lit(True),
-        "first_root_down": beyond_roots | (F.col("priority.root_rank") != first_root),
-        "roots_down": beyond_roots,
-        "all_down": F.col("origin") == "builtin",
+    newest_response = charts.newest_response(space.table("chart_responses"))
+
+    def source(origin: str, tracks: DataFrame) -> DataFrame:
+        return tracks.withColumnRenamed("listed_id", "track_id").select(F.lit(origin).alias("origin"), *TRACK)
+
+    roots = [
+        source("snapshot", catalog.conform_entries(catalog.entries_of(entries, snapshot)))
+        for snapshot in catalog.newest_of_roots(entries, 2)
+    ]
+    chart = source("chart", charts.chart_entries(newest_response))
+    builtin = source("builtin", space.table("fallback_tracks"))
+    reachable = {
+        "all_up": [*roots, chart, builtin],
+        "first_root_down": [*roots[1:], chart, builtin],
+        "roots_down": [chart, builtin],
+        "all_down": [builtin],
     }
-    return catalog.first_available(candidates, scenarios)
+    in_use = (
+        catalog.first_available(*sources).select(F.lit(scenario).alias("scenario"), "*")
+        for scenario, sources in reachable.items()
+    )
+    return reduce(DataFrame.unionByName, in_use).withColumn("duration_ms", F.col("duration_ms").cast("bigint"))
 
 
 def flatten_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored chart responses into catalog rows, with fallback ids and defaults for bad fields."""
-    return charts.chart_entries(Workspace(spark, data_dir).table("chart_responses"))
+    return charts.chart_entries(Workspace(spark, data_dir).chart_responses())
 
 
 def weighted_track_sample(spark: SparkSession, data_dir: str, size: int | None = None, seed: int = 0) -> DataFrame:
@@ -84,14 +96,14 @@ def chart_catalog_upsert(
     """Keep a track table current from chart responses, loading those before and from `second_load`."""
     space = Workspace(spark, data_dir, work_dir)
     for fetched_in_period in periods(F.col("fetched_at"), [second_load]):
-        loads.upsert_chart_tracks(space.warehouse, space.table("chart_responses").where(fetched_in_period))
+        loads.upsert_chart_tracks(space.warehouse, space.chart_responses().where(fetched_in_period))
     return space.stored(tables.CHART_TRACKS).drop("response_id", "position")
 
 
 def track_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find track ids that different artists share, as title-only ids do, and the plays they affect."""
     space = Workspace(spark, data_dir)
-    return charts.id_collisions(charts.chart_entries(space.table("chart_responses")), space.events())
+    return charts.id_collisions(charts.chart_entries(space.chart_responses()), space.events())
 
 
 def popularity_vs_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +116,7 @@ def plays_with_chart_popularity(spark: SparkSession, data_dir: str) -> DataFrame
     """Attach to each play the chart standing that its track had at that moment, never a later one."""
     space = Workspace(spark, data_dir)
     plays = space.plays().select("event_id", "track_id", "event_time")
-    return charts.with_chart_standing(plays, charts.chart_entries(space.table("chart_responses")))
+    return charts.with_chart_standing(plays, charts.chart_entries(space.chart_responses()))
 
 
 def track_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

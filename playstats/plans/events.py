@@ -7,9 +7,9 @@ from playstats import loads
 from playstats.functions.text import utf8_text
 from playstats.operators import delivery, events, payloads, publishing
 from playstats.plans.workspace import Workspace
-from playstats.schemas import EVENT_FIELDS, TRACK_DETAILS
+from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC, SKIP_TOPIC, TRACK_DETAILS
 from playstats.sources import tables
-from playstats.sources.topics import PLAY_TOPIC, SKIP_TOPIC, FolderTopics, open_topics
+from playstats.sources.topics import FolderTopics, open_topics
 
 
 def _as_text(messages: DataFrame) -> DataFrame:
@@ -23,12 +23,11 @@ def publish_play_events(spark: SparkSession, data_dir: str, destination: str | N
     """
     space = Workspace(spark, data_dir)
     topics = open_topics(spark, destination or space.folder("topics"))
-    published = publishing.events_from_listens(space.table("listens"), space.catalog())
+    published = publishing.events_from_listens(space.to_parse("listens"), space.catalog())
     messages = publishing.route_events(published, "listen_id")
     topics.publish(messages)
     if isinstance(topics, FolderTopics):
-        stored = topics.read(PLAY_TOPIC).unionByName(topics.read(SKIP_TOPIC))
-        messages = stored.withColumnRenamed("msg_offset", "sequence")
+        messages = topics.read(PLAY_TOPIC, SKIP_TOPIC).withColumnRenamed("msg_offset", "sequence")
     return _as_text(payloads.decode_plays(messages)).select(
         *("topic", F.col("sequence").alias("listen_id"), "msg_key", "event_id", "track_id", *TRACK_DETAILS),
         *("played_ms", "skipped", F.col("event_time").alias("played_at"), "completion_rate", "msg_value"),
@@ -37,7 +36,8 @@ def publish_play_events(spark: SparkSession, data_dir: str, destination: str | N
 
 def peek_topic(spark: SparkSession, data_dir: str, topic: str = PLAY_TOPIC, count: int = 5) -> DataFrame:
     """Show the first messages of a topic as text, to check by eye what is being published."""
-    return delivery.first_messages(Workspace(spark, data_dir).messages(topic), count)
+    messages = Workspace(spark, data_dir).table("topic_messages")
+    return delivery.first_messages(messages.where(F.col("topic") == topic), count)
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def export_events_json(spark: SparkSession, data_dir: str, destination: str | No
     """Export the play history as keyed JSON messages to a new folder, and read the export back."""
     space = Workspace(spark, data_dir)
     destination = destination or space.folder("export")
-    messages = payloads.encode_events(space.events()).select("msg_key", "msg_value")
+    messages = payloads.encode_events(space.to_parse("play_events")).select("msg_key", "msg_value")
     messages.write.parquet(destination)
     exported = spark.read.schema(messages.schema).parquet(destination)
     return _as_text(payloads.decode_events(exported))

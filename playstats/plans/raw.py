@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats import loads
+from playstats import loads, verification
 from playstats.functions.text import utf8_text
 from playstats.operators import payloads, raw
 from playstats.plans.workspace import Workspace
@@ -19,10 +19,6 @@ from playstats.streaming.supervision import run
 CLIENT_FIELDS = {"app_version": "client.app_version", "network": "client.network"}
 
 
-def _raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workspace(spark, data_dir).table("raw_events")
-
-
 def warehouse_setup_and_load(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Set up a warehouse, load the raw payloads and the history's rollups, and count the rows.
 
@@ -34,7 +30,7 @@ def warehouse_setup_and_load(spark: SparkSession, data_dir: str, destination: st
     space.warehouse.append(tables.RAW_PLAY_EVENTS, landed, load_id="initial")
     loads.append_rollups(space.warehouse, space.plays(), load_id="initial")
     set_up(space.warehouse)
-    return loads.table_counts(space.warehouse)
+    return verification.table_counts(space.warehouse)
 
 
 def stream_raw_landing(
@@ -44,13 +40,13 @@ def stream_raw_landing(
     space = Workspace(spark, data_dir, work_dir)
     run(space.stream_job(settings=settings), [queries.raw_landing])
     landed = payloads.decode_events(space.stored(tables.RAW_PLAY_EVENTS), "raw_data", ["event_id"])
-    key_count = F.array_size(F.array_distinct(F.json_object_keys("raw_data")))
+    key_count = F.array_size(F.array_distinct(payloads.payload_keys("raw_data")))
     return landed.select("event_id", key_count.alias("key_count"), "raw_data", "raw_text")
 
 
 def raw_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the landing by counting the raw table's rows and the different events among them."""
-    return raw.event_counts(_raw_events(spark, data_dir))
+    return raw.event_counts(Workspace(spark, data_dir).raw())
 
 
 def replay_raw_range(
@@ -60,20 +56,20 @@ def replay_raw_range(
     end: datetime | None = datetime(2025, 3, 17, 20),
 ) -> DataFrame:
     """Rebuild the typed plays of one period from the raw table, whenever they were loaded."""
-    return raw.replay(_raw_events(spark, data_dir), start, end)
+    return raw.replay(Workspace(spark, data_dir).raw(), start, end)
 
 
 def replay_rollups_from_raw(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild all three rollup tables from the raw table, late events included; show the tracks'."""
     space = Workspace(spark, data_dir, work_dir)
-    loads.rebuild_rollups(space.warehouse, space.table("raw_events"))
+    loads.rebuild_rollups(space.warehouse, space.raw())
     return space.stored(tables.AGG_TRACK_PLAYS)
 
 
 def merge_staging_plays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Catch up after a loader outage: stage the raw table by event, then merge in the play topic."""
     space = Workspace(spark, data_dir, work_dir)
-    landed = space.table("raw_events").select("raw_data", "consumed_at")
+    landed = space.raw().select("raw_data", "consumed_at")
     logged = space.messages().select(utf8_text(F.col("msg_value")), "logged_at")
     for copies in (landed, logged):
         loads.merge_plays(space.warehouse, copies.toDF("payload", "arrived_at"))
@@ -90,9 +86,9 @@ def compact_raw_events(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which keys and JSON types landed each day, to spot senders that drift from the schema."""
-    return raw.schema_drift(_raw_events(spark, data_dir))
+    return raw.schema_drift(Workspace(spark, data_dir).raw())
 
 
 def raw_field_breakdown(spark: SparkSession, data_dir: str, paths: Mapping[str, str] = CLIENT_FIELDS) -> DataFrame:
     """Count plays, listeners and skips by nested payload fields, by default client version and network."""
-    return raw.field_breakdown(_raw_events(spark, data_dir), paths)
+    return raw.field_breakdown(Workspace(spark, data_dir).raw(), paths)

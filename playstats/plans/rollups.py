@@ -38,12 +38,12 @@ def top_tracks_per_window(spark: SparkSession, data_dir: str, count: int = 10) -
 
 def latest_artist_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Verify that the artist rollup is fresh by showing its newest rows."""
-    return rollups.newest_rows(artist_plays(spark, data_dir), count)
+    return rollups.newest_artist_plays(Workspace(spark, data_dir).plays(), count)
 
 
 def top_track_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Show the busiest rows of the track rollup: the greatest five-minute peaks of any track."""
-    return rollups.busiest_rows(rollups.track_plays(Workspace(spark, data_dir).plays()), count)
+    return rollups.busiest_track_plays(Workspace(spark, data_dir).plays(), count)
 
 
 def device_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:

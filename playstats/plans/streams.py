@@ -1,16 +1,17 @@
 """Streaming queries, run over a stored log as one backlog and read back from their tables."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats import verification
 from playstats.operators.payloads import decode_events
 from playstats.operators.publishing import events_from_listens, route_events
 from playstats.plans.workspace import Workspace
-from playstats.schemas import EVENT_FIELDS, TRACK_DETAILS, ddl
+from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC, SKIP_TOPIC, TRACK_DETAILS, ddl
 from playstats.sources import tables
-from playstats.sources.topics import BROKER_SCHEME, SKIP_TOPIC, FolderTopics, open_topics
+from playstats.sources.topics import BROKER_SCHEME, FolderTopics, open_topics
 from playstats.streaming import queries
 from playstats.streaming.job import BACKLOG, StreamSettings
 from playstats.streaming.supervision import Starter, run
@@ -35,25 +36,7 @@ def run_window_rollups(
     """
     space = Workspace(spark, data_dir, work_dir, destination)
     run(space.stream_job(open_topics(spark, source) if source else None, settings), queries.WINDOW_ROLLUPS)
-
-    def rows_of(table: tables.Table, listeners: str) -> DataFrame:
-        name = F.lit(table.name).alias("table_name")
-        return space.stored(table).select(name, "window_start", "play_count", F.col(listeners).alias("listeners"))
-
-    stored = [
-        rows_of(tables.AGG_ARTIST_PLAYS, "unique_listeners"),
-        rows_of(tables.AGG_TRACK_PLAYS, "unique_listeners"),
-        rows_of(tables.AGG_DEVICE_STATS, "unique_users"),
-    ]
-    return (
-        reduce(DataFrame.unionByName, stored)
-        .groupBy("table_name", "window_start")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sum("play_count").alias("play_count"),
-            F.sum("listeners").alias("listener_sum"),
-        )
-    )
+    return verification.window_totals(space.warehouse)
 
 
 def stream_artist_plays(
@@ -97,6 +80,18 @@ def listens_to_rollups(spark: SparkSession, data_dir: str, work_dir: str | None
     return space.stored(tables.AGG_ARTIST_PLAYS)
 
 
+def stream_publish_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish player reports as they arrive, and show what the topics hold. A rerun adds only new reports."""
+    space = Workspace(spark, data_dir, work_dir)
+    topics = FolderTopics(spark, space.folder("topics"))
+    topics.folder.make_folder()
+    publish = partial(queries.published_events, listens=space.stream("listens"), catalog=space.catalog())
+    run(space.stream_job(topics), [publish])
+    fields = ["user_id", "track_id", *TRACK_DETAILS, "skipped", "completion_rate"]
+    published = decode_events(topics.read(PLAY_TOPIC, SKIP_TOPIC), fields=fields)
+    return published.select("topic", F.col("msg_offset").alias("listen_id"), *fields)
+
+
 def stream_top_tracks(spark: SparkSession, data_dir: str, work_dir: str | None = None, count: int = 10) -> DataFrame:
     """Publish the most played tracks of each window as soon as it closes."""
     return _drain(Workspace(spark, data_dir, work_dir), tables.TOP_TRACKS, partial(queries.top_tracks, count=count))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats.operators import audiences, graphs, rankings, sessions, sketches
+from playstats.operators import audiences, graphs, payouts, rankings, sessions, sketches
 from playstats.plans.workspace import Workspace
 
 
@@ -16,6 +16,11 @@ def country_top_artists(spark: SparkSession, data_dir: str, size: int = 10) -> D
     return rankings.country_top_artists(Workspace(spark, data_dir).events(), size)
 
 
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide revenue among artists by billable plays and by listeners, to compare the two rules."""
+    return payouts.payout_shares(Workspace(spark, data_dir).events())
+
+
 def trending_tracks(spark: SparkSession, data_dir: str, min_plays: int = 5, factor: int = 3) -> DataFrame:
     """Flag the hours in which a track is played far more than over the day before."""
     return rankings.trending_tracks(Workspace(spark, data_dir).plays(), min_plays, factor)

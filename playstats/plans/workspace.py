@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstats.operators.catalog import current_catalog
 from playstats.operators.events import with_event_time
+from playstats.schemas import PLAY_TOPIC
 from playstats.scratch import new_folder
 from playstats.sources.dataset import Dataset
 from playstats.sources.tables import Table
-from playstats.sources.topics import PLAY_TOPIC, Topics
+from playstats.sources.topics import Topics
 from playstats.sources.warehouse import Warehouse, open_warehouse
 from playstats.streaming.job import BACKLOG, StreamJob, StreamSettings
 
@@ -26,6 +27,7 @@ class Workspace(Dataset):
         self._destination = destination
 
     def folder(self, name: str) -> str:
+        """A path inside the run's folder."""
         self._work_dir = self._work_dir or new_folder(self.spark, "run")
         return f"{self._work_dir}/{name}"
 
@@ -38,6 +40,7 @@ class Workspace(Dataset):
         return self.warehouse.read(table).drop("loaded_at")
 
     def stream_job(self, topics: Topics | None = None, settings: StreamSettings = BACKLOG) -> StreamJob:
+        """A streaming job into the warehouse, by default over the dataset's whole message log."""
         return StreamJob(topics or self.topics(), self.warehouse, self.folder("checkpoints"), settings)
 
     def events(self) -> DataFrame:
@@ -46,10 +49,20 @@ class Workspace(Dataset):
 
     def plays(self) -> DataFrame:
         """The play history with `event_time`."""
-        return with_event_time(self.events())
+        return with_event_time(self.to_parse("play_events"))
 
     def messages(self, topic: str = PLAY_TOPIC) -> DataFrame:
+        """All stored messages of one topic."""
         return self.topics().read(topic)
 
+    def raw(self) -> DataFrame:
+        """The payloads that have landed in the raw table."""
+        return self.to_parse("raw_events")
+
+    def chart_responses(self) -> DataFrame:
+        """The stored answers of the chart service."""
+        return self.to_parse("chart_responses")
+
     def catalog(self) -> DataFrame:
+        """The tracks of the newest snapshot of the most trusted root."""
         return current_catalog(self.table("catalog_entries"))

@@ -27,6 +27,10 @@ PAYLOAD_KEYS = {field: field for field in EVENT_FIELDS} | {"event_ts": "timestam
 # The devices that players report.
 DEVICES = ("mobile", "desktop", "smart_tv", "tablet")
 
+# Every event goes to the play topic, and a skipped one to the skip topic as well.
+PLAY_TOPIC = "play-events"
+SKIP_TOPIC = "skip-events"
+
 PLAY_EVENT = EVENT_FIELDS | {"consumed_at": "timestamp_ntz"}
 
 # `topic` comes last, where Spark puts it when it is a folder name rather than a stored column.

@@ -1,4 +1,8 @@
-"""Intermediate results, kept where they survive the loss of any executor."""
+"""Intermediate results, kept where they survive the loss of any executor.
+
+They are Parquet tables in new folders under `spark.checkpoint.dir`. Those folders are the only
+paths that the library ever removes.
+"""
 
 import tempfile
 import uuid
@@ -7,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playstats.locations import Location
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -26,17 +32,54 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/playstats/{label}-{uuid.uuid4().hex}"
 
 
+class _Step:
+    """Rows written to a folder made just for them, which goes when the application ends at the latest."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        folder = Location(spark, new_folder(spark, "step"))
+        rows.write.parquet(folder.path)
+        self._system, self._path = folder.resolve()
+        self._system.deleteOnExit(self._path)
+        self.rows = spark.read.schema(rows.schema).parquet(folder.path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, and read that table.
+    """Compute `rows` once into a table that lasts as long as the application, and read that table.
 
     Besides cutting the lineage, this tells Spark the true size of the rows, so a join broadcasts
     them only while they are small. It also leaves a plain shuffle under the join, which adaptive
     execution needs in order to split a hot key on the other side.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _Step(rows).rows
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that nothing reads after the block."""
+    step = _Step(rows)
+    try:
+        yield step.rows
+    finally:
+        step.discard()
+
+
+class LoopState:
+    """Materializes the state of an iterative job, keeping only the latest one."""
+
+    def __init__(self) -> None:
+        self._latest: _Step | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The former one is removed only once this one is safely written."""
+        former, self._latest = self._latest, _Step(rows)
+        if former:
+            former.discard()
+        return self._latest.rows
 
 
 @contextmanager

@@ -21,8 +21,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or join a prepared session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("playstats").config(map=dict(settings or {}))
+    """Create or join a prepared session. Without `master`, `spark-submit` decides where it runs.
+
+    Spark's web page stays off unless `settings` turn it on.
+    """
+    builder = SparkSession.builder.appName("playstats").config(map={"spark.ui.enabled": "false", **(settings or {})})
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats import schemas
+from playstats.locations import Location
 from playstats.session import prepare
-from playstats.sources.folders import Location, stream_parquet
+from playstats.sources.parquet import on_all_cores, read_parquet, stream_parquet
 from playstats.sources.topics import FolderTopics
 
 INPUT_TABLES = {
@@ -29,7 +30,11 @@ class Dataset:
         return self._folder / f"{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(self._location(name).path)
+        return read_parquet(self._location(name), INPUT_TABLES[name])
+
+    def to_parse(self, name: str) -> DataFrame:
+        """A table for work that is costly per row, on all cores even if it is a single file."""
+        return on_all_cores(self.table(name), self._location(name))
 
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self._location(name), INPUT_TABLES[name])

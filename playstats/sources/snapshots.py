@@ -1,17 +1,20 @@
 """Catalog snapshots as folders of JSON array files: `<root>/<snapshot>/*.json`."""
 
 from collections.abc import Mapping
+from fnmatch import fnmatch
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.locations import Location
 from playstats.schemas import CATALOG_ENTRY, SNAPSHOT_ENTRY, ddl
-from playstats.sources.folders import Location
+from playstats.scratch import materialized
 
 _SNAPSHOT = ["root_rank", "snapshot_name"]
-_FILE_ENDINGS = (".json", ".txt")
+# Files from an exporter, and those that `write_snapshots` makes.
+_FILE_PATTERNS = ("*.json", "part-*.txt")
 # What Spark calls the folder of an empty partition value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -23,12 +26,14 @@ def write_snapshots(entries: DataFrame, path: str, entries_per_file: int = 20_00
     takes to keep each near `entries_per_file`.
     """
     sizes = entries.groupBy(*_SNAPSHOT).agg(F.ceil(F.count("*") / entries_per_file).alias("files"))
-    arrays = (
-        entries.join(sizes, _SNAPSHOT)
-        .groupBy(*_SNAPSHOT, F.pmod(F.xxhash64("entry_id"), F.col("files")))
-        .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*SNAPSHOT_ENTRY)))).alias("value"))
-    )
-    arrays.select(*_SNAPSHOT, "value").write.option("maxRecordsPerFile", 1).partitionBy(*_SNAPSHOT).text(path)
+    with materialized(sizes) as sizes:
+        arrays = (
+            entries.join(sizes, _SNAPSHOT)
+            .withColumn("file", F.pmod(F.xxhash64("entry_id"), F.col("files")))
+            .groupBy(*_SNAPSHOT, "file")
+            .agg(F.to_json(F.sort_array(F.collect_list(F.struct(*SNAPSHOT_ENTRY)))).alias("value"))
+        )
+        arrays.drop("file").write.option("maxRecordsPerFile", 1).partitionBy(*_SNAPSHOT).text(path)
     folder = Location(entries.sparkSession, path)
     roots = [name for name in folder.names() if name.startswith("root_rank=")]
     return {int(name.removeprefix("root_rank=")): (folder / name).path for name in roots}
@@ -60,10 +65,13 @@ def _snapshot_name(folder_name: str) -> str:
 
 
 def _is_snapshot(folder: Location) -> bool:
-    return not folder.is_file() and any(name.endswith(_FILE_ENDINGS) for name in folder.names())
+    names = [] if folder.is_file() else folder.names()
+    return any(fnmatch(name, pattern) for name in names for pattern in _FILE_PATTERNS)
 
 
 def _read_snapshot(folder: Location) -> DataFrame:
-    pattern = "*{" + ",".join(_FILE_ENDINGS) + "}"
+    """Entries that their exporter did not number get numbers in the order of their files."""
     reader = folder.spark.read.schema(ddl(SNAPSHOT_ENTRY))
-    return reader.json(folder.path, multiLine=True, mode="FAILFAST", pathGlobFilter=pattern)
+    any_pattern = "{" + ",".join(_FILE_PATTERNS) + "}"
+    entries = reader.json(folder.path, multiLine=True, mode="FAILFAST", pathGlobFilter=any_pattern)
+    return entries.withColumn("entry_id", F.coalesce("entry_id", F.monotonically_increasing_id()))

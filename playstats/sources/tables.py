@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.times import utc_now
@@ -19,6 +19,10 @@ class Split:
     kind: str
     expression: str
 
+    def among(self, rows: DataFrame) -> Column:
+        """A condition for the splits named in `rows`, one value per folder, spelled out so that it prunes."""
+        return F.col(self.name).isin([row[0] for row in rows.select(self.name).distinct().collect()])
+
 
 @dataclass(frozen=True)
 class Table:
@@ -210,4 +214,5 @@ TRACK_RECOMMENDATIONS = Table(
 TRACK_VECTORS = Table("marts", "track_vectors", {"track_id": "string", "vector": "array<float>"})
 
 # The tables that a new warehouse starts with. The others appear when a job first writes them.
-CORE_TABLES = (RAW_PLAY_EVENTS, AGG_ARTIST_PLAYS, AGG_TRACK_PLAYS, AGG_DEVICE_STATS)
+ROLLUP_TABLES = (AGG_ARTIST_PLAYS, AGG_TRACK_PLAYS, AGG_DEVICE_STATS)
+CORE_TABLES = (RAW_PLAY_EVENTS, *ROLLUP_TABLES)

@@ -1,21 +1,16 @@
-"""The message log, on a Kafka broker or in a folder of Parquet files.
-
-Both kinds give rows of `schemas.MESSAGE`. Both take messages with the columns `topic`, `msg_key`,
-`msg_value` and `sequence`, a number that orders the messages of a key.
-"""
+"""The message log, on a Kafka broker or in a folder of Parquet files."""
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from playstats.functions.times import utc_now
-from playstats.schemas import MESSAGE, ddl
-from playstats.sources.folders import Location, stream_parquet
+from playstats.locations import Location
+from playstats.schemas import MESSAGE
+from playstats.sources.parquet import on_all_cores, read_parquet, stream_parquet
 
-PLAY_TOPIC = "play-events"
-SKIP_TOPIC = "skip-events"
 BROKER_SCHEME = "kafka://"
 
 # Producer settings: durable, compressed, briefly batched, and kept in order across retries.
@@ -45,40 +40,61 @@ class Intake:
             raise ValueError(f"start must be 'earliest' or 'latest', not {self.start!r}")
 
 
+class Topics(Protocol):
+    """A log of keyed messages in topics, read as rows of `schemas.MESSAGE`."""
+
+    spark: SparkSession
+
+    def read(self, *topics: str) -> DataFrame:
+        """Every message that the topics still hold."""
+
+    def stream(self, topic: str, intake: Intake, checkpoint: str) -> DataFrame:
+        """The topic as a stream, for the query that keeps its position in `checkpoint`."""
+
+    def publish(self, messages: DataFrame) -> None:
+        """Add rows of `topic`, `msg_key`, `msg_value` and `sequence`, a number that orders a key's messages.
+
+        All messages of a key go to one partition of their topic.
+        """
+
+
+def open_topics(spark: SparkSession, address: str) -> Topics:
+    """The log at `kafka://host:port[,host:port]`, or in the folder that any other address names."""
+    if address.startswith(BROKER_SCHEME):
+        return BrokerTopics(spark, address.removeprefix(BROKER_SCHEME))
+    return FolderTopics(spark, address)
+
+
 class BrokerTopics:
-    """Topics on a Kafka cluster. Needs the `spark-sql-kafka-0-10` package."""
+    """`Topics` on a Kafka cluster. Needs the `spark-sql-kafka-0-10` package."""
 
     def __init__(self, spark: SparkSession, servers: str):
         self.spark = spark
         self._connection = {"kafka.bootstrap.servers": servers}
 
-    def read_options(self, topic: str, intake: Intake) -> dict[str, str]:
-        options = self._connection | {"subscribe": topic, "startingOffsets": intake.start}
-        if intake.max_messages:
-            options["maxOffsetsPerTrigger"] = str(intake.max_messages)
-        return options
-
-    def write_options(self) -> dict[str, str]:
-        return self._connection | PRODUCER_OPTIONS
-
-    def read(self, topic: str) -> DataFrame:
-        """Every message that the topic still holds."""
-        options = self.read_options(topic, Intake("earliest", max_messages=None))
+    def read(self, *topics: str) -> DataFrame:
+        options = self.read_options(",".join(topics), Intake("earliest", max_messages=None))
         return from_records(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self, topic: str, intake: Intake, checkpoint: str) -> DataFrame:
-        """The topic as a stream. The connector itself saves its start in the query's checkpoint."""
-        options = self.read_options(topic, intake)
-        return from_records(self.spark.readStream.format("kafka").options(**options).load())
+        """The connector itself saves its start in the query's checkpoint."""
+        return from_records(self.spark.readStream.format("kafka").options(**self.read_options(topic, intake)).load())
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the messages. A broker keeps order only per sender, so each key has one sender."""
+        """A broker keeps order only per sender, so each key has one sender."""
         ordered = messages.repartition("topic", "msg_key").sortWithinPartitions("sequence")
-        to_records(ordered).write.format("kafka").options(**self.write_options()).save()
+        to_records(ordered).write.format("kafka").options(**self.write_options()).mode("append").save()
+
+    def read_options(self, topic: str, intake: Intake) -> dict[str, str]:
+        """Without `minPartitions`, a topic of three partitions would be decoded by three cores."""
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        options = self._connection | {"subscribe": topic, "startingOffsets": intake.start, "minPartitions": cores}
+        if intake.max_messages:
+            options["maxOffsetsPerTrigger"] = str(intake.max_messages)
+        return options
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of messages at least once."""
-        return to_records(messages).writeStream.format("kafka").options(**self.write_options())
+    def write_options(self) -> dict[str, str]:
+        return self._connection | PRODUCER_OPTIONS
 
 
 def from_records(records: DataFrame) -> DataFrame:
@@ -99,19 +115,18 @@ def to_records(messages: DataFrame) -> DataFrame:
 
 
 class FolderTopics:
-    """Topics kept as Parquet files: an archive of a broker, or a stand-in for one."""
+    """`Topics` kept as Parquet files: an archive of a broker, or a stand-in for one."""
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 3):
         self.spark = spark
         self.folder = Location(spark, path)
         self._partitions = partitions
 
-    def read(self, topic: str) -> DataFrame:
-        """Every message of the topic."""
-        return self.spark.read.schema(ddl(MESSAGE)).parquet(self.folder.path).where(F.col("topic") == topic)
+    def read(self, *topics: str) -> DataFrame:
+        return on_all_cores(read_parquet(self.folder, MESSAGE).where(F.col("topic").isin(*topics)), self.folder)
 
     def stream(self, topic: str, intake: Intake, checkpoint: str) -> DataFrame:
-        """The topic as a stream, for the query that keeps its position in `checkpoint`."""
+        """A start at the newest message passes over the files that exist at that moment."""
         if not self.folder.exists():
             raise FileNotFoundError(f"No topic folder at {self.folder.path}")
         messages = stream_parquet(self.folder, MESSAGE, intake.max_files)
@@ -121,7 +136,7 @@ class FolderTopics:
             self._note_newest_files(newest)
         if newest.exists():
             messages = _arrived_after(messages, self.spark.read.parquet(newest.path))
-        return messages.where(F.col("topic") == topic).select(*MESSAGE)
+        return on_all_cores(messages.where(F.col("topic") == topic).select(*MESSAGE), self.folder)
 
     def _note_newest_files(self, target: Location) -> None:
         """Save the most recently written files, which are the folder's end, without opening them."""
@@ -136,10 +151,7 @@ class FolderTopics:
         draft.move_to(target)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add messages. The key picks the partition, and `sequence` serves as the offset.
-
-        Offsets therefore order a partition without being dense, and publishing needs no shuffle.
-        """
+        """`sequence` serves as the offset, so offsets order a partition without being dense or needing a shuffle."""
         positions = {
             "partition_id": F.pmod(F.hash("msg_key"), F.lit(self._partitions)),
             "msg_offset": F.col("sequence"),
@@ -159,13 +171,3 @@ def _arrived_after(messages: DataFrame, newest: DataFrame) -> DataFrame:
         return messages
     recent = messages.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since)))
     return recent.withColumn("file_path", F.col("_metadata.file_path")).join(newest, "file_path", "left_anti")
-
-
-Topics = BrokerTopics | FolderTopics
-
-
-def open_topics(spark: SparkSession, address: str) -> Topics:
-    """The log at `kafka://host:port[,host:port]`, or in the folder that any other address names."""
-    if address.startswith(BROKER_SCHEME):
-        return BrokerTopics(spark, address.removeprefix(BROKER_SCHEME))
-    return FolderTopics(spark, address)

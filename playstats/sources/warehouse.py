@@ -1,129 +1,44 @@
-"""A warehouse of Parquet folders, and the choice between it and a SQL database.
+"""What jobs can ask of a warehouse, whether that is a folder of Parquet tables or a SQL database."""
 
-A table's files lie in `<root>/<layer>/<table>/v<version>/[<split>=../][load_id=../]`.
-"""
-
-import re
-import uuid
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playstats.operators.relational import join_null_safe
-from playstats.schemas import ddl
-from playstats.scratch import materialize
-from playstats.sources.database import DatabaseWarehouse
-from playstats.sources.folders import Location
+from playstats.sources.database_warehouse import DatabaseWarehouse
+from playstats.sources.folder_warehouse import FolderWarehouse
 from playstats.sources.tables import CORE_TABLES, LAYERS, Table
 
-_FIRST_VERSION = "v000000"
-_READY = "_READY"
-
 
-class FolderWarehouse:
-    """Parquet tables under one root. Each table takes one writer at a time."""
+class Warehouse(Protocol):
+    """Named tables in layers. Each table takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._root = Location(spark, path)
+    Every write creates its table if need be, accepts rows that are computed from the table itself,
+    and leaves the table as it was if computing them fails.
+    """
 
     def create_layer(self, layer: str) -> None:
-        (self._root / layer).make_folder()
+        """Create the layer unless it exists."""
 
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
-        declaration = self._home(table) / "_SCHEMA"
-        if not declaration.exists():
-            (self._home(table) / _FIRST_VERSION).make_folder()
-            declaration.write_text(ddl(table.columns))
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The table's rows. `where` may use the split column, which skips whole folders."""
-        return self._scan(table, where).select(*table.columns)
+        """The table's rows. `where` may also use the table's split column."""
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows without shuffling them. Repeating a load under the same `load_id` adds none."""
-        if not table.appendable:
-            raise ValueError(f"{table} is not appendable")
-        self.create(table)
-        self._overwrite_folders(table, _with_folders(table, rows, load_id or uuid.uuid4().hex))
+        """Add rows to an appendable table. Repeating a load under the same `load_id` adds none."""
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Swap the whole table for `rows`, which may be computed from the table itself.
-
-        The rows become a new version that readers see only once it is complete, so a failure
-        leaves the former one in use. Former versions are left for a retention policy to remove.
-        """
-        self.create(table)
-        version = self._home(table) / f"v{int(self._versions(table)[0][1:]) + 1:06d}"
-        placed = table.clustered(_with_folders(table, rows, "rebuild"))
-        placed.write.partitionBy(*_folder_columns(table)).parquet(version.path)
-        (version / _READY).write_text("")
+        """Swap the whole table for `rows`."""
 
     def replace_splits(self, table: Table, rows: DataFrame) -> None:
-        """Swap the folders that `rows` fall in, and leave all others untouched."""
-        if table.appendable or not table.split:
-            raise ValueError(f"{table} must be split and not appendable")
-        self.create(table)
-        self._overwrite_folders(table, table.clustered(_with_folders(table, rows)))
+        """Swap the splits, such as days, that `rows` fall in, and leave all others untouched."""
 
     def upsert(self, table: Table, rows: DataFrame, where: Column | None = None) -> None:
         """Insert or update rows, which must be unique by the table's key. Null keys match.
 
-        Only folders that gain or change a row are rewritten. An updated row stays in its folder,
-        so none is ever emptied. `where` narrows the search for stored rows to some splits.
+        `where` promises that all stored rows to be updated meet it, which narrows the search.
         """
-        if not (table.key and table.split):
-            raise ValueError(f"{table} needs a key and a split")
-        self.create(table)
-        folders = list(_folder_columns(table))
-        homes = self._scan(table, where).select(*table.key, F.struct(*folders).alias("home"))
-        placed = materialize(
-            join_null_safe(_with_folders(table, rows, "upsert"), homes, table.key, "left")
-            .withColumns({name: F.coalesce(F.col("home")[name], name) for name in folders})
-            .drop("home")
-        )
-        splits = [row[0] for row in placed.select(table.split.name).distinct().collect()]
-        neighbours = self._scan(table, F.col(table.split.name).isin(splits))
-        if table.appendable:
-            neighbours = neighbours.join(placed.select(*folders).distinct(), folders, "left_semi")
-        kept = join_null_safe(neighbours, placed.select(*table.key), table.key, "left_anti")
-        self._overwrite_folders(table, table.clustered(kept.unionByName(placed)))
-
-    def _home(self, table: Table) -> Location:
-        return self._root / table.layer / table.name
-
-    def _versions(self, table: Table) -> list[str]:
-        """The table's version folders, newest first, complete or not."""
-        return [name for name in reversed(self._home(table).names()) if re.fullmatch(r"v\d{6}", name)]
-
-    def _current(self, table: Table) -> Location:
-        home = self._home(table)
-        ready = (name for name in self._versions(table) if (home / name / _READY).exists())
-        return home / next(ready, _FIRST_VERSION)
-
-    def _scan(self, table: Table, where: Column | None) -> DataFrame:
-        schema = ddl({**table.columns, **_folder_columns(table)})
-        rows = self.spark.read.schema(schema).parquet(self._current(table).path)
-        return rows if where is None else rows.where(where)
-
-    def _overwrite_folders(self, table: Table, placed: DataFrame) -> None:
-        """Spark stages the files and swaps folders only after every task has succeeded."""
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*_folder_columns(table)).parquet(self._current(table).path)
-
-
-def _folder_columns(table: Table) -> dict[str, str]:
-    columns = {table.split.name: table.split.kind} if table.split else {}
-    return columns | ({"load_id": "string"} if table.appendable else {})
-
-
-def _with_folders(table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-    rows = table.with_split(table.conform(rows))
-    return rows.withColumn("load_id", F.lit(load_id)) if table.appendable else rows
-
-
-Warehouse = FolderWarehouse | DatabaseWarehouse
 
 
 def open_warehouse(spark: SparkSession, address: str) -> Warehouse:

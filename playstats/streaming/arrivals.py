@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.times import slot_number
-from playstats.sources.folders import Location
+from playstats.locations import Location
 from playstats.sources.topics import FolderTopics
 
 

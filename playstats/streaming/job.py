@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from playstats.functions.times import interval_text
 from playstats.operators.payloads import decode_plays
 from playstats.operators.rollups import ALLOWED_LATENESS, WINDOW
-from playstats.schemas import EVENT_FIELDS
+from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC
 from playstats.scratch import cached
 from playstats.session import default_settings
 from playstats.sources.tables import Table
-from playstats.sources.topics import PLAY_TOPIC, Intake, Topics
+from playstats.sources.topics import Intake, Topics
 from playstats.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -47,6 +48,8 @@ def state_settings(spark: SparkSession) -> dict[str, str]:
         # Exact listener counts keep a row per listener, which may not fit on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting state rows for the progress report would cost a lookup before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Shuffle partial sessions, not plays, so that a busy account does not flood one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
@@ -79,14 +82,24 @@ class StreamJob:
         return instants.withWatermark(time, interval_text(self.settings.lateness))
 
     def append(
-        self, stream: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] | None = None
+        self, stream: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
     ) -> StreamingQuery:
         """Append each batch, after `finish`, to the table. A retried batch replaces its own rows."""
-        return self._write(stream, table, "append", finish, lambda rows, load: self.warehouse.append(table, rows, load))
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            # Batch numbers start again with a new checkpoint, but the query id does not repeat.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store = partial(self.warehouse.append, load_id=f"{query_id}-{batch_id}")
+            self._store_batch(finish(batch), batch_id, table, store)
+
+        self.warehouse.create(table)
+        return self.start(stream.writeStream.foreachBatch(write_batch), str(table))
 
     def upsert(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Upsert the aggregates that each batch changes. They are totals, so a retry is harmless."""
-        return self._write(stream, table, "update", None, lambda rows, _: self.warehouse.upsert(table, rows))
+        write_batch = partial(self._store_batch, table=table, store=self.warehouse.upsert)
+        self.warehouse.create(table)
+        return self.start(stream.writeStream.outputMode("update").foreachBatch(write_batch), str(table))
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a writer with the job's trigger and a checkpoint of its own."""
@@ -94,21 +107,18 @@ class StreamJob:
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
         spark = self.topics.spark
         with default_settings(spark, state_settings(spark)):
-            return writer.queryName(name).option("checkpointLocation", self._checkpoint(name)).trigger(**trigger).start()
+            return writer.trigger(**trigger).start(queryName=name, checkpointLocation=self._checkpoint(name))
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.checkpoints}/{name}"
 
-    def _write(self, stream, table, mode, finish, store) -> StreamingQuery:
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # Batch numbers start again with a new checkpoint, but the query id does not repeat.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(finish(batch) if finish else batch) as rows:
-                if count := rows.count():
-                    store(rows, f"{query_id}-{batch_id}")
-                    logger.info("%s: batch %d wrote %d rows", table, batch_id, count)
-            if self.after_batch:
-                self.after_batch()
-
-        self.warehouse.create(table)
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(write_batch), str(table))
+    def _store_batch(
+        self, batch: DataFrame, batch_id: int, table: Table, store: Callable[[Table, DataFrame], None]
+    ) -> None:
+        """Compute the batch once, and write it unless it is empty, as it is whenever no window closed."""
+        with cached(batch) as rows:
+            if count := rows.count():
+                store(table, rows)
+                logger.info("%s: batch %d wrote %d rows", table, batch_id, count)
+        if self.after_batch:
+            self.after_batch()

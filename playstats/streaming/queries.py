@@ -1,68 +1,79 @@
 """The streaming queries. Each function starts one within a `StreamJob`."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playstats.functions.times import epoch_micros, interval_text, slot_number
+from playstats.functions.times import epoch_micros, interval_text, parse_event_time, slot_number
 from playstats.operators import listeners, raw, rollups
 from playstats.operators.events import skipped_only
 from playstats.operators.payloads import decode_events, encode_events
-from playstats.operators.publishing import enrich_listens
+from playstats.operators.publishing import enrich_listens, events_from_listens, route_events
 from playstats.operators.sessions import SESSION_GAP
-from playstats.schemas import EVENT_FIELDS
+from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC, SKIP_TOPIC
 from playstats.sources import tables
-from playstats.sources.topics import BROKER_SCHEME, PLAY_TOPIC, SKIP_TOPIC, open_topics
+from playstats.sources.topics import BROKER_SCHEME, open_topics
 from playstats.streaming.job import StreamJob
 
 
+def published_events(job: StreamJob, listens: DataFrame, catalog: DataFrame) -> StreamingQuery:
+    """Publish a stream of player reports to the job's topics, at least once.
+
+    A batch that is retried repeats its event ids, so `unique_events` can remove the copies.
+    """
+    messages = route_events(events_from_listens(listens, catalog), "listen_id")
+    return job.start(messages.writeStream.foreachBatch(lambda batch, _: job.topics.publish(batch)), "published_events")
+
+
 def raw_landing(job: StreamJob) -> StreamingQuery:
     """Land every play message whole in the raw table."""
     return job.append(raw.land_messages(job.messages(tables.RAW_PLAY_EVENTS)), tables.RAW_PLAY_EVENTS)
 
 
-def _closed_windows(job: StreamJob, table: tables.Table, rollup: Callable, topic: str = PLAY_TOPIC) -> DataFrame:
-    return rollup(job.watermarked(job.plays(table, topic)), job.settings.window)
+def _roll_up(job: StreamJob, table: tables.Table, rollup: rollups.Rollup, topic: str = PLAY_TOPIC) -> StreamingQuery:
+    plays = job.watermarked(job.plays(table, topic, rollup.fields))
+    return job.append(rollup.tally(plays, job.settings.window), table, finish=rollup.combine)
 
 
 def artist_plays(job: StreamJob) -> StreamingQuery:
     """Append each closed window of the artist rollup."""
-    return job.append(_closed_windows(job, tables.AGG_ARTIST_PLAYS, rollups.artist_plays), tables.AGG_ARTIST_PLAYS)
+    return _roll_up(job, tables.AGG_ARTIST_PLAYS, rollups.BY_ARTIST)
 
 
 def track_plays(job: StreamJob) -> StreamingQuery:
     """Append each closed window of the track rollup."""
-    return job.append(_closed_windows(job, tables.AGG_TRACK_PLAYS, rollups.track_plays), tables.AGG_TRACK_PLAYS)
+    return _roll_up(job, tables.AGG_TRACK_PLAYS, rollups.BY_TRACK)
 
 
 def device_stats(job: StreamJob) -> StreamingQuery:
     """Append each closed window of the device rollup."""
-    return job.append(_closed_windows(job, tables.AGG_DEVICE_STATS, rollups.device_stats), tables.AGG_DEVICE_STATS)
+    return _roll_up(job, tables.AGG_DEVICE_STATS, rollups.BY_DEVICE)
 
 
 WINDOW_ROLLUPS = (artist_plays, track_plays, device_stats)
 
 
+def track_skips(job: StreamJob) -> StreamingQuery:
+    """Append each closed window of the skip topic's rollup by track."""
+    return _roll_up(job, tables.TRACK_SKIPS, rollups.SKIPS_BY_TRACK, SKIP_TOPIC)
+
+
 def approx_artist_listeners(job: StreamJob) -> StreamingQuery:
     """Append estimated listeners per closed window and artist, with one bounded state row each."""
     table = tables.APPROX_ARTIST_LISTENERS
-    return job.append(_closed_windows(job, table, rollups.approx_artist_listeners), table)
+    plays = job.watermarked(job.plays(table, fields=[*rollups.ARTIST_KEYS, "user_id"]))
+    return job.append(rollups.approx_artist_listeners(plays, job.settings.window), table)
 
 
 def top_tracks(job: StreamJob, count: int = 10) -> StreamingQuery:
     """Append each window's ranking. A window closes within one batch, which can thus rank it."""
-    counts = _closed_windows(job, tables.TOP_TRACKS, rollups.track_play_counts)
+    plays = job.watermarked(job.plays(tables.TOP_TRACKS, fields=rollups.TRACK_KEYS))
+    counts = rollups.track_play_counts(plays, job.settings.window)
     return job.append(counts, tables.TOP_TRACKS, finish=lambda closed: rollups.top_tracks_per_window(closed, count))
 
 
-def track_skips(job: StreamJob) -> StreamingQuery:
-    """Append each closed window of the skip topic's rollup by track."""
-    return job.append(_closed_windows(job, tables.TRACK_SKIPS, rollups.track_skips, SKIP_TOPIC), tables.TRACK_SKIPS)
-
-
 def sliding_skip_rates(job: StreamJob, windows: int = 3) -> StreamingQuery:
     """Append each track's skip rate over the last few windows, once per window."""
     plays = job.watermarked(job.plays(tables.SLIDING_SKIP_RATES, fields=["track_id", "skipped"]))
@@ -153,8 +164,10 @@ def skip_events(job: StreamJob, events: DataFrame, destination: str) -> Streamin
     """Send a stream's skipped events to a broker's skip topic or, exactly once, to a folder."""
     skips = skipped_only(events).select(*EVENT_FIELDS)
     if destination.startswith(BROKER_SCHEME):
-        messages = encode_events(skips).withColumn("topic", F.lit(SKIP_TOPIC))
-        writer = open_topics(events.sparkSession, destination).stream_writer(messages)
+        topics = open_topics(events.sparkSession, destination)
+        order = epoch_micros(parse_event_time(F.col("event_ts")))
+        messages = encode_events(skips).withColumns({"topic": F.lit(SKIP_TOPIC), "sequence": order})
+        writer = messages.writeStream.foreachBatch(lambda batch, _: topics.publish(batch))
     else:
         writer = skips.writeStream.format("parquet").option("path", destination)
     return job.start(writer, "skip_events")
