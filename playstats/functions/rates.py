@@ -1,5 +1,7 @@
 """Completion and skip rates, rounded so that row order and partitioning never change them."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,25 +45,25 @@ def rate_sums(rate: Column) -> dict[str, Column]:
 
     A sum of doubles depends on row order, and a sum of decimals is slow. So each rate is taken as the
     decimal it prints as and cut into whole numbers: its thousandths and, for the rare rate that has
-    more than three places, two runs of the digits after them. NaN and infinities count as null.
+    more than three places, the next two runs of nine digits. NaN and infinities count as null.
     """
     rate = finite(rate)
     nearest = F.rint(rate * 1000)
-    digits = F.when(nearest / 1000 != rate, rate.try_cast("decimal(28, 18)") * 10**18)
+    digits = F.when(nearest / 1000 != rate, rate.try_cast("decimal(31, 21)") * Decimal(10**21))
     return {
         "rate_count": F.count(rate),
-        "rate_thousandths": F.sum(F.coalesce(quotient(digits, 10**15).cast("double"), nearest)),
-        "rate_places_4_to_10": F.sum(quotient(digits % 10**15, 10**8)),
-        "rate_places_11_to_18": F.sum((digits % 10**8).cast("bigint")),
+        "rate_thousandths": F.sum(F.coalesce(quotient(digits, 10**18).cast("double"), nearest)),
+        "rate_places_4_to_12": F.sum(quotient(digits % 10**18, 10**9).cast("double")),
+        "rate_places_13_to_21": F.sum((digits % 10**9).cast("double")),
     }
 
 
 def mean_rate() -> Column:
     """The mean behind the columns of `rate_sums`, to three places with halves away from zero."""
     thousandths = F.col("rate_thousandths")
-    finer = F.col("rate_places_4_to_10").cast("decimal(19, 0)") * 10**8 + F.col("rate_places_11_to_18")
-    digits = finer + thousandths.try_cast("decimal(18, 0)") * 10**15
-    half_thousandths = F.coalesce(quotient(digits, 10**15 // 2).cast("double"), thousandths * 2)
+    middle, last = (F.col(name).cast("decimal(24, 0)") for name in ("rate_places_4_to_12", "rate_places_13_to_21"))
+    digits = middle * 10**9 + last + thousandths.try_cast("decimal(17, 0)") * 10**18
+    half_thousandths = F.coalesce(quotient(digits, 10**18 // 2).cast("double"), thousandths * 2)
     return _round_mean(half_thousandths, F.col("rate_count"))
 
 

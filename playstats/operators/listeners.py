@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playstats.functions.numbers import floor_div, positive_part
 from playstats.functions.times import epoch_micros, from_epoch_micros, in_micros
 from playstats.operators.events import with_play_date
-from playstats.operators.ordered import TIME_BLOCK, earlier_rows, with_running_sum
+from playstats.operators.ordered import earlier_rows, with_running_sum
 from playstats.scratch import materialize
 
 _VOLUME = ("play_count", "skip_count", "listened_ms")
@@ -133,7 +133,7 @@ def device_country_totals(plays: DataFrame) -> DataFrame:
     )
 
 
-def peak_concurrency(plays: DataFrame) -> DataFrame:
+def peak_concurrency(plays: DataFrame, block: timedelta = timedelta(seconds=10)) -> DataFrame:
     """Per hour, the most plays that were running when one started, and when that first happened.
 
     Each play adds one at its start and takes one away at its end. Those steps are summed up within
@@ -150,11 +150,10 @@ def peak_concurrency(plays: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 1).alias("started"))
     ).withColumn("hour", floor_div(F.col("time"), hour))
 
-    block = floor_div(F.col("time"), in_micros(TIME_BLOCK))
     peak = F.max(F.when(F.col("started") > 0, F.struct("gain", (-F.col("time")).alias("earliness"))))
     already_running = F.zeroifnull(F.sum("change").over(earlier_rows(Window.orderBy("hour"))))
     return (
-        with_running_sum(steps, ["hour"], "time", block, "change", "gain")
+        with_running_sum(steps, ["hour"], "time", floor_div(F.col("time"), in_micros(block)), "change", "gain")
         .groupBy("hour")
         .agg(F.sum("started").alias("plays_started"), F.sum("change").alias("change"), peak.alias("peak"))
         .select(

@@ -6,17 +6,32 @@ independently, and only one or two rows per block meet to carry information acro
 A `block` expression must never decrease along the order, and keys and order columns must not be null.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playstats.operators.relational import shuffle_partitions
 from playstats.scratch import materialize
 
-# Bounds both steps at any volume: a block has ten million instants, and a year three million blocks.
-TIME_BLOCK = timedelta(seconds=10)
+_BLOCKS_PER_TASK = 8
+# Beyond this the quantile summary that places the cuts would itself become large.
+_MOST_BLOCKS = 2**14
+
+
+def with_even_blocks(rows: DataFrame, position: str) -> DataFrame:
+    """Add `block`, cutting the numeric `position` at its quantiles. Reads `rows` once to find them.
+
+    Each block holds a fraction of one task's share of all rows, however they crowd around some times.
+    """
+    count = min(_BLOCKS_PER_TASK * shuffle_partitions(rows), _MOST_BLOCKS)
+    cuts = rows.approxQuantile(position, [number / count for number in range(1, count)], 0.25 / count)
+    splits = [-math.inf, *sorted({0.0, *cuts}), math.inf]
+    blocked = Bucketizer(splits=splits, inputCol=position, outputCol="block").transform(rows)
+    return blocked.withColumn("block", F.col("block").cast("int"))
 
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:

@@ -49,9 +49,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle has before adaptive execution merges any."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pinned_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` into the session's full number of partitions, which Spark may then not merge."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def explode_range(rows: DataFrame, key: str, name: str, first: Column, last: Column) -> DataFrame:

@@ -6,12 +6,12 @@ block are ordered across a listener's history, however many plays the account ha
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import floor_div
 from playstats.functions.times import epoch_micros, from_epoch_micros, in_micros
-from playstats.operators.ordered import TIME_BLOCK, Blocks, earlier_rows, with_previous
+from playstats.operators.ordered import Blocks, earlier_rows, with_even_blocks, with_previous
 from playstats.operators.relational import top_per_group
 from playstats.operators.rollups import with_skip_rate
 from playstats.scratch import materialize
@@ -24,10 +24,6 @@ def _timed(plays: DataFrame) -> DataFrame:
     return plays.dropna(subset=["user_id", "event_time"]).withColumn("time", epoch_micros(F.col("event_time")))
 
 
-def _block(length: timedelta = TIME_BLOCK) -> Column:
-    return floor_div(F.col("time"), in_micros(length))
-
-
 def sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each listener's runs of plays that start at most `gap` apart. A session ends a gap later.
 
@@ -37,7 +33,7 @@ def sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     pause = F.col("first") - F.lag("last").over(by_block)
     return (
         _timed(plays)
-        .groupBy("user_id", _block(gap))
+        .groupBy("user_id", floor_div(F.col("time"), in_micros(gap)))
         .agg(
             F.min("time").alias("first"),
             F.max("time").alias("last"),
@@ -64,28 +60,39 @@ def skips_by_position(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     number in the listener's history, and both figures are distances to an earlier number.
     """
     blocks = Blocks(["user_id"], ["time"])
-    distinct = _timed(plays).groupBy("user_id", "time").agg((F.count_if("skipped") > 0).alias("skipped"))
-    earlier_blocks = earlier_rows(blocks.across)
+    earlier_in_block, earlier_blocks = earlier_rows(blocks.inside), earlier_rows(blocks.across)
+    index, offset = F.col("index"), F.col("offset")
+
+    def follows_break(time: str, window: WindowSpec) -> Column:
+        return F.col(time) - F.lag("time").over(window) > in_micros(gap)
+
+    distinct = (
+        with_even_blocks(_timed(plays), "time")
+        .groupBy("user_id", "block", "time")
+        .agg((F.count_if("skipped") > 0).alias("skipped"))
+    )
     numbered = (
-        blocks.cut(distinct, _block(min(gap, TIME_BLOCK)))
+        blocks.cut(distinct, F.col("block"))
         .withColumns({"index": F.row_number().over(blocks.inside), "opened": F.min("time").over(blocks.inside)})
-        .withColumn("heard", F.when(~F.col("skipped"), F.col("index")))
-        .withColumn("heard_in_block", F.max("heard").over(earlier_rows(blocks.inside)))
-        .withColumn("offset", F.zeroifnull(F.sum("index").over(earlier_blocks)))
-        .withColumn("after_break", F.col("opened") - F.lag("time").over(blocks.across) > in_micros(gap))
+        .withColumn("last_break", F.when(follows_break("time", blocks.inside), index - 1))
+        .withColumn("last_break", F.max("last_break").over(blocks.inside))
+        .withColumn("heard", F.when(~F.col("skipped"), index))
+        .withColumn("last_heard", F.max("heard").over(earlier_in_block))
+        .withColumn("offset", F.zeroifnull(F.sum(index).over(earlier_blocks)))
+        .withColumn("opening_break", F.when(follows_break("opened", blocks.across), offset))
     )
+    any_break = F.coalesce(offset + F.col("last_break"), "opening_break")
     from_earlier_blocks = {
-        "offset": F.col("offset"),
-        "before_session": F.zeroifnull(F.max(F.when(F.col("after_break"), F.col("offset"))).over(blocks.across)),
-        "heard_earlier": F.max(F.col("offset") + F.coalesce("heard", "heard_in_block")).over(earlier_blocks),
+        "offset": offset,
+        "earlier_break": F.coalesce("opening_break", F.max(any_break).over(earlier_blocks), F.lit(0)),
+        "earlier_heard": F.max(offset + F.coalesce("heard", "last_heard")).over(earlier_blocks),
     }
-    number = F.col("offset") + F.col("index")
-    before_run = F.greatest(F.col("offset") + F.col("heard_in_block"), "heard_earlier", "before_session")
+    before_session = F.coalesce(offset + F.col("last_break"), "earlier_break")
+    before_run = F.greatest(offset + F.col("last_heard"), "earlier_heard", before_session)
+    position, run = offset + index - before_session, offset + index - before_run - 1
     return with_skip_rate(
         blocks.spread(numbered, from_earlier_blocks)
-        .groupBy(
-            (number - F.col("before_session")).alias("session_position"), (number - before_run - 1).alias("prior_skips")
-        )
+        .groupBy(position.alias("session_position"), run.alias("prior_skips"))
         .agg(F.count("*").alias("play_count"), F.count_if("skipped").alias("skip_count"))
     )
 
@@ -95,9 +102,10 @@ def transitions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
     Repeated rows count once, and plays at the same time are ordered by track.
     """
-    distinct = _timed(plays.where(F.col("track_id").isNotNull())).select("user_id", "time", "track_id").distinct()
+    blocked = with_even_blocks(_timed(plays.where(F.col("track_id").isNotNull())), "time")
+    distinct = blocked.select("user_id", "block", "time", "track_id").distinct()
     return (
-        with_previous(distinct, ["user_id"], ["time", "track_id"], _block())
+        with_previous(distinct, ["user_id"], ["time", "track_id"], F.col("block"))
         .where(F.col("time") - F.col("previous.time") <= in_micros(gap))
         .select(F.col("previous.track_id").alias("source"), F.col("track_id").alias("target"))
         .where("source != target")
@@ -127,16 +135,16 @@ def cross_country_overlaps(plays: DataFrame) -> DataFrame:
     the play that ends last, and `shared`, the time until which two countries are both playing. They
     are computed within blocks and then, by the same rule, across blocks.
     """
-    blocks = Blocks(["user_id"], ["time", "country"])
+    blocks = Blocks(["user_id"], ["time", "country", "end"])
     starts = (
-        _timed(plays.where(F.col("country").isNotNull() & (F.col("played_ms") > 0)))
-        .groupBy("user_id", "time", "country")
-        .agg(F.count_distinct("played_ms").alias("plays"), F.max("played_ms").cast("bigint").alias("longest_ms"))
-        .withColumn("reach", F.struct((F.col("time") + F.col("longest_ms") * 1000).alias("end"), "country"))
+        with_even_blocks(_timed(plays.where(F.col("country").isNotNull() & (F.col("played_ms") > 0))), "time")
+        .select("user_id", "block", "time", "country", F.expr("time + played_ms * 1000L").alias("end"))
+        .distinct()
+        .withColumn("reach", F.struct("end", "country"))
     )
     up_to_this_instant, earlier_blocks = blocks.inside.orderBy("time"), earlier_rows(blocks.across)
     running = (
-        blocks.cut(starts, _block())
+        blocks.cut(starts, F.col("block"))
         .withColumn("shared", _shared_until(F.col("reach"), F.max("reach").over(earlier_rows(blocks.inside))))
         .withColumns({name: F.max(name).over(up_to_this_instant) for name in ("reach", "shared")})
         .withColumn("earlier_reach", F.max("reach").over(earlier_blocks))
@@ -151,8 +159,8 @@ def cross_country_overlaps(plays: DataFrame) -> DataFrame:
         blocks.spread(running, from_earlier_blocks)
         .groupBy("user_id")
         .agg(
-            F.sum("plays").alias("play_count"),
-            F.sum(F.when(overlaps, F.col("plays"))).alias("overlapping_plays"),
+            F.count("*").alias("play_count"),
+            F.count_if(overlaps).alias("overlapping_plays"),
             F.count_distinct("country").alias("countries"),
             from_epoch_micros(F.min(F.when(overlaps, F.col("time")))).alias("first_overlap_at"),
         )

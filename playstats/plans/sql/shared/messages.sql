@@ -1 +1 @@
-(SELECT *, ${decoded_payload} FROM (SELECT *, decode(msg_value, 'replace') AS payload FROM topic_messages))
+(SELECT *, ${decoded_payload} FROM (SELECT *, ${payload_text} AS payload FROM topic_messages))

@@ -36,7 +36,7 @@ class StreamSettings:
 
 
 LIVE = StreamSettings()
-# Everything from the beginning as one batch, in which no event can be late.
+# Everything from the beginning as one batch. Spark's first watermark is 1970, so no later event is late.
 BACKLOG = StreamSettings(Intake("earliest", max_messages=None), interval=None)
 
 

@@ -1,25 +1,105 @@
-"""Helpers shared by the tests."""
+"""Helpers shared by the tests. All listeners, tracks and payloads in the tests are made up."""
 
+import json
 import math
 import os
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from playstats.operators.events import with_event_time
 from playstats.plans import sql
+from playstats.schemas import MESSAGE, PAYLOAD_KEYS, PLAY_EVENT, PLAY_TOPIC, Columns, ddl
 from playstats.sources.dataset import INPUT_TABLES
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
+}
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(columns: Columns, records: Iterable[Mapping | Sequence]) -> pa.Table:
+    """Records are tuples, or dictionaries in which a missing column is null."""
+    named = [record if isinstance(record, Mapping) else dict(zip(columns, record, strict=True)) for record in records]
+    return pa.Table.from_pylist(named, pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()}))
+
+
+def frame(spark: SparkSession, columns: Columns | str, records: Iterable[Mapping | Sequence]) -> DataFrame:
+    if isinstance(columns, str):
+        columns = dict(column.split() for column in columns.split(","))
+    return spark.createDataFrame(arrow_table(columns, records), ddl(columns))
+
+
+def at(clock: str, day: int = 18) -> datetime:
+    """A time of day in March 2025."""
+    return datetime.fromisoformat(f"2025-03-{day:02d}T{clock}")
+
+
+def event(clock: str = "00:00:00", **changes) -> dict:
+    """A complete and plausible play event."""
+    return {
+        "event_id": "e1",
+        "user_id": "u1",
+        "track_id": "t1",
+        "track_name": "First Song",
+        "artist_id": "a1",
+        "artist_name": "First Band",
+        "duration_ms": 200_000,
+        "played_ms": 200_000,
+        "skipped": False,
+        "device": "mobile",
+        "country": "US",
+        "event_ts": f"2025-03-18T{clock}+00:00",
+        "source": "player",
+        "completion_rate": 1.0,
+    } | changes
+
+
+def plays_of(spark: SparkSession, events: Iterable[Mapping]) -> DataFrame:
+    return with_event_time(frame(spark, PLAY_EVENT, events))
+
+
+def payload(fields: Mapping, without: Sequence[str] = ()) -> str:
+    return json.dumps({PAYLOAD_KEYS.get(name, name): value for name, value in fields.items() if name not in without})
+
+
+def message(offset: int, value: Mapping | str | bytes | None, **changes) -> dict:
+    """A logged message. Its value is an event, text or raw bytes."""
+    text = payload(value) if isinstance(value, Mapping) else value
+    return {
+        "topic": PLAY_TOPIC,
+        "partition_id": 0,
+        "msg_offset": offset,
+        "msg_value": text.encode() if isinstance(text, str) else text,
+        "logged_at": at("00:00:00"),
+    } | changes
+
+
+def messages_of(spark: SparkSession, values: Iterable[Mapping | str | bytes | None]) -> DataFrame:
+    return frame(spark, MESSAGE, [message(offset, value) for offset, value in enumerate(values)])
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each input table."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        path = Path(data_dir) / f"{name}.parquet"
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
@@ -29,22 +109,23 @@ def query(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(sql.expand(statement)).fetchall()
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows as sorted tuples."""
-    return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+    return in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
 
 
-def in_order(tuples) -> list[tuple]:
+def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls last, and by floats only where nothing else tells them apart."""
 
     def key(row: tuple) -> tuple:
         exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
-        return exact, [(math.isnan(value), value) for value in row if isinstance(value, float)]
+        floats = [value for value in row if isinstance(value, float)]
+        return exact, [(True, 0.0) if math.isnan(value) else (False, value) for value in floats]
 
     return sorted(tuples, key=key)
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets, apart from the last digits of floats."""
     actual, expected = in_order(actual), in_order(expected)
     for found, wanted in zip(actual, expected):
@@ -52,14 +133,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    with connect(data_dir) as connection:
-        expected = connection.sql(statement)
-        assert frame.columns == expected.columns, f"{frame.columns} != {expected.columns}"
-        assert_same_rows(rows(frame), expected.fetchall())
-
-
 def _same_value(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-11) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Spark gives every file it writes a new name."""
+    return set(Path(folder).rglob("part-*.parquet"))
