@@ -1,32 +1,27 @@
-"""Track vectors learned from the order of plays, and the nearest neighbours among them."""
+"""Track vectors learned from the order of plays."""
 
 import math
-import random
-from functools import reduce
-from operator import add
 
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.operators.graphs import both_directions, undirected
+from playstats.operators.graphs import undirected
 from playstats.operators.ordered import with_row_number
-from playstats.operators.relational import top_per_group
 from playstats.operators.sessions import transitions
 from playstats.scratch import materialize
 
-DIMENSIONS = 24
-_LINKS_PER_BLOCK = 50_000
-_BUCKET_TRACKS = 256
-_ENDS = ("source", "target")
+_LINKS_PER_BLOCK = 25_000
 
 
-def track_vectors(plays: DataFrame, dimensions: int = DIMENSIONS, iterations: int = 6, seed: int = 0) -> DataFrame:
+def track_vectors(plays: DataFrame, dimensions: int = 24, iterations: int = 6, seed: int = 0) -> DataFrame:
     """A unit `vector` for each track that was played next to another within a session.
 
-    Implicit-feedback ALS factorises the table of which tracks are played side by side. Each track
-    also counts as its own context, which draws direct neighbours together as well as tracks that
-    merely have the same neighbours.
+    Implicit-feedback ALS factorises the table of which tracks are played side by side. Unlike
+    Word2Vec in Spark, it never gathers all vectors in one place. Each track also counts as its own
+    context, which draws direct neighbours together as well as tracks that merely share neighbours.
     """
     links = materialize(undirected(transitions(plays)))
     tracks = links.groupBy(F.col("source").alias("track_id")).agg(F.max("weight").alias("weight"))
@@ -43,59 +38,6 @@ def track_vectors(plays: DataFrame, dimensions: int = DIMENSIONS, iterations: in
     factoriser = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=20.0, regParam=0.1, seed=seed)
     model = factoriser.setNumBlocks(blocks).fit(contexts.withColumn("rating", F.log1p("weight")))
 
-    factors = model.itemFactors.join(numbers, "id")
-    length = F.sqrt(_dot(F.col("features"), F.col("features"), dimensions))
-    unit = F.transform("features", lambda value: F.coalesce(F.try_divide(value, "length"), value).cast("float"))
-    return factors.withColumn("length", length).select("track_id", unit.alias("vector"))
-
-
-def nearest_neighbours(
-    vectors: DataFrame, dimensions: int = DIMENSIONS, count: int = 10, refinements: int = 2, seed: int = 0
-) -> DataFrame:
-    """Each track's `count` most similar tracks by cosine, found approximately in linear work.
-
-    Random hyperplanes give a first guess. It is then refined by trying the neighbours of each
-    track's neighbours (NN-descent; Dong, Charikar and Li, 2011).
-    """
-    ends = [vectors.select(F.col("track_id").alias(end), F.col("vector").alias(f"{end}_vector")) for end in _ENDS]
-    similarity = _dot(F.col("source_vector"), F.col("target_vector"), dimensions).cast("double")
-
-    def best(pairs: DataFrame, size: int) -> DataFrame:
-        return top_per_group(pairs, ["source"], [F.desc("similarity"), "target"], size, "rank")
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        distinct = pairs.select(*_ENDS).where("source != target").distinct()
-        return distinct.join(ends[1], "target").join(ends[0], "source").select(*_ENDS, similarity.alias("similarity"))
-
-    nearest = best(measured(both_directions(_hashed_neighbours(vectors, dimensions, count, seed))), count)
-    for _ in range(refinements):
-        around = materialize(best(both_directions(nearest.drop("rank")).distinct(), 2 * count).select(*_ENDS))
-        two_steps = around.toDF("source", "via").join(around.toDF("via", "target"), "via")
-        nearest = best(measured(two_steps.select(*_ENDS).unionByName(around)), count)
-    return nearest.select(
-        F.col("source").alias("track_id"),
-        F.col("rank").alias("neighbour_rank"),
-        F.col("target").alias("neighbour_id"),
-        "similarity",
-    )
-
-
-def _hashed_neighbours(vectors: DataFrame, dimensions: int, count: int, seed: int, orders: int = 4) -> DataFrame:
-    """Link each track to the next few in several orders that put similar vectors close together."""
-    generator = random.Random(seed)
-    bucket_bits = math.ceil(math.log2(max(vectors.count() / _BUCKET_TRACKS, 1)))
-
-    def sides() -> Column:
-        planes = [[generator.gauss(0, 1) for _ in range(dimensions)] for _ in range(bucket_bits + 10)]
-        constant = F.from_json(F.lit(str(planes)), "array<array<double>>")
-        return F.transform(constant, lambda plane: _dot(F.col("vector"), plane, dimensions) > 0)
-
-    coded = vectors.select("track_id", F.posexplode(F.array(*(sides() for _ in range(orders)))).alias("order", "code"))
-    in_bucket = Window.partitionBy("order", F.slice("code", 1, bucket_bits)).orderBy("code", "track_id")
-    listed = coded.select("track_id", F.collect_list("track_id").over(in_bucket.rowsBetween(1, count)).alias("ahead"))
-    return listed.select(F.col("track_id").alias("source"), F.explode("ahead").alias("target"))
-
-
-def _dot(one: Column, other: Column, dimensions: int) -> Column:
-    """A dot product, spelled out term by term so that Spark compiles it."""
-    return reduce(add, (one[index] * other[index] for index in range(dimensions)))
+    factors = model.itemFactors.join(numbers, "id").withColumn("features", array_to_vector("features"))
+    units = Normalizer(inputCol="features", outputCol="unit").transform(factors)
+    return units.select("track_id", vector_to_array("unit", "float32").alias("vector"))

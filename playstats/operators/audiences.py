@@ -8,13 +8,14 @@ share are counted exactly from their masks.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.events import with_play_date
 from playstats.operators.relational import pinned_by, top_per_group
-from playstats.scratch import materialize
+from playstats.scratch import LoopState, materialize
 
 _MASK_BITS = 63
 # Masks are compared with each other, which this bounds to 4^12 comparisons.
@@ -23,45 +24,45 @@ _AUDIENCE_HUBS = 12
 _SLICE_ITEMS = 128
 
 
-def _memberships(events: DataFrame, group: Column | str, item: str) -> DataFrame:
-    return materialize(events.select(group, item).toDF("group", "item").dropna().distinct())
-
-
-def _largest(sizes: DataFrame, count: int) -> list[str]:
-    return [row["group"] for row in sizes.orderBy(F.desc("count"), "group").take(count)]
-
-
-def _hub_bit(hubs: Sequence[str]) -> Column:
-    """The bit that stands for the row's group, or 0 if that is no hub."""
-    place = F.array_position(F.lit(list(hubs)).cast("array<string>"), F.col("group")).cast("int")
-    return F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)).otherwise(0)
-
-
-def _describe_items(memberships: DataFrame, hubs: Sequence[str], min_size: int) -> DataFrame:
-    """The items of at least `min_size` groups, with their hub `mask` and a short numeric `code`."""
-    items = memberships.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(_hub_bit(hubs)).alias("mask"))
-    return materialize(items.where(F.col("size") >= min_size).withColumn("code", F.monotonically_increasing_id()))
-
-
-def _outside_hubs(memberships: DataFrame, sizes: DataFrame, hubs: Sequence[str], items: DataFrame) -> DataFrame:
-    """The described items of the groups that are no hubs, with the number of `slices` per group."""
-    slices = sizes.where((F.col("count") > 1) & (_hub_bit(hubs) == 0)).select(
-        "group", F.ceil(F.col("count") / _SLICE_ITEMS).cast("int").alias("slices")
-    )
-    return memberships.join(slices, "group").join(items, "item").select("group", "slices", "code", "mask")
+class _Groups:
+    """Which groups, such as listeners or baskets, hold which items. The largest groups are the `hubs`."""
+
+    def __init__(self, rows: DataFrame, group: Column | str, item: str, hubs: int):
+        self.members = materialize(rows.select(group, item).toDF("group", "item").dropna().distinct())
+        self.sizes = materialize(self.members.groupBy("group").count())
+        self.hubs = [row["group"] for row in self.sizes.orderBy(F.desc("count"), "group").take(hubs)]
+
+    def items(self, min_size: int) -> DataFrame:
+        """The items of at least `min_size` groups, with that `size`, their hub `mask` and a numeric `code`."""
+        place = F.array_position(F.lit(self.hubs).cast("array<string>"), F.col("group")).cast("int")
+        bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)).otherwise(0)
+        items = self.members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
+        return materialize(items.where(F.col("size") >= min_size).withColumn("code", F.monotonically_increasing_id()))
+
+    def outside_hubs(self, items: DataFrame) -> DataFrame:
+        """A row for each of the `items` in each ordinary group, with the group's number of `slices`."""
+        slices = self._ordinary.select("group", F.ceil(F.col("count") / _SLICE_ITEMS).cast("int").alias("slices"))
+        return self.members.join(slices, "group").join(items, "item").select("group", "slices", "code", "mask")
+
+    def with_partners(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join each such row to those with the same keys and a greater code, slice by slice."""
+        sliced = rows.withColumn("slice", F.pmod(F.hash("code"), "slices"))
+        partners = rows.select(
+            *keys,
+            F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+            F.col("code").alias("other_code"),
+            F.col("mask").alias("other_mask"),
+        )
+        in_slice = [*keys, "slice"]
+        return pinned_by(sliced, in_slice, self._comparisons).join(partners, in_slice).where("code < other_code")
 
+    @cached_property
+    def _ordinary(self) -> DataFrame:
+        return self.sizes.where((F.col("count") > 1) & ~F.col("group").isin(self.hubs))
 
-def _with_partners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each row to those with the same keys and a greater code, slice by slice."""
-    sliced = rows.withColumn("slice", F.pmod(F.hash("code"), "slices"))
-    partners = rows.select(
-        *keys,
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        F.col("code").alias("other_code"),
-        F.col("mask").alias("other_mask"),
-    )
-    # The join's output is far larger than its input, so its tasks must not be merged by input size.
-    return pinned_by(sliced, *keys, "slice").join(partners, [*keys, "slice"]).where("code < other_code")
+    @cached_property
+    def _comparisons(self) -> int:
+        return self._ordinary.agg(F.zeroifnull(F.sum(F.col("count") * F.col("count")))).first()[0]
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -82,10 +83,8 @@ def closest_audiences(events: DataFrame, item: str, count: int = 5, min_shared:
     The result is exact. It has the columns `item`, `rank`, `other_item`, `shared` (listeners) and
     `jaccard`; ties go to the least `other_item`.
     """
-    memberships = _memberships(events, "user_id", item)
-    sizes = materialize(memberships.groupBy("group").count())
-    hubs = _largest(sizes, _AUDIENCE_HUBS)
-    items = _describe_items(memberships, hubs, min_shared)
+    listeners = _Groups(events, "user_id", item, _AUDIENCE_HUBS)
+    items = listeners.items(min_shared)
 
     def best(candidates: DataFrame) -> DataFrame:
         scored = candidates.where(F.col("shared") >= min_shared).withColumn("jaccard", _jaccard())
@@ -93,7 +92,7 @@ def closest_audiences(events: DataFrame, item: str, count: int = 5, min_shared:
 
     pair = ("item", "size", "other_item", "other_size")
     through_listeners = (
-        _with_partners(_outside_hubs(memberships, sizes, hubs, items), ["group"])
+        listeners.with_partners(materialize(listeners.outside_hubs(items)), ["group"])
         .groupBy("code", "other_code")
         .agg((F.count("*") + F.max(_shared_hubs())).alias("shared"))
         .where(F.col("shared") >= min_shared)
@@ -140,16 +139,14 @@ def frequent_artist_sets(plays: DataFrame, min_baskets: int = 20, max_size: int
     fewer hubs than `min_baskets`, so every frequent set turns up in some basket that is no hub.
     """
     basket = F.concat(F.col("play_date").cast("string"), F.lit("/"), "user_id")
-    memberships = _memberships(with_play_date(plays), basket, "artist_id")
-    sizes = materialize(memberships.groupBy("group").count())
-    hubs = _largest(sizes, min(min_baskets - 1, _MASK_BITS))
-    artists = _describe_items(memberships, hubs, min_baskets)
+    baskets = _Groups(with_play_date(plays), basket, "artist_id", min(min_baskets - 1, _MASK_BITS))
+    artists = baskets.items(min_baskets)
 
     # A set is a prefix of artist codes, ascending, and one greater code.
-    occurrences = _outside_hubs(memberships, sizes, hubs, artists).withColumn("prefix", F.lit([]).cast("array<bigint>"))
-    found = None
+    level, found = LoopState(), None
+    occurrences = level.advance(baskets.outside_hubs(artists).withColumn("prefix", F.lit([]).cast("array<bigint>")))
     for size in range(2, max_size + 1):
-        grown = _with_partners(occurrences, ["group", "prefix"]).select(
+        grown = baskets.with_partners(occurrences, ["group", "prefix"]).select(
             "group",
             "slices",
             F.array_append("prefix", F.col("code")).alias("prefix"),
@@ -160,7 +157,7 @@ def frequent_artist_sets(plays: DataFrame, min_baskets: int = 20, max_size: int
         frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
         found = frequent if found is None else found.unionByName(frequent)
         if size < max_size:
-            occurrences = materialize(grown.join(frequent, ["prefix", "code"], "left_semi"))
+            occurrences = level.advance(grown.join(frequent, ["prefix", "code"], "left_semi"))
 
     return (
         found.select(F.array_append("prefix", F.col("code")).alias("codes"), "baskets")
@@ -169,7 +166,7 @@ def frequent_artist_sets(plays: DataFrame, min_baskets: int = 20, max_size: int
         .groupBy("codes", "baskets")
         .agg(F.sort_array(F.collect_list("item")).alias("artist_ids"))
         .select("artist_ids", F.size("artist_ids").alias("set_size"), "baskets")
-        .withColumn("support", F.col("baskets") / sizes.agg(F.count("*")).scalar())
+        .withColumn("support", F.col("baskets") / baskets.sizes.agg(F.count("*")).scalar())
     )
 
 
@@ -182,9 +179,9 @@ def similar_tracks(events: DataFrame, min_jaccard: float = 0.4, min_listeners: i
     Any such pair shares more listeners than there are hubs here. Bands that hold nothing but hubs
     are therefore not needed, and leaving them out keeps a bucket within one ordinary listener's tracks.
     """
-    memberships = _memberships(events, "user_id", "track_id")
     fewest_shared = math.ceil(2 * min_listeners * min_jaccard / (1 + min_jaccard))
-    hubs = _largest(memberships.groupBy("group").count(), fewest_shared - 1)
+    listeners = _Groups(events, "user_id", "track_id", fewest_shared - 1)
+    memberships = listeners.members
 
     def hashed(listener: Column, seed: Column) -> Column:
         return F.xxhash64(F.xxhash64(listener), seed)
@@ -197,7 +194,7 @@ def similar_tracks(events: DataFrame, min_jaccard: float = 0.4, min_listeners: i
     )
 
     def from_hub(seed: Column) -> Column:
-        return F.col("signature")[seed].isin([hashed(F.lit(hub), seed) for hub in hubs])
+        return F.col("signature")[seed].isin([hashed(F.lit(hub), seed) for hub in listeners.hubs])
 
     first, second = F.col("band") * 2, F.col("band") * 2 + 1
     buckets = (

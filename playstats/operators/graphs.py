@@ -80,11 +80,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, sli
     )
     # An empty edge from each node to itself keeps the node, and its number of slices, in every iteration.
     anchors = nodes.selectExpr("node", "0 as slice", "node as target", "0d as share", "slices")
-    routes = pinned_by(shares.unionByName(anchors, allowMissingColumns=True), "node", "slice")
+    routes = materialize(shares.unionByName(anchors, allowMissingColumns=True))
 
     size = max(nodes.count(), 1)
     scores, state = nodes.withColumn("score", F.lit(1 / size)), LoopState()
-    with cached(routes.sortWithinPartitions("node", "slice")) as routes:
+    with cached(pinned_by(routes, ["node", "slice"], routes.count()).sortWithinPartitions("node", "slice")) as routes:
         for _ in range(iterations):
             per_slice = scores.selectExpr("node", "explode(sequence(0, slices - 1)) as slice", "score")
             received = state.advance(

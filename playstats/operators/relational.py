@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playstats.functions.text import is_blank
 
 _RANGE_PIECE = 4096
+_WORK_PER_TASK = 200_000
 _GENERATED_PREFIX = "gen:"
 
 
@@ -54,9 +55,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pinned_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` into the session's full number of partitions, which Spark may then not merge."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
+def pinned_by(rows: DataFrame, keys: Sequence[str], work: int) -> DataFrame:
+    """Shuffle by `keys` into partitions that Spark may not merge, enough for `work` rows of later output.
+
+    Adaptive execution sizes tasks by their input, which is wrong for rows that are reused or multiplied.
+    """
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, work // _WORK_PER_TASK)
+    return rows.repartition(min(wanted, shuffle_partitions(rows)), *keys)
 
 
 def explode_range(rows: DataFrame, key: str, name: str, first: Column, last: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.functions.times import moment
-from playstats.models import churn, communities, embeddings, forecast, recommendations, segments, skips
+from playstats.models import churn, communities, embeddings, forecast, neighbours, recommendations, segments, skips
 from playstats.plans.workspace import Workspace
 from playstats.sources import tables
 
@@ -65,4 +65,4 @@ def track_embeddings(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Learn and store a vector per track from the order of plays, and list its nearest neighbours."""
     space = Workspace(spark, data_dir, work_dir)
     space.warehouse.replace(tables.TRACK_VECTORS, embeddings.track_vectors(space.plays()))
-    return embeddings.nearest_neighbours(space.stored(tables.TRACK_VECTORS), count=count)
+    return neighbours.nearest_neighbours(space.stored(tables.TRACK_VECTORS), count)

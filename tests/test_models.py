@@ -6,7 +6,7 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
-from playstats.models import churn, embeddings, forecast, recommendations, segments, skips
+from playstats.models import churn, embeddings, forecast, neighbours, recommendations, segments, skips
 from tests.support import assert_same_rows, at, event, frame, plays_of, rows
 
 
@@ -93,5 +93,11 @@ def test_neighbour_search_finds_nearly_all_true_neighbours(spark):
     nearest = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:11]
     exact = {(str(track), str(other)) for track, others in enumerate(nearest) for other in others}
     table = frame(spark, "track_id string, vector array<float>", zip(map(str, range(700)), vectors))
-    found = rows(embeddings.nearest_neighbours(table, dimensions=6), "track_id", "neighbour_id")
+    found = rows(neighbours.nearest_neighbours(table, cell_tracks=100), "track_id", "neighbour_id")
     assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.95 * len(exact)
+
+
+def test_a_crowd_of_equal_vectors_is_searched_in_pieces(spark):
+    table = frame(spark, "track_id string, vector array<float>", [(str(track), [1, 0]) for track in range(300)])
+    found = neighbours.nearest_neighbours(table, count=2, cell_tracks=20).where("track_id != neighbour_id")
+    assert rows(found, "neighbour_rank", "similarity") == [(1, 1.0)] * 300 + [(2, 1.0)] * 300

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from playstats.operators import events, listeners, publishing, rankings, rollups, sessions
+from playstats.operators import charts, events, listeners, publishing, rankings, rollups, sessions
 from playstats.plans.registry import PLANS
 from playstats.plans.workspace import Workspace
 from playstats.session import prepare
@@ -82,6 +82,22 @@ def test_no_task_gets_a_hot_keys_rows(skewed_plays, operator):
     assert max(map(max, shuffles)) < 2 * fair_share
 
 
+@pytest.mark.parametrize("look_up", [publishing.enrich_listens, charts.with_chart_standing])
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(session, skewed_plays, look_up):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    tracks = session.range(4001).selectExpr(
+        *(f"if(id = 0, 'hit', string(id)) as {name}" for name in ("artist_id", *rollups.TRACK_KEYS)),
+        *(f"1 as {name}" for name in ("duration_ms", "popularity", "response_id", "position")),
+        "timestamp_ntz'2025-03-01' as fetched_at",
+    )
+    found = look_up(skewed_plays.select("track_id", "played_ms", "event_time"), tracks)
+    assert found._jdf.queryExecution().toRdd().count() == PLAYS
+    assert "skew=true" in physical_plan(found)
+
+
 def test_the_artist_rollup_reads_only_its_columns_and_shuffles_twice(session):
     plan = physical_plan(PLANS["artist_plays"](session, data_folder("sf0.001")))
     read = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
