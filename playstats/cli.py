@@ -23,7 +23,7 @@ from playstats.sources import tables
 from playstats.sources.parquet import read_parquet, stream_parquet
 from playstats.sources.snapshots import read_newest_snapshots
 from playstats.sources.topics import Intake, open_topics
-from playstats.sources.warehouse import open_warehouse, set_up
+from playstats.sources.warehouse import open_warehouse, register_views, set_up
 from playstats.streaming import queries, supervision
 from playstats.streaming.job import LIVE, StreamJob, StreamSettings
 
@@ -47,6 +47,7 @@ _PLACES = {
     "topics": "kafka://host:port, or a folder",
     "warehouse": "a folder, or a jdbc: URL",
     "checkpoints": "shared folder for the queries' positions and state",
+    "output": "new folder for the result, as Parquet",
 }
 
 
@@ -114,7 +115,14 @@ def _run_until_interrupted(job: StreamJob, starters: Sequence[supervision.Starte
 def replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rebuild the three rollup tables from the warehouse's raw table."""
     warehouse = open_warehouse(spark, arguments.warehouse)
-    loads.rebuild_rollups(warehouse, warehouse.read(tables.RAW_PLAY_EVENTS), arguments.window)
+    loads.rebuild_rollups(warehouse, warehouse.read(tables.RAW_PLAY_EVENTS), arguments.end, arguments.window)
+
+
+def backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Recompute one period of the three rollup tables from the raw table, leaving the rest as it is."""
+    warehouse = open_warehouse(spark, arguments.warehouse)
+    raw = warehouse.read(tables.RAW_PLAY_EVENTS)
+    loads.backfill_rollups(warehouse, raw, arguments.start, arguments.end, arguments.window)
 
 
 def verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -126,12 +134,21 @@ def verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
     verification.rollup_tests(warehouse).show(truncate=False)
 
 
+def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's tables, and print its first rows or save them all."""
+    register_views(open_warehouse(spark, arguments.warehouse))
+    _show_or_save(spark.sql(arguments.query), arguments.output)
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a plan over a dataset, and print its first rows or save them all."""
     plan = PLANS[arguments.plan]
-    result = plan(spark, arguments.data, **plan_settings(plan, dict(arguments.set)))
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _show_or_save(plan(spark, arguments.data, **plan_settings(plan, dict(arguments.set))), arguments.output)
+
+
+def _show_or_save(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -212,13 +229,26 @@ def build_parser() -> argparse.ArgumentParser:
     duration(options, "window", "length of a rollup window")
     duration(options, "lateness", "how long a window waits for late events")
 
-    duration(command(replay, "warehouse"), "window", "length of a rollup window")
+    time = {"type": datetime.fromisoformat, "metavar": "TIME"}
+    options = command(replay, "warehouse")
+    options.add_argument("--end", help="leave out windows from here on, which a live job has yet to write", **time)
+    duration(options, "window", "length of a rollup window")
+
+    options = command(backfill, "warehouse")
+    options.add_argument("--start", required=True, help="first window, in UTC", **time)
+    options.add_argument("--end", required=True, help="first window to leave alone", **time)
+    duration(options, "window", "length of a rollup window")
+
     command(verify, "warehouse")
 
+    options = command(sql, "warehouse")
+    options.add_argument("query", help="tables go by their names, without the layer")
+    options.add_argument("--output", help=_PLACES["output"])
+
     options = command(run, "data")
     options.add_argument("plan", choices=PLANS, metavar="plan", help="see the command `plans`")
     options.add_argument("--set", help="a setting of the plan", **assignments)
-    options.add_argument("--output", help="new folder for the result, as Parquet")
+    options.add_argument("--output", help=_PLACES["output"])
 
     commands.add_parser("plans", help="List the plans that `run` knows.").set_defaults(action=None)
     return parser

@@ -70,6 +70,11 @@ def slot_number(time: Column, width: timedelta) -> Column:
     return floor_div(epoch_micros(time), in_micros(width))
 
 
+def slot_start(time: Column, width: timedelta) -> Column:
+    """The start of that slot."""
+    return from_epoch_micros(slot_number(time, width) * in_micros(width))
+
+
 def hour_start(time: Column) -> Column:
     """The start of the clock hour that holds a time."""
     return F.date_trunc("hour", time).cast("timestamp_ntz")

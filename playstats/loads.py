@@ -1,13 +1,13 @@
 """Batch loads that keep warehouse tables current. Every one of them is safe to repeat."""
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import positive_part
-from playstats.functions.times import epoch_micros, in_micros, slot_number
+from playstats.functions.times import moment, slot_start, within
 from playstats.operators import catalog, charts, rollups
 from playstats.operators.events import event_fingerprint, with_event_time, with_play_date
 from playstats.operators.payloads import decode_events, decode_plays, validate_events
@@ -31,14 +31,40 @@ def append_rollups(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None
         warehouse.append(table, table.clustered(rollup.of(plays)), load_id)
 
 
-def rebuild_rollups(warehouse: Warehouse, raw: DataFrame, window: timedelta = rollups.WINDOW) -> None:
-    """Replace the three rollup tables with what the raw payloads give, decoding those once."""
-    fields = sorted({field for _, rollup in ROLLUPS for field in rollup.fields})
-    with materialized(decode_plays(raw, "raw_data", fields).select("event_time", *fields)) as plays:
+def rebuild_rollups(
+    warehouse: Warehouse, raw: DataFrame, end: datetime | None = None, window: timedelta = rollups.WINDOW
+) -> None:
+    """Replace the three rollup tables with what the raw payloads give, decoding those once.
+
+    If a live job is to resume afterwards, `end` must be the start of its first open window, or the
+    job would write that window a second time.
+    """
+    with materialized(_rollup_input(raw, None, end, window)) as plays:
         for table, rollup in ROLLUPS:
             warehouse.replace(table, rollup.of(plays, window))
 
 
+def backfill_rollups(
+    warehouse: Warehouse, raw: DataFrame, start: datetime, end: datetime, window: timedelta = rollups.WINDOW
+) -> None:
+    """Recompute the windows that begin from `start` until before `end`, to take in late or missed events.
+
+    Other windows stay as they are, and other days are not even read.
+    """
+    last_moment = end - timedelta(microseconds=1)
+    with materialized(_rollup_input(raw, start, end, window)) as plays:
+        for table, rollup in ROLLUPS:
+            on_those_days = F.col(table.split.name).between(F.to_date(moment(start)), F.to_date(moment(last_moment)))
+            warehouse.upsert(table, rollup.of(plays, window), on_those_days)
+
+
+def _rollup_input(raw: DataFrame, start: datetime | None, end: datetime | None, window: timedelta) -> DataFrame:
+    """What the rollups need of the plays in whole windows, wherever `start` and `end` fall."""
+    fields = sorted({field for _, rollup in ROLLUPS for field in rollup.fields})
+    plays = decode_plays(raw, "raw_data", fields).select("event_time", *fields)
+    return plays.where(within(slot_start(F.col("event_time"), window), start, end))
+
+
 def screen_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     """Replace the tables of valid events and rejected messages, checking each payload once."""
     rejected = F.col("reject_reason").isNotNull()
@@ -120,8 +146,7 @@ def load_daily_artists(warehouse: Warehouse, events: DataFrame) -> None:
 
 def is_late(window: timedelta = rollups.WINDOW, lateness: timedelta = rollups.ALLOWED_LATENESS) -> Column:
     """Whether a play was loaded more than `lateness` after the end of its window."""
-    window_end = (slot_number(F.col("event_time"), window) + 1) * in_micros(window)
-    return epoch_micros(F.col("consumed_at")) > window_end + in_micros(lateness)
+    return F.col("consumed_at") > slot_start(F.col("event_time"), window) + F.lit(window + lateness)
 
 
 def correct_artist_rollup(warehouse: Warehouse, plays: DataFrame, late: Column) -> DataFrame:

@@ -69,6 +69,7 @@ def dedupe_events(events: DataFrame, order: Sequence[Column | str] | None = None
     By default the first is the one loaded first, and among those the least, field by field.
     """
     if order is None:
-        order = ["consumed_at", *(field.asc_nulls_last() for field in _comparable_fields())]
+        rate = F.col("completion_rate")
+        order = ["consumed_at", *(field.asc_nulls_last() for field in [*_comparable_fields(), rate])]
     identified = F.col("event_id").isNotNull()
     return first_per_group(events.where(identified), ["event_id"], order).unionByName(events.where(~identified))

@@ -17,6 +17,7 @@ from playstats.streaming.job import BACKLOG, StreamSettings
 from playstats.streaming.supervision import run
 
 CLIENT_FIELDS = {"app_version": "client.app_version", "network": "client.network"}
+REPLAY_START, REPLAY_END = datetime(2025, 3, 17, 6), datetime(2025, 3, 17, 20)
 
 
 def warehouse_setup_and_load(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -52,8 +53,8 @@ def raw_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_raw_range(
     spark: SparkSession,
     data_dir: str,
-    start: datetime | None = datetime(2025, 3, 17, 6),
-    end: datetime | None = datetime(2025, 3, 17, 20),
+    start: datetime | None = REPLAY_START,
+    end: datetime | None = REPLAY_END,
 ) -> DataFrame:
     """Rebuild the typed plays of one period from the raw table, whenever they were loaded."""
     return raw.replay(Workspace(spark, data_dir).raw(), start, end)
@@ -66,6 +67,21 @@ def replay_rollups_from_raw(spark: SparkSession, data_dir: str, work_dir: str |
     return space.stored(tables.AGG_TRACK_PLAYS)
 
 
+def backfill_rollups(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    start: datetime = REPLAY_START,
+    end: datetime = REPLAY_END,
+) -> DataFrame:
+    """Store the rollups of the punctual raw events, backfill one period with the late ones, and sum up."""
+    space = Workspace(spark, data_dir, work_dir)
+    punctual = payloads.decode_plays(space.raw(), "raw_data", fields=[]).where(~loads.is_late())
+    loads.rebuild_rollups(space.warehouse, punctual.select("raw_data"))
+    loads.backfill_rollups(space.warehouse, space.raw(), start, end)
+    return verification.window_totals(space.warehouse)
+
+
 def merge_staging_plays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Catch up after a loader outage: stage the raw table by event, then merge in the play topic."""
     space = Workspace(spark, data_dir, work_dir)

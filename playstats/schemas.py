@@ -86,11 +86,16 @@ TRACK = {"track_id": "string"} | TRACK_DETAILS | {"popularity": "bigint"}
 CHART_RESPONSE = {"response_id": "bigint", "fetched_at": "timestamp_ntz", "body": "string"}
 
 
-def ddl(columns: Columns) -> str:
+def columns(declaration: str) -> dict[str, str]:
+    """The columns of a declaration such as `"track_id string, plays bigint"`. No type may hold a comma."""
+    return dict(column.split() for column in declaration.split(","))
+
+
+def ddl(declared: Columns) -> str:
     """The columns as a schema string."""
-    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+    return ", ".join(f"{_quoted(name)} {kind}" for name, kind in declared.items())
 
 
-def quoted(name: str) -> str:
+def _quoted(name: str) -> str:
     """A column name in the form that Spark reads literally, dots and spaces included."""
     return "`" + name.replace("`", "``") + "`"

@@ -44,11 +44,15 @@ class DatabaseWarehouse:
             if not catalog.getSchemas(None, _as_stored(catalog, layer)).next():
                 connection.createStatement().execute(f"CREATE SCHEMA {layer}")
 
-    def create(self, table: Table) -> None:
-        self.create_layer(table.layer)
+    def exists(self, table: Table) -> bool:
         with self._transaction() as connection:
-            if not _has_table(connection, table.layer, table.name):
-                columns = ", ".join(f"{name} {kind}" for name, kind in self._sql_columns(table).items())
+            return _has_table(connection, table.layer, table.name)
+
+    def create(self, table: Table) -> None:
+        if not self.exists(table):
+            self.create_layer(table.layer)
+            columns = ", ".join(f"{name} {kind}" for name, kind in self._sql_columns(table).items())
+            with self._transaction() as connection:
                 connection.createStatement().execute(f"CREATE TABLE {table} ({columns})")
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:

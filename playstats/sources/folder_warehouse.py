@@ -14,6 +14,8 @@ from playstats.sources.parquet import read_parquet
 from playstats.sources.tables import Table
 
 _FIRST_VERSION = "v000000"
+_DECLARATION = "_SCHEMA"
+# Marks a version as complete. Until then readers use the one before.
 _READY = "_READY"
 
 
@@ -26,11 +28,13 @@ class FolderWarehouse:
     def create_layer(self, layer: str) -> None:
         (self._root / layer).make_folder()
 
+    def exists(self, table: Table) -> bool:
+        return (self._home(table) / _DECLARATION).exists()
+
     def create(self, table: Table) -> None:
-        declaration = self._home(table) / "_SCHEMA"
-        if not declaration.exists():
+        if not self.exists(table):
             (self._home(table) / _FIRST_VERSION).make_folder()
-            declaration.write_text(ddl(table.columns))
+            (self._home(table) / _DECLARATION).write_text(ddl(table.columns))
 
     def location(self, table: Table) -> Location:
         """The folder of the table's newest complete version, which any Parquet reader can open."""

@@ -1,12 +1,12 @@
 """The tables that the library keeps, layer by layer."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.times import utc_now
-from playstats.schemas import EVENT_FIELDS, LISTEN, MESSAGE, RAW_EVENT, TRACK, TRACK_DETAILS, Columns
+from playstats.schemas import EVENT_FIELDS, LISTEN, MESSAGE, RAW_EVENT, TRACK, TRACK_DETAILS, Columns, columns
 
 LAYERS = ("raw", "streaming", "staging", "marts")
 
@@ -57,162 +57,162 @@ class Table:
         return self.with_split(rows).hint("rebalance", self.split.name) if self.split else rows
 
 
-def _typed(kind: str, *names: str) -> dict[str, str]:
-    return dict.fromkeys(names, kind)
-
-
-def _window_table(name: str, keys: Columns, measures: Columns, layer: str = "streaming") -> Table:
-    columns = {**_typed("timestamp_ntz", "window_start", "window_end"), **keys, **measures, **_LOADED_AT}
-    by_day = Split("window_date", "date", "to_date(window_start)")
-    return Table(layer, name, columns, by_day, key=("window_start", *keys), appendable=True)
-
-
-_LOADED_AT = {"loaded_at": "timestamp_ntz"}
-_POSITION = {"partition_id": "int", "msg_offset": "bigint", "logged_at": "timestamp_ntz"}
-_PLAY = EVENT_FIELDS | {"event_time": "timestamp_ntz"}
-_SEEN = _typed("timestamp_ntz", "first_seen", "last_seen")
-_ARTIST = _typed("string", "artist_id", "artist_name")
-_TITLED_TRACK = _typed("string", "track_id", "track_name", "artist_name")
-_PLAY_MEASURES = {
-    "play_count": "bigint",
-    "unique_listeners": "bigint",
-    "avg_completion_rate": "double",
-    "skip_count": "bigint",
-}
-_SKIP_RATE = {"skip_rate": "double"}
+_LOADED_AT = columns("loaded_at timestamp_ntz")
+_POSITION = columns("partition_id int, msg_offset bigint, logged_at timestamp_ntz")
+_PLAY = EVENT_FIELDS | columns("event_time timestamp_ntz")
 _BY_LOAD_DAY = Split("load_date", "date", "to_date(consumed_at)")
 _BY_LOG_DAY = Split("log_date", "date", "to_date(logged_at)")
 _BY_PLAY_DAY = Split("play_date", "date", "play_date")
 
+
+def _window_table(name: str, keys: str, measures: str) -> Table:
+    """A table of one row per window and `keys`, which a stream appends to."""
+    declared = columns(f"window_start timestamp_ntz, window_end timestamp_ntz, {keys}, {measures}") | _LOADED_AT
+    by_day = Split("window_date", "date", "to_date(window_start)")
+    return Table("streaming", name, declared, by_day, key=("window_start", *columns(keys)), appendable=True)
+
+
 # Layer raw: payloads as they arrived.
-RAW_PLAY_EVENTS = Table("raw", "play_events", RAW_EVENT | {"raw_text": "string"}, _BY_LOAD_DAY, appendable=True)
+RAW_PLAY_EVENTS = Table("raw", "play_events", RAW_EVENT | columns("raw_text string"), _BY_LOAD_DAY, appendable=True)
 COMPACT_PLAY_EVENTS = Table("raw", "compact_play_events", RAW_EVENT, _BY_LOAD_DAY)
 
 # Layer streaming: what the live queries write.
-AGG_ARTIST_PLAYS = _window_table("agg_artist_plays", _ARTIST, _PLAY_MEASURES | _SKIP_RATE)
-AGG_TRACK_PLAYS = _window_table("agg_track_plays", _TITLED_TRACK, _PLAY_MEASURES)
+AGG_ARTIST_PLAYS = _window_table(
+    "agg_artist_plays",
+    "artist_id string, artist_name string",
+    "play_count bigint, unique_listeners bigint, avg_completion_rate double, skip_count bigint, skip_rate double",
+)
+AGG_TRACK_PLAYS = _window_table(
+    "agg_track_plays",
+    "track_id string, track_name string, artist_name string",
+    "play_count bigint, unique_listeners bigint, avg_completion_rate double, skip_count bigint",
+)
 AGG_DEVICE_STATS = _window_table(
-    "agg_device_stats", _typed("string", "device", "country"), _typed("bigint", "play_count", "unique_users")
+    "agg_device_stats", "device string, country string", "play_count bigint, unique_users bigint"
 )
 APPROX_ARTIST_LISTENERS = _window_table(
-    "approx_artist_listeners", _ARTIST, _typed("bigint", "play_count", "approx_listeners")
+    "approx_artist_listeners", "artist_id string, artist_name string", "play_count bigint, approx_listeners bigint"
+)
+TOP_TRACKS = _window_table(
+    "top_tracks", "track_rank int", "track_id string, track_name string, artist_name string, play_count bigint"
 )
-TOP_TRACKS = _window_table("top_tracks", {"track_rank": "int"}, _TITLED_TRACK | {"play_count": "bigint"})
 SLIDING_SKIP_RATES = _window_table(
-    "sliding_skip_rates", {"track_id": "string"}, _typed("bigint", "play_count", "skip_count") | _SKIP_RATE
+    "sliding_skip_rates", "track_id string", "play_count bigint, skip_count bigint, skip_rate double"
 )
 TRACK_SKIPS = _window_table(
     "track_skips",
-    {"track_id": "string"},
-    _typed("bigint", "skip_count", "unique_listeners", "early_skips") | {"avg_played_ms": "double"},
+    "track_id string",
+    "skip_count bigint, unique_listeners bigint, early_skips bigint, avg_played_ms double",
 )
 USER_SESSIONS = Table(
     "streaming",
     "user_sessions",
-    {"user_id": "string"}
-    | _typed("timestamp_ntz", "session_start", "session_end")
-    | _typed("bigint", "play_count", "skip_count")
-    | _LOADED_AT,
+    columns(
+        """user_id string, session_start timestamp_ntz, session_end timestamp_ntz,
+        play_count bigint, skip_count bigint, loaded_at timestamp_ntz"""
+    ),
     Split("end_date", "date", "to_date(session_end)"),
     appendable=True,
 )
 SKIP_COPIES = Table(
     "streaming",
     "skip_copies",
-    {
-        "play_partition": "int",
-        "play_offset": "bigint",
-        "skip_partition": "int",
-        "skip_offset": "bigint",
-        "event_id": "string",
-        "lag_us": "bigint",
-        "same_payload": "boolean",
-        "logged_at": "timestamp_ntz",
-    },
+    columns(
+        """play_partition int, play_offset bigint, skip_partition int, skip_offset bigint,
+        event_id string, lag_us bigint, same_payload boolean, logged_at timestamp_ntz"""
+    ),
     _BY_LOG_DAY,
     appendable=True,
 )
 LISTENER_TOTALS = Table(
     "streaming",
     "listener_totals",
-    {"user_id": "string"}
-    | _typed("bigint", "play_count", "skip_count", "listened_ms")
-    | {"last_play_at": "timestamp_ntz", "last_track_id": "string"},
+    columns(
+        """user_id string, play_count bigint, skip_count bigint, listened_ms bigint,
+        last_play_at timestamp_ntz, last_track_id string"""
+    ),
     Split("bucket", "int", "pmod(hash(user_id), 16)"),
     key=("user_id",),
 )
 
 # Layer staging: typed and cleaned events, and what was set aside on the way.
 VALID_EVENTS = Table("staging", "valid_events", _POSITION | EVENT_FIELDS)
-REJECTED_MESSAGES = Table("staging", "rejected_messages", MESSAGE | {"reject_reason": "string"})
+REJECTED_MESSAGES = Table("staging", "rejected_messages", MESSAGE | columns("reject_reason string"))
 UNIQUE_EVENTS = Table("staging", "unique_events", _POSITION | _PLAY, _BY_LOG_DAY, appendable=True)
 SET_ASIDE_MESSAGES = Table(
-    "staging", "set_aside_messages", MESSAGE | {"reason": "string"}, _BY_LOG_DAY, appendable=True
+    "staging", "set_aside_messages", MESSAGE | columns("reason string"), _BY_LOG_DAY, appendable=True
 )
 ENRICHED_LISTENS = Table(
     "staging",
     "enriched_listens",
-    LISTEN | {"matched": "boolean"} | TRACK_DETAILS | {"completion_rate": "double"},
+    LISTEN | TRACK_DETAILS | columns("matched boolean, completion_rate double"),
     appendable=True,
 )
 STAGED_PLAYS = Table(
     "staging",
     "plays",
-    _PLAY | _SEEN | {"payload": "string"},
+    _PLAY | columns("first_seen timestamp_ntz, last_seen timestamp_ntz, payload string"),
     Split("staged_date", "date", "to_date(first_seen)"),
     key=("event_id",),
 )
 UNIDENTIFIED_PAYLOADS = Table(
-    "staging", "unidentified_payloads", {"payload": "string", "arrived_at": "timestamp_ntz"}, appendable=True
+    "staging", "unidentified_payloads", columns("payload string, arrived_at timestamp_ntz"), appendable=True
 )
 DISTINCT_PLAYS = Table(
     "staging",
     "distinct_plays",
-    {"play_date": "date", "digest": "binary"}
-    | {name: EVENT_FIELDS[name] for name in ("artist_id", "user_id", "track_id", "played_ms", "skipped")},
+    columns(
+        """play_date date, digest binary,
+        artist_id string, user_id string, track_id string, played_ms int, skipped boolean"""
+    ),
     _BY_PLAY_DAY,
     appendable=True,
 )
 TRACK_CATALOG = Table(
-    "staging", "track_catalog", {"entry_id": "bigint", "listed_id": "string"} | TRACK | {"weight": "double"}
+    "staging", "track_catalog", columns("entry_id bigint, listed_id string") | TRACK | columns("weight double")
 )
 CHART_TRACKS = Table(
     "staging",
     "chart_tracks",
-    _typed("string", "track_id", "artist_id", "track_name", "artist_name")
-    | _typed("bigint", "duration_ms", "popularity")
-    | _SEEN
-    | {"response_id": "bigint", "position": "int"},
+    columns(
+        """track_id string, artist_id string, track_name string, artist_name string,
+        duration_ms bigint, popularity bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,
+        response_id bigint, position int"""
+    ),
 )
 
 # Layer marts: tables for analysts and products.
-CLEAN_ARTIST_PLAYS = _window_table("clean_artist_plays", _ARTIST, _PLAY_MEASURES | _SKIP_RATE, layer="marts")
+CLEAN_ARTIST_PLAYS = replace(AGG_ARTIST_PLAYS, layer="marts", name="clean_artist_plays", appendable=False)
 DAILY_ARTISTS = Table(
     "marts",
     "daily_artists",
-    {"play_date": "date", "artist_id": "string"}
-    | _typed("bigint", "play_count", "unique_listeners", "unique_tracks", "skip_count", "listened_ms"),
+    columns(
+        """play_date date, artist_id string,
+        play_count bigint, unique_listeners bigint, unique_tracks bigint, skip_count bigint, listened_ms bigint"""
+    ),
     _BY_PLAY_DAY,
 )
-TRACK_HISTORY = Table("marts", "track_history", _typed("string", "track_id", "valid_from", "valid_to") | TRACK_DETAILS)
+TRACK_HISTORY = Table(
+    "marts", "track_history", columns("track_id string, valid_from string, valid_to string") | TRACK_DETAILS
+)
 LISTENER_PROFILES = Table(
     "marts",
     "listener_profiles",
-    {"user_id": "string"}
-    | _typed("bigint", "play_count", "skip_count", "listened_ms", "distinct_artists", "active_days")
-    | _typed("timestamp_ntz", "first_play_at", "last_play_at")
-    | _typed("string", "top_artist_id", "top_device"),
+    columns(
+        """user_id string, play_count bigint, skip_count bigint, listened_ms bigint,
+        distinct_artists bigint, active_days bigint, first_play_at timestamp_ntz, last_play_at timestamp_ntz,
+        top_artist_id string, top_device string"""
+    ),
 )
 LISTENER_SKETCHES = Table(
-    "marts", "listener_sketches", {"play_date": "date", "artist_id": "string", "sketch": "binary"}, _BY_PLAY_DAY
+    "marts", "listener_sketches", columns("play_date date, artist_id string, sketch binary"), _BY_PLAY_DAY
 )
 TRACK_RECOMMENDATIONS = Table(
-    "marts",
-    "track_recommendations",
-    {"user_id": "string", "rec_rank": "int", "track_id": "string", "score": "double"},
+    "marts", "track_recommendations", columns("user_id string, rec_rank int, track_id string, score double")
 )
-TRACK_VECTORS = Table("marts", "track_vectors", {"track_id": "string", "vector": "array<float>"})
+TRACK_VECTORS = Table("marts", "track_vectors", columns("track_id string, vector array<float>"))
 
-# The tables that a new warehouse starts with. The others appear when a job first writes them.
+ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))
 ROLLUP_TABLES = (AGG_ARTIST_PLAYS, AGG_TRACK_PLAYS, AGG_DEVICE_STATS)
+# The tables that a new warehouse starts with. The others appear when a job first writes them.
 CORE_TABLES = (RAW_PLAY_EVENTS, *ROLLUP_TABLES)

@@ -3,10 +3,11 @@
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstats.sources.database_warehouse import DatabaseWarehouse
 from playstats.sources.folder_warehouse import FolderWarehouse
-from playstats.sources.tables import CORE_TABLES, LAYERS, Table
+from playstats.sources.tables import ALL_TABLES, CORE_TABLES, LAYERS, Table
 
 
 class Warehouse(Protocol):
@@ -19,6 +20,9 @@ class Warehouse(Protocol):
     def create_layer(self, layer: str) -> None:
         """Create the layer unless it exists."""
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table has been created."""
+
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
 
@@ -52,3 +56,15 @@ def set_up(warehouse: Warehouse) -> None:
         warehouse.create_layer(layer)
     for table in CORE_TABLES:
         warehouse.create(table)
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make each existing table a temporary view under its name, for Spark SQL.
+
+    `raw_data` is a variant there, so that `raw_data:client.network::string` reaches into a payload.
+    """
+    for table in filter(warehouse.exists, ALL_TABLES):
+        rows = warehouse.read(table)
+        if "raw_data" in table.columns:
+            rows = rows.withColumn("raw_data", F.try_parse_json("raw_data"))
+        rows.createOrReplaceTempView(table.name)

@@ -21,7 +21,8 @@ def run(job: StreamJob, starters: Sequence[Starter], stop: Event | None = None)
     """Start the queries and wait. If one fails, the others are stopped and its error is raised.
 
     A backlog job ends when every query has finished. A live job ends when any query does, or when
-    `stop` is set; it then writes what is still pending before it returns.
+    `stop` is set; it then processes the messages that are still pending before it returns. If there are
+    none, windows that its last batch closed wait in the checkpoint for the next message.
     """
     live = job.settings.interval is not None
     stop = stop or Event()

@@ -11,9 +11,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from playstats import schemas
 from playstats.operators.events import with_event_time
 from playstats.plans import sql
-from playstats.schemas import MESSAGE, PAYLOAD_KEYS, PLAY_EVENT, PLAY_TOPIC, Columns, ddl
+from playstats.schemas import MESSAGE, PAYLOAD_KEYS, PLAY_EVENT, PLAY_TOPIC, Columns
 from playstats.sources.dataset import INPUT_TABLES
 
 _ARROW_TYPES = {
@@ -41,8 +42,8 @@ def arrow_table(columns: Columns, records: Iterable[Mapping | Sequence]) -> pa.T
 
 def frame(spark: SparkSession, columns: Columns | str, records: Iterable[Mapping | Sequence]) -> DataFrame:
     if isinstance(columns, str):
-        columns = dict(column.split() for column in columns.split(","))
-    return spark.createDataFrame(arrow_table(columns, records), ddl(columns))
+        columns = schemas.columns(columns)
+    return spark.createDataFrame(arrow_table(columns, records), schemas.ddl(columns))
 
 
 def at(clock: str, day: int = 18) -> datetime:

@@ -1,4 +1,5 @@
 import json
+import shlex
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,7 +16,7 @@ def command(spark, tmp_path):
     """Runs a command line in the tests' session. A word that starts with @ is a path in the test's folder."""
 
     def command(line: str) -> None:
-        words = [str(tmp_path / word[1:]) if word.startswith("@") else word for word in line.split()]
+        words = [str(tmp_path / word[1:]) if word.startswith("@") else word for word in shlex.split(line)]
         arguments = cli.build_parser().parse_args(words)
         arguments.action(spark, arguments)
 
@@ -36,9 +37,13 @@ def test_the_flow_from_snapshot_to_rollups(spark, command, warehouse, tmp_path,
     command("publish --listens @listens --warehouse @warehouse --topics @topics")
     command("stream raw rollups --topics @topics --warehouse @warehouse --checkpoints @state --start earliest --once")
     assert artist_rows() == [("Band", 1, 0.1)]
-    command("replay --warehouse @warehouse")
+    command("backfill --warehouse @warehouse --start 2025-03-18 --end 2025-03-19")
     assert artist_rows() == [("Band", 1, 0.1)] * 2
+    command("replay --warehouse @warehouse --end 2025-03-18T00:05")
+    assert artist_rows() == [("Band", 1, 0.1)]
 
+    command("sql --warehouse @warehouse --output @answer 'SELECT sum(raw_data:played_ms::int) AS ms FROM play_events'")
+    assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(42_000,)]
     command("peek --topics @topics --topic skip-events --count 1")
     assert capsys.readouterr().out.count('"artist_name":"Band"') == 1
     command("verify --warehouse @warehouse")

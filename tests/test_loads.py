@@ -39,6 +39,15 @@ def test_replay_replaces_all_three_rollups_whose_tests_then_catch_a_doubled_load
     ]
 
 
+def test_backfill_recomputes_whole_windows_of_its_period_only(spark, warehouse):
+    played = [event(clock) for clock in ("00:02:00", "00:07:00", "00:12:00")]
+    loads.append_rollups(warehouse, plays_of(spark, played), "live")
+    raw = frame(spark, RAW_EVENT, [(payload(fields), at("09:00:00")) for fields in played * 2])
+    loads.backfill_rollups(warehouse, raw, start=at("00:01:00"), end=at("00:06:00"))
+    totals = rows(verification.window_totals(warehouse).select("window_start", "play_count").distinct())
+    assert totals == [(at("00:00"), 1), (at("00:05"), 2), (at("00:10"), 1)]
+
+
 def test_catalog_refresh_replaces_the_table_and_logs_its_source(spark, warehouse, caplog):
     with caplog.at_level(logging.INFO, "playstats"):
         for name in ("old", "new"):

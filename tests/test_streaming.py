@@ -1,6 +1,7 @@
 """Streaming queries across batches, restarts and failures."""
 
 import logging
+import time
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -17,7 +18,7 @@ from playstats.sources import tables
 from playstats.sources.topics import FolderTopics, Intake
 from playstats.streaming import queries
 from playstats.streaming.job import BACKLOG, StreamJob
-from playstats.streaming.supervision import run
+from playstats.streaming.supervision import run, running
 from tests.support import at, event, frame, message, rows
 
 HOURLY = replace(BACKLOG, interval=timedelta(hours=1))
@@ -99,6 +100,16 @@ def test_a_stopped_live_job_writes_what_is_pending(job, deliver):
     assert rows(job.warehouse.read(tables.RAW_PLAY_EVENTS), "raw_data") == [('"first"',), ('"pending"',)]
 
 
+def test_a_window_that_closed_just_before_a_stop_is_written_with_the_next_message(job, deliver):
+    deliver(event("00:01:00"), event("01:00:00"))
+    with running(replace(job, settings=HOURLY), [queries.device_stats]) as [query]:
+        while query.isActive and not query.lastProgress:
+            time.sleep(0.1)
+    deliver(event("01:00:01"))
+    run(job, [queries.device_stats])
+    assert rows(job.warehouse.read(tables.AGG_DEVICE_STATS), "window_start", "play_count") == [(at("00:00"), 1)]
+
+
 def test_a_live_job_ends_when_one_of_its_queries_fails(spark, job, deliver):
     def failing(job):
         return queries.set_aside_messages(replace(job, after_batch=Mock(side_effect=OSError("disk full"))))
