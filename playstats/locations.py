@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -39,13 +41,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def file_sizes(self, limit: int) -> list[int]:
-        """The sizes in bytes of the files at or below this location. The listing stops at `limit` files."""
+    def data_files(self) -> Iterator[JavaObject]:
+        """Hadoop's `FileStatus` of each file at or below this location that Spark would read, listed lazily."""
         system, path = self.resolve()
-        files, sizes = system.listFiles(path, True), []
-        while len(sizes) < limit and files.hasNext():
-            sizes.append(files.next().getLen())
-        return sizes
+        root, files = system.makeQualified(path).toString(), system.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            if not re.search(r"/[_.]", status.getPath().toString().removeprefix(root)):
+                yield status
 
     def make_folder(self) -> None:
         system, path = self.resolve()

@@ -42,7 +42,8 @@ class _Groups:
     def outside_hubs(self, items: DataFrame) -> DataFrame:
         """A row for each of the `items` in each ordinary group, with the group's number of `slices`."""
         slices = self._ordinary.select("group", F.ceil(F.col("count") / _SLICE_ITEMS).cast("int").alias("slices"))
-        return self.members.join(slices, "group").join(items, "item").select("group", "slices", "code", "mask")
+        members = self.members.where(~F.col("group").isin(self.hubs))
+        return members.join(slices, "group").join(items, "item").select("group", "slices", "code", "mask")
 
     def with_partners(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Join each such row to those with the same keys and a greater code, slice by slice."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import quotient
-from playstats.operators.relational import pinned_by
+from playstats.operators.relational import join_null_safe, pinned_by
 from playstats.scratch import LoopState, cached, materialize
 
 
@@ -105,24 +105,28 @@ def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
     out each iteration, so that neighbours cannot swap labels forever.
     """
     edges = materialize(edges)
-    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    state = LoopState()
-    labels = state.advance(degrees.withColumn("label", F.col("node")))
-    total = labels.agg(F.sum("degree")).first()[0]
-
+    degrees = materialize(edges.groupBy("source").agg(F.sum("weight").alias("degree")))
+    total = degrees.agg(F.sum("degree")).first()[0]
+    # An empty edge from each node to itself puts the node's present label among those on offer.
+    anchors = degrees.selectExpr("source", "source as target", "0d as weight", "degree")
+    edges = materialize(edges.join(degrees, "source").unionByName(anchors))
+
+    labels, state = degrees.selectExpr("source as node", "degree", "source as label"), LoopState()
+    others = F.col("volume") - F.when(F.col("present"), F.col("degree")).otherwise(0)
+    gain = F.round(F.col("pull") - F.col("degree") * others / total, 9)
     for iteration in range(max_iterations):
-        volumes = labels.groupBy(F.col("label").alias("offer")).agg(F.sum("degree").alias("volume"))
-        others = F.col("volume") - F.when(F.col("offer") == F.col("label"), F.col("degree")).otherwise(0)
-        gain = F.round(F.col("pull") - F.col("degree") * others / total, 9)
+        volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+        offers = (
+            edges.join(labels.select(F.col("node").alias("target"), "label"), "target")
+            .groupBy(F.col("source").alias("node"), "degree", "label")
+            .agg(F.sum("weight").alias("pull"), F.bool_or(F.expr("source = target")).alias("present"))
+        )
         rests = F.pmod(F.xxhash64(F.lit(iteration), "node"), F.lit(4)) == 0
         labels = state.advance(
-            edges.join(labels.select(F.col("node").alias("target"), F.col("label").alias("offer")), "target")
-            .groupBy(F.col("source").alias("node"), "offer")
-            .agg(F.sum("weight").alias("pull"))
-            .join(volumes, "offer")
-            .join(labels, "node")
-            .groupBy("node", "degree", "label")
-            .agg(F.max(F.struct(gain, "offer"))["offer"].alias("choice"))
+            # This kind of join shuffles both sides anew, which lets Spark split the offers of a very common label.
+            join_null_safe(offers, volumes, ["label"], "inner")
+            .groupBy("node", "degree")
+            .agg(F.max(F.struct(gain, "label"))["label"].alias("choice"), F.max_by("label", "present").alias("label"))
             .withColumn("restless", F.col("choice") != F.col("label"))
             .withColumn("label", F.when(rests, F.col("label")).otherwise(F.col("choice")))
             .drop("choice")

@@ -12,53 +12,84 @@ from playstats.schemas import SKIP_TOPIC
 
 
 def event_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the play history for required values, uniqueness, accepted values, ranges and catalog ids."""
+    """Test the play history for required values, uniqueness, accepted values, ranges and catalog ids.
+
+    Returns a row per test with the number of events that fail it. An event can fail several.
+    """
     space = Workspace(spark, data_dir)
     return quality.quality_report(space.plays(), space.catalog())
 
 
 def rollup_quality_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the rollup tables from the raw table and test them, as one would before taking them into use."""
+    """Rebuild the rollup tables from the raw table and test them, as one would before taking them into use.
+
+    Returns a row per table and test. The command `verify` runs the same tests on any warehouse.
+    """
     space = Workspace(spark, data_dir, work_dir)
     loads.rebuild_rollups(space.warehouse, space.raw())
     return verification.rollup_tests(space.warehouse)
 
 
 def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show hour by hour which keys get play messages quarantined, to find the sender release at fault."""
+    """Show hour by hour which keys get play messages quarantined, to find the sender release at fault.
+
+    A message counts under every key that it lacks or should not have. Each row names its first message.
+    """
     return quality.rejection_causes(payloads.validate_events(Workspace(spark, data_dir).messages()))
 
 
 def completion_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find events whose sent rate or skip flag disagrees with the time played; rollups trust both."""
+    """Find events whose sent rate or skip flag disagrees with the time played; rollups trust both.
+
+    `fresh_rate` is what the sender should have computed. A play should be flagged exactly if it stops before
+    80%.
+    """
     return quality.rate_disagreements(Workspace(spark, data_dir).events()).select(
         "event_id", "played_ms", "duration_ms", "skipped", "sent_rate", "fresh_rate", "rate_differs", "skip_differs"
     )
 
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick one name for each artist id that comes in several spellings, which split the rollups."""
+    """Pick one name for each artist id that comes in several spellings, which split the rollups.
+
+    Returns a row per spelling of such ids. The commonest is `canonical_name`; a tie goes to the least.
+    """
     return quality.artist_name_variants(Workspace(spark, data_dir).events())
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report volume, offset gaps and key skew for every topic partition."""
+    """Report volume, offset gaps and key skew for every topic partition.
+
+    Missing offsets point to lost messages, and a large `top_key_messages` to a listener who unbalances the
+    topic.
+    """
     return delivery.partition_health(Workspace(spark, data_dir).table("topic_messages"))
 
 
 def user_ordering_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each listener's messages carry their own key, share a partition and come in order."""
+    """Check that each listener's messages carry their own key, share a partition and come in order.
+
+    Returns a row per message key. A message is out of order if an earlier one of its key and partition has a
+    later event time.
+    """
     return delivery.ordering_faults(Workspace(spark, data_dir).messages())
 
 
 def topic_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find events of the play topic that the raw loader lost, landed too often or has yet to land."""
+    """Find events of the play topic that the raw loader lost, landed too often or has yet to land.
+
+    Returns the ids whose numbers of copies differ, as `pending`, `lost`, `short` or `doubled`. Ids that are
+    only in the raw table have aged out of the topic and are fine.
+    """
     space = Workspace(spark, data_dir)
     return delivery.reconcile_raw(space.messages(), space.raw())
 
 
 def skip_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the skip topic holds exactly the skipped events of the play topic."""
+    """Check that the skip topic holds exactly the skipped events of the play topic.
+
+    Returns the ids whose numbers of copies differ, as `lost`, `orphan` or `uneven`. No rows means all is well.
+    """
     space = Workspace(spark, data_dir)
     return delivery.reconcile_skips(space.messages(), space.messages(SKIP_TOPIC))
 
@@ -69,10 +100,17 @@ def late_event_audit(
     delays_minutes: Sequence[int] = (0, 1, 2, 5, 10, 30, 60),
     batch: timedelta = timedelta(seconds=30),
 ) -> DataFrame:
-    """Show how many events the two-minute watermark loses, and what other delays would lose."""
+    """Show how many events the two-minute watermark loses, and what other delays would lose.
+
+    An event is `behind` if it is older than its batch's watermark, and `dropped` if its window has closed too.
+    """
     return delivery.watermark_losses(Workspace(spark, data_dir).messages(), delays_minutes, batch)
 
 
 def landing_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track hour by hour how long events take from the player to the raw table."""
+    """Track hour by hour how long events take from the player to the raw table.
+
+    Percentiles are exact and in microseconds. Wrong clocks show as negative or huge delays and are not
+    filtered.
+    """
     return delivery.landing_delays(Workspace(spark, data_dir).raw())

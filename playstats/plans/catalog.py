@@ -20,21 +20,31 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_track_catalog(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the newest snapshot under one set of key names, with each track's share of popularity."""
+    """Store the newest snapshot under one set of key names, with each track's share of popularity.
+
+    Every entry gives a row, even if its id repeats. One without an id gets a stable made-up `track_id`.
+    """
     space = Workspace(spark, data_dir, work_dir)
     loads.refresh_catalog(space.warehouse, space.table("catalog_entries"))
     return space.stored(tables.TRACK_CATALOG).drop("popularity")
 
 
 def latest_catalog_snapshots(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Export the snapshots as JSON array files to a new folder, and read back each root's newest."""
+    """Export the snapshots as JSON array files to a new folder, and read back each root's newest.
+
+    Newest means the greatest name as text, so `9` beats `10`. Entries come back as stored, not conformed.
+    """
     space = Workspace(spark, data_dir)
     roots = snapshots.write_snapshots(space.table("catalog_entries"), destination or space.folder("snapshots"))
     return snapshots.read_newest_snapshots(spark, roots)
 
 
 def catalog_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the catalog that is in use, and the one that each kind of outage would leave in use."""
+    """Show the catalog that is in use, and the one that each kind of outage would leave in use.
+
+    The first source with any entries wins whole: the roots' newest snapshots by rank, the newest chart
+    response, and last the built-in tracks. Returns the winner's entries for each `scenario`.
+    """
     space = Workspace(spark, data_dir)
     entries = space.table("catalog_entries")
     newest_response = charts.newest_response(space.table("chart_responses"))
@@ -62,19 +72,28 @@ def catalog_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn stored chart responses into catalog rows, with fallback ids and defaults for bad fields."""
+    """Turn stored chart responses into catalog rows, with fallback ids and defaults for bad fields.
+
+    Returns a row per response and chart position. A track without an id gets one from its lower-cased title.
+    """
     return charts.chart_entries(Workspace(spark, data_dir).chart_responses())
 
 
 def weighted_track_sample(spark: SparkSession, data_dir: str, size: int | None = None, seed: int = 0) -> DataFrame:
-    """Draw catalog tracks with replacement in proportion to popularity; by default ten per track."""
+    """Draw catalog tracks with replacement in proportion to popularity; by default ten per track.
+
+    Returns a row per draw, with the track's chance as `weight`. The same `seed` gives the same draws.
+    """
     tracks = materialize(Workspace(spark, data_dir).catalog().select("track_id", "popularity"))
     size = 10 * tracks.count() if size is None else size
     return sampling.weighted_sample(tracks, "track_id", catalog.effective_popularity(), size, seed)
 
 
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tracks that the newest snapshot adds, removes or changes, before it is taken into use."""
+    """List the tracks that the newest snapshot adds, removes or changes, before it is taken into use.
+
+    It is compared with the one before it in the first root, by title, artist and length but not popularity.
+    """
     entries = _entries(spark, data_dir)
     new, old = (
         catalog.snapshot_tracks(catalog.entries_of(entries, snapshot))
@@ -84,7 +103,10 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store a versioned track table, so old plays can be read against the catalog of their time."""
+    """Store a versioned track table, so old plays can be read against the catalog of their time.
+
+    A version holds from the snapshot `valid_from` until before `valid_to`, which is null for current ones.
+    """
     space = Workspace(spark, data_dir, work_dir)
     space.warehouse.replace(tables.TRACK_HISTORY, catalog.track_versions(space.table("catalog_entries")))
     return space.stored(tables.TRACK_HISTORY)
@@ -93,7 +115,11 @@ def catalog_history(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def chart_catalog_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, second_load: datetime = datetime(2025, 3, 10)
 ) -> DataFrame:
-    """Keep a track table current from chart responses, loading those before and from `second_load`."""
+    """Keep a track table current from chart responses, loading those before and from `second_load`.
+
+    Returns a row per track and artist with its latest values. How the responses are split into loads does not
+    matter.
+    """
     space = Workspace(spark, data_dir, work_dir)
     for fetched_in_period in periods(F.col("fetched_at"), [second_load]):
         loads.upsert_chart_tracks(space.warehouse, space.chart_responses().where(fetched_in_period))
@@ -101,24 +127,38 @@ def chart_catalog_upsert(
 
 
 def track_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find track ids that different artists share, as title-only ids do, and the plays they affect."""
+    """Find track ids that different artists share, as title-only ids do, and the plays they affect.
+
+    Artists are told apart by their names in the chart. Entries with an unknown artist prove nothing and are
+    left out.
+    """
     space = Workspace(spark, data_dir)
     return charts.id_collisions(charts.chart_entries(space.chart_responses()), space.events())
 
 
 def popularity_vs_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare catalog popularity with real plays, exposing unplayed and uncatalogued tracks."""
+    """Compare catalog popularity with real plays, exposing unplayed and uncatalogued tracks.
+
+    Returns a row per track found in either. A `lift` above 1 means more plays than the catalog would suggest.
+    """
     space = Workspace(spark, data_dir)
     return catalog.popularity_vs_plays(space.catalog(), space.events())
 
 
 def plays_with_chart_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each play the chart standing that its track had at that moment, never a later one."""
+    """Attach to each play the chart standing that its track had at that moment, never a later one.
+
+    That keeps the future out of features for models. Every play gives one row, with nulls if the track had not
+    yet charted.
+    """
     space = Workspace(spark, data_dir)
     plays = space.plays().select("event_id", "track_id", "event_time")
     return charts.with_chart_standing(plays, charts.chart_entries(space.chart_responses()))
 
 
 def track_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids under which a track has appeared in any snapshot, under one canonical id."""
+    """Group the ids under which a track has appeared in any snapshot, under one canonical id.
+
+    Ids belong together if an entry lists both or their titles and artists agree, directly or through a chain.
+    """
     return catalog.identity_clusters(_entries(spark, data_dir))

@@ -35,19 +35,29 @@ def publish_play_events(spark: SparkSession, data_dir: str, destination: str | N
 
 
 def peek_topic(spark: SparkSession, data_dir: str, topic: str = PLAY_TOPIC, count: int = 5) -> DataFrame:
-    """Show the first messages of a topic as text, to check by eye what is being published."""
+    """Show the first messages of a topic as text, to check by eye what is being published.
+
+    Messages are ordered by partition and then by offset. Nothing is parsed, so broken payloads show too.
+    """
     messages = Workspace(spark, data_dir).table("topic_messages")
     return delivery.first_messages(messages.where(F.col("topic") == topic), count)
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the play topic into typed events with an event time, surviving bad payloads."""
+    """Decode the play topic into typed events with an event time, surviving bad payloads.
+
+    Every message gives one row. Fields are as sent, and null where they are absent or of the wrong JSON type.
+    """
     plays = payloads.decode_plays(Workspace(spark, data_dir).messages())
     return plays.select("partition_id", "msg_offset", *EVENT_FIELDS, "event_time")
 
 
 def validate_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Accept the payloads that have the declared keys, and quarantine the rest with a reason."""
+    """Accept the payloads that have the declared keys, and quarantine the rest with a reason.
+
+    Both kinds are written to staging tables. Returns a row per message, whose `reject_reason` is null if
+    accepted.
+    """
     space = Workspace(spark, data_dir, work_dir)
     loads.screen_messages(space.warehouse, space.messages())
     accepted, rejected = space.stored(tables.VALID_EVENTS), space.stored(tables.REJECTED_MESSAGES)
@@ -57,7 +67,10 @@ def validate_events(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def export_events_json(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Export the play history as keyed JSON messages to a new folder, and read the export back."""
+    """Export the play history as keyed JSON messages to a new folder, and read the export back.
+
+    Nulls and non-ASCII text survive the round trip. The completion rate is recomputed on the way out.
+    """
     space = Workspace(spark, data_dir)
     destination = destination or space.folder("export")
     messages = payloads.encode_events(space.to_parse("play_events")).select("msg_key", "msg_value")
@@ -67,17 +80,26 @@ def export_events_json(spark: SparkSession, data_dir: str, destination: str | No
 
 
 def fill_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give events without an id one that survives reruns, so they can be deduplicated and merged."""
+    """Give events without an id one that survives reruns, so they can be deduplicated and merged.
+
+    An empty id counts as none. Two events get the same new id exactly if all their fields are equal.
+    """
     filled = events.fill_event_ids(Workspace(spark, data_dir).events())
     return filled.select("event_id", "sent_id", "id_generated", "user_id", "track_id", "event_ts", "consumed_at")
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove retried and resent events, keeping the row of each event id that was loaded first."""
+    """Remove retried and resent events, keeping the row of each event id that was loaded first.
+
+    Rows without an id cannot be matched and all stay; `fill_event_ids` can give them one first.
+    """
     return events.dedupe_events(Workspace(spark, data_dir).events())
 
 
 def listen_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every play as a full listen, an early skip or a skip in mid-track."""
+    """Label every play as a full listen, an early skip or a skip in mid-track.
+
+    Full is 80% of the track or more. Of the other plays, those of at most 30 seconds are early skips.
+    """
     labelled = events.with_listen_depth(Workspace(spark, data_dir).events())
     return labelled.select("event_id", "played_ms", "duration_ms", "skipped", "listen_depth")

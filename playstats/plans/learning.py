@@ -14,7 +14,10 @@ from playstats.sources import tables
 def skip_prediction(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, cut: datetime = datetime(2025, 3, 14)
 ) -> DataFrame:
-    """Learn how likely a play is to be skipped, save the model, and score later plays with it."""
+    """Learn how likely a play is to be skipped, save the model, and score later plays with it.
+
+    Only listener, track, artist and device are used, which are known when a play starts.
+    """
     space = Workspace(spark, data_dir)
     model_dir = model_dir or space.folder("skip_model")
     past = F.col("event_time") < moment(cut)
@@ -26,7 +29,10 @@ def skip_prediction(
 def track_recommendations(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cut: datetime = datetime(2025, 3, 14)
 ) -> DataFrame:
-    """Learn tastes from the listening history, and store ten unheard tracks for every listener."""
+    """Learn tastes from the listening history, and store ten unheard tracks for every listener.
+
+    Candidates are the tracks that others play next to the listener's own, filled up with popular ones.
+    """
     space = Workspace(spark, data_dir, work_dir)
     history = space.plays().where(F.col("event_time") < moment(cut))
     space.warehouse.replace(tables.TRACK_RECOMMENDATIONS, recommendations.recommend(history))
@@ -34,14 +40,20 @@ def track_recommendations(
 
 
 def listener_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Cluster listeners into segments by volume, skipping, mobile use and variety."""
+    """Cluster listeners into segments by volume, skipping, mobile use and variety.
+
+    Returns each listener's four features and `segment`, a number from 0 that has no order.
+    """
     return segments.segment_listeners(Workspace(spark, data_dir).events(), count)
 
 
 def listener_churn(
     spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 13), horizon_days: int = 4
 ) -> DataFrame:
-    """Predict which listeners will play nothing in the next four days."""
+    """Predict which listeners will play nothing in the next four days.
+
+    Returns everyone who played before `cut`. `churned` is what really happened, to judge the prediction by.
+    """
     return churn.predict_churn(Workspace(spark, data_dir).plays(), cut, horizon_days)
 
 
@@ -52,17 +64,26 @@ def play_volume_forecast(
     cut: datetime = datetime(2025, 3, 15),
     hours: int = 48,
 ) -> DataFrame:
-    """Forecast hourly plays per device from a history that contains one-off release spikes."""
+    """Forecast hourly plays per device from a history that contains one-off release spikes.
+
+    Returns a row per known device and hour from `cut` on, with the actual plays beside the forecast.
+    """
     return forecast.forecast_plays(Workspace(spark, data_dir).plays(), start, cut, hours)
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split artists into scenes whose members share many listeners, as genres for the catalog."""
+    """Split artists into scenes whose members share many listeners, as genres for the catalog.
+
+    Returns a row per artist. A scene is named by the id of its artist with the most listeners.
+    """
     return communities.artist_scenes(Workspace(spark, data_dir).events())
 
 
 def track_embeddings(spark: SparkSession, data_dir: str, work_dir: str | None = None, count: int = 10) -> DataFrame:
-    """Learn and store a vector per track from the order of plays, and list its nearest neighbours."""
+    """Learn and store a vector per track from the order of plays, and list its nearest neighbours.
+
+    Neighbours are ranked by cosine similarity. A track never played next to another has no vector.
+    """
     space = Workspace(spark, data_dir, work_dir)
     space.warehouse.replace(tables.TRACK_VECTORS, embeddings.track_vectors(space.plays()))
     return neighbours.nearest_neighbours(space.stored(tables.TRACK_VECTORS), count)

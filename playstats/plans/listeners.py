@@ -12,49 +12,76 @@ from playstats.sources import tables
 
 
 def user_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Split each listener's plays into sessions at pauses of more than thirty minutes."""
+    """Split each listener's plays into sessions at pauses of more than thirty minutes.
+
+    A pause of exactly `gap` stays inside the session, which ends one `gap` after the start of its last play.
+    """
     return sessions.sessions(Workspace(spark, data_dir).plays(), gap)
 
 
 def session_position_skips(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Show how the skip rate changes along a session and after a run of skips."""
+    """Show how the skip rate changes along a session and after a run of skips.
+
+    Returns a row per place in a session and number of skips directly before it.
+    """
     return sessions.skips_by_position(Workspace(spark, data_dir).plays(), gap)
 
 
 def listener_profiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the listener table of the marts layer: volume, breadth, favourite artist and main device."""
+    """Store the listener table of the marts layer: volume, breadth, favourite artist and main device.
+
+    Plays without a time count towards volume and favourites, but not towards `active_days`.
+    """
     space = Workspace(spark, data_dir, work_dir)
     space.warehouse.replace(tables.LISTENER_PROFILES, listeners.listener_profiles(space.plays()))
     return space.stored(tables.LISTENER_PROFILES)
 
 
 def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, rolling seven-day and first-time listeners exactly."""
+    """Count daily, rolling seven-day and first-time listeners exactly.
+
+    Returns a row per day with a play. The seven days are that day and the six calendar days before it.
+    """
     return listeners.active_listeners(Workspace(spark, data_dir).plays())
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many listeners come back on each day after their first."""
+    """Measure how many listeners come back on each day after their first.
+
+    A cohort is everyone whose first play fell on one day. Days on which none of them played give no row.
+    """
     return listeners.retention_cohorts(Workspace(spark, data_dir).plays())
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many plays ran at once at each hour's busiest start, for capacity planning."""
+    """Find how many plays ran at once at each hour's busiest start, for capacity planning.
+
+    A play runs from its event time for `played_ms`, into later hours if need be.
+    """
     return listeners.peak_concurrency(Workspace(spark, data_dir).plays())
 
 
 def shared_account_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accounts that play in two countries at once, since shared accounts distort listener counts."""
+    """Find accounts that play in two countries at once, since shared accounts distort listener counts.
+
+    Returns the listeners with a play that began while another of theirs was running abroad. Copies count once.
+    """
     return sessions.cross_country_overlaps(Workspace(spark, data_dir).plays())
 
 
 def listener_sketch_rollup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store daily listener sketches per artist, and estimate longer periods from the sketches alone."""
+    """Store daily listener sketches per artist, and estimate longer periods from the sketches alone.
+
+    Exact listener counts cannot be added up over days, but sketches merge. `grain` is `day`, `week` or `all`.
+    """
     space = Workspace(spark, data_dir, work_dir)
     space.warehouse.replace(tables.LISTENER_SKETCHES, sketches.daily_listener_sketches(space.plays()))
     return sketches.audience_estimates(space.stored(tables.LISTENER_SKETCHES))
 
 
 def approx_played_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of listening time for each device and country."""
+    """Estimate the distribution of listening time for each device and country.
+
+    Each quantile is a value of `played_ms` whose rank is within about 0.1% of the true one.
+    """
     return sketches.played_quantiles(Workspace(spark, data_dir).events(), DEVICE_KEYS)

@@ -37,7 +37,10 @@ def warehouse_setup_and_load(spark: SparkSession, data_dir: str, destination: st
 def stream_raw_landing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Land every play message whole in the raw table, and show each with its id and key count."""
+    """Land every play message whole in the raw table, and show each with its id and key count.
+
+    Valid JSON of any kind goes to `raw_data` and anything else to `raw_text`. Keys and offsets are not kept.
+    """
     space = Workspace(spark, data_dir, work_dir)
     run(space.stream_job(settings=settings), [queries.raw_landing])
     landed = payloads.decode_events(space.stored(tables.RAW_PLAY_EVENTS), "raw_data", ["event_id"])
@@ -46,7 +49,10 @@ def stream_raw_landing(
 
 
 def raw_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify the landing by counting the raw table's rows and the different events among them."""
+    """Verify the landing by counting the raw table's rows and the different events among them.
+
+    The gap between the two numbers is made of copies, payloads without an id and unreadable ones.
+    """
     return raw.event_counts(Workspace(spark, data_dir).raw())
 
 
@@ -56,12 +62,18 @@ def replay_raw_range(
     start: datetime | None = REPLAY_START,
     end: datetime | None = REPLAY_END,
 ) -> DataFrame:
-    """Rebuild the typed plays of one period from the raw table, whenever they were loaded."""
+    """Rebuild the typed plays of one period from the raw table, whenever they were loaded.
+
+    Event time alone selects them, from `start` until before `end`. Either bound may be None.
+    """
     return raw.replay(Workspace(spark, data_dir).raw(), start, end)
 
 
 def replay_rollups_from_raw(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild all three rollup tables from the raw table, late events included; show the tracks'."""
+    """Rebuild all three rollup tables from the raw table, late events included; show the tracks'.
+
+    Unlike a stream, this also writes the last windows. Running it again gives the same tables.
+    """
     space = Workspace(spark, data_dir, work_dir)
     loads.rebuild_rollups(space.warehouse, space.raw())
     return space.stored(tables.AGG_TRACK_PLAYS)
@@ -83,7 +95,11 @@ def backfill_rollups(
 
 
 def merge_staging_plays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Catch up after a loader outage: stage the raw table by event, then merge in the play topic."""
+    """Catch up after a loader outage: stage the raw table by event, then merge in the play topic.
+
+    Each event id gets the fields of its latest copy, and the arrival times of its first and last. Payloads
+    without an id are quarantined.
+    """
     space = Workspace(spark, data_dir, work_dir)
     landed = space.raw().select("raw_data", "consumed_at")
     logged = space.messages().select(utf8_text(F.col("msg_value")), "logged_at")
@@ -93,7 +109,11 @@ def merge_staging_plays(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def compact_raw_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Copy the raw table into few files per load day without repeated payloads, and report the gain."""
+    """Copy the raw table into few files per load day without repeated payloads, and report the gain.
+
+    Payloads are compared as text, and each stays on the day it first landed. The raw table itself is not
+    touched.
+    """
     space = Workspace(spark, data_dir, work_dir)
     landed = space.table("raw_events")
     space.warehouse.replace(tables.COMPACT_PLAY_EVENTS, raw.compact(landed))
@@ -101,10 +121,16 @@ def compact_raw_events(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which keys and JSON types landed each day, to spot senders that drift from the schema."""
+    """Discover which keys and JSON types landed each day, to spot senders that drift from the schema.
+
+    Only the top-level keys of payloads that are objects are listed. `declared` marks those of the event schema.
+    """
     return raw.schema_drift(Workspace(spark, data_dir).raw())
 
 
 def raw_field_breakdown(spark: SparkSession, data_dir: str, paths: Mapping[str, str] = CLIENT_FIELDS) -> DataFrame:
-    """Count plays, listeners and skips by nested payload fields, by default client version and network."""
+    """Count plays, listeners and skips by nested payload fields, by default client version and network.
+
+    `paths` maps each column of the result to a dotted path. Payloads without that path count under null.
+    """
     return raw.field_breakdown(Workspace(spark, data_dir).raw(), paths)

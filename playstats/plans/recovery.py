@@ -34,7 +34,11 @@ def _run_between(space: Workspace, cuts: list[datetime], starter: Starter, setti
 def window_rollups_restart(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, stop_at: datetime = STOP_AT
 ) -> DataFrame:
-    """Stop the artist rollup in mid-window and resume it, keeping open windows and their listeners."""
+    """Stop the artist rollup in mid-window and resume it, keeping open windows and their listeners.
+
+    The first run sees what was logged before `stop_at`. The second drops events of windows that the first
+    closed.
+    """
     space = Workspace(spark, data_dir, work_dir)
     _run_between(space, [stop_at], queries.artist_plays)
     return space.stored(tables.AGG_ARTIST_PLAYS).drop("avg_completion_rate", "skip_rate")
@@ -47,7 +51,11 @@ def raw_landing_restart(
     start_at: datetime = datetime(2025, 3, 18, 22),
     stop_at: datetime = STOP_AT,
 ) -> DataFrame:
-    """Start the raw loader at the newest message, stop and resume it, and count rows per event id."""
+    """Start the raw loader at the newest message, stop and resume it, and count rows per event id.
+
+    Messages logged before `start_at` are there before the loader and never land. Those from `stop_at` on arrive
+    while it is down. Payloads without an id are counted under null.
+    """
     space = Workspace(spark, data_dir, work_dir)
     from_newest = replace(BACKLOG, intake=Intake("latest", max_messages=None))
     _run_between(space, [start_at, stop_at], queries.raw_landing, from_newest)
@@ -58,7 +66,10 @@ def raw_landing_restart(
 def stream_listener_totals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, stop_at: datetime = STOP_AT
 ) -> DataFrame:
-    """Keep one current row per listener by upserting from the stream, across a restart."""
+    """Keep one current row per listener by upserting from the stream, across a restart.
+
+    No event is too late to count, and a late one never replaces a newer `last_play_at`.
+    """
     space = Workspace(spark, data_dir, work_dir)
     _run_between(space, [stop_at], queries.listener_totals)
     return space.stored(tables.LISTENER_TOTALS)
@@ -67,7 +78,10 @@ def stream_listener_totals(
 def stream_late_device_stats(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batch: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Run the device rollup in arrival order, so that late events count only in open windows."""
+    """Run the device rollup in arrival order, so that late events count only in open windows.
+
+    Each `batch` of log time is one micro-batch. What each of them drops is logged.
+    """
     space = Workspace(spark, data_dir, work_dir)
     arrivals = Arrivals(space.messages(), batch, space.folder("arrivals"))
     arrivals.release_next()

@@ -14,22 +14,35 @@ from playstats.sources import tables
 
 
 def artist_plays(spark: SparkSession, data_dir: str, window: timedelta = WINDOW) -> DataFrame:
-    """Plays, exact listeners, completion and skip rate per artist and five-minute window."""
+    """Plays, exact listeners, completion and skip rate per artist and five-minute window.
+
+    All windows are returned and no event is too late. Repeated events count, and those without a time do not.
+    The mean is that of the completion rates as sent.
+    """
     return rollups.artist_plays(Workspace(spark, data_dir).plays(), window)
 
 
 def track_skip_rate(spark: SparkSession, data_dir: str, window: timedelta = WINDOW) -> DataFrame:
-    """Plays, exact listeners, completion and skip rate per track and five-minute window."""
+    """Plays, exact listeners, completion and skip rate per track and five-minute window.
+
+    The skip flag is taken as sent. A play without one counts as a play but not as a skip.
+    """
     return rollups.with_skip_rate(rollups.track_plays(Workspace(spark, data_dir).plays(), window))
 
 
 def device_stats(spark: SparkSession, data_dir: str, window: timedelta = WINDOW) -> DataFrame:
-    """Plays and exact users per device, country and five-minute window."""
+    """Plays and exact users per device, country and five-minute window.
+
+    Values are taken as sent, so stray spellings and nulls show as rows of their own.
+    """
     return rollups.device_stats(Workspace(spark, data_dir).plays(), window)
 
 
 def top_tracks_per_window(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Rank the most played tracks of every five-minute window."""
+    """Rank the most played tracks of every five-minute window.
+
+    Returns up to `count` rows per window. Ties go by track id, title and artist, so no rank repeats.
+    """
     ranked = rollups.top_tracks_per_window(rollups.track_plays(Workspace(spark, data_dir).plays()), count)
     return ranked.select(
         "window_start", "window_end", "track_rank", *rollups.TRACK_KEYS, "play_count", "unique_listeners"
@@ -37,22 +50,34 @@ def top_tracks_per_window(spark: SparkSession, data_dir: str, count: int = 10) -
 
 
 def latest_artist_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Verify that the artist rollup is fresh by showing its newest rows."""
+    """Verify that the artist rollup is fresh by showing its newest rows.
+
+    `count` limits rows, not windows. Within a window, artists come in the order of their ids.
+    """
     return rollups.newest_artist_plays(Workspace(spark, data_dir).plays(), count)
 
 
 def top_track_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Show the busiest rows of the track rollup: the greatest five-minute peaks of any track."""
+    """Show the busiest rows of the track rollup: the greatest five-minute peaks of any track.
+
+    A track can appear for several windows. Of equally busy rows the earlier comes first.
+    """
     return rollups.busiest_track_plays(Workspace(spark, data_dir).plays(), count)
 
 
 def device_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily plays and exact users by device and country, with subtotals that cannot be summed."""
+    """Daily plays and exact users by device and country, with subtotals that cannot be summed.
+
+    `grain` tells a subtotal's null device or country from one that was sent as null.
+    """
     return listeners.device_country_totals(Workspace(spark, data_dir).plays())
 
 
 def clean_artist_plays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Validate and deduplicate the play topic before the artist rollup, so retries do not inflate it."""
+    """Validate and deduplicate the play topic before the artist rollup, so retries do not inflate it.
+
+    The copy that was logged first is kept, and completion rates are recomputed from the time played.
+    """
     space = Workspace(spark, data_dir, work_dir)
     loads.screen_messages(space.warehouse, space.messages())
     first_logged = ["logged_at", "partition_id", "msg_offset"]
@@ -67,7 +92,11 @@ def daily_artist_mart(
     work_dir: str | None = None,
     second_load: datetime = datetime(2025, 3, 14, 12, 15),
 ) -> DataFrame:
-    """Maintain the daily artist mart over two loads, rebuilding only the days that each touches."""
+    """Maintain the daily artist mart over two loads, rebuilding only the days that each touches.
+
+    The first load takes what was consumed before `second_load`. Events that are equal in every field count
+    once, even across loads.
+    """
     space = Workspace(spark, data_dir, work_dir)
     for loaded_in_period in periods(F.col("consumed_at"), [second_load]):
         loads.load_daily_artists(space.warehouse, space.events().where(loaded_in_period))
@@ -75,7 +104,11 @@ def daily_artist_mart(
 
 
 def rollup_late_correction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the artist rollup of punctual events, upsert the late ones, and report what changed."""
+    """Store the artist rollup of punctual events, upsert the late ones, and report what changed.
+
+    An event is late if it was loaded more than two minutes after its window ended. Returns a row per corrected
+    group, with the old and new counts.
+    """
     space = Workspace(spark, data_dir, work_dir)
     plays = space.plays()
     space.warehouse.replace(tables.AGG_ARTIST_PLAYS, rollups.artist_plays(plays.where(~loads.is_late())))

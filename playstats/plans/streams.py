@@ -42,7 +42,11 @@ def run_window_rollups(
 def stream_artist_plays(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Stream plays, exact listeners, completion and skip rate per artist and closed window."""
+    """Stream plays, exact listeners, completion and skip rate per artist and closed window.
+
+    A window is closed once the latest event time, less the allowed lateness, has reached its end. Run again
+    with the same `work_dir`, the query resumes from its checkpoint.
+    """
     space = Workspace(spark, data_dir, work_dir)
     return _drain(space, tables.AGG_ARTIST_PLAYS, queries.artist_plays, settings=settings)
 
@@ -50,7 +54,10 @@ def stream_artist_plays(
 def stream_track_plays(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Stream plays, exact listeners, completion and skips per track and closed window."""
+    """Stream plays, exact listeners, completion and skips per track and closed window.
+
+    A track is told by its id, title and artist name together, so an id that two artists share gives two rows.
+    """
     space = Workspace(spark, data_dir, work_dir)
     return _drain(space, tables.AGG_TRACK_PLAYS, queries.track_plays, settings=settings)
 
@@ -58,7 +65,10 @@ def stream_track_plays(
 def stream_device_stats(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Stream plays and exact users per device, country and closed window."""
+    """Stream plays and exact users per device, country and closed window.
+
+    A listener on two devices counts in both rows, so `unique_users` cannot be added up across rows.
+    """
     space = Workspace(spark, data_dir, work_dir)
     return _drain(space, tables.AGG_DEVICE_STATS, queries.device_stats, settings=settings)
 
@@ -93,32 +103,50 @@ def stream_publish_events(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def stream_top_tracks(spark: SparkSession, data_dir: str, work_dir: str | None = None, count: int = 10) -> DataFrame:
-    """Publish the most played tracks of each window as soon as it closes."""
+    """Publish the most played tracks of each window as soon as it closes.
+
+    Returns up to `count` rows per window. Ties go by track id, title and artist, so no rank repeats.
+    """
     return _drain(Workspace(spark, data_dir, work_dir), tables.TOP_TRACKS, partial(queries.top_tracks, count=count))
 
 
 def stream_sliding_skip_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow each track's skip rate over the last fifteen minutes, every five minutes."""
+    """Follow each track's skip rate over the last fifteen minutes, every five minutes.
+
+    The windows overlap and each play lies in three, which steadies the rate of tracks with few plays.
+    """
     return _drain(Workspace(spark, data_dir, work_dir), tables.SLIDING_SKIP_RATES, queries.sliding_skip_rates)
 
 
 def stream_skip_topic_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count the skip topic's messages per track and window, and tell how early the skips come."""
+    """Count the skip topic's messages per track and window, and tell how early the skips come.
+
+    Every message there is taken for a skip, whatever its flag says. An early skip lasts 30 seconds at most.
+    """
     return _drain(Workspace(spark, data_dir, work_dir), tables.TRACK_SKIPS, queries.track_skips)
 
 
 def stream_approx_listeners(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Estimate listeners per artist and window with state that does not grow with the audience."""
+    """Estimate listeners per artist and window with state that does not grow with the audience.
+
+    `play_count` is exact. `approx_listeners` has a standard error of about 1.2%, and less for small audiences.
+    """
     return _drain(Workspace(spark, data_dir, work_dir), tables.APPROX_ARTIST_LISTENERS, queries.approx_artist_listeners)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write each listener's session once thirty quiet minutes have ended it."""
+    """Write each listener's session once thirty quiet minutes have ended it.
+
+    Sessions are those of `listeners.user_sessions`. One that the watermark has not yet passed gives no row.
+    """
     return _drain(Workspace(spark, data_dir, work_dir), tables.USER_SESSIONS, queries.user_sessions)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write each event id of the play topic once, and set aside messages without an id or a time."""
+    """Write each event id of the play topic once, and set aside messages without an id or a time.
+
+    Any one copy of an event may be the one that is kept. Ids are remembered for two minutes of event time.
+    """
     space = Workspace(spark, data_dir, work_dir)
     unique = _drain(space, tables.UNIQUE_EVENTS, queries.unique_events, queries.set_aside_messages)
     return unique.select(
@@ -127,12 +155,19 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def stream_play_skip_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Match the play and skip topics by event id, to confirm skip copies and measure their lag."""
+    """Match the play and skip topics by event id, to confirm skip copies and measure their lag.
+
+    Returns every pair of messages logged at most two minutes apart. `lag_us` is negative if the copy came
+    first.
+    """
     return _drain(Workspace(spark, data_dir, work_dir), tables.SKIP_COPIES, queries.skip_copies).drop("logged_at")
 
 
 def stream_enrich_listens(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add title, artist, length and completion rate from the catalog to a stream of player reports."""
+    """Add title, artist, length and completion rate from the catalog to a stream of player reports.
+
+    Every report gives one row. If the catalog lacks its track, `matched` is false and the details are defaults.
+    """
     space = Workspace(spark, data_dir, work_dir)
     enrich = partial(queries.enriched_listens, listens=space.stream("listens"), catalog=space.catalog())
     enriched = _drain(space, tables.ENRICHED_LISTENS, enrich)
@@ -142,7 +177,10 @@ def stream_enrich_listens(spark: SparkSession, data_dir: str, work_dir: str | No
 def stream_skip_events(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, destination: str | None = None
 ) -> DataFrame:
-    """Split the skipped plays off the typed play stream, to a folder or a broker's skip topic."""
+    """Split the skipped plays off the typed play stream, to a folder or a broker's skip topic.
+
+    The sender's flag decides, not the time played. Returns the events that the destination holds.
+    """
     space = Workspace(spark, data_dir, work_dir)
     destination = destination or space.folder("skip_events")
     run(space.stream_job(), [partial(queries.skip_events, events=space.stream("play_events"), destination=destination)])

@@ -7,57 +7,92 @@ from playstats.plans.workspace import Workspace
 
 
 def daily_track_chart(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
-    """Publish each day's top tracks with their movement since the day before."""
+    """Publish each day's top tracks with their movement since the day before.
+
+    Tracks are ranked by plays and then by id. `previous_rank` is null for one that was not on yesterday's
+    chart.
+    """
     return rankings.daily_track_chart(Workspace(spark, data_dir).plays(), size)
 
 
 def country_top_artists(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Rank the artists with the most listeners in each country, and show how local their appeal is."""
+    """Rank the artists with the most listeners in each country, and show how local their appeal is.
+
+    A `lift` of 2 means that the artist's share of plays is twice as high there as worldwide.
+    """
     return rankings.country_top_artists(Workspace(spark, data_dir).events(), size)
 
 
 def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide revenue among artists by billable plays and by listeners, to compare the two rules."""
+    """Divide revenue among artists by billable plays and by listeners, to compare the two rules.
+
+    A billable play lasts more than 30 seconds and counts once however often it was sent.
+    """
     return payouts.payout_shares(Workspace(spark, data_dir).events())
 
 
 def trending_tracks(spark: SparkSession, data_dir: str, min_plays: int = 5, factor: int = 3) -> DataFrame:
-    """Flag the hours in which a track is played far more than over the day before."""
+    """Flag the hours in which a track is played far more than over the day before.
+
+    `surge` is the hour's plays over the mean of the 24 hours before it, or null if those had none.
+    """
     return rankings.trending_tracks(Workspace(spark, data_dir).plays(), min_plays, factor)
 
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find each day's dominant tracks from summaries whose size does not grow with the catalog."""
+    """Find each day's dominant tracks from summaries whose size does not grow with the catalog.
+
+    Every track with at least `share` of a day's plays is listed, and none with less than four fifths of that.
+    """
     return sketches.heavy_tracks(Workspace(spark, data_dir).plays(), share, error=share / 10)
 
 
 def track_dropoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of a track's plays reaches each tenth of its length, to see where listeners leave."""
+    """Show what share of a track's plays reaches each tenth of its length, to see where listeners leave.
+
+    Returns ten rows per track. Each play is measured against its own `duration_ms`.
+    """
     return rankings.dropoff_curves(Workspace(spark, data_dir).events())
 
 
 def track_transitions(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find the tracks that listeners most often play right after each track, for autoplay."""
+    """Find the tracks that listeners most often play right after each track, for autoplay.
+
+    A transition is two different tracks in a row within a session. `probability` is its share of all that leave
+    the track.
+    """
     return sessions.likeliest_followers(sessions.transitions(Workspace(spark, data_dir).plays()), count)
 
 
 def track_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank tracks by how much listening flows into them from other tracks, rather than by plays."""
+    """Rank tracks by how much listening flows into them from other tracks, rather than by plays.
+
+    `score` is the PageRank of the track among those of `track_transitions`. The scores sum to 1.
+    """
     flows = sessions.transitions(Workspace(spark, data_dir).plays())
     return graphs.page_rank(flows, iterations).withColumnRenamed("node", "track_id")
 
 
 def artist_audience_overlap(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For each artist, find the artists whose audiences overlap most with theirs."""
+    """For each artist, find the artists whose audiences overlap most with theirs.
+
+    The result is exact. Overlap is the Jaccard index of the audiences, which must share at least two listeners.
+    """
     closest = audiences.closest_audiences(Workspace(spark, data_dir).events(), "artist_id", count)
     return closest.toDF("artist_id", "overlap_rank", "other_artist_id", "shared_listeners", "jaccard")
 
 
 def approx_similar_tracks(spark: SparkSession, data_dir: str, min_jaccard: float = 0.4) -> DataFrame:
-    """Find tracks heard by largely the same listeners, accepting a few misses to avoid comparing all."""
+    """Find tracks heard by largely the same listeners, accepting a few misses to avoid comparing all.
+
+    Both tracks have at least five listeners. The figures of a listed pair are exact.
+    """
     return audiences.similar_tracks(Workspace(spark, data_dir).events(), min_jaccard)
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str, min_baskets: int = 20, max_size: int = 4) -> DataFrame:
-    """Find sets of artists that many listeners play on the same day, as seeds for mixes."""
+    """Find sets of artists that many listeners play on the same day, as seeds for mixes.
+
+    A basket is one listener's artists on one day. `support` is the share of all baskets that hold the set.
+    """
     return audiences.frequent_artist_sets(Workspace(spark, data_dir).plays(), min_baskets, max_size)

@@ -1,13 +1,16 @@
 """Reading Parquet files and folders with a declared schema, as tables or as streams."""
 
-from pyspark.sql import DataFrame
+from contextlib import closing
+from itertools import islice
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from playstats.locations import Location
 from playstats.schemas import Columns, ddl
 
-# Below this size a shuffle costs more than it saves. Up to the other, a file may be one row group.
+# Below this size a shuffle costs more than it saves.
 _WORTH_SPREADING_BYTES = 2**20
-_ROW_GROUP_BYTES = 2**27
 
 
 def read_parquet(location: Location, columns: Columns) -> DataFrame:
@@ -28,12 +31,23 @@ def stream_parquet(location: Location, columns: Columns, max_files: int | None =
 
 
 def on_all_cores(rows: DataFrame, source: Location) -> DataFrame:
-    """Shuffle rows that are costly to process if their files are too few to keep the cores busy.
+    """Shuffle rows that are costly to process if their `source` would keep at most half of the cores busy.
 
     Spark cannot split a row group, so it reads a compact file in one task however many rows that
-    holds. Rows from many files or from large ones are returned as they are.
+    holds. Rows from many files or many row groups are returned as they are.
     """
     cores = source.spark.sparkContext.defaultParallelism
-    sizes = source.file_sizes(limit=cores)
-    tasks = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes if size)
-    return rows.repartition(cores) if 2 * tasks <= cores and sum(sizes) >= _WORTH_SPREADING_BYTES else rows
+    files = list(islice(source.data_files(), cores // 2 + 1))
+    too_narrow = (
+        2 * len(files) <= cores
+        and sum(file.getLen() for file in files) >= _WORTH_SPREADING_BYTES
+        and 2 * sum(_row_groups(source.spark, file) for file in files) <= cores
+    )
+    return rows.repartition(cores) if too_narrow else rows
+
+
+def _row_groups(spark: SparkSession, file: JavaObject) -> int:
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop")
+    source = parquet.util.HadoopInputFile.fromStatus(file, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRowGroups().size()

@@ -81,9 +81,7 @@ class BrokerTopics:
         return from_records(self.spark.readStream.format("kafka").options(**self.read_options(topic, intake)).load())
 
     def publish(self, messages: DataFrame) -> None:
-        """A broker keeps order only per sender, so each key has one sender."""
-        ordered = messages.repartition("topic", "msg_key").sortWithinPartitions("sequence")
-        to_records(ordered).write.format("kafka").options(**self.write_options()).mode("append").save()
+        to_records(messages).write.format("kafka").options(**self.write_options()).mode("append").save()
 
     def read_options(self, topic: str, intake: Intake) -> dict[str, str]:
         """Without `minPartitions`, a topic of three partitions would be decoded by three cores."""
@@ -110,8 +108,13 @@ def from_records(records: DataFrame) -> DataFrame:
 
 
 def to_records(messages: DataFrame) -> DataFrame:
-    """Messages as rows for the Kafka connector."""
-    return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Messages as rows for the Kafka connector, each key's in one task and in sequence.
+
+    A broker keeps order only per sender. Messages without a key have no order to keep, and are spread out.
+    """
+    lane = F.when(F.col("msg_key").isNull(), F.col("sequence"))
+    ordered = messages.repartition("topic", "msg_key", lane).sortWithinPartitions("sequence")
+    return ordered.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 class FolderTopics:

@@ -1,12 +1,14 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playstats.locations import Location
 from playstats.schemas import MESSAGE, PLAY_TOPIC, SKIP_TOPIC
 from playstats.sources import topics
 from playstats.sources.parquet import on_all_cores, read_parquet
-from tests.support import at, frame, rows
+from tests.support import arrow_table, at, frame, rows
 
 OUTGOING = "topic string, msg_key binary, msg_value binary, sequence bigint"
 
@@ -37,13 +39,26 @@ def test_broker_options(spark):
     assert broker.write_options()["kafka.acks"] == "all"
 
 
-def test_connector_rows_map_to_messages_and_back(spark):
+def test_connector_rows_map_to_messages(spark):
     connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"
     records = frame(spark, connector, [(b"k", b"v", PLAY_TOPIC, 2, 7, at("01:00:00"))])
     messages = topics.from_records(records.withColumn("timestamp", records["timestamp"].cast("timestamp_ltz")))
     assert messages.dtypes == list(MESSAGE.items())
     assert rows(messages) == [(2, 7, b"k", b"v", at("01:00:00"), PLAY_TOPIC)]
-    assert topics.to_records(messages).first().asDict() == {"topic": PLAY_TOPIC, "key": b"k", "value": b"v"}
+
+
+def test_a_broker_gets_each_keys_messages_from_one_task_in_sequence(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    keys = [None, b"one", b"two"]
+    sent = [(PLAY_TOPIC, keys[number % 3], b"%03d" % number, number) for number in range(90)]
+    records = topics.to_records(frame(session, OUTGOING, sent[::-1]))
+    assert records.columns == ["topic", "key", "value"]
+
+    sending = records.withColumn("task", F.spark_partition_id()).collect()
+    for key in keys[1:]:
+        assert [row.value for row in sending if row.key == key] == [row[2] for row in sent if row[1] == key]
+    assert [len({row.task for row in sending if row.key == key}) for key in keys] == [3, 1, 1]
 
 
 def test_bad_stream_settings_fail_early(spark, tmp_path):
@@ -53,10 +68,15 @@ def test_bad_stream_settings_fail_early(spark, tmp_path):
         topics.FolderTopics(spark, str(tmp_path / "missing")).stream(PLAY_TOPIC, topics.Intake(), str(tmp_path))
 
 
-@pytest.mark.parametrize("kilobytes, files, shuffled", [(2000, 1, True), (10, 1, False), (2000, 3, False)])
-def test_only_a_sizeable_table_in_too_few_files_is_spread(spark, tmp_path, kilobytes, files, shuffled):
-    location = Location(spark, str(tmp_path / "table"))
-    noise = [(random.Random(number).randbytes(1000),) for number in range(kilobytes)]
-    frame(spark, "data binary", noise).repartition(files).write.parquet(location.path)
+@pytest.mark.parametrize(
+    "kilobytes, files, row_groups, shuffled",
+    [(2000, 1, 1, True), (10, 1, 1, False), (2000, 2, 1, False), (2000, 1, 2, False)],
+)
+def test_only_a_sizeable_table_of_few_row_groups_is_spread(spark, tmp_path, kilobytes, files, row_groups, shuffled):
+    noise = arrow_table({"data": "binary"}, [(random.Random(number).randbytes(1000),) for number in range(kilobytes)])
+    for number in range(files):
+        pq.write_table(noise, tmp_path / f"{number}.parquet", row_group_size=kilobytes // row_groups)
+    (tmp_path / "_SUCCESS").touch()
+    location = Location(spark, str(tmp_path))
     table = read_parquet(location, {"data": "binary"})
     assert (on_all_cores(table, location) is not table) == shuffled
