@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from playstats.sources.tables import Table
 
-# Standard SQL types for Spark's.
+# Standard SQL types for Spark's. Text has no type that all databases share.
 _SQL_TYPES = {
-    "string": "VARCHAR(32000)",
     "int": "INTEGER",
     "bigint": "BIGINT",
     "double": "DOUBLE PRECISION",
@@ -20,7 +19,7 @@ _SQL_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
 }
-_UNBOUNDED_TEXT = ("raw_data", "raw_text", "payload")
+_PAYLOAD_COLUMNS = ("raw_data", "raw_text", "payload")
 # Every table also records the load that wrote each row, and a shard by which several tasks can read it.
 _BOOKKEEPING = {"load_id": "VARCHAR(100)", "load_shard": "INTEGER"}
 _SHARDS = 1024
@@ -81,35 +80,51 @@ class DatabaseWarehouse:
         """Put `rows` in place of the stored rows that equal one of them in `matching`; with none, of all."""
         staging_name = f"{table.name}_{uuid.uuid4().hex[:12]}"
         staging = f"{table.layer}.{staging_name}"
-        bookkeeping = {
-            "load_id": F.lit(load_id or uuid.uuid4().hex),
-            "load_shard": F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_SHARDS)),
-        }
+        staged = (
+            table.conform(rows)
+            .withColumn("load_id", F.lit(load_id or uuid.uuid4().hex))
+            .withColumn("load_row", F.monotonically_increasing_id())
+            .withColumn("load_shard", F.pmod(F.hash("load_row"), F.lit(_SHARDS)))
+        )
         self.create(table)
         try:
-            staged = table.conform(rows).withColumns(bookkeeping)
             staged.write.format("jdbc").options(**self._options, dbtable=staging).save()
             with self._transaction() as connection:
-                quote = connection.getMetaData().getIdentifierQuoteString()
-                columns = self._sql_columns(table)
-                casts = (f"CAST({quote}{name}{quote} AS {kind}) AS {name}" for name, kind in columns.items())
-                fresh = f"SELECT {', '.join(casts)} FROM {staging}"
-                connection.createStatement().execute(f"DELETE FROM {table}{_where_matched(table, fresh, matching)}")
-                connection.createStatement().execute(f"INSERT INTO {table} {fresh}")
+                self._move(connection, staging, table, matching)
         finally:
             with self._transaction() as connection:
                 if _has_table(connection, table.layer, staging_name):
                     connection.createStatement().execute(f"DROP TABLE {staging}")
 
+    def _move(self, connection: JavaObject, staging: str, table: Table, matching: Sequence[str]) -> None:
+        statement, kinds = connection.createStatement(), self._sql_columns(table)
+        quote = connection.getMetaData().getIdentifierQuoteString()
+
+        def fresh(name: str) -> str:
+            return f"fresh.{quote}{name}{quote}"
+
+        def same(name: str) -> str:
+            both_null = f"{fresh(name)} IS NULL AND {table}.{name} IS NULL"
+            return f"(CAST({fresh(name)} AS {kinds[name]}) = {table}.{name} OR {both_null})"
+
+        # A task whose executor is lost just after its commit runs again.
+        copies = statement.executeQuery(f"SELECT COUNT(*) - COUNT(DISTINCT {fresh('load_row')}) FROM {staging} fresh")
+        if copies.next() and copies.getLong(1):
+            raise RuntimeError(f"A retried task staged rows for {table} twice; repeat the load")
+        superseded = f"EXISTS (SELECT 1 FROM {staging} fresh WHERE {' AND '.join(map(same, matching))})"
+        statement.execute(f"DELETE FROM {table} WHERE {superseded}" if matching else f"DELETE FROM {table}")
+        statement.execute(f"INSERT INTO {table} SELECT {', '.join(map(fresh, kinds))} FROM {staging} fresh")
+
     def _sql_columns(self, table: Table) -> dict[str, str]:
-        """Payloads get the database's own type for long text, which Spark's dialects know."""
-        if unsupported := set(table.columns.values()) - set(_SQL_TYPES):
-            raise ValueError(f"{table} needs a folder warehouse for its {', '.join(sorted(unsupported))} columns")
+        """Text gets the type that Spark's dialect names. A CLOB cannot be compared, so only payloads are one."""
         sql = self._spark._jvm.org.apache.spark.sql
         known = sql.jdbc.JdbcDialects.get(self._url).getJDBCType(sql.types.DataTypes.StringType)
-        long_text = known.get().databaseTypeDefinition() if known.isDefined() else "TEXT"
-        declared = {name: _SQL_TYPES[kind] for name, kind in table.columns.items()}
-        return declared | {name: long_text for name in _UNBOUNDED_TEXT if name in declared} | _BOOKKEEPING
+        text = known.get().databaseTypeDefinition() if known.isDefined() else "TEXT"
+        types = _SQL_TYPES | {"string": "VARCHAR(32000)" if text == "CLOB" else text}
+        if unsupported := set(table.columns.values()) - set(types):
+            raise ValueError(f"{table} needs a folder warehouse for its {', '.join(sorted(unsupported))} columns")
+        declared = {name: text if name in _PAYLOAD_COLUMNS else types[kind] for name, kind in table.columns.items()}
+        return declared | _BOOKKEEPING
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:

@@ -22,7 +22,16 @@ from playstats.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    # Exact listener counts keep a row per listener, which may not fit on the heap.
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then commits one store per partition rather than four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 @dataclass(frozen=True)
@@ -42,17 +51,14 @@ BACKLOG = StreamSettings(Intake("earliest", max_messages=None), interval=None)
 
 def state_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for stateful queries. A checkpoint keeps the ones it was first started with."""
-    return {
-        # Adaptive execution cannot merge state partitions, and every batch commits each of them.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # Exact listener counts keep a row per listener, which may not fit on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting state rows for the progress report would cost a lookup before every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # Shuffle partial sessions, not plays, so that a busy account does not flood one task.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+    # Shuffle partial sessions, not plays, so that a busy account does not flood one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if spark.conf.get(_STATE_STORE, None) in (None, _ROCKSDB[_STATE_STORE]):
+        settings |= _ROCKSDB
+    # Every batch commits each state partition, so one per core is enough, unless the cluster can still grow.
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,9 @@ import uuid
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playstats import verification
@@ -13,11 +15,15 @@ from tests.support import at, data_files, frame, rows
 STATS, DAILY = tables.AGG_DEVICE_STATS, tables.DAILY_ARTISTS
 
 
-@pytest.fixture(params=["folder", "database"])
-def either(request, spark, tmp_path):
-    """The database is the Derby library that comes with Spark. It lives in memory and opens no port."""
-    addresses = {"folder": str(tmp_path), "database": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
-    return open_warehouse(spark, addresses[request.param])
+@pytest.fixture
+def database(spark):
+    """The Derby library that comes with Spark. It lives in the session's memory and opens no port."""
+    return open_warehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture(params=["warehouse", "database"])
+def either(request):
+    return request.getfixturevalue(request.param)
 
 
 def stats(spark, *counts: tuple[int, str | None, int]):
@@ -90,6 +96,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, either):
     assert stored_stats(either) == [(4, "tv", 1)]
 
 
+def test_a_database_refuses_text_that_it_would_have_to_cut(spark, database):
+    database.append(STATS, stats(spark, (1, "tv", 5)))
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        database.replace(STATS, stats(spark, (1, "x" * 40_000, 6)))
+    assert stored_stats(database) == [(1, "tv", 5)]
+
+
+def test_a_database_refuses_rows_that_a_retried_task_staged_twice(spark, database, monkeypatch):
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: [save(writer, mode="append") for _ in range(2)])
+    with pytest.raises(RuntimeError, match="twice"):
+        database.append(STATS, stats(spark, (1, "tv", 5)))
+    assert stored_stats(database) == []
+
+
 def test_upsert_rewrites_only_the_folders_that_change(spark, warehouse, tmp_path):
     warehouse.append(STATS, stats(spark, (1, "tv", 1), (2, "tv", 2)), "first")
     warehouse.append(STATS, stats(spark, (1, "car", 3)), "second")
