@@ -41,6 +41,7 @@ STREAMS = {
     "dedupe": (queries.unique_events, queries.set_aside_messages),
 }
 
+_APPENDABLE = {table.name: table for table in tables.ALL_TABLES if table.appendable}
 _PLACES = {
     "data": "folder of input tables",
     "listens": "Parquet folder of player reports",
@@ -125,6 +126,12 @@ def backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     loads.backfill_rollups(warehouse, raw, arguments.start, arguments.end, arguments.window)
 
 
+def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite a table that a stream has filled into few files per day. Its job must have stopped cleanly."""
+    warehouse, table = open_warehouse(spark, arguments.warehouse), _APPENDABLE[arguments.table]
+    warehouse.replace(table, warehouse.read(table))
+
+
 def verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Print the core tables' row counts, the newest artist rows, the busiest track rows and the rollup tests."""
     warehouse = open_warehouse(spark, arguments.warehouse)
@@ -239,6 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--end", required=True, help="first window to leave alone", **time)
     duration(options, "window", "length of a rollup window")
 
+    command(compact, "warehouse").add_argument("table", choices=_APPENDABLE)
     command(verify, "warehouse")
 
     options = command(sql, "warehouse")

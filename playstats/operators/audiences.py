@@ -182,50 +182,58 @@ def similar_tracks(events: DataFrame, min_jaccard: float = 0.4, min_listeners: i
     """
     fewest_shared = math.ceil(2 * min_listeners * min_jaccard / (1 + min_jaccard))
     listeners = _Groups(events, "user_id", "track_id", fewest_shared - 1)
-    memberships = listeners.members
-
-    def hashed(listener: Column, seed: Column) -> Column:
-        return F.xxhash64(F.xxhash64(listener), seed)
-
-    minima = [F.min(hashed(F.col("group"), F.lit(seed))) for seed in range(2 * bands)]
+    members = listeners.members
+    minima = [F.min(_hashed(F.col("group"), F.lit(seed))) for seed in range(2 * bands)]
     tracks = materialize(
-        memberships.groupBy("item")
+        members.groupBy("item")
         .agg(F.count("*").alias("size"), F.array(*minima).alias("signature"))
         .where(F.col("size") >= min_listeners)
     )
+    candidates = _likely_pairs(tracks, _band_buckets(tracks, bands, listeners.hubs), min_jaccard)
+    return (
+        materialize(candidates)
+        .join(members, "item")
+        .join(members.withColumnRenamed("item", "other_item"), ["other_item", "group"])
+        .groupBy("item", "size", "other_item", "other_size")
+        .agg(F.count("*").alias("shared"))
+        .select("item", "other_item", "shared", _jaccard())
+        .toDF("track_a", "track_b", "shared_listeners", "jaccard")
+        .where(F.col("jaccard") >= min_jaccard)
+    )
+
+
+def _hashed(listener: Column, seed: Column) -> Column:
+    return F.xxhash64(F.xxhash64(listener), seed)
+
+
+def _band_buckets(tracks: DataFrame, bands: int, hubs: Sequence[str]) -> DataFrame:
+    """Each track's `bucket` in every band that does not consist of hubs alone."""
+    signature, first, second = F.col("signature"), F.col("band") * 2, F.col("band") * 2 + 1
 
     def from_hub(seed: Column) -> Column:
-        return F.col("signature")[seed].isin([hashed(F.lit(hub), seed) for hub in listeners.hubs])
+        return signature[seed].isin([_hashed(F.lit(hub), seed) for hub in hubs])
 
-    first, second = F.col("band") * 2, F.col("band") * 2 + 1
-    buckets = (
-        tracks.withColumn("band", F.explode(F.lit(list(range(bands)))))
+    return (
+        tracks.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .where(~(from_hub(first) & from_hub(second)))
-        .select("item", "size", F.xxhash64(F.col("signature")[first], F.col("signature")[second]).alias("bucket"))
+        .select("item", "size", F.xxhash64(signature[first], signature[second]).alias("bucket"))
     )
-    # The whole signature estimates the index; a true pair is hardly ever 3.5 standard errors low.
-    agreeing = F.size(F.array_intersect("signature", "other_signature"))
-    fewest_agreeing = 2 * bands * min_jaccard - 3.5 * math.sqrt(2 * bands * min_jaccard * (1 - min_jaccard))
-    candidates = materialize(
+
+
+def _likely_pairs(tracks: DataFrame, buckets: DataFrame, min_jaccard: float) -> DataFrame:
+    """The tracks that share a bucket, unless their sizes or their whole signatures rule them out.
+
+    A signature estimates the index, and that of a true pair is hardly ever 3.5 standard errors low.
+    """
+    length = F.size("signature")
+    estimate = F.size(F.array_intersect("signature", "other_signature")) / length
+    return (
         buckets.join(_as_other(buckets), F.expr("bucket = other_bucket and item < other_item"))
         .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= min_jaccard)
         .select("item", "other_item")
         .distinct()
         .join(tracks, "item")
         .join(_as_other(tracks), "other_item")
-        .where(agreeing >= fewest_agreeing)
+        .where(estimate >= min_jaccard - 3.5 * F.sqrt(min_jaccard * (1 - min_jaccard) / length))
         .drop("signature", "other_signature")
     )
-    return (
-        candidates.join(memberships, "item")
-        .join(memberships.withColumnRenamed("item", "other_item"), ["other_item", "group"])
-        .groupBy("item", "size", "other_item", "other_size")
-        .agg(F.count("*").alias("shared"))
-        .select(
-            F.col("item").alias("track_a"),
-            F.col("other_item").alias("track_b"),
-            F.col("shared").alias("shared_listeners"),
-            _jaccard().alias("jaccard"),
-        )
-        .where(F.col("jaccard") >= min_jaccard)
-    )

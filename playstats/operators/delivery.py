@@ -149,8 +149,9 @@ def watermark_losses(
 ) -> DataFrame:
     """For each watermark delay: the events it would leave behind, and those it would drop.
 
-    Messages are taken in batches of log time. Only the batches' latest event times are ordered,
-    one row per batch however many messages there are, and all delays share one pass over the events.
+    Messages are taken in batches of log time. A batch's `frontier` is the latest event time of all
+    earlier ones, so only one row per batch is ever ordered. Events are tallied by the whole minutes
+    that they and their windows trail the frontier, and each delay is judged from those tallies.
     """
     plays = decode_plays(messages, fields=[]).where(F.col("event_time").isNotNull())
     events = materialize(plays.select(slot_number(F.col("logged_at"), batch).alias("batch"), "event_time"))
@@ -159,17 +160,22 @@ def watermark_losses(
         .agg(F.max("event_time").alias("latest"))
         .select("batch", epoch_micros(F.max("latest").over(earlier_rows(Window.orderBy("batch")))).alias("frontier"))
     )
+    minute, frontier, delay = in_micros(timedelta(minutes=1)), F.col("frontier"), F.col("delay_minutes")
     window_end = (slot_number(F.col("event_time"), window) + 1) * in_micros(window)
-    watermark = F.col("frontier") - F.col("delay_minutes").cast("bigint") * in_micros(timedelta(minutes=1))
     per_window = (
         events.join(frontiers, "batch")
-        .select("frontier", epoch_micros(F.col("event_time")).alias("time"), window_end.alias("window_end"))
+        .groupBy(
+            window_end.alias("window_end"),
+            floor_div(frontier - epoch_micros(F.col("event_time")) - 1, minute).alias("event_lag"),
+            floor_div(frontier - window_end, minute).alias("window_lag"),
+        )
+        .count()
         .withColumn("delay_minutes", F.explode(F.lit(list(delays_minutes))))
         .groupBy("delay_minutes", "window_end")
         .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("time") < watermark).alias("behind"),
-            F.count_if(F.col("window_end") <= watermark).alias("dropped"),
+            F.sum("count").alias("event_count"),
+            F.sum(F.when(F.col("event_lag") >= delay, F.col("count"))).alias("behind"),
+            F.sum(F.when(F.col("window_lag") >= delay, F.col("count"))).alias("dropped"),
         )
     )
     every_delay = messages.sparkSession.range(1).select(F.explode(F.lit(list(delays_minutes))).alias("delay_minutes"))

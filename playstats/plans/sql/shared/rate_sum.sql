@@ -1 +1 @@
-sum(replace(completion_rate::VARCHAR::DECIMAL(38, 18)::VARCHAR, '.', '')::HUGEINT)
+sum(replace(completion_rate::VARCHAR::DECIMAL(38, 21)::VARCHAR, '.', '')::HUGEINT)

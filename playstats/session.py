@@ -12,6 +12,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# For sessions that the library creates, unless the caller says otherwise.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression is a large part of the time spent building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was created elsewhere."""
@@ -21,11 +28,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or join a prepared session. Without `master`, `spark-submit` decides where it runs.
-
-    Spark's web page stays off unless `settings` turn it on.
-    """
-    builder = SparkSession.builder.appName("playstats").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    """Create or join a prepared session. Without `master`, `spark-submit` decides where it runs."""
+    builder = SparkSession.builder.appName("playstats").config(map=SESSION_DEFAULTS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

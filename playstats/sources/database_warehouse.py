@@ -110,7 +110,7 @@ class DatabaseWarehouse:
         # A task whose executor is lost just after its commit runs again.
         copies = statement.executeQuery(f"SELECT COUNT(*) - COUNT(DISTINCT {fresh('load_row')}) FROM {staging} fresh")
         if copies.next() and copies.getLong(1):
-            raise RuntimeError(f"A retried task staged rows for {table} twice; repeat the load")
+            raise OSError(f"A retried task staged rows for {table} twice; repeat the load")
         superseded = f"EXISTS (SELECT 1 FROM {staging} fresh WHERE {' AND '.join(map(same, matching))})"
         statement.execute(f"DELETE FROM {table} WHERE {superseded}" if matching else f"DELETE FROM {table}")
         statement.execute(f"INSERT INTO {table} SELECT {', '.join(map(fresh, kinds))} FROM {staging} fresh")

@@ -1,11 +1,14 @@
 """What all streaming queries share: source, trigger, checkpoints, state and repeat-safe sinks."""
 
 import logging
+import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -36,12 +39,16 @@ _ROCKSDB = {
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a query reads and when it runs. Without an `interval` it clears its backlog and stops."""
+    """How a query reads and when it runs. Without an `interval` it clears its backlog and stops.
+
+    A write that fails is tried again after each of the `retry_pauses`, and only then ends the query.
+    """
 
     intake: Intake = Intake()
     interval: timedelta | None = timedelta(seconds=30)
     window: timedelta = WINDOW
     lateness: timedelta = ALLOWED_LATENESS
+    retry_pauses: tuple[timedelta, ...] = (timedelta(seconds=2), timedelta(seconds=30))
 
 
 LIVE = StreamSettings()
@@ -82,10 +89,10 @@ class StreamJob:
         """Those messages, decoded and with their event time."""
         return decode_plays(self.messages(table, topic), fields=fields)
 
-    def watermarked(self, rows: DataFrame, time: str = "event_time") -> DataFrame:
-        """Let state go once `time` has moved past it by the allowed lateness."""
-        instants = rows.withColumn(time, F.col(time).cast("timestamp_ltz"))
-        return instants.withWatermark(time, interval_text(self.settings.lateness))
+    def watermarked(self, rows: DataFrame, clock: str = "event_time") -> DataFrame:
+        """Let state go once the column `clock` has moved past it by the allowed lateness."""
+        instants = rows.withColumn(clock, F.col(clock).cast("timestamp_ltz"))
+        return instants.withWatermark(clock, interval_text(self.settings.lateness))
 
     def append(
         self, stream: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
@@ -124,7 +131,16 @@ class StreamJob:
         """Compute the batch once, and write it unless it is empty, as it is whenever no window closed."""
         with cached(batch) as rows:
             if count := rows.count():
-                store(table, rows)
+                self._with_retries(partial(store, table, rows), f"{table}: batch {batch_id}")
                 logger.info("%s: batch %d wrote %d rows", table, batch_id, count)
         if self.after_batch:
             self.after_batch()
+
+    def _with_retries(self, write: Callable[[], None], label: str) -> None:
+        for pause in self.settings.retry_pauses:
+            try:
+                return write()
+            except (Py4JJavaError, PySparkException, OSError) as error:
+                logger.warning("%s could not be written, retrying in %s: %s", label, pause, error)
+                time.sleep(pause.total_seconds())
+        return write()

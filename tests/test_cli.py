@@ -8,7 +8,7 @@ from playstats import cli
 from playstats.plans.registry import PLANS
 from playstats.schemas import CHART_RESPONSE, LISTEN, TRACK
 from playstats.sources import tables
-from tests.support import at, data_folder, frame, rows
+from tests.support import at, data_files, data_folder, frame, rows
 
 
 @pytest.fixture
@@ -37,6 +37,8 @@ def test_the_flow_from_snapshot_to_rollups(spark, command, warehouse, tmp_path,
     command("publish --listens @listens --warehouse @warehouse --topics @topics")
     command("stream raw rollups --topics @topics --warehouse @warehouse --checkpoints @state --start earliest --once")
     assert artist_rows() == [("Band", 1, 0.1)]
+    command("compact --warehouse @warehouse play_events")
+    assert len(data_files(warehouse.location(tables.RAW_PLAY_EVENTS).path)) == 1
     command("backfill --warehouse @warehouse --start 2025-03-18 --end 2025-03-19")
     assert artist_rows() == [("Band", 1, 0.1)] * 2
     command("replay --warehouse @warehouse --end 2025-03-18T00:05")

@@ -80,6 +80,18 @@ def test_the_raw_loader_starts_at_the_newest_message_and_lands_each_later_one_on
     assert landed == [('"sent twice"', None)] * 2 + [(None, "<html>")]
 
 
+def test_a_write_that_fails_after_storing_its_rows_is_retried_without_doubling_them(job, deliver):
+    def append_then_fail_once(*arguments, **options):
+        job.warehouse.append(*arguments, **options)
+        if flaky.append.call_count == 1:
+            raise OSError("connection reset")
+
+    flaky = Mock(wraps=job.warehouse, **{"append.side_effect": append_then_fail_once})
+    deliver("1")
+    run(replace(job, warehouse=flaky, settings=replace(BACKLOG, retry_pauses=(timedelta(0),))), [queries.raw_landing])
+    assert flaky.append.call_count == 2 and job.warehouse.read(tables.RAW_PLAY_EVENTS).count() == 1
+
+
 def test_a_new_checkpoint_never_overwrites_the_batches_of_an_old_one(job, deliver, tmp_path):
     deliver("1")
     run(job, [queries.raw_landing])

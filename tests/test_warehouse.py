@@ -106,7 +106,7 @@ def test_a_database_refuses_text_that_it_would_have_to_cut(spark, database):
 def test_a_database_refuses_rows_that_a_retried_task_staged_twice(spark, database, monkeypatch):
     save = DataFrameWriter.save
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: [save(writer, mode="append") for _ in range(2)])
-    with pytest.raises(RuntimeError, match="twice"):
+    with pytest.raises(OSError, match="twice"):
         database.append(STATS, stats(spark, (1, "tv", 5)))
     assert stored_stats(database) == []
 
