@@ -189,7 +189,12 @@ def _assignment(text: str) -> tuple[str, str]:
 
 def build_parser() -> argparse.ArgumentParser:
     assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
-    parser = argparse.ArgumentParser(prog="playstats", description="Analytics for music play events.")
+    parser = argparse.ArgumentParser(
+        prog="playstats",
+        description="Analytics for music play events.",
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument("--conf", help="a Spark setting", **assignments)
     commands = parser.add_subparsers(required=True, metavar="command")

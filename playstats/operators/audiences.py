@@ -177,8 +177,9 @@ def similar_tracks(events: DataFrame, min_jaccard: float = 0.4, min_listeners: i
     Candidates agree in one band of two MinHash values (Broder, 1997) and are then counted exactly,
     so no pair is wrong. With the defaults, a pair right at the threshold is missed once in 200.
 
-    Any such pair shares more listeners than there are hubs here. Bands that hold nothing but hubs
-    are therefore not needed, and leaving them out keeps a bucket within one ordinary listener's tracks.
+    Bands that hold nothing but hubs are left out, which keeps a bucket within one ordinary listener's
+    tracks. Every pair shares more listeners than there are hubs here, so it can still be found; but one
+    that owes half of its overlap to hubs is missed once in 60, and one that owes two thirds once in 20.
     """
     fewest_shared = math.ceil(2 * min_listeners * min_jaccard / (1 + min_jaccard))
     listeners = _Groups(events, "user_id", "track_id", fewest_shared - 1)

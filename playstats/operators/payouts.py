@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstats.functions.numbers import quotient
 from playstats.functions.rates import EARLY_SKIP_MS
 from playstats.operators.events import dedupe_events
 from playstats.scratch import materialize
 
+# A listener's part is divided in whole billionths, so that row order cannot change what an artist is paid.
+_PARTS = 10**9
+
 
 def payout_shares(events: DataFrame) -> DataFrame:
     """Each artist's share of revenue under the two usual rules. Each rule's shares sum to 1.
@@ -25,9 +29,9 @@ def payout_shares(events: DataFrame) -> DataFrame:
         .agg(
             F.sum("plays").alias("billable_plays"),
             F.count("*").alias("listeners"),
-            F.sum(F.col("plays") / F.col("own_plays")).alias("listener_parts"),
+            F.sum(quotient(F.col("plays").cast("decimal(19, 0)") * _PARTS, F.col("own_plays"))).alias("listener_parts"),
         )
         .withColumn("pro_rata_share", F.col("billable_plays") / all_plays)
-        .withColumn("listener_share", F.col("listener_parts") / all_listeners)
+        .withColumn("listener_share", F.col("listener_parts") / _PARTS / all_listeners)
         .drop("listener_parts")
     )

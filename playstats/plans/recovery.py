@@ -18,7 +18,7 @@ from playstats.sources.topics import FolderTopics, Intake
 from playstats.streaming import queries
 from playstats.streaming.arrivals import Arrivals
 from playstats.streaming.job import BACKLOG, StreamSettings
-from playstats.streaming.supervision import Starter, log_late_rows, run, running
+from playstats.streaming.supervision import Starter, log_progress, run, running
 
 STOP_AT = datetime(2025, 3, 19, 0, 3)
 
@@ -88,5 +88,5 @@ def stream_late_device_stats(
     job = space.stream_job(arrivals.topics, replace(BACKLOG, interval=timedelta(0)))
     with running(replace(job, after_batch=arrivals.release_next), [queries.device_stats]) as [query]:
         query.processAllAvailable()
-        log_late_rows(query)
+        log_progress(query)
     return space.stored(tables.AGG_DEVICE_STATS)

@@ -73,8 +73,9 @@ class FolderWarehouse:
             raise ValueError(f"{table} needs a key and a split")
         self.create(table)
         fresh, stored = _with_folders(table, rows, f"upsert-{uuid.uuid4().hex}"), self._scan(table, where)
-        if not any("=" in name for name in self.location(table).names()):
-            self._write_folders(table, table.clustered(fresh))
+        if not any(name.startswith(table.split.name) for name in self.location(table).names()):
+            # Nothing to match yet. The union moves a stream's batch to a session that can split large folders.
+            self._write_folders(table, table.clustered(stored.unionByName(fresh)))
             return
 
         folders = list(_folder_columns(table))

@@ -1,7 +1,9 @@
 """The message log, on a Kafka broker or in a folder of Parquet files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,18 +61,22 @@ class Topics(Protocol):
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
-    """The log at `kafka://host:port[,host:port]`, or in the folder that any other address names."""
+    """The log at `kafka://host:port[,host:port]`, or in the folder that any other address names.
+
+    Options for the connector may follow a broker's address, as in `?kafka.security.protocol=SSL`.
+    """
     if address.startswith(BROKER_SCHEME):
-        return BrokerTopics(spark, address.removeprefix(BROKER_SCHEME))
+        servers, _, options = address.removeprefix(BROKER_SCHEME).partition("?")
+        return BrokerTopics(spark, servers, dict(parse_qsl(options)))
     return FolderTopics(spark, address)
 
 
 class BrokerTopics:
     """`Topics` on a Kafka cluster. Needs the `spark-sql-kafka-0-10` package."""
 
-    def __init__(self, spark: SparkSession, servers: str):
+    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
-        self._connection = {"kafka.bootstrap.servers": servers}
+        self._connection = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self, *topics: str) -> DataFrame:
         options = self.read_options(",".join(topics), Intake("earliest", max_messages=None))
@@ -86,13 +92,13 @@ class BrokerTopics:
     def read_options(self, topic: str, intake: Intake) -> dict[str, str]:
         """Without `minPartitions`, a topic of three partitions would be decoded by three cores."""
         cores = str(self.spark.sparkContext.defaultParallelism)
-        options = self._connection | {"subscribe": topic, "startingOffsets": intake.start, "minPartitions": cores}
+        options = {"subscribe": topic, "startingOffsets": intake.start, "minPartitions": cores}
         if intake.max_messages:
             options["maxOffsetsPerTrigger"] = str(intake.max_messages)
-        return options
+        return options | self._connection
 
     def write_options(self) -> dict[str, str]:
-        return self._connection | PRODUCER_OPTIONS
+        return PRODUCER_OPTIONS | self._connection
 
 
 def from_records(records: DataFrame) -> DataFrame:

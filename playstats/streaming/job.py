@@ -94,25 +94,33 @@ class StreamJob:
         instants = rows.withColumn(clock, F.col(clock).cast("timestamp_ltz"))
         return instants.withWatermark(clock, interval_text(self.settings.lateness))
 
-    def append(
+    def append(self, stream: DataFrame, table: Table) -> StreamingQuery:
+        """Append each batch to the table as it is computed. A retried batch replaces its own rows."""
+        return self._write_batches(stream.writeStream, table, partial(self._append_batch, table))
+
+    def append_closed(
         self, stream: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
     ) -> StreamingQuery:
-        """Append each batch, after `finish`, to the table. A retried batch replaces its own rows."""
+        """Like `append`, for windows or sessions as they close, after passing each batch through `finish`.
+
+        Most batches close nothing, so each is counted first and written only if it has rows.
+        """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # Batch numbers start again with a new checkpoint, but the query id does not repeat.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store = partial(self.warehouse.append, load_id=f"{query_id}-{batch_id}")
-            self._store_batch(finish(batch), batch_id, table, store)
+            with cached(finish(batch)) as rows:
+                if count := rows.count():
+                    self._append_batch(table, rows, batch_id)
+                    logger.info("%s: batch %d wrote %d rows", table, batch_id, count)
 
-        self.warehouse.create(table)
-        return self.start(stream.writeStream.foreachBatch(write_batch), str(table))
+        return self._write_batches(stream.writeStream, table, write_batch)
 
     def upsert(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Upsert the aggregates that each batch changes. They are totals, so a retry is harmless."""
-        write_batch = partial(self._store_batch, table=table, store=self.warehouse.upsert)
-        self.warehouse.create(table)
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(write_batch), str(table))
+
+        def write_batch(batch: DataFrame, _: int) -> None:
+            self._with_retries(partial(self.warehouse.upsert, table, batch), table)
+
+        return self._write_batches(stream.writeStream.outputMode("update"), table, write_batch)
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a writer with the job's trigger and a checkpoint of its own."""
@@ -125,22 +133,27 @@ class StreamJob:
     def _checkpoint(self, name: str) -> str:
         return f"{self.checkpoints}/{name}"
 
-    def _store_batch(
-        self, batch: DataFrame, batch_id: int, table: Table, store: Callable[[Table, DataFrame], None]
-    ) -> None:
-        """Compute the batch once, and write it unless it is empty, as it is whenever no window closed."""
-        with cached(batch) as rows:
-            if count := rows.count():
-                self._with_retries(partial(store, table, rows), f"{table}: batch {batch_id}")
-                logger.info("%s: batch %d wrote %d rows", table, batch_id, count)
-        if self.after_batch:
-            self.after_batch()
-
-    def _with_retries(self, write: Callable[[], None], label: str) -> None:
+    def _write_batches(
+        self, writer: DataStreamWriter, table: Table, write_batch: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch, batch_id)
+            if self.after_batch:
+                self.after_batch()
+
+        self.warehouse.create(table)
+        return self.start(writer.foreachBatch(on_batch), str(table))
+
+    def _append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        # Batch numbers start again with a new checkpoint, but the query id does not repeat.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self._with_retries(partial(self.warehouse.append, table, rows, f"{query_id}-{batch_id}"), table)
+
+    def _with_retries(self, write: Callable[[], None], table: Table) -> None:
         for pause in self.settings.retry_pauses:
             try:
                 return write()
             except (Py4JJavaError, PySparkException, OSError) as error:
-                logger.warning("%s could not be written, retrying in %s: %s", label, pause, error)
+                logger.warning("%s could not be written, retrying in %s: %s", table, pause, error)
                 time.sleep(pause.total_seconds())
         return write()

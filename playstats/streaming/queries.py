@@ -1,6 +1,7 @@
 """The streaming queries. Each function starts one within a `StreamJob`."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def raw_landing(job: StreamJob) -> StreamingQuery:
 
 def _roll_up(job: StreamJob, table: tables.Table, rollup: rollups.Rollup, topic: str = PLAY_TOPIC) -> StreamingQuery:
     plays = job.watermarked(job.plays(table, topic, rollup.fields))
-    return job.append(rollup.tally(plays, job.settings.window), table, finish=rollup.combine)
+    return job.append_closed(rollup.tally(plays, job.settings.window), table, finish=rollup.combine)
 
 
 def artist_plays(job: StreamJob) -> StreamingQuery:
@@ -64,21 +65,21 @@ def approx_artist_listeners(job: StreamJob) -> StreamingQuery:
     """Append estimated listeners per closed window and artist, with one bounded state row each."""
     table = tables.APPROX_ARTIST_LISTENERS
     plays = job.watermarked(job.plays(table, fields=[*rollups.ARTIST_KEYS, "user_id"]))
-    return job.append(rollups.approx_artist_listeners(plays, job.settings.window), table)
+    return job.append_closed(rollups.approx_artist_listeners(plays, job.settings.window), table)
 
 
 def top_tracks(job: StreamJob, count: int = 10) -> StreamingQuery:
     """Append each window's ranking. A window closes within one batch, which can thus rank it."""
     plays = job.watermarked(job.plays(tables.TOP_TRACKS, fields=rollups.TRACK_KEYS))
     counts = rollups.track_play_counts(plays, job.settings.window)
-    return job.append(counts, tables.TOP_TRACKS, finish=lambda closed: rollups.top_tracks_per_window(closed, count))
+    return job.append_closed(counts, tables.TOP_TRACKS, finish=partial(rollups.top_tracks_per_window, count=count))
 
 
 def sliding_skip_rates(job: StreamJob, windows: int = 3) -> StreamingQuery:
     """Append each track's skip rate over the last few windows, once per window."""
     plays = job.watermarked(job.plays(tables.SLIDING_SKIP_RATES, fields=["track_id", "skipped"]))
     step = job.settings.window
-    return job.append(rollups.sliding_skip_rates(plays, windows * step, step), tables.SLIDING_SKIP_RATES)
+    return job.append_closed(rollups.sliding_skip_rates(plays, windows * step, step), tables.SLIDING_SKIP_RATES)
 
 
 def user_sessions(job: StreamJob, gap: timedelta = SESSION_GAP) -> StreamingQuery:
@@ -90,7 +91,7 @@ def user_sessions(job: StreamJob, gap: timedelta = SESSION_GAP) -> StreamingQuer
         .agg(F.count("*").alias("play_count"), F.count_if("skipped").alias("skip_count"))
         .withColumns({"session_start": F.col("session_window.start"), "session_end": F.col("session_window.end")})
     )
-    return job.append(sessions, tables.USER_SESSIONS)
+    return job.append_closed(sessions, tables.USER_SESSIONS)
 
 
 def listener_totals(job: StreamJob) -> StreamingQuery:

@@ -33,7 +33,7 @@ def run(job: StreamJob, starters: Sequence[Starter], stop: Event | None = None)
             active[0].awaitTermination(_POLL_SECONDS)
             active = [query for query in queries if query.isActive]
             for query in queries:
-                reported[query.name] = log_late_rows(query, reported.get(query.name, -1))
+                reported[query.name] = log_progress(query, reported.get(query.name, -1))
                 if error := query.exception():
                     raise error
     if live and stop.is_set():
@@ -52,8 +52,8 @@ def running(job: StreamJob, starters: Iterable[Starter]) -> Iterator[list[Stream
         yield queries
 
 
-def log_late_rows(query: StreamingQuery, after_batch: int = -1) -> int:
-    """Log what each batch after `after_batch` dropped as late, and return the last batch seen.
+def log_progress(query: StreamingQuery, after_batch: int = -1) -> int:
+    """Log what each batch after `after_batch` read and dropped as late, and return the last batch seen.
 
     Spark counts state input, so several late events of one listener and group can be one row.
     """
@@ -61,6 +61,7 @@ def log_late_rows(query: StreamingQuery, after_batch: int = -1) -> int:
         if progress.batchId > after_batch and "addBatch" in progress.durationMs:
             after_batch = progress.batchId
             dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            level = logging.WARNING if dropped else logging.DEBUG
-            logger.log(level, "%s: batch %d dropped %d late rows", query.name, progress.batchId, dropped)
+            level = logging.WARNING if dropped else logging.INFO
+            report = "%s: batch %d read %d rows and dropped %d late rows"
+            logger.log(level, report, query.name, progress.batchId, progress.numInputRows, dropped)
     return after_batch

@@ -1,6 +1,8 @@
 import json
+import re
 import shlex
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -13,10 +15,10 @@ from tests.support import at, data_files, data_folder, frame, rows
 
 @pytest.fixture
 def command(spark, tmp_path):
-    """Runs a command line in the tests' session. A word that starts with @ is a path in the test's folder."""
+    """Runs a command line in the tests' session. A word that starts with ~ is a path in the test's folder."""
 
     def command(line: str) -> None:
-        words = [str(tmp_path / word[1:]) if word.startswith("@") else word for word in shlex.split(line)]
+        words = [str(tmp_path / word[1:]) if word.startswith("~") else word for word in shlex.split(line)]
         arguments = cli.build_parser().parse_args(words)
         arguments.action(spark, arguments)
 
@@ -32,23 +34,23 @@ def test_the_flow_from_snapshot_to_rollups(spark, command, warehouse, tmp_path,
     def artist_rows():
         return rows(warehouse.read(tables.AGG_ARTIST_PLAYS), "artist_name", "play_count", "avg_completion_rate")
 
-    command("setup --warehouse @warehouse")
-    command("catalog --warehouse @warehouse @missing @root")
-    command("publish --listens @listens --warehouse @warehouse --topics @topics")
-    command("stream raw rollups --topics @topics --warehouse @warehouse --checkpoints @state --start earliest --once")
+    command("setup --warehouse ~warehouse")
+    command("catalog --warehouse ~warehouse ~missing ~root")
+    command("publish --listens ~listens --warehouse ~warehouse --topics ~topics")
+    command("stream raw rollups --topics ~topics --warehouse ~warehouse --checkpoints ~state --start earliest --once")
     assert artist_rows() == [("Band", 1, 0.1)]
-    command("compact --warehouse @warehouse play_events")
+    command("compact --warehouse ~warehouse play_events")
     assert len(data_files(warehouse.location(tables.RAW_PLAY_EVENTS).path)) == 1
-    command("backfill --warehouse @warehouse --start 2025-03-18 --end 2025-03-19")
+    command("backfill --warehouse ~warehouse --start 2025-03-18 --end 2025-03-19")
     assert artist_rows() == [("Band", 1, 0.1)] * 2
-    command("replay --warehouse @warehouse --end 2025-03-18T00:05")
+    command("replay --warehouse ~warehouse --end 2025-03-18T00:05")
     assert artist_rows() == [("Band", 1, 0.1)]
 
-    command("sql --warehouse @warehouse --output @answer 'SELECT sum(raw_data:played_ms::int) AS ms FROM play_events'")
+    command("sql --warehouse ~warehouse --output ~answer 'SELECT sum(raw_data:played_ms::int) AS ms FROM play_events'")
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [(42_000,)]
-    command("peek --topics @topics --topic skip-events --count 1")
+    command("peek --topics ~topics --topic skip-events --count 1")
     assert capsys.readouterr().out.count('"artist_name":"Band"') == 1
-    command("verify --warehouse @warehouse")
+    command("verify --warehouse ~warehouse")
     report = capsys.readouterr().out
     assert "window_total_short" in report and "false" not in report
 
@@ -58,7 +60,7 @@ def test_the_catalog_falls_back_to_the_chart_and_then_to_the_built_in_tracks(spa
         frame(spark, CHART_RESPONSE, [(number, at("00:00:00"), body)]).write.parquet(str(tmp_path / "charts"), "append")
 
     def loaded() -> list[tuple]:
-        command("catalog --warehouse @warehouse @missing --charts @charts --builtin @builtin")
+        command("catalog --warehouse ~warehouse ~missing --charts ~charts --builtin ~builtin")
         return rows(warehouse.read(tables.TRACK_CATALOG), "track_id", "duration_ms")
 
     frame(spark, TRACK, [("spare", "Song", "a1", "Band", 1000, 1)]).write.parquet(str(tmp_path / "builtin"))
@@ -67,14 +69,20 @@ def test_the_catalog_falls_back_to_the_chart_and_then_to_the_built_in_tracks(spa
     fetch(2, "<html>")
     assert loaded() == [("spare", 1000)]
     with pytest.raises(SystemExit, match="unchanged"):
-        command("catalog --warehouse @warehouse @missing")
+        command("catalog --warehouse ~warehouse ~missing")
 
 
 def test_a_plan_runs_with_settings_and_saves_its_result(spark, command, tmp_path):
-    command(f"run peek_topic --data {data_folder('sf0.001')} --set count=2 --set topic=skip-events --output @out")
+    command(f"run peek_topic --data {data_folder('sf0.001')} --set count=2 --set topic=skip-events --output ~out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
+def test_arguments_can_come_from_a_file(tmp_path):
+    (tmp_path / "places").write_text("--warehouse=jdbc:postgresql://database.invalid/plays\n")
+    arguments = cli.build_parser().parse_args(["setup", f"@{tmp_path}/places"])
+    assert arguments.warehouse == "jdbc:postgresql://database.invalid/plays"
+
+
 def test_settings_are_read_as_the_types_that_a_plan_declares():
     period = cli.plan_settings(PLANS["replay_raw_range"], {"start": "2025-03-17T06:00", "end": "null"})
     assert period == {"start": datetime(2025, 3, 17, 6), "end": None}
@@ -88,3 +96,5 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     cli.main(["plans"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == PLANS.keys()
+    guide = (Path(__file__).parents[1] / "docs/plans.md").read_text()
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", guide, re.MULTILINE)) == listed

@@ -39,6 +39,13 @@ def test_broker_options(spark):
     assert broker.write_options()["kafka.acks"] == "all"
 
 
+def test_options_in_a_brokers_address_reach_the_connector_and_beat_the_defaults(spark):
+    broker = topics.open_topics(spark, "kafka://one.invalid:9093?kafka.security.protocol=SSL&kafka.linger.ms=50")
+    assert broker.read_options(PLAY_TOPIC, topics.Intake())["kafka.security.protocol"] == "SSL"
+    chosen = {"kafka.bootstrap.servers": "one.invalid:9093", "kafka.security.protocol": "SSL", "kafka.linger.ms": "50"}
+    assert broker.write_options() == topics.PRODUCER_OPTIONS | chosen
+
+
 def test_connector_rows_map_to_messages(spark):
     connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp_ntz"
     records = frame(spark, connector, [(b"k", b"v", PLAY_TOPIC, 2, 7, at("01:00:00"))])
