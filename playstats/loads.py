@@ -13,22 +13,26 @@ from playstats.operators.events import event_fingerprint, with_event_time, with_
 from playstats.operators.payloads import decode_events, decode_plays, validate_events
 from playstats.operators.relational import join_null_safe
 from playstats.scratch import cached, materialize, materialized
+from playstats.session import side_by_side
 from playstats.sources import tables
 from playstats.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-ROLLUPS = (
-    (tables.AGG_ARTIST_PLAYS, rollups.BY_ARTIST),
-    (tables.AGG_TRACK_PLAYS, rollups.BY_TRACK),
-    (tables.AGG_DEVICE_STATS, rollups.BY_DEVICE),
-)
+ROLLUPS = {
+    tables.AGG_ARTIST_PLAYS: rollups.BY_ARTIST,
+    tables.AGG_TRACK_PLAYS: rollups.BY_TRACK,
+    tables.AGG_DEVICE_STATS: rollups.BY_DEVICE,
+}
 
 
 def append_rollups(warehouse: Warehouse, plays: DataFrame, load_id: str) -> None:
     """Add the artist, track and device rollups of a batch of plays to their tables."""
-    for table, rollup in ROLLUPS:
-        warehouse.append(table, table.clustered(rollup.of(plays)), load_id)
+
+    def append(table: tables.Table) -> None:
+        warehouse.append(table, table.clustered(ROLLUPS[table].of(plays)), load_id)
+
+    side_by_side(plays.sparkSession, append, ROLLUPS)
 
 
 def rebuild_rollups(
@@ -39,9 +43,12 @@ def rebuild_rollups(
     If a live job is to resume afterwards, `end` must be the start of its first open window, or the
     job would write that window a second time.
     """
+
+    def replace(table: tables.Table) -> None:
+        warehouse.replace(table, ROLLUPS[table].of(plays, window))
+
     with materialized(_rollup_input(raw, None, end, window)) as plays:
-        for table, rollup in ROLLUPS:
-            warehouse.replace(table, rollup.of(plays, window))
+        side_by_side(raw.sparkSession, replace, ROLLUPS)
 
 
 def backfill_rollups(
@@ -51,16 +58,19 @@ def backfill_rollups(
 
     Other windows stay as they are, and other days are not even read.
     """
-    last_moment = end - timedelta(microseconds=1)
+    first_day, last_day = (F.to_date(moment(time)) for time in (start, end - timedelta(microseconds=1)))
+
+    def upsert(table: tables.Table) -> None:
+        on_those_days = F.col(table.split.name).between(first_day, last_day)
+        warehouse.upsert(table, ROLLUPS[table].of(plays, window), on_those_days)
+
     with materialized(_rollup_input(raw, start, end, window)) as plays:
-        for table, rollup in ROLLUPS:
-            on_those_days = F.col(table.split.name).between(F.to_date(moment(start)), F.to_date(moment(last_moment)))
-            warehouse.upsert(table, rollup.of(plays, window), on_those_days)
+        side_by_side(raw.sparkSession, upsert, ROLLUPS)
 
 
 def _rollup_input(raw: DataFrame, start: datetime | None, end: datetime | None, window: timedelta) -> DataFrame:
     """What the rollups need of the plays in whole windows, wherever `start` and `end` fall."""
-    fields = sorted({field for _, rollup in ROLLUPS for field in rollup.fields})
+    fields = sorted({field for rollup in ROLLUPS.values() for field in rollup.fields})
     plays = decode_plays(raw, "raw_data", fields).select("event_time", *fields)
     return plays.where(within(slot_start(F.col("event_time"), window), start, end))
 

@@ -1,11 +1,12 @@
 """Segments of listeners who behave alike."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.scratch import materialize
+from playstats.session import side_by_side
 
 FEATURES = ("log_plays", "skip_share", "mobile_share", "variety")
 
@@ -38,8 +39,9 @@ def segment_listeners(events: DataFrame, segments: int = 5, restarts: int = 3) -
         return listeners.withColumn("segment", F.lit(0))
 
     points = listeners.withColumn("features", array_to_vector(F.array(*scores)))
-    runs = (
-        KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
-        for seed in range(restarts)
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
+
+    runs = side_by_side(events.sparkSession, fit, range(restarts))
     return min(runs, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

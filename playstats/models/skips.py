@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playstats.models import logistic
 from playstats.scratch import materialized
+from playstats.session import side_by_side
 
 FACTORS = ("user_id", "track_id", "artist_id", "device")
 # A factor's own history counts as much as the overall rate once it has this many plays.
@@ -19,11 +20,14 @@ _PRIOR_PLAYS = 10
 
 def train(plays: DataFrame, path: str) -> None:
     """Learn from the plays that have a skip flag, counting copies once, and save the model in a new folder."""
-    labelled = plays.where(F.col("skipped").isNotNull()).select(*FACTORS, "event_time", "skipped")
-    with materialized(labelled.distinct().drop("event_time")) as labelled:
-        for factor in FACTORS:
-            history = labelled.groupBy(factor).agg(F.count("*").alias("plays"), F.count_if("skipped").alias("skips"))
-            history.write.parquet(f"{path}/{factor}")
+    flagged = plays.where(F.col("skipped").isNotNull()).select(*FACTORS, "event_time", "skipped")
+
+    def save_history(factor: str) -> None:
+        history = labelled.groupBy(factor).agg(F.count("*").alias("plays"), F.count_if("skipped").alias("skips"))
+        history.write.parquet(f"{path}/{factor}")
+
+    with materialized(flagged.distinct().drop("event_time")) as labelled:
+        side_by_side(plays.sparkSession, save_history, FACTORS)
         # A play is left out of its own history, as a play to be scored will be.
         examples, features = _with_histories(labelled, path, own_plays=1, own_skips=F.col("skipped").cast("int"))
         logistic.fit(examples, features, F.col("skipped")).save(f"{path}/weights")

@@ -1,10 +1,16 @@
-"""Spark session settings that the library depends on."""
+"""Spark session settings that the library depends on, and sharing a session among actions."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 REQUIRED_SETTINGS = {
     # Stored timestamps are zoneless and mean UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -46,3 +52,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in missing:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark actions at once, so that each uses the cores that the others leave idle.
+
+    All of them have ended by the time this returns or raises the first error.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in started]

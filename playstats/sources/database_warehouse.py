@@ -2,7 +2,8 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from threading import Lock
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,9 +37,11 @@ class DatabaseWarehouse:
         self._spark = spark
         self._url = url
         self._options = {"url": url, "numPartitions": str(max_connections), "preferTimestampNTZ": "true"}
+        # Loads of different tables may run at once, and must not both try to create their layer.
+        self._creating = Lock()
 
     def create_layer(self, layer: str) -> None:
-        with self._transaction() as connection:
+        with self._creating, self._transaction() as connection:
             catalog = connection.getMetaData()
             if not catalog.getSchemas(None, _as_stored(catalog, layer)).next():
                 connection.createStatement().execute(f"CREATE SCHEMA {layer}")
@@ -128,21 +131,14 @@ class DatabaseWarehouse:
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
-        connection = self._spark._jvm.java.sql.DriverManager.getConnection(self._url)
-        try:
+        with closing(self._spark._jvm.java.sql.DriverManager.getConnection(self._url)) as connection:
             connection.setAutoCommit(False)
-            yield connection
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
-
-
-def _where_matched(table: Table, fresh: str, columns: Sequence[str]) -> str:
-    equal = (f"(fresh.{name} = {table}.{name} OR fresh.{name} IS NULL AND {table}.{name} IS NULL)" for name in columns)
-    return f" WHERE EXISTS (SELECT 1 FROM ({fresh}) fresh WHERE {' AND '.join(equal)})" if columns else ""
+            try:
+                yield connection
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
 
 def _has_table(connection: JavaObject, schema: str, name: str) -> bool:

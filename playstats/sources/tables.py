@@ -24,7 +24,7 @@ class Split:
         return F.col(self.name).isin([row[0] for row in rows.select(self.name).distinct().collect()])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's place, columns and layout.
 

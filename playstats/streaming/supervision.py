@@ -26,21 +26,40 @@ def run(job: StreamJob, starters: Sequence[Starter], stop: Event | None = None)
     """
     live = job.settings.interval is not None
     stop = stop or Event()
-    reported = {}
+    logged = {}
+
+    def check(query: StreamingQuery) -> None:
+        logged[query.name] = log_progress(query, logged.get(query.name, -1))
+        if error := query.exception():
+            raise error
+
     with running(job, starters) as queries:
         active = list(queries)
         while active and not stop.is_set() and not (live and len(active) < len(queries)):
             active[0].awaitTermination(_POLL_SECONDS)
             active = [query for query in queries if query.isActive]
             for query in queries:
-                reported[query.name] = log_progress(query, reported.get(query.name, -1))
-                if error := query.exception():
-                    raise error
+                check(query)
+        for query in active:
+            _stop_after_batch(query)
+            check(query)
     if live and stop.is_set():
         logger.info("Writing pending messages before stopping")
         run(replace(job, settings=replace(job.settings, interval=None)), starters)
 
 
+def _stop_after_batch(query: StreamingQuery) -> None:
+    """Stop the query once its running batch has ended, so that the batch need not be done again."""
+
+    def last_batch() -> int | None:
+        return query.lastProgress.batchId if query.lastProgress else None
+
+    before = last_batch()
+    while query.isActive and query.status["isTriggerActive"] and last_batch() == before:
+        query.awaitTermination(_POLL_SECONDS)
+    query.stop()
+
+
 @contextmanager
 def running(job: StreamJob, starters: Iterable[Starter]) -> Iterator[list[StreamingQuery]]:
     """The started queries. All are stopped when the block ends, or when one fails to start."""

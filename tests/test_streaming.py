@@ -132,6 +132,17 @@ def test_a_live_job_ends_when_one_of_its_queries_fails(spark, job, deliver):
     assert not spark.streams.active
 
 
+def test_a_live_job_ends_when_one_of_its_queries_is_stopped(spark, job, deliver):
+    def stopped(job):
+        query = queries.set_aside_messages(job)
+        query.stop()
+        return query
+
+    deliver(event())
+    run(replace(job, settings=replace(HOURLY, retry_pauses=())), [queries.raw_landing, stopped])
+    assert not spark.streams.active
+
+
 def test_listener_totals_count_a_retried_batch_once_and_keep_the_newest_play(job, deliver):
     deliver(event("05:00:00", track_id="newest"), event(user_id="idle"))
     run(job, [queries.listener_totals])

@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from playstats import verification
+from playstats import loads, verification
+from playstats.plans import sql, streams
 from playstats.sources import tables
 from playstats.sources.warehouse import open_warehouse, set_up
-from tests.support import at, data_files, frame, rows
+from tests.support import assert_same_rows, at, data_files, data_folder, event, frame, plays_of, query, rows
 
 STATS, DAILY = tables.AGG_DEVICE_STATS, tables.DAILY_ARTISTS
 
@@ -124,3 +125,14 @@ def test_writes_that_a_table_is_not_laid_out_for_are_refused(spark, warehouse):
     for write, table in [(warehouse.append, DAILY), (warehouse.upsert, DAILY), (warehouse.replace_splits, STATS)]:
         with pytest.raises(ValueError, match=str(table)):
             write(table, spark.range(1))
+
+
+def test_the_rollup_job_fills_a_database_as_it_does_a_folder(spark):
+    data_dir, url = data_folder("sf0.001"), f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    totals = streams.run_window_rollups(spark, data_dir, destination=url)
+    assert_same_rows(rows(totals), query(data_dir, sql.statement("run_window_rollups")))
+
+
+def test_three_rollups_load_into_a_new_database_at_once(spark, database):
+    loads.append_rollups(database, plays_of(spark, [event()]), "first")
+    assert rows(verification.window_totals(database), "play_count") == [(1,)] * 3
