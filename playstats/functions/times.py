@@ -15,7 +15,7 @@ _EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+
 
 
 def parse_event_time(text: Column) -> Column:
-    """The UTC time that ISO 8601 text stands for; null for other text and impossible dates."""
+    """The UTC time that ISO 8601 text stands for; null for other text and impossible dates or offsets."""
     return F.when(text.rlike(_EVENT_TIME), text.try_cast("timestamp_ltz").cast("timestamp_ntz"))
 
 

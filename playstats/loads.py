@@ -56,7 +56,7 @@ def backfill_rollups(
 ) -> None:
     """Recompute the windows that begin from `start` until before `end`, to take in late or missed events.
 
-    Other windows stay as they are, and other days are not even read.
+    Other windows stay as they are. All of `raw` is read, since an event can land at any time.
     """
     first_day, last_day = (F.to_date(moment(time)) for time in (start, end - timedelta(microseconds=1)))
 

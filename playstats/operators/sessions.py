@@ -57,7 +57,8 @@ def skips_by_position(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     """The skip rate by a play's place in its session and by the run of skips just before it.
 
     Rows of one listener and time are one play, which is skipped if any of them is. Each play gets its
-    number in the listener's history, and both figures are distances to an earlier number.
+    number in the listener's history, and both figures are distances to an earlier number: that of the last
+    play before a break, and that of the last play that was heard rather than skipped.
     """
     blocks = Blocks(["user_id"], ["time"])
     earlier_in_block, earlier_blocks = earlier_rows(blocks.inside), earlier_rows(blocks.across)
@@ -73,11 +74,13 @@ def skips_by_position(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
     numbered = (
         blocks.cut(distinct, F.col("block"))
+        # Numbers within the block.
         .withColumns({"index": F.row_number().over(blocks.inside), "opened": F.min("time").over(blocks.inside)})
         .withColumn("last_break", F.when(follows_break("time", blocks.inside), index - 1))
         .withColumn("last_break", F.max("last_break").over(blocks.inside))
         .withColumn("heard", F.when(~F.col("skipped"), index))
         .withColumn("last_heard", F.max("heard").over(earlier_in_block))
+        # The plays of all earlier blocks, which turn those into numbers within the history.
         .withColumn("offset", F.zeroifnull(F.sum(index).over(earlier_blocks)))
         .withColumn("opening_break", F.when(follows_break("opened", blocks.across), offset))
     )

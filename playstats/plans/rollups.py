@@ -99,7 +99,7 @@ def daily_artist_mart(
     """
     space = Workspace(spark, data_dir, work_dir)
     for loaded_in_period in periods(F.col("consumed_at"), [second_load]):
-        loads.load_daily_artists(space.warehouse, space.events().where(loaded_in_period))
+        loads.load_daily_artists(space.warehouse, space.to_parse("play_events").where(loaded_in_period))
     return space.stored(tables.DAILY_ARTISTS)
 
 

@@ -79,7 +79,7 @@ def listens_to_rollups(spark: SparkSession, data_dir: str, work_dir: str | None
     Returns the artist rollup. `work_dir` must be new, or the reports would be published twice.
     """
     space = Workspace(spark, data_dir, work_dir)
-    listens = space.table("listens")
+    listens = space.to_parse("listens")
     topics = FolderTopics(spark, space.folder("topics"))
     topics.publish(route_events(events_from_listens(listens, space.catalog()), "listen_id"))
     run(space.stream_job(topics), [queries.raw_landing, *queries.WINDOW_ROLLUPS])
