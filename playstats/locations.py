@@ -26,6 +26,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same on every machine."""
+        system, path = self.resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self.resolve()
         return system.exists(path)
@@ -54,15 +59,18 @@ class Location:
         system, path = self.resolve()
         system.mkdirs(path)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. Fails if it exists."""
         system, path = self.resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def draft(self) -> Location:
         """An unused path beside this one, to write to before moving the result into place."""
         return Location(self.spark, f"{self.path}.draft-{uuid.uuid4().hex}")
