@@ -74,9 +74,9 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     roles = _character_roles().take(codes)
     starts = np.flatnonzero((roles[1:] == _ALONE) | (roles[1:] == _IN_WORD) & (roles[:-1] != _IN_WORD)) + 1
 
-    # A polynomial over the whole text, in which each word is then brought to the same power.
-    powers = np.full(len(codes), _CHARACTER_BASE, np.uint64).cumprod()
-    hashes = np.add.reduceat(powers * (codes * (roles > 0)), starts) * powers[-starts]
+    # A polynomial over the whole text, in which each word is then divided by the power at its start.
+    powers, inverses = (np.full(len(codes), pow(_CHARACTER_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    hashes = np.add.reduceat(powers * (codes * (roles > 0)), starts) * inverses[starts]
     hashes ^= hashes >> np.uint64(32)
     return hashes.view(np.int64), np.searchsorted(starts, offsets_of([len(text) for text in folded]))
 
