@@ -65,7 +65,7 @@ ALLOW_LIST = (
     r"^[0-9]+$",  # numbers
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
     r"^[A-Z/_-]+$",  # capitals and constants
-    r"^(?:[A-Z]?[a-z]{3,}+|[/_+-](?:[A-Za-z]{1,2}+|v?[0-9]{1,8}+)(?=[/_+-]|$)|[/_+-])++[0-9]{0,4}$",  # names, paths
+    r"^(?:[A-Za-z][a-z]{2,}+|[/_+-](?:[A-Za-z]{1,2}+|v?[0-9]{1,8}+)(?=[/_+-]|$)|[/_+-])++[0-9]{0,4}$",  # names, paths
     r"(?i)example|sample|placeholder|changeme|xxxxxx",  # placeholders
     r"(?i)abcdefgh|01234567|12345678",  # alphabets
 )

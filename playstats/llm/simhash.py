@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from playstats.llm.batches import map_texts
 from playstats.llm.groups import Forest, lookup, smallest_reachable, unused_name
-from playstats.operators.relational import first_per_group
+from playstats.operators.relational import top_per_group
 from playstats.scratch import materialize
 
 _BITS = 64
@@ -120,8 +120,8 @@ def _link_shards(stems: DataFrame, fixed: int, max_distance: int) -> DataFrame:
 def fingerprint_links(nodes: DataFrame, max_distance: int = 3, shard_variants: int = 2**23) -> DataFrame:
     """Links, from `source` to `target`, that connect whatever the distinct fingerprints in `node` are close to.
 
-    Every link spans at most `max_distance` bits, and any two fingerprints that close are joined by
-    a path. No task holds more than `shard_variants` variants, unless they are all the same one.
+    Two fingerprints are joined by a path of links exactly if they are joined by steps of at most
+    `max_distance` bits. No task holds more than `shard_variants` variants, unless they are all the same one.
     """
     radius = ceil(max_distance / 2)
 
@@ -174,5 +174,5 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     label = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key, "node")
     minima = _group_minima(prints, label, max_distance)
     keepers = materialize(minima.where("node = smallest.node").select(f"smallest.{key}"))
-    single = first_per_group(keyed, [key], ["doc_id"])
-    return single.join(keepers, key, "left_semi").drop(key)
+    copy = unused_name(documents, "copy")
+    return top_per_group(keyed, [key], ["doc_id"], 1, copy).join(keepers, key, "left_semi").drop(key, copy)
