@@ -3,6 +3,7 @@
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,8 @@ from playstats.scratch import new_folder
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE_NAME = "playstats-tasks.zip"
+# Jobs may start side by side, and Spark refuses a second file of the same name.
+_SHIPPING = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -19,8 +22,12 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive came with `--py-files` and is there already.
     """
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE_NAME) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE_NAME) for path in context.listFiles):
+            context.addPyFile(_store_archive(spark).uri())
+
+
+def _store_archive(spark: SparkSession) -> Location:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
@@ -29,4 +36,4 @@ def ship_library(spark: SparkSession) -> None:
     target.write_bytes(content.getvalue())
     system, path = target.resolve()
     system.deleteOnExit(path.getParent())
-    context.addPyFile(target.uri())
+    return target
