@@ -1,9 +1,11 @@
 """JSON parsing that accepts a text only if all of it is one valid JSON value.
 
-`from_json` stops after the first value, so it takes `{"a": 1} junk` for an object. Parsing the
-text as the only item of a list, followed by a closing flag, makes it check both ends in one pass.
+`from_json` stops after the first value, so it takes `{"a": 1} junk` for an object. Parsing the text as
+the first of exactly two items of a list makes it check both ends in one pass. The list's name and its
+second item hold a random word, so a text cannot end the list itself or pass for that item.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from playstats.schemas import Columns, ddl
 
+_GUARD = f"g{uuid.uuid4().hex[-15:]}"
+_LAST_ITEM = f'{{"{_GUARD}":true}}'
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,64 +22,111 @@ _OPTIONS = {
 }
 # The types that a JSON value can fail to have. A string column takes any value, as its JSON text.
 _CHECKED_TYPES = ("int", "double", "boolean")
+# A value, between spaces, that Spark may have made from a number spelled otherwise, such as 1.10, 1e3 or -0.
+_RESPELLED = r' (?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")(?: |\z)'
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_object(text: Column, keys: Columns) -> Column:
     """A struct of the given keys, or null unless the text is a JSON object.
 
     An absent or mistyped value nulls only its own field, and of a repeated key the last one counts.
+    A number that a string key has is spelled as in the text.
     """
+    checked = [key for key, kind in keys.items() if kind in _CHECKED_TYPES]
+    textual = [key for key, kind in keys.items() if kind == "string"]
 
     def fields(parsed: Column) -> Column:
-        found = parsed["items"][0]
-        return F.when(_is_one_value(parsed), F.when(parsed["flawed"].isNull(), found).otherwise(recheck(found)))
+        found = parsed[_GUARD][0].dropFields(_GUARD)
+        return F.when(_has_one_object(parsed), F.when(parsed["flawed"].isNull(), found).otherwise(recheck(found)))
 
     def recheck(found: Column) -> Column:
-        # Where the last value of a repeated key is mistyped, `from_json` keeps an earlier one. The
-        # few texts with a mistyped value are therefore read again, without types.
-        untyped = {key: "variant" for key, kind in keys.items() if kind in _CHECKED_TYPES}
+        # `from_json` treats some broken values like mistyped ones, and where the last value of a repeated
+        # key is mistyped it keeps an earlier one. The few texts with a flaw are therefore read again, without types.
+        def confirm(parsed: Column) -> Column:
+            last = parsed[_GUARD][0]
+            agrees = {key: F.to_json(last[key]).try_cast(keys[key]) == found[key] for key in checked}
+            values = {key: F.when(agrees[key], found[key]) for key in checked}
+            is_sound = _has_one_object(parsed) & parsed["flawed"].isNull() & found.isNotNull()
+            return F.when(is_sound, _with_fields(found, values))
 
-        def confirmed(key: str, last: Column) -> Column:
-            if key not in untyped:
-                return found[key]
-            return F.when(F.to_json(last[key]).try_cast(keys[key]) == found[key], found[key])
+        return _using(_parse_object(text, dict.fromkeys(checked, "variant")), confirm)
 
-        if not untyped:
-            return found
-        last_values = F.get(_parse(text, f"struct<{ddl(untyped)}>")["items"], 0)
-        checked = _using(last_values, lambda last: F.struct(*(confirmed(key, last).alias(key) for key in keys)))
-        return F.when(found.isNotNull(), checked)
+    def as_spelled(found: Column) -> Column:
+        def restore(parsed: Column) -> Column:
+            spelled = {key: F.when(_is_respelled(found[key]), parsed[_GUARD][0][key]) for key in textual}
+            return _with_fields(found, {key: value.otherwise(found[key]) for key, value in spelled.items()})
 
-    return _using(_parse(text, f"struct<{ddl(keys)}>"), fields)
+        quoted = _parse_object(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), dict.fromkeys(textual, "string"))
+        return F.when(_is_respelled(*(found[key] for key in textual)), _using(quoted, restore)).otherwise(found)
+
+    document = _using(_parse_object(text, keys), fields)
+    return _using(document, as_spelled) if textual else document
 
 
 def is_json(text: Column) -> Column:
     """Whether text is valid JSON of any kind. Objects are only skimmed, which is cheaper."""
-    as_object, as_anything = (_using(_parse(text, kind), _is_one_value) for kind in ("struct<unused string>", "string"))
-    return F.when(text.startswith("{"), as_object).otherwise(as_anything)
+
+    def is_one_object(parsed: Column) -> Column:
+        return _has_one_object(parsed) & parsed["flawed"].isNull()
+
+    def is_one_value(parsed: Column) -> Column:
+        return (F.size(parsed[_GUARD]) == 2) & (F.get(parsed[_GUARD], 1) == _LAST_ITEM) & parsed["flawed"].isNull()
+
+    as_object = _using(_parse_object(text, {}), is_one_object)
+    as_anything = _using(_parse(text, "string"), is_one_value)
+    return F.when(text.startswith("{"), as_object).otherwise(as_anything).eqNullSafe(True)
 
 
 def json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant value."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+    """The JSON name for the type of a variant value; null if there is no value."""
+
+    def name(kind: Column) -> Column:
+        return (
+            F.when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean")
+            .when(kind == "VOID", "null")
+            .when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("ARRAY"), "array")
+            .when(kind.isNotNull(), "number")
+        )
+
+    return _using(F.schema_of_variant(value), name)
+
+
+def uncoerced(value: Column, kind: str) -> Column:
+    """A variant value as a `string`, `bigint` or `boolean`, or null unless it was written as one.
+
+    For `array<string>` it is the string elements of a list.
+    """
+    if kind == "array<string>":
+        return F.array_compact(F.transform(value.try_cast("array<variant>"), lambda item: uncoerced(item, "string")))
+    return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
 
 
 def _parse(text: Column, kind: str) -> Column:
-    """A struct of the `items` in the text, the `closed` flag, and `flawed`, set if a value did not fit."""
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, f"items array<{kind}>, closed boolean, flawed string", _OPTIONS)
+    """A struct of the list of items, and `flawed`, which is set if a value did not fit."""
+    enclosed = F.concat(F.lit(f'{{"{_GUARD}":['), text, F.lit(f",{_LAST_ITEM}]}}"))
+    return F.from_json(enclosed, f"{_GUARD} array<{kind}>, flawed string", _OPTIONS)
+
+
+def _parse_object(text: Column, keys: Columns) -> Column:
+    return _parse(text, f"struct<{ddl({**keys, _GUARD: 'boolean'})}>")
+
+
+def _has_one_object(parsed: Column) -> Column:
+    return (F.size(parsed[_GUARD]) == 2) & F.get(parsed[_GUARD], 1)[_GUARD]
+
+
+def _is_respelled(*values: Column) -> Column:
+    return F.concat_ws(" ", F.lit(""), *values).rlike(_RESPELLED)
 
 
-def _is_one_value(parsed: Column) -> Column:
-    return F.coalesce(parsed["closed"] & (F.size(parsed["items"]) == 1), F.lit(False))
+def _with_fields(found: Column, values: dict[str, Column]) -> Column:
+    for key, value in values.items():
+        found = found.withField(f"`{key}`", value)
+    return found
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
