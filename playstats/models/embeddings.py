@@ -1,7 +1,5 @@
 """Track vectors learned from the order of plays."""
 
-import math
-
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -13,28 +11,29 @@ from playstats.operators.ordered import with_row_number
 from playstats.operators.sessions import transitions
 from playstats.scratch import materialize
 
-_LINKS_PER_BLOCK = 25_000
-
 
-def track_vectors(plays: DataFrame, dimensions: int = 24, iterations: int = 6, seed: int = 0) -> DataFrame:
+def track_vectors(
+    plays: DataFrame, dimensions: int = 24, iterations: int = 6, seed: int = 0, blocks: int = 4
+) -> DataFrame:
     """A unit `vector` for each track that was played next to another within a session.
 
     Implicit-feedback ALS factorises the table of which tracks are played side by side. Unlike
     Word2Vec in Spark, it never gathers all vectors in one place. Each track also counts as its own
     context, which draws direct neighbours together as well as tracks that merely share neighbours.
+
+    `blocks` is the number of tasks that share the work; give it about one per million linked pairs of tracks.
+    ALS seeds each block on its own, so the vectors depend on `blocks` and `seed`, but not on the cluster.
     """
     links = materialize(undirected(transitions(plays)))
     tracks = links.groupBy(F.col("source").alias("track_id")).agg(F.max("weight").alias("weight"))
     numbered = with_row_number(tracks, "track_id", F.pmod(F.hash("track_id"), F.lit(4096)), "id")
     numbers = materialize(numbered.select("track_id", F.col("id").cast("int"), "weight"))
-    size = links.count()
-    if not size:
+    if links.isEmpty():
         return numbers.select("track_id", F.lit(None).cast("array<float>").alias("vector"))
 
     for end, role in (("source", "user"), ("target", "item")):
         links = links.join(numbers.select(F.col("track_id").alias(end), F.col("id").alias(role)), end)
     contexts = links.select("user", "item", "weight").union(numbers.select("id", "id", "weight"))
-    blocks = min(math.ceil(size / _LINKS_PER_BLOCK), plays.sparkSession.sparkContext.defaultParallelism)
     factoriser = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=20.0, regParam=0.1, seed=seed)
     model = factoriser.setNumBlocks(blocks).fit(contexts.withColumn("rating", F.log1p("weight")))
 

@@ -13,16 +13,15 @@ from playstats.scratch import materialized
 def fit(rows: DataFrame, features: Sequence[Column], label: Column) -> LogisticRegressionModel:
     """Fit a model of a boolean label. Features must not be null, and should vary by about 1.
 
-    Rows whose features agree to one decimal place become one weighted example, so the rows are read
-    once and the solver's passes cost the same at any volume. One neutral example of each outcome acts
-    as a prior, so that a history with a single outcome, or none at all, still gives a usable model.
+    One neutral example of each outcome acts as a prior, so that a history with a single outcome, or none
+    at all, still gives a usable model. Features are not rescaled: one that leaves out the row's own outcome
+    betrays that outcome by tiny differences, and the penalty must keep the model from magnifying those.
     """
-    names = [f"feature_{index}" for index in range(len(features))]
-    coarse = rows.select(*(F.rint(feature * 10) / 10 for feature in features), label.cast("double"))
-    prior = rows.sparkSession.range(2, numPartitions=1).select(*(F.lit(0.0) for _ in names), F.col("id").cast("double"))
-    with materialized(coarse.union(prior).toDF(*names, "label").groupBy(*names, "label").count()) as examples:
-        regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, family="binomial", weightCol="count")
-        return regression.fit(examples.withColumn("features", array_to_vector(F.array(*names))))
+    given = rows.select(F.array(*features).cast("array<double>").alias("features"), label.cast("double").alias("label"))
+    prior = rows.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), F.col("id").cast("double"))
+    with materialized(given.union(prior)) as examples:
+        regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, family="binomial", standardization=False)
+        return regression.fit(examples.withColumn("features", array_to_vector("features")))
 
 
 def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:

@@ -1,10 +1,11 @@
-"""Approximate nearest neighbours among unit vectors, in work that is linear in their number.
+"""Approximate nearest neighbours among unit vectors, in about n log n work.
 
-The space is divided into overlapping cells around randomly chosen vectors. Spark brings each cell to
-one task, where a matrix product finds the best matches, and then merges each track's lists.
+All tracks start in one cell. As long as a cell is crowded, some of its tracks become the centres of
+smaller cells, and every track moves on to the nearest centres of the cells that it was in. Spark then
+brings each cell to one task, where a matrix product finds the best matches, and merges each track's lists.
 """
 
-import math
+import itertools
 
 import numpy as np
 import pandas as pd
@@ -12,29 +13,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.relational import pinned_by, top_per_group
-from playstats.scratch import materialize
+from playstats.scratch import LoopState, materialize
+from playstats.shipping import ship_library
 
-# Every task gets all centres, which this bounds to a few megabytes.
-_MOST_CELLS = 2**16
-# Rows per matrix product, so that its result stays small however many centres there are.
-_STRIP = 256
+# The tracks of a crowded cell that one matrix product compares with its centres.
+_SLICE_TRACKS = 4096
+# Noise below the precision of the vectors, which deals equal tracks evenly among equal centres.
+_TIE_NOISE = 1e-7
+_MATCH = "track_id string, neighbour_id string, similarity double"
 
 
-def nearest_neighbours(vectors: DataFrame, count: int = 10, cell_tracks: int = 1500, overlap: int = 4) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, count: int = 10, cell_tracks: int = 1500, overlap: int = 6, branches: int = 512
+) -> DataFrame:
     """The `count` tracks with the greatest cosine `similarity` to each track's `vector`.
 
-    Each track joins the `overlap` nearest cells, which hold about `cell_tracks` tracks. A neighbour
-    is missed only if it shares none of them. A cell of more than twice that size is cut into pieces.
+    Each track is in `overlap` cells of about `cell_tracks` tracks, and a neighbour is missed only if it shares
+    none of them. A cell of more than twice that size is divided among up to `branches` centres, as often as it takes.
     """
-    places = overlap * vectors.count()
-    cells = min(math.ceil(places / cell_tracks), _MOST_CELLS)
-    centres = np.array([row.vector for row in vectors.orderBy(F.xxhash64("track_id")).take(cells)], np.float32)
-    placed = materialize(_in_nearest_cells(vectors, centres, min(overlap, cells)))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_tracks)).alias("pieces"))
-    pieces = placed.join(materialize(sizes), "cell").withColumn("piece", F.pmod(F.hash("track_id", "cell"), "pieces"))
-
+    placed = overlapping_cells(vectors, cell_tracks, overlap, branches)
     matches = (
-        _best_within_pieces(pinned_by(pieces, ["cell", "piece"], work=places * count), count)
+        pinned_by(placed, ["cell"], work=placed.count() * count)
+        .groupBy("cell")
+        .applyInPandas(lambda cell: _best_matches(cell, count), _MATCH)
         .groupBy("track_id", "neighbour_id")
         .agg(F.max("similarity").alias("similarity"))
     )
@@ -42,30 +43,56 @@ def nearest_neighbours(vectors: DataFrame, count: int = 10, cell_tracks: int = 1
     return best.select("track_id", "neighbour_rank", "neighbour_id", "similarity")
 
 
-def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
-    @F.pandas_udf("array<int>")
-    def nearest_cells(batch: pd.Series) -> pd.Series:
-        strips = (np.stack(batch.values[start : start + _STRIP]) for start in range(0, len(batch), _STRIP))
-        nearest = (np.argpartition(strip @ centres.T, -overlap)[:, -overlap:] for strip in strips)
-        return pd.Series([cells for strip in nearest for cells in strip.tolist()])
+def overlapping_cells(vectors: DataFrame, cell_tracks: int, overlap: int, branches: int) -> DataFrame:
+    """A row for each track and `cell` that it is in. No cell has more than twice `cell_tracks` tracks."""
+    if min(branches, cell_tracks) < 2 * overlap:
+        raise ValueError("Cells shrink only if branches and cell_tracks are at least twice the overlap")
+    ship_library(vectors.sparkSession)
+    state = LoopState()
+    placed = state.advance(vectors.selectExpr("track_id", "vector", "0L as cell", "0d as closeness"))
+    for level in itertools.count():
+        crowded = materialize(placed.groupBy("cell").count().where(F.col("count") > 2 * cell_tracks))
+        if crowded.isEmpty():
+            return placed
+        members = placed.join(crowded, "cell").withColumn("slices", F.ceil(F.col("count") / _SLICE_TRACKS))
+        draw = F.xxhash64("track_id", "cell", F.lit(level))
+        centres = (
+            top_per_group(members, ["cell"], [draw], branches, "rank")
+            .where(F.col("rank") <= F.ceil(overlap * F.col("count") / cell_tracks))
+            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            .select("cell", "slice", "vector", draw.alias("child"))
+        )
+        moved = (
+            members.select("track_id", "vector", "cell", F.pmod(F.xxhash64("track_id"), "slices").alias("slice"))
+            .groupBy("cell", "slice")
+            .cogroup(materialize(centres).groupBy("cell", "slice"))
+            .applyInPandas(lambda tracks, around: _to_nearest_centres(tracks, around, overlap), placed.schema)
+        )
+        choices = moved.unionByName(placed.join(crowded, "cell", "left_anti"))
+        nearest = top_per_group(choices, ["track_id"], [F.desc("closeness"), "cell"], overlap, "rank")
+        placed = state.advance(nearest.drop("rank"))
 
-    return vectors.select("track_id", "vector", F.explode(nearest_cells("vector")).alias("cell"))
 
+def _to_nearest_centres(tracks: pd.DataFrame, centres: pd.DataFrame, overlap: int) -> pd.DataFrame:
+    cells = centres["child"].to_numpy()
+    noise = np.outer(pd.util.hash_array(tracks["track_id"].to_numpy()), cells.view(np.uint64)) / 2.0**64
+    closeness = np.stack(tracks["vector"]).astype(float) @ np.stack(centres["vector"]).T + _TIE_NOISE * noise
+    kept = min(overlap, len(cells))
+    nearest = np.argpartition(-closeness, kept - 1)[:, :kept]
+    copies = tracks[["track_id", "vector"]].iloc[np.arange(len(tracks)).repeat(kept)]
+    return copies.assign(cell=cells[nearest.ravel()], closeness=np.take_along_axis(closeness, nearest, axis=1).ravel())
 
-def _best_within_pieces(pieces: DataFrame, count: int) -> DataFrame:
-    def best_matches(piece: pd.DataFrame) -> pd.DataFrame:
-        tracks, points = piece["track_id"].to_numpy(), np.stack(piece["vector"])
-        similarities = points @ points.T
-        np.fill_diagonal(similarities, -np.inf)
-        kept = min(count, len(tracks) - 1)
-        best = np.argpartition(-similarities, kept)[:, :kept]
-        return pd.DataFrame(
-            {
-                "track_id": tracks.repeat(kept),
-                "neighbour_id": tracks[best.ravel()],
-                "similarity": np.take_along_axis(similarities, best, axis=1).ravel(),
-            }
-        )
 
-    schema = "track_id string, neighbour_id string, similarity double"
-    return pieces.groupBy("cell", "piece").applyInPandas(best_matches, schema)
+def _best_matches(cell: pd.DataFrame, count: int) -> pd.DataFrame:
+    tracks, points = cell["track_id"].to_numpy(), np.stack(cell["vector"])
+    similarities = points @ points.T
+    np.fill_diagonal(similarities, -np.inf)
+    kept = min(count, len(tracks) - 1)
+    best = np.argpartition(-similarities, kept)[:, :kept]
+    return pd.DataFrame(
+        {
+            "track_id": tracks.repeat(kept),
+            "neighbour_id": tracks[best.ravel()],
+            "similarity": np.take_along_axis(similarities, best, axis=1).ravel(),
+        }
+    )

@@ -97,12 +97,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, sli
     return scores.join(nodes, "node").select("node", "score", "incoming")
 
 
-def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
+def label_communities(edges: DataFrame, max_iterations: int = 500) -> DataFrame:
     """Give each `node` of an undirected, weighted graph the `label` of its community.
 
     Nodes repeatedly take the neighbouring label that adds most to modularity (Barber and Clark,
     2009), which keeps one label from swallowing the graph. A changing quarter of the nodes sits
-    out each iteration, so that neighbours cannot swap labels forever.
+    out each iteration, so that neighbours cannot swap labels forever. It ends when no node wants to
+    move, and it is an error if that takes more than `max_iterations`.
     """
     edges = materialize(edges)
     degrees = materialize(edges.groupBy("source").agg(F.sum("weight").alias("degree")))
@@ -132,5 +133,5 @@ def label_communities(edges: DataFrame, max_iterations: int = 12) -> DataFrame:
             .drop("choice")
         )
         if labels.where("restless").isEmpty():
-            break
-    return labels.select("node", "label")
+            return labels.select("node", "label")
+    raise RuntimeError(f"The communities have not settled after {max_iterations} iterations")

@@ -27,15 +27,20 @@ def skip_prediction(
 
 
 def track_recommendations(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cut: datetime = datetime(2025, 3, 14)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cut: datetime = datetime(2025, 3, 14),
+    links: int = 20,
 ) -> DataFrame:
     """Learn tastes from the listening history, and store ten unheard tracks for every listener.
 
     Candidates are the tracks that others play next to the listener's own, filled up with popular ones.
+    The model keeps each track's strongest `links`.
     """
     space = Workspace(spark, data_dir, work_dir)
     history = space.plays().where(F.col("event_time") < moment(cut))
-    space.warehouse.replace(tables.TRACK_RECOMMENDATIONS, recommendations.recommend(history))
+    space.warehouse.replace(tables.TRACK_RECOMMENDATIONS, recommendations.recommend(history, links=links))
     return space.stored(tables.TRACK_RECOMMENDATIONS)
 
 
@@ -71,19 +76,23 @@ def play_volume_forecast(
     return forecast.forecast_plays(Workspace(spark, data_dir).plays(), start, cut, hours)
 
 
-def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_communities(spark: SparkSession, data_dir: str, links: int = 10) -> DataFrame:
     """Split artists into scenes whose members share many listeners, as genres for the catalog.
 
     Returns a row per artist. A scene is named by the id of its artist with the most listeners.
+    Each artist is linked to the `links` others with the most similar audiences.
     """
-    return communities.artist_scenes(Workspace(spark, data_dir).events())
+    return communities.artist_scenes(Workspace(spark, data_dir).events(), links)
 
 
-def track_embeddings(spark: SparkSession, data_dir: str, work_dir: str | None = None, count: int = 10) -> DataFrame:
+def track_embeddings(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, count: int = 10, blocks: int = 4
+) -> DataFrame:
     """Learn and store a vector per track from the order of plays, and list its nearest neighbours.
 
     Neighbours are ranked by cosine similarity. A track never played next to another has no vector.
+    `blocks` is the number of tasks that share the learning.
     """
     space = Workspace(spark, data_dir, work_dir)
-    space.warehouse.replace(tables.TRACK_VECTORS, embeddings.track_vectors(space.plays()))
+    space.warehouse.replace(tables.TRACK_VECTORS, embeddings.track_vectors(space.plays(), blocks=blocks))
     return neighbours.nearest_neighbours(space.stored(tables.TRACK_VECTORS), count)

@@ -4,9 +4,20 @@ import random
 from datetime import datetime
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from playstats.models import churn, embeddings, forecast, neighbours, recommendations, segments, skips
+from playstats.models import (
+    churn,
+    communities,
+    embeddings,
+    forecast,
+    logistic,
+    neighbours,
+    recommendations,
+    segments,
+    skips,
+)
 from tests.support import assert_same_rows, at, event, frame, plays_of, rows
 
 
@@ -73,8 +84,25 @@ def test_segments_of_fewer_kinds_of_listener_than_segments(spark):
     assert len(set(same)) == 1 and different not in same
 
 
-def test_recommendations_stay_in_a_listeners_genre(spark):
-    offered = recommendations.recommend(plays_of(spark, sessions_within_genres()), count=3)
+def test_the_regression_sees_small_differences(spark):
+    examples = frame(spark, "feature double, outcome boolean", [(0.04, True), (-0.04, False)] * 50)
+    features = [F.col("feature")]
+    chance = logistic.probability(logistic.fit(examples, features, F.col("outcome")), features)
+    chances = dict(rows(examples.select("outcome", chance)))
+    assert chances[False] < 0.49 and chances[True] > 0.51
+
+
+@pytest.mark.parametrize("links", [8, 30])
+def test_scenes_are_the_genres_however_many_links_are_kept(spark, links):
+    in_genres = plays_of(spark, sessions_within_genres()).where("track_id != 'hit'")
+    plays = in_genres.withColumn("artist_id", F.col("track_id"))
+    scenes = rows(communities.artist_scenes(plays, links), "artist_id", "community_id", "community_size")
+    assert {(artist[0] == scene[0], size) for artist, scene, size in scenes} == {(True, 12)}
+
+
+@pytest.mark.parametrize("links", [8, 20, 100])
+def test_recommendations_stay_in_a_listeners_genre(spark, links):
+    offered = recommendations.recommend(plays_of(spark, sessions_within_genres()), count=3, links=links)
     pairs = rows(offered, "user_id", "track_id")
     assert len(pairs) == 120 * 3 and all(user[0] == track[0] for user, track in pairs)
 
@@ -87,14 +115,17 @@ def test_track_vectors_are_closest_within_a_genre(spark):
     assert similarities[same_genre].min() > similarities[~same_genre].max()
 
 
-def test_neighbour_search_finds_nearly_all_true_neighbours(spark):
-    vectors = np.random.default_rng(1).normal(size=(700, 6)).astype("float32")
+@pytest.mark.parametrize("tracks, branches, recall", [(700, 512, 0.95), (3000, 18, 0.9)])
+def test_neighbour_search_finds_nearly_all_true_neighbours(spark, tracks, branches, recall):
+    """With 18 branches the first cells are ten times too full, and must be divided again."""
+    vectors = np.random.default_rng(1).normal(size=(tracks, 6)).astype("float32")
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:11]
     exact = {(str(track), str(other)) for track, others in enumerate(nearest) for other in others}
-    table = frame(spark, "track_id string, vector array<float>", zip(map(str, range(700)), vectors))
-    found = rows(neighbours.nearest_neighbours(table, cell_tracks=100), "track_id", "neighbour_id")
-    assert len(found) == len(exact) and len(exact.intersection(found)) >= 0.95 * len(exact)
+    table = frame(spark, "track_id string, vector array<float>", zip(map(str, range(tracks)), vectors))
+    found = rows(neighbours.nearest_neighbours(table, cell_tracks=100, branches=branches), "track_id", "neighbour_id")
+    assert len(found) == len(exact) and len(exact.intersection(found)) >= recall * len(exact)
+    assert max(rows(neighbours.overlapping_cells(table, 100, 6, branches).groupBy("cell").count(), "count")) <= (200,)
 
 
 def test_a_crowd_of_equal_vectors_is_searched_in_pieces(spark):
