@@ -1,49 +1,60 @@
 """What artists and tracks have in common through their listeners.
 
 Relating items through a listener costs the square of that listener's items, and a shared account
-may have played most of the catalog. So the few largest groups, the *hubs*, never relate items.
-Every item instead carries a bit mask of the hubs that hold it, and the hubs that several items
-share are counted exactly from their masks.
+may have played most of the catalog. So groups beyond a certain size, the *hubs*, are kept from
+relating items, however many of them there are. Every item instead lists the hubs that hold it, and
+the hubs that several items share are counted exactly from those lists.
 """
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.events import with_play_date
 from playstats.operators.relational import pinned_by, top_per_group
 from playstats.scratch import LoopState, materialize
+from playstats.shipping import ship_library
 
-_MASK_BITS = 63
-# Masks are compared with each other, which this bounds to 4^12 comparisons.
-_AUDIENCE_HUBS = 12
-# A larger group that is no hub is matched in slices of about this many items, in different tasks.
+# A group is a hub if it has more items than this, or than the square root of all memberships.
+_LARGEST_ORDINARY_GROUP = 10_000
+# A larger group or bucket is matched in slices of about this many items, in different tasks.
 _SLICE_ITEMS = 128
+# Lists of hubs are compared by matrix products of about this many on each side.
+_TILE_ITEMS = 1024
 
 
 class _Groups:
-    """Which groups, such as listeners or baskets, hold which items. The largest groups are the `hubs`."""
+    """Which groups, such as listeners or baskets, hold which items."""
 
-    def __init__(self, rows: DataFrame, group: Column | str, item: str, hubs: int):
+    def __init__(self, rows: DataFrame, group: Column | str, item: str):
         self.members = materialize(rows.select(group, item).toDF("group", "item").dropna().distinct())
-        self.sizes = materialize(self.members.groupBy("group").count())
-        self.hubs = [row["group"] for row in self.sizes.orderBy(F.desc("count"), "group").take(hubs)]
-
-    def items(self, min_size: int) -> DataFrame:
-        """The items of at least `min_size` groups, with that `size`, their hub `mask` and a numeric `code`."""
-        place = F.array_position(F.lit(self.hubs).cast("array<string>"), F.col("group")).cast("int")
-        bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1)).otherwise(0)
-        items = self.members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
+        size = F.col("count")
+        is_hub = size > min(math.isqrt(self.members.count()), _LARGEST_ORDINARY_GROUP)
+        # A hub is known by a struct that sorts the largest first.
+        hub = F.when(is_hub, F.struct((-size).alias("order"), F.monotonically_increasing_id().alias("number")))
+        slices = F.ceil(size / _SLICE_ITEMS).cast("int")
+        self.sizes = materialize(self.members.groupBy("group").count().withColumns({"hub": hub, "slices": slices}))
+        self._comparisons = self.sizes.where("hub is null").agg(F.zeroifnull(F.sum(size * size))).first()[0]
+
+    def items(self, min_size: int, *more: Column) -> DataFrame:
+        """The items of at least `min_size` groups, with that `size`, their `hubs`, largest first, and a `code`."""
+        hubs = F.array_sort(F.collect_list("hub"))["number"].alias("hubs")
+        items = self.members.join(self.sizes, "group").groupBy("item").agg(F.count("*").alias("size"), hubs, *more)
         return materialize(items.where(F.col("size") >= min_size).withColumn("code", F.monotonically_increasing_id()))
 
-    def outside_hubs(self, items: DataFrame) -> DataFrame:
-        """A row for each of the `items` in each ordinary group, with the group's number of `slices`."""
-        slices = self._ordinary.select("group", F.ceil(F.col("count") / _SLICE_ITEMS).cast("int").alias("slices"))
-        members = self.members.where(~F.col("group").isin(self.hubs))
-        return members.join(slices, "group").join(items, "item").select("group", "slices", "code", "mask")
+    def relating(self, items: DataFrame, spared_hubs: Column) -> DataFrame:
+        """A row for each of the `items` in each group of several, except in the item's `spared_hubs`."""
+        is_ordinary = F.col("hub").isNull()
+        return (
+            self.members.join(self.sizes.where("count > 1"), "group")
+            .join(items, "item")
+            .where(is_ordinary | ~F.array_contains(spared_hubs, F.col("hub.number")))
+            .select("group", "slices", is_ordinary.alias("ordinary"), "code", F.size("hubs").alias("hub_count"))
+        )
 
     def with_partners(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Join each such row to those with the same keys and a greater code, slice by slice."""
@@ -52,18 +63,11 @@ class _Groups:
             *keys,
             F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
             F.col("code").alias("other_code"),
-            F.col("mask").alias("other_mask"),
+            F.col("hub_count").alias("other_hub_count"),
         )
         in_slice = [*keys, "slice"]
-        return pinned_by(sliced, in_slice, self._comparisons).join(partners, in_slice).where("code < other_code")
-
-    @cached_property
-    def _ordinary(self) -> DataFrame:
-        return self.sizes.where((F.col("count") > 1) & ~F.col("group").isin(self.hubs))
-
-    @cached_property
-    def _comparisons(self) -> int:
-        return self._ordinary.agg(F.zeroifnull(F.sum(F.col("count") * F.col("count")))).first()[0]
+        pairs = pinned_by(sliced, in_slice, self._comparisons).join(partners, in_slice).where("code < other_code")
+        return pairs.withColumn("hub_count", F.least("hub_count", "other_hub_count")).drop("other_hub_count", "slice")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -74,8 +78,16 @@ def _jaccard() -> Column:
     return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
 
 
-def _shared_hubs() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def _counted(occurrences: DataFrame, keys: Sequence[str], least: int) -> DataFrame:
+    """The ordinary groups `shared` by each of `keys` that can come to `least` groups together with its hubs."""
+    counts = occurrences.groupBy(*keys).agg(F.count_if("ordinary").alias("shared"), F.max("hub_count").alias("most"))
+    return counts.where(F.col("shared") + F.col("most") >= least).drop("most")
+
+
+def _with_shared_hubs(counted: DataFrame, least: int) -> DataFrame:
+    """Narrow `hubs` to those among `other_hubs`, add them to `shared`, and keep the rows that come to `least`."""
+    common = counted.withColumn("hubs", F.array_intersect("hubs", "other_hubs")).drop("other_hubs")
+    return common.withColumn("shared", F.col("shared") + F.size("hubs")).where(F.col("shared") >= least)
 
 
 def closest_audiences(events: DataFrame, item: str, count: int = 5, min_shared: int = 2) -> DataFrame:
@@ -84,25 +96,20 @@ def closest_audiences(events: DataFrame, item: str, count: int = 5, min_shared:
     The result is exact. It has the columns `item`, `rank`, `other_item`, `shared` (listeners) and
     `jaccard`; ties go to the least `other_item`.
     """
-    listeners = _Groups(events, "user_id", item, _AUDIENCE_HUBS)
+    listeners = _Groups(events, "user_id", item)
     items = listeners.items(min_shared)
 
     def best(candidates: DataFrame) -> DataFrame:
-        scored = candidates.where(F.col("shared") >= min_shared).withColumn("jaccard", _jaccard())
+        scored = candidates.withColumn("jaccard", _jaccard())
         return top_per_group(scored, ["item"], [F.desc("jaccard"), "other_item"], count, "rank")
 
     pair = ("item", "size", "other_item", "other_size")
-    through_listeners = (
-        listeners.with_partners(materialize(listeners.outside_hubs(items)), ["group"])
-        .groupBy("code", "other_code")
-        .agg((F.count("*") + F.max(_shared_hubs())).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .join(items, "code")
-        .join(_as_other(items), "other_code")
-        .select(F.stack(F.lit(2), *pair, *pair[2:], *pair[:2]).alias(*pair), "shared")
-    )
+    together = listeners.with_partners(materialize(listeners.relating(items, F.col("hubs"))), ["group"])
+    counted = _counted(together, ["code", "other_code"], min_shared)
+    through_listeners = _with_shared_hubs(counted.join(items, "code").join(_as_other(items), "other_code"), min_shared)
+    both_ways = through_listeners.select(F.stack(F.lit(2), *pair, *pair[2:], *pair[:2]).alias(*pair), "shared")
     through_hubs = _partners_through_hubs(items, count, min_shared)
-    candidates = best(through_listeners).select(*pair, "shared").unionByName(through_hubs.select(*pair, "shared"))
+    candidates = best(both_ways).select(*pair, "shared").unionByName(through_hubs.select(*pair, "shared"))
     merged = candidates.groupBy(*pair).agg(F.max("shared").alias("shared"))
     return best(merged).select("item", "rank", "other_item", "shared", "jaccard")
 
@@ -110,55 +117,78 @@ def closest_audiences(events: DataFrame, item: str, count: int = 5, min_shared:
 def _partners_through_hubs(items: DataFrame, count: int, min_shared: int) -> DataFrame:
     """For each item, every partner that can be among its best while sharing only hubs with it.
 
-    Of the items that share equally many hubs with it, a smaller audience is always the closer one.
-    So the smallest `count` suffice, and one more in case the item itself is among them.
+    Items with the same hubs and size have the same such partners, so only those kinds are searched for.
+    Of the items with the same hubs, a smaller audience is always the closer one, so only the smallest
+    `count` are on offer, and one more in case the item itself is among them. Kinds and offers meet in
+    tiles, each of which returns no more than the best offers for its kinds.
     """
-    eligible = items.where(F.bit_count("mask") >= min_shared)
-    smallest = top_per_group(eligible, ["mask"], ["size", "item"], count + 1, "rank")
-
-    def by_hub(rows: DataFrame, mask: str) -> DataFrame:
-        bits = F.lit([1 << place for place in range(_AUDIENCE_HUBS)])
-        return rows.withColumn("bit", F.explode(bits)).where(F.col(mask).bitwiseAND(F.col("bit")) != 0)
-
-    at_first_shared_hub = F.expr("mask & other_mask & (bit - 1) = 0")
-    offers = (
-        by_hub(eligible.select("mask").distinct(), "mask")
-        .join(by_hub(_as_other(smallest), "other_mask"), "bit")
-        .where(at_first_shared_hub & (_shared_hubs() >= min_shared))
-        .select("mask", "other_item", "other_size", _shared_hubs().cast("bigint").alias("shared"))
+    ship_library(items.sparkSession)
+    eligible = items.where(F.size("hubs") >= min_shared)
+    kinds = materialize(eligible.groupBy("hubs", "size").agg(F.min("code").alias("kind")))
+    offers = materialize(top_per_group(eligible, ["hubs"], ["size", "item"], count + 1, "rank"))
+    blocks = {"row": kinds.count() // _TILE_ITEMS + 1, "column": offers.count() // _TILE_ITEMS + 1}
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(key), F.lit(blocks[own])))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+
+    found = (
+        tiled(kinds, "kind", "row", "column")
+        .groupBy(*blocks)
+        .cogroup(tiled(offers, "code", "column", "row").groupBy(*blocks))
+        .applyInPandas(
+            lambda asking, offered: _best_offers(asking, offered, count + 1, min_shared),
+            "kind bigint, size bigint, other_item string, other_size bigint, shared bigint",
+        )
     )
-    best_offers = top_per_group(offers, ["mask", "shared"], ["other_size", "other_item"], count + 1, "rank")
-    # At most count + 1 rows for each of 2^12 masks and 12 overlaps.
-    return eligible.join(F.broadcast(best_offers), "mask").where("item != other_item")
+    best = top_per_group(found, ["kind"], [_jaccard().desc(), "other_item"], count + 1, "rank").drop("size")
+    return eligible.join(materialize(best.join(kinds, "kind")), ["hubs", "size"]).where("item != other_item")
+
+
+def _best_offers(kinds: pd.DataFrame, offers: pd.DataFrame, count: int, min_shared: int) -> pd.DataFrame:
+    if kinds.empty or offers.empty:
+        return pd.DataFrame()
+    offers, hubs = offers.sort_values("item"), np.unique(np.concatenate(kinds["hubs"].tolist()))
+    asking, offered = (np.array([np.isin(hubs, own) for own in side["hubs"]], np.float32) for side in (kinds, offers))
+    shared = (asking @ offered.T).astype(np.int64)
+    unions = kinds["size"].to_numpy()[:, None] + offers["size"].to_numpy() - shared
+    best = np.argsort(-shared / unions * (shared >= min_shared), kind="stable")[:, :count]
+    rows, columns = np.arange(len(kinds)).repeat(best.shape[1]), best.ravel()
+    found = {name: kinds[name].to_numpy()[rows] for name in ("kind", "size")} | {"shared": shared[rows, columns]}
+    found |= {f"other_{name}": offers[name].to_numpy()[columns] for name in ("item", "size")}
+    return pd.DataFrame(found)[found["shared"] >= min_shared]
 
 
 def frequent_artist_sets(plays: DataFrame, min_baskets: int = 20, max_size: int = 4) -> DataFrame:
     """The sets of 2 to `max_size` artists found in at least `min_baskets` baskets, exactly.
 
     A basket holds the artists that one listener played on one day. Sets grow level by level, and
-    only from frequent sets in the same basket (AprioriTid; Agrawal and Srikant, 1994). There are
-    fewer hubs than `min_baskets`, so every frequent set turns up in some basket that is no hub.
+    only from frequent sets in the same basket (AprioriTid; Agrawal and Srikant, 1994). Each artist sits
+    out its largest hubs, one fewer than `min_baskets`, so a frequent set still turns up in its smallest basket.
     """
     basket = F.concat(F.col("play_date").cast("string"), F.lit("/"), "user_id")
-    baskets = _Groups(with_play_date(plays), basket, "artist_id", min(min_baskets - 1, _MASK_BITS))
+    baskets = _Groups(with_play_date(plays), basket, "artist_id")
     artists = baskets.items(min_baskets)
 
     # A set is a prefix of artist codes, ascending, and one greater code.
-    level, found = LoopState(), None
-    occurrences = level.advance(baskets.outside_hubs(artists).withColumn("prefix", F.lit([]).cast("array<bigint>")))
+    level, found, no_prefix = LoopState(), None, F.lit([]).cast("array<bigint>")
+    relating = baskets.relating(artists, F.slice("hubs", 1, min_baskets - 1))
+    occurrences = level.advance(relating.withColumn("prefix", no_prefix))
+    frequent = artists.withColumn("prefix", no_prefix)
+    extended = {"prefix": F.array_append("prefix", F.col("code")), "code": F.col("other_code")}
     for size in range(2, max_size + 1):
-        grown = baskets.with_partners(occurrences, ["group", "prefix"]).select(
-            "group",
-            "slices",
-            F.array_append("prefix", F.col("code")).alias("prefix"),
-            F.col("other_code").alias("code"),
-            F.col("mask").bitwiseAND(F.col("other_mask")).alias("mask"),
+        pairs = baskets.with_partners(occurrences, ["group", "prefix"])
+        counted = (
+            _counted(pairs, ["prefix", "code", "other_code"], min_baskets)
+            .join(frequent.select("prefix", "code", "hubs"), ["prefix", "code"])
+            .join(_as_other(artists.select("code", "hubs")), "other_code")
         )
-        counted = grown.groupBy("prefix", "code").agg((F.count("*") + F.bit_count(F.max("mask"))).alias("baskets"))
-        frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
+        grown = _with_shared_hubs(counted, min_baskets).withColumns(extended)
+        frequent = materialize(grown.select("prefix", "code", "hubs", F.col("shared").alias("baskets")))
         found = frequent if found is None else found.unionByName(frequent)
         if size < max_size:
-            occurrences = level.advance(grown.join(frequent, ["prefix", "code"], "left_semi"))
+            longer = pairs.withColumns(extended).drop("other_code")
+            occurrences = level.advance(longer.join(frequent, ["prefix", "code"], "left_semi"))
 
     return (
         found.select(F.array_append("prefix", F.col("code")).alias("codes"), "baskets")
@@ -177,20 +207,21 @@ def similar_tracks(events: DataFrame, min_jaccard: float = 0.4, min_listeners: i
     Candidates agree in one band of two MinHash values (Broder, 1997) and are then counted exactly,
     so no pair is wrong. With the defaults, a pair right at the threshold is missed once in 200.
 
-    Bands that hold nothing but hubs are left out, which keeps a bucket within one ordinary listener's
-    tracks. Every pair shares more listeners than there are hubs here, so it can still be found; but one
-    that owes half of its overlap to hubs is missed once in 60, and one that owes two thirds once in 20.
+    A track skips its bands of hubs alone if it cannot owe more than two thirds of any qualifying overlap to
+    hubs. Even then, a pair right at the threshold is missed only once in 20. A track that leans more on hubs keeps
+    all its bands. Large buckets are matched in slices.
     """
-    fewest_shared = math.ceil(2 * min_listeners * min_jaccard / (1 + min_jaccard))
-    listeners = _Groups(events, "user_id", "track_id", fewest_shared - 1)
+    listeners = _Groups(events, "user_id", "track_id")
     members = listeners.members
-    minima = [F.min(_hashed(F.col("group"), F.lit(seed))) for seed in range(2 * bands)]
-    tracks = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("size"), F.array(*minima).alias("signature"))
-        .where(F.col("size") >= min_listeners)
-    )
-    candidates = _likely_pairs(tracks, _band_buckets(tracks, bands, listeners.hubs), min_jaccard)
+    # The last bit of a hash value tells whether it is a hub's.
+    hashes = (F.xxhash64(F.xxhash64("group"), F.lit(seed)).bitwiseAND(-2) for seed in range(2 * bands))
+    minima = [F.min(value + F.isnotnull("hub").cast("int")) for value in hashes]
+    tracks = listeners.items(min_listeners, F.array(*minima).alias("signature"))
+
+    size = F.col("size")
+    least_overlap = F.ceil(min_jaccard * F.greatest(size, (size + min_listeners) / (1 + min_jaccard)) - 1e-9)
+    buckets = _band_buckets(tracks, bands, spares_hubs=3 * F.size("hubs") <= 2 * least_overlap)
+    candidates = _likely_pairs(tracks.select("item", "size", "signature"), buckets, min_jaccard)
     return (
         materialize(candidates)
         .join(members, "item")
@@ -203,22 +234,17 @@ def similar_tracks(events: DataFrame, min_jaccard: float = 0.4, min_listeners: i
     )
 
 
-def _hashed(listener: Column, seed: Column) -> Column:
-    return F.xxhash64(F.xxhash64(listener), seed)
-
-
-def _band_buckets(tracks: DataFrame, bands: int, hubs: Sequence[str]) -> DataFrame:
-    """Each track's `bucket` in every band that does not consist of hubs alone."""
-    signature, first, second = F.col("signature"), F.col("band") * 2, F.col("band") * 2 + 1
-
-    def from_hub(seed: Column) -> Column:
-        return signature[seed].isin([_hashed(F.lit(hub), seed) for hub in hubs])
-
-    return (
+def _band_buckets(tracks: DataFrame, bands: int, spares_hubs: Column) -> DataFrame:
+    """Each `bucket` that a track shares with others, and that bucket's number of `slices`."""
+    first, second = (F.col("signature")[2 * F.col("band") + place] for place in range(2))
+    placed = (
         tracks.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .where(~(from_hub(first) & from_hub(second)))
-        .select("item", "size", F.xxhash64(signature[first], signature[second]).alias("bucket"))
+        .where(~spares_hubs | (first.bitwiseAND(second).bitwiseAND(1) == 0))
+        .select("item", "size", F.xxhash64(first, second).alias("bucket"))
     )
+    shared = placed.groupBy("bucket").count().where("count > 1")
+    slices = shared.select("bucket", F.ceil(F.col("count") / _SLICE_ITEMS).cast("int").alias("slices"))
+    return placed.join(materialize(slices), "bucket")
 
 
 def _likely_pairs(tracks: DataFrame, buckets: DataFrame, min_jaccard: float) -> DataFrame:
@@ -228,8 +254,10 @@ def _likely_pairs(tracks: DataFrame, buckets: DataFrame, min_jaccard: float) ->
     """
     length = F.size("signature")
     estimate = F.size(F.array_intersect("signature", "other_signature")) / length
+    sliced = buckets.withColumn("slice", F.pmod(F.hash("item"), "slices"))
+    partners = _as_other(buckets.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))))
     return (
-        buckets.join(_as_other(buckets), F.expr("bucket = other_bucket and item < other_item"))
+        sliced.join(partners, F.expr("bucket = other_bucket and slice = other_slice and item < other_item"))
         .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= min_jaccard)
         .select("item", "other_item")
         .distinct()
