@@ -1,3 +1,3 @@
 """Batch and streaming analytics for music play events, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -20,16 +20,18 @@ from playstats.operators.catalog import as_snapshot, first_available, unique_tra
 from playstats.plans.registry import PLANS
 from playstats.session import build_session
 from playstats.sources import tables
+from playstats.sources.folder_warehouse import FolderWarehouse
 from playstats.sources.parquet import read_parquet, stream_parquet
 from playstats.sources.snapshots import read_newest_snapshots
 from playstats.sources.topics import Intake, open_topics
-from playstats.sources.warehouse import open_warehouse, register_views, set_up
+from playstats.sources.warehouse import WarehouseReader, open_warehouse, set_up
 from playstats.streaming import queries, supervision
 from playstats.streaming.job import LIVE, StreamJob, StreamSettings
 
 # The live jobs that the `stream` command can run, alone or together.
 STREAMS = {
     "raw": (queries.raw_landing,),
+    "parsed-raw": (queries.parsed_landing,),
     "rollups": queries.WINDOW_ROLLUPS,
     "top-tracks": (queries.top_tracks,),
     "skip-rates": (queries.sliding_skip_rates,),
@@ -41,12 +43,12 @@ STREAMS = {
     "dedupe": (queries.unique_events, queries.set_aside_messages),
 }
 
-_APPENDABLE = {table.name: table for table in tables.ALL_TABLES if table.appendable}
+_COMPACTABLE = {table.name: table for table in tables.ALL_TABLES if table.appendable or table.key}
 _PLACES = {
     "data": "folder of input tables",
     "listens": "Parquet folder of player reports",
     "topics": "kafka://host:port, or a folder",
-    "warehouse": "a folder, or a jdbc: URL",
+    "warehouse": "a folder[?format=...], a jdbc: URL, or connector:<format>?<options>",
     "checkpoints": "shared folder for the queries' positions and state",
     "output": "new folder for the result, as Parquet",
 }
@@ -93,14 +95,17 @@ def peek(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run live jobs from the topics into the warehouse until one fails or the process is interrupted."""
     settings = StreamSettings(
-        Intake(arguments.start, arguments.max_messages or None, arguments.max_files),
+        Intake(arguments.start, arguments.max_messages or None, arguments.max_files or None),
         interval=None if arguments.once else arguments.interval,
         window=arguments.window,
         lateness=arguments.lateness,
+        state_partitions=arguments.state_partitions,
     )
     topics, warehouse = open_topics(spark, arguments.topics), open_warehouse(spark, arguments.warehouse)
     starters = [starter for name in dict.fromkeys(arguments.jobs) for starter in STREAMS[name]]
-    _run_until_interrupted(StreamJob(topics, warehouse, arguments.checkpoints, settings), starters)
+    typed = FolderWarehouse(spark, arguments.typed) if arguments.typed else None
+    job = StreamJob(topics, warehouse, arguments.checkpoints, settings, typed=typed)
+    _run_until_interrupted(job, [queries.typed_events, *starters] if typed else starters)
 
 
 def _run_until_interrupted(job: StreamJob, starters: Sequence[supervision.Starter]) -> None:
@@ -127,9 +132,13 @@ def backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Rewrite a table that a stream has filled into few files per day. Its job must have stopped cleanly."""
-    warehouse, table = open_warehouse(spark, arguments.warehouse), _APPENDABLE[arguments.table]
-    warehouse.replace(table, warehouse.read(table))
+    """Merge the small files of a table whose job has stopped cleanly. Days that are compact stay untouched."""
+    open_warehouse(spark, arguments.warehouse).compact(_COMPACTABLE[arguments.table], quiet=timedelta(0))
+
+
+def readmit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Move quarantined messages that meet the extended event contract to the valid events. Safe to repeat."""
+    loads.readmit_messages(open_warehouse(spark, arguments.warehouse))
 
 
 def verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -143,8 +152,7 @@ def verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a Spark SQL query over the warehouse's tables, and print its first rows or save them all."""
-    register_views(open_warehouse(spark, arguments.warehouse))
-    _show_or_save(spark.sql(arguments.query), arguments.output)
+    _show_or_save(WarehouseReader(spark, arguments.warehouse).sql(arguments.query), arguments.output)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -236,7 +244,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument(
         "--max-messages", type=int, default=LIVE.intake.max_messages, help="per batch from a broker; 0 for no cap"
     )
-    options.add_argument("--max-files", type=int, help="per batch from a folder")
+    options.add_argument(
+        "--max-files", type=int, default=LIVE.intake.max_files, help="per batch from a folder; 0 for no cap"
+    )
+    options.add_argument("--state-partitions", type=int, help="width of each query's state, fixed at its first start")
+    options.add_argument("--typed", metavar="FOLDER", help="decode once, into a table there that all jobs stream from")
     trigger(options)
     duration(options, "window", "length of a rollup window")
     duration(options, "lateness", "how long a window waits for late events")
@@ -251,11 +263,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--end", required=True, help="first window to leave alone", **time)
     duration(options, "window", "length of a rollup window")
 
-    command(compact, "warehouse").add_argument("table", choices=_APPENDABLE)
+    command(compact, "warehouse").add_argument("table", choices=_COMPACTABLE)
+    command(readmit, "warehouse")
     command(verify, "warehouse")
 
     options = command(sql, "warehouse")
-    options.add_argument("query", help="tables go by their names, without the layer")
+    options.add_argument("query", help="tables go by <layer>.<table>, or by their names alone")
     options.add_argument("--output", help=_PLACES["output"])
 
     options = command(run, "data")

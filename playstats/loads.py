@@ -1,21 +1,23 @@
 """Batch loads that keep warehouse tables current. Every one of them is safe to repeat."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import positive_part
-from playstats.functions.times import moment, slot_start, within
-from playstats.operators import catalog, charts, rollups
+from playstats.functions.times import slot_start, within
+from playstats.operators import catalog, charts, facts, rollups
 from playstats.operators.events import event_fingerprint, with_event_time, with_play_date
 from playstats.operators.payloads import decode_events, decode_plays, validate_events
 from playstats.operators.relational import join_null_safe
-from playstats.scratch import cached, materialize, materialized
+from playstats.schemas import ADDED_FIELDS, AddedField
+from playstats.scratch import materialize, materialized
 from playstats.session import side_by_side
 from playstats.sources import tables
-from playstats.sources.warehouse import Warehouse
+from playstats.sources.base_warehouse import Contents, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -56,16 +58,15 @@ def backfill_rollups(
 ) -> None:
     """Recompute the windows that begin from `start` until before `end`, to take in late or missed events.
 
-    Other windows stay as they are. All of `raw` is read, since an event can land at any time.
+    Whatever the tables held for them goes, stale and doubled rows included. Other windows stay as they
+    are. All of `raw` is read, since an event can land at any time.
     """
-    first_day, last_day = (F.to_date(moment(time)) for time in (start, end - timedelta(microseconds=1)))
 
-    def upsert(table: tables.Table) -> None:
-        on_those_days = F.col(table.split.name).between(first_day, last_day)
-        warehouse.upsert(table, ROLLUPS[table].of(plays, window), on_those_days)
+    def replace(table: tables.Table) -> None:
+        warehouse.replace_windows(table, ROLLUPS[table].of(plays, window), start, end)
 
     with materialized(_rollup_input(raw, start, end, window)) as plays:
-        side_by_side(raw.sparkSession, upsert, ROLLUPS)
+        side_by_side(raw.sparkSession, replace, ROLLUPS)
 
 
 def _rollup_input(raw: DataFrame, start: datetime | None, end: datetime | None, window: timedelta) -> DataFrame:
@@ -75,13 +76,41 @@ def _rollup_input(raw: DataFrame, start: datetime | None, end: datetime | None,
     return plays.where(within(slot_start(F.col("event_time"), window), start, end))
 
 
-def screen_messages(warehouse: Warehouse, messages: DataFrame) -> None:
+def screen_messages(warehouse: Warehouse, messages: DataFrame, added: Sequence[AddedField] = ()) -> None:
     """Replace the tables of valid events and rejected messages, checking each payload once."""
     rejected = F.col("reject_reason").isNotNull()
-    kept_only_if_rejected = {name: F.when(rejected, F.col(name)) for name in ("msg_key", "msg_value")}
-    with cached(validate_events(messages).withColumns(kept_only_if_rejected)) as judged:
-        warehouse.replace(tables.VALID_EVENTS, judged.where(~rejected))
-        warehouse.replace(tables.REJECTED_MESSAGES, judged.where(rejected))
+    outcomes = {tables.VALID_EVENTS.widened(added): ~rejected, tables.REJECTED_MESSAGES: rejected}
+    warehouse.distribute(validate_events(messages, added), outcomes)
+
+
+def readmit_messages(warehouse: Warehouse, added: Sequence[AddedField] = ADDED_FIELDS) -> None:
+    """Check the quarantine against a contract with `added` fields, and move what now conforms to the valid events.
+
+    Events stored before are not rewritten. Messages leave the quarantine only once they are stored as
+    events, and none is stored twice, so an interrupted run can simply be repeated.
+    """
+    valid, quarantine = tables.VALID_EVENTS.widened(added), tables.REJECTED_MESSAGES
+    rejected, position = F.col("reject_reason").isNotNull(), ["partition_id", "msg_offset"]
+    with materialized(validate_events(warehouse.read(quarantine).drop("reject_reason"), added)) as judged:
+        warehouse.append(valid, join_null_safe(judged.where(~rejected), warehouse.read(valid), position, "left_anti"))
+        warehouse.replace(quarantine, judged.where(rejected))
+
+
+def build_play_facts(warehouse: Warehouse, events: DataFrame, entries: DataFrame) -> None:
+    """Rebuild the track history and the play facts, and publish both only if they pass their tests.
+
+    Events without an id or a time go to a quarantine table, with the reason.
+    """
+
+    def test(built: Contents) -> None:
+        facts.check_facts(built[tables.PLAY_FACTS], built[tables.TRACK_HISTORY])
+
+    plays = with_event_time(events)
+    with materialized(catalog.track_versions(entries)) as versions:
+        contents = {tables.TRACK_HISTORY: versions, tables.PLAY_FACTS: facts.play_facts(plays, versions)}
+        warehouse.replace_if_sound(contents, test)
+    set_aside = plays.withColumn("reason", facts.unplaceable_reason()).where(F.col("reason").isNotNull())
+    warehouse.replace(tables.SET_ASIDE_PLAYS, set_aside)
 
 
 def refresh_catalog(warehouse: Warehouse, entries: DataFrame) -> None:
@@ -111,12 +140,17 @@ def merge_plays(warehouse: Warehouse, copies: DataFrame) -> None:
     identified, arrival = F.col("event_id").isNotNull(), F.col("arrived_at")
     with materialized(decode_events(copies, "payload", ["event_id"])) as keyed:
         unidentified = quarantine.conform(keyed.where(~identified))
-        warehouse.append(quarantine, unidentified.exceptAll(warehouse.read(quarantine)))
+        held = warehouse.read(quarantine, quarantine.split.among(quarantine.with_split(unidentified)))
+        warehouse.append(quarantine, unidentified.exceptAll(held))
 
         incoming = keyed.where(identified).withColumns({"first_seen": arrival, "last_seen": arrival}).drop("arrived_at")
-        known = warehouse.read(staged).join(incoming.select("event_id").distinct(), "event_id", "left_semi")
+        ids = incoming.select("event_id").distinct()
+        # One scan of the keys finds the days that hold known events. Payloads are read from those days only.
+        met_again = warehouse.read(staged).join(ids, "event_id", "left_semi")
+        on_touched_days = staged.split.among(staged.with_split(met_again))
+        known = warehouse.read(staged, on_touched_days).join(ids, "event_id", "left_semi")
         merged = _latest_copies(known.select(*incoming.columns).unionByName(incoming))
-        warehouse.upsert(staged, decode_plays(merged, "payload"))
+        warehouse.upsert(staged, decode_plays(merged, "payload"), on_touched_days)
 
 
 def _latest_copies(copies: DataFrame) -> DataFrame:

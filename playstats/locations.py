@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -21,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def resolve(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's `FileSystem` and `Path` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -46,14 +48,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def data_files(self) -> Iterator[JavaObject]:
-        """Hadoop's `FileStatus` of each file at or below this location that Spark would read, listed lazily."""
+    def changed_since(self, epoch_seconds: float) -> bool:
+        """Whether any of the folder's direct children was written after that time."""
         system, path = self.resolve()
-        root, files = system.makeQualified(path).toString(), system.listFiles(path, True)
-        while files.hasNext():
-            status = files.next()
-            if not re.search(r"/[_.]", status.getPath().toString().removeprefix(root)):
-                yield status
+        return any(status.getModificationTime() > 1000 * epoch_seconds for status in system.listStatus(path))
 
     def make_folder(self) -> None:
         system, path = self.resolve()
@@ -71,6 +69,15 @@ class Location:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        system, path = self.resolve()
+        stream = system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def draft(self) -> Location:
         """An unused path beside this one, to write to before moving the result into place."""
         return Location(self.spark, f"{self.path}.draft-{uuid.uuid4().hex}")

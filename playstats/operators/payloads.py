@@ -1,16 +1,16 @@
 """From JSON payloads to typed events and back. Everything here also works on streams."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import finite
 from playstats.functions.rates import completion_rate
-from playstats.functions.strict_json import parse_object
+from playstats.functions.strict_json import parse_object, uncoerced
 from playstats.operators.events import with_event_time
 from playstats.operators.relational import with_computed
-from playstats.schemas import EVENT_FIELDS, PAYLOAD_KEYS, Columns
+from playstats.schemas import EVENT_FIELDS, PAYLOAD_KEYS, AddedField, Columns
 
 # The sender of an event that names none, and the keys that a payload may leave out.
 DEFAULT_SOURCE = "simulator"
@@ -56,16 +56,17 @@ def missing_keys(keys: Column) -> Column:
     return F.array_except(F.lit([key for key in PAYLOAD_KEYS.values() if key not in OPTIONAL_KEYS]), keys)
 
 
-def unknown_keys(keys: Column) -> Column:
-    """Those of `keys` that the event schema does not declare, each once."""
-    return F.array_except(keys, F.lit(list(PAYLOAD_KEYS.values())))
+def unknown_keys(keys: Column, added: Sequence[AddedField] = ()) -> Column:
+    """Those of `keys` that neither the event schema nor the `added` fields declare, each once."""
+    return F.array_except(keys, F.lit([*PAYLOAD_KEYS.values(), *(field.path[0] for field in added)]))
 
 
-def validate_events(messages: DataFrame) -> DataFrame:
+def validate_events(messages: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame:
     """Decode messages and add `reject_reason`, which is null for those with the declared keys.
 
     The reasons are `not_object`, `missing_key` and `unknown_key`; values are not judged. An
     accepted event gets the default source if it names none, and a recomputed completion rate.
+    The keys of `added` fields are allowed too, and each field is null unless its value has its type.
     """
     keys = F.col("_keys")
     reason = (
@@ -73,7 +74,7 @@ def validate_events(messages: DataFrame) -> DataFrame:
         # Most payloads list exactly the declared keys in order, which is cheap to see.
         .when(keys == F.lit(list(PAYLOAD_KEYS.values())), None)
         .when(F.size(missing_keys(keys)) > 0, "missing_key")
-        .when(F.size(unknown_keys(keys)) > 0, "unknown_key")
+        .when(F.size(unknown_keys(keys, added)) > 0, "unknown_key")
     )
     completed = {
         "source": F.when(F.array_contains(keys, "source"), F.col("source")).otherwise(DEFAULT_SOURCE),
@@ -81,13 +82,24 @@ def validate_events(messages: DataFrame) -> DataFrame:
         "reject_reason": reason,
     }
     events = _decode(messages, "msg_value", list(EVENT_FIELDS))
+    if added:
+        events = _with_added_fields(events, added)
     return with_computed(events, "_keys", payload_keys()).withColumns(completed).drop("_keys", "document")
 
 
-def encode_events(events: DataFrame) -> DataFrame:
-    """Add `msg_key`, the listener, and `msg_value`, the event as JSON with a recomputed rate."""
+def _with_added_fields(messages: DataFrame, added: Sequence[AddedField]) -> DataFrame:
+    def value(field: AddedField) -> Column:
+        return uncoerced(F.try_variant_get("_parsed", ".".join(["$", *field.path]), "variant"), field.kind)
+
+    parsed = with_computed(messages, "_parsed", F.try_parse_json(F.col("msg_value").cast("string")))
+    return parsed.withColumns({field.name: value(field) for field in added}).drop("_parsed")
+
+
+def encode_events(events: DataFrame, keep_rate: bool = False) -> DataFrame:
+    """Add `msg_key`, the listener, and `msg_value`, the event as JSON with a recomputed rate or the one it has."""
     values = {field: F.col(field) for field in EVENT_FIELDS}
-    values["completion_rate"] = completion_rate(F.col("played_ms"), F.col("duration_ms"))
+    if not keep_rate:
+        values["completion_rate"] = completion_rate(F.col("played_ms"), F.col("duration_ms"))
     payload = F.struct(*(value.alias(PAYLOAD_KEYS[field]) for field, value in values.items()))
     return events.withColumns(
         {

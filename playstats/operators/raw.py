@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.functions.strict_json import is_json, json_type
+from playstats.functions.strict_json import is_json, json_type, uncoerced
 from playstats.functions.text import utf8_text
 from playstats.functions.times import utc_now, within
-from playstats.operators.payloads import decode_events, decode_plays, with_document
+from playstats.operators.payloads import decode_events, decode_plays, unknown_keys, with_document
 from playstats.operators.relational import with_computed
 from playstats.schemas import EVENT_FIELDS, PAYLOAD_KEYS, ddl
 
@@ -28,6 +28,33 @@ def land_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def parse_payloads(raw: DataFrame) -> DataFrame:
+    """Payloads as stored values: valid JSON as a variant `raw_data` with all its keys, the rest as `raw_text`."""
+    text = F.col("raw_data")
+    parsed = with_computed(raw, "parsed", F.when(is_json(text), F.try_parse_json(text)))
+    unreadable = F.coalesce(text, "raw_text") if "raw_text" in raw.columns else text
+    return parsed.select(
+        F.col("parsed").alias("raw_data"), "consumed_at", F.when(F.col("parsed").isNull(), unreadable).alias("raw_text")
+    )
+
+
+def parsed_overview(parsed: DataFrame) -> DataFrame:
+    """For each stored value its kind, its undeclared keys and a few fields, all read by path and none coerced."""
+
+    def at(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get("raw_data", path, kind)
+
+    return parsed.select(
+        *("consumed_at", "raw_text", json_type(F.col("raw_data")).alias("json_type")),
+        F.array_sort(unknown_keys(F.map_keys(at("$", "map<string, variant>")))).alias("extra_keys"),
+        uncoerced(at("$.event_id"), "string").alias("event_id"),
+        uncoerced(at("$.client.app_version"), "string").alias("app_version"),
+        uncoerced(at("$.played_ms"), "bigint").alias("played_ms"),
+        uncoerced(at("$.skipped"), "boolean").alias("skipped"),
+        F.array_size(at("$.experiments", "array<variant>")).alias("experiment_count"),
+    )
+
+
 def event_counts(raw: DataFrame) -> DataFrame:
     """One row: how many payloads landed, and how many different event ids they hold."""
     events = decode_events(raw, "raw_data", ["event_id"])

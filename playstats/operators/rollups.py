@@ -156,6 +156,29 @@ def top_tracks_per_window(track_rollup: DataFrame, count: int = 10) -> DataFrame
     return top_per_group(track_rollup, ["window_start"], order, count, "track_rank")
 
 
+def stream_losses(streamed: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The windows in which a stored artist rollup differs from a replay of its messages, and what they lack."""
+    keys = ["window_start", "window_end", *ARTIST_KEYS]
+    measures = F.struct(*replayed.drop(*keys).columns)
+    sides = streamed.select(*keys, measures.alias("streamed")).unionByName(
+        replayed.select(*keys, measures.alias("replayed")), allowMissingColumns=True
+    )
+    groups = sides.groupBy(*keys).agg(*(F.max(side).alias(side) for side in ("streamed", "replayed")))
+
+    def total(side: str, measure: str) -> Column:
+        return F.zeroifnull(F.sum(F.col(side)[measure]))
+
+    lost = {"lost_plays": "play_count", "lost_listeners": "unique_listeners", "lost_skips": "skip_count"}
+    windows = groups.groupBy("window_start", "window_end").agg(
+        *(total(side, "play_count").alias(f"{side}_plays") for side in ("streamed", "replayed")),
+        *((total("replayed", measure) - total("streamed", measure)).alias(name) for name, measure in lost.items()),
+        F.count_if(F.col("streamed").isNull()).alias("missing_rows"),
+        F.count_if(F.col("streamed") != F.col("replayed")).alias("changed_rows"),
+        F.bool_and(F.col("streamed").eqNullSafe(F.col("replayed"))).alias("agrees"),
+    )
+    return windows.where(~F.col("agrees")).drop("agrees")
+
+
 def newest_rows(artist_rollup: DataFrame, count: int = 10) -> DataFrame:
     """The rows of an artist rollup with the latest windows."""
     return artist_rollup.orderBy(F.desc("window_start"), *ascending(*ARTIST_KEYS)).limit(count)

@@ -5,10 +5,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats import loads, verification
+from playstats import verification
 from playstats.operators import delivery, payloads, quality
 from playstats.plans.workspace import Workspace
 from playstats.schemas import SKIP_TOPIC
+from playstats.streaming import queries
+from playstats.streaming.supervision import run
 
 
 def event_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +22,16 @@ def event_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(space.plays(), space.catalog())
 
 
-def rollup_quality_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the rollup tables from the raw table and test them, as one would before taking them into use.
+def rollup_quality_checks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, destination: str | None = None
+) -> DataFrame:
+    """Stream the play topic into the three rollup tables, and test all that those tables then hold.
 
-    Returns a row per table and test. The command `verify` runs the same tests on any warehouse.
+    Returns a row per table and test. Nothing is replaced first, so a load that a lost checkpoint has doubled shows.
+    The command `verify` runs the same tests on any warehouse.
     """
-    space = Workspace(spark, data_dir, work_dir)
-    loads.rebuild_rollups(space.warehouse, space.raw())
+    space = Workspace(spark, data_dir, work_dir, destination)
+    run(space.stream_job(), queries.WINDOW_ROLLUPS)
     return verification.rollup_tests(space.warehouse)
 
 

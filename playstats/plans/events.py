@@ -7,7 +7,8 @@ from playstats import loads
 from playstats.functions.text import utf8_text
 from playstats.operators import delivery, events, payloads, publishing
 from playstats.plans.workspace import Workspace
-from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC, SKIP_TOPIC, TRACK_DETAILS
+from playstats.schemas import ADDED_FIELDS, EVENT_FIELDS, PLAY_TOPIC, SKIP_TOPIC, TRACK_DETAILS
+from playstats.scratch import materialize
 from playstats.sources import tables
 from playstats.sources.topics import FolderTopics, open_topics
 
@@ -23,7 +24,7 @@ def publish_play_events(spark: SparkSession, data_dir: str, destination: str | N
     """
     space = Workspace(spark, data_dir)
     topics = open_topics(spark, destination or space.folder("topics"))
-    published = publishing.events_from_listens(space.to_parse("listens"), space.catalog())
+    published = publishing.events_from_listens(space.table("listens"), space.catalog())
     messages = publishing.route_events(published, "listen_id")
     topics.publish(messages)
     if isinstance(topics, FolderTopics):
@@ -66,6 +67,26 @@ def validate_events(spark: SparkSession, data_dir: str, work_dir: str | None = N
     )
 
 
+def evolve_event_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Extend the event contract by client details and experiments, and readmit the messages that now conform.
+
+    Returns a row per message, whose `status` is `accepted` (at first), `readmitted` or `quarantined`.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    loads.screen_messages(space.warehouse, space.messages())
+    position = ["partition_id", "msg_offset"]
+    rejected = space.stored(tables.REJECTED_MESSAGES)
+    rechecked = materialize(rejected.select(*position, F.lit("readmitted").alias("status")))
+    loads.readmit_messages(space.warehouse, ADDED_FIELDS)
+
+    valid = space.stored(tables.EXTENDED_EVENTS).join(rechecked, position, "left").fillna("accepted", ["status"])
+    quarantined = space.stored(tables.REJECTED_MESSAGES).withColumn("status", F.lit("quarantined"))
+    return valid.unionByName(quarantined, allowMissingColumns=True).select(
+        *(*position, "status", "reject_reason", "event_id", "source", "completion_rate"),
+        *(field.name for field in ADDED_FIELDS),
+    )
+
+
 def export_events_json(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the play history as keyed JSON messages to a new folder, and read the export back.
 
@@ -73,7 +94,7 @@ def export_events_json(spark: SparkSession, data_dir: str, destination: str | No
     """
     space = Workspace(spark, data_dir)
     destination = destination or space.folder("export")
-    messages = payloads.encode_events(space.to_parse("play_events")).select("msg_key", "msg_value")
+    messages = payloads.encode_events(space.events()).select("msg_key", "msg_value")
     messages.write.parquet(destination)
     exported = spark.read.schema(messages.schema).parquet(destination)
     return _as_text(payloads.decode_events(exported))

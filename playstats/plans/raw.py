@@ -120,6 +120,16 @@ def compact_raw_events(spark: SparkSession, data_dir: str, work_dir: str | None
     return raw.compaction_report(landed, space.stored(tables.COMPACT_PLAY_EVENTS))
 
 
+def store_parsed_raw(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Copy the raw table with its payloads as parsed values, so that any field can be read without parsing text.
+
+    Every row is kept, and text that is no JSON stays text. Returns a few fields of each row, read from the copy.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    space.warehouse.replace(tables.PARSED_PLAY_EVENTS, raw.parse_payloads(space.raw()))
+    return raw.parsed_overview(space.stored(tables.PARSED_PLAY_EVENTS))
+
+
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which keys and JSON types landed each day, to spot senders that drift from the schema.
 

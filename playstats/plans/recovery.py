@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.functions.times import periods
-from playstats.operators.payloads import decode_events
+from playstats.operators import rollups
+from playstats.operators.payloads import decode_events, decode_plays
 from playstats.plans.workspace import Workspace
+from playstats.scratch import materialize
 from playstats.sources import tables
-from playstats.sources.topics import FolderTopics, Intake
+from playstats.sources.topics import UNCAPPED, FolderTopics
 from playstats.streaming import queries
-from playstats.streaming.arrivals import Arrivals
+from playstats.streaming.arrivals import Arrivals, by_log_time
 from playstats.streaming.job import BACKLOG, StreamSettings
 from playstats.streaming.supervision import Starter, log_progress, run, running
 
@@ -57,7 +59,7 @@ def raw_landing_restart(
     while it is down. Payloads without an id are counted under null.
     """
     space = Workspace(spark, data_dir, work_dir)
-    from_newest = replace(BACKLOG, intake=Intake("latest", max_messages=None))
+    from_newest = replace(BACKLOG, intake=replace(UNCAPPED, start="latest"))
     _run_between(space, [start_at, stop_at], queries.raw_landing, from_newest)
     landed = decode_events(space.stored(tables.RAW_PLAY_EVENTS), "raw_data", ["event_id"])
     return landed.groupBy("event_id").agg(F.count("*").alias("landed"))
@@ -83,10 +85,31 @@ def stream_late_device_stats(
     Each `batch` of log time is one micro-batch. What each of them drops is logged.
     """
     space = Workspace(spark, data_dir, work_dir)
-    arrivals = Arrivals(space.messages(), batch, space.folder("arrivals"))
+    arrivals = Arrivals(spark, space.folder("arrivals"))
+    arrivals.hold(by_log_time(space.messages(), batch))
     arrivals.release_next()
     job = space.stream_job(arrivals.topics, replace(BACKLOG, interval=timedelta(0)))
     with running(replace(job, after_batch=arrivals.release_next), [queries.device_stats]) as [query]:
         query.processAllAvailable()
         log_progress(query)
     return space.stored(tables.AGG_DEVICE_STATS)
+
+
+def rollup_stream_losses(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """Compare the artist rollup that a stream wrote with a replay, and list the windows that need correcting.
+
+    The stream gets one `delivery` of log time after another and drops events of windows that it has closed.
+    The replay drops none. Windows that are still open at the end are not compared, and nothing is mended.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    arrivals = Arrivals(spark, space.folder("arrivals"))
+    arrivals.hold(by_log_time(space.messages(), delivery))
+    arrivals.feed(space.stream_job(), queries.artist_plays)
+
+    fields = rollups.BY_ARTIST.fields
+    plays = materialize(decode_plays(space.messages(), fields=fields).select("event_time", *fields))
+    closed_until = plays.agg(F.max("event_time") - F.lit(rollups.ALLOWED_LATENESS)).scalar()
+    replayed = rollups.artist_plays(plays).where(F.col("window_end") <= closed_until)
+    return rollups.stream_losses(space.stored(tables.AGG_ARTIST_PLAYS), replayed)

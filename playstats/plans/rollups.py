@@ -6,11 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats import loads
-from playstats.functions.times import periods
+from playstats.functions.times import periods, slot_start
 from playstats.operators import events, listeners, rollups
+from playstats.operators.payloads import decode_events
 from playstats.operators.rollups import WINDOW
 from playstats.plans.workspace import Workspace
+from playstats.schemas import PLAY_EVENT
 from playstats.sources import tables
+from playstats.sources.warehouse import WarehouseReader, open_warehouse
+
+# Each table's rows and leader per window. A leader is the least of these structs: most plays, then keys, nulls last.
+_WINDOW_LEADERS = """
+    WITH artists AS (
+        SELECT window_start, sum(play_count) AS play_count, count(*) AS artist_rows,
+               min(struct(-play_count, artist_id IS NULL, artist_id, play_count)) AS artist
+        FROM streaming.agg_artist_plays GROUP BY window_start
+    ), tracks AS (
+        SELECT window_start, count(*) AS track_rows,
+               min(struct(-play_count, track_id IS NULL, track_id, play_count)) AS track
+        FROM streaming.agg_track_plays GROUP BY window_start
+    ), devices AS (
+        SELECT window_start, count(*) AS device_rows,
+               min(struct(-play_count, device IS NULL, device, country IS NULL, country, play_count)) AS place
+        FROM streaming.agg_device_stats GROUP BY window_start
+    )
+    SELECT window_start, play_count, artist_rows, track_rows, device_rows,
+           artist.artist_id AS top_artist_id, artist.play_count AS top_artist_plays,
+           track.track_id AS top_track_id, track.play_count AS top_track_plays,
+           place.device AS top_device, place.country AS top_country, place.play_count AS top_device_country_plays
+    FROM artists JOIN tracks USING (window_start) JOIN devices USING (window_start)
+"""
 
 
 def artist_plays(spark: SparkSession, data_dir: str, window: timedelta = WINDOW) -> DataFrame:
@@ -99,10 +124,42 @@ def daily_artist_mart(
     """
     space = Workspace(spark, data_dir, work_dir)
     for loaded_in_period in periods(F.col("consumed_at"), [second_load]):
-        loads.load_daily_artists(space.warehouse, space.to_parse("play_events").where(loaded_in_period))
+        loads.load_daily_artists(space.warehouse, space.events().where(loaded_in_period))
     return space.stored(tables.DAILY_ARTISTS)
 
 
+def serve_named_rollups(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    second_load: datetime = datetime(2025, 3, 14, 12, 15),
+) -> DataFrame:
+    """Append the three rollups to any kind of warehouse, and report each window's leaders from another session.
+
+    `destination` is a warehouse address, by default a new folder of ORC files. Windows from `second_load` on are
+    loaded after the reading session has opened the warehouse, which it knows only by that address.
+    """
+    space = Workspace(spark, data_dir)
+    destination = destination or f"{space.folder('warehouse')}?format=orc"
+    warehouse = open_warehouse(spark, destination)
+    earlier, later = periods(slot_start(F.col("event_time"), WINDOW), [second_load])
+    loads.append_rollups(warehouse, space.plays().where(earlier), load_id="earlier")
+    reader = WarehouseReader(spark.newSession(), destination)
+    loads.append_rollups(warehouse, space.plays().where(later), load_id="later")
+    return reader.sql(_WINDOW_LEADERS)
+
+
+def build_play_facts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Build, test and publish the fact table of all plays, each tied to the catalog version of its day.
+
+    The play history and the raw table are pooled, and the row of an event that was loaded first counts.
+    """
+    space = Workspace(spark, data_dir, destination=destination)
+    pooled = space.events().unionByName(decode_events(space.raw(), "raw_data").select(*PLAY_EVENT))
+    loads.build_play_facts(space.warehouse, pooled, space.table("catalog_entries"))
+    return space.stored(tables.PLAY_FACTS)
+
+
 def rollup_late_correction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the artist rollup of punctual events, upsert the late ones, and report what changed.
 

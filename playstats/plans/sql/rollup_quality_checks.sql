@@ -1,4 +1,4 @@
-WITH plays AS MATERIALIZED (SELECT * FROM ${raw_plays} WHERE event_time IS NOT NULL),
+WITH plays AS MATERIALIZED ${closed_plays},
 stored AS (
     SELECT 'agg_artist_plays' AS table_name, ${artist_columns} FROM plays GROUP BY ALL
     UNION ALL BY NAME SELECT 'agg_track_plays' AS table_name, ${track_columns} FROM plays GROUP BY ALL
@@ -11,7 +11,7 @@ checks AS (
     ) AS check_name
     FROM unnest(['agg_artist_plays', 'agg_track_plays', 'agg_device_stats']) AS names(table_name)
 )
--- Freshly built rollups can fail one test only, through the rates that senders gave.
+-- Rollups that one stream has written can fail one test only, through the rates that senders gave.
 SELECT table_name, check_name,
        if(check_name = 'window_total_short', count(DISTINCT window_start), count(window_start)) AS checked_rows,
        count(*) FILTER (check_name = 'completion_out_of_range' AND avg_completion_rate NOT BETWEEN 0 AND 1)

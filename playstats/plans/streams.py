@@ -1,8 +1,10 @@
 """Streaming queries, run over a stored log as one backlog and read back from their tables."""
 
+import math
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playstats import verification
@@ -10,10 +12,12 @@ from playstats.operators.payloads import decode_events
 from playstats.operators.publishing import events_from_listens, route_events
 from playstats.plans.workspace import Workspace
 from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC, SKIP_TOPIC, TRACK_DETAILS, ddl
+from playstats.scratch import materialize
 from playstats.sources import tables
 from playstats.sources.topics import BROKER_SCHEME, FolderTopics, open_topics
 from playstats.streaming import queries
-from playstats.streaming.job import BACKLOG, StreamSettings
+from playstats.streaming.arrivals import drain_backlog
+from playstats.streaming.job import BACKLOG, LIVE, StreamSettings
 from playstats.streaming.supervision import Starter, run
 
 
@@ -29,16 +33,47 @@ def run_window_rollups(
     source: str | None = None,
     destination: str | None = None,
     settings: StreamSettings = BACKLOG,
+    decode_once: bool = False,
 ) -> DataFrame:
     """Keep the artist, track and device rollups side by side, and sum up each table by window.
 
-    All three see the same events, so a window's `play_count` must agree across the tables.
+    All three see the same events, so a window's `play_count` must agree across the tables. With
+    `decode_once` they stream from one typed table, rather than each reading and parsing the topic.
     """
     space = Workspace(spark, data_dir, work_dir, destination)
-    run(space.stream_job(open_topics(spark, source) if source else None, settings), queries.WINDOW_ROLLUPS)
+    job = space.stream_job(open_topics(spark, source) if source else None, settings)
+    if decode_once:
+        run(replace(job, typed=space.own_warehouse), [queries.typed_events, *queries.WINDOW_ROLLUPS])
+    else:
+        run(job, queries.WINDOW_ROLLUPS)
     return verification.window_totals(space.warehouse)
 
 
+def drain_topic_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    source: str | None = None,
+    max_messages: int | None = None,
+) -> DataFrame:
+    """Work off the play topic into a typed table, in batches of bounded size that keep each partition's order.
+
+    By default a batch takes 1000 messages, or a tenth of the topic if that is more. Returns every message
+    with the number of the batch that brought it. Each batch's size and the remaining lag are logged.
+    """
+    space = Workspace(spark, data_dir, work_dir)
+    job = replace(space.stream_job(open_topics(spark, source) if source else None), typed=space.own_warehouse)
+    max_messages = max_messages or max(LIVE.intake.max_messages, math.ceil(job.topics.read(PLAY_TOPIC).count() / 10))
+    drain_backlog(job, max_messages, space.folder("deliveries"))
+
+    typed = job.typed.read(tables.TYPED_EVENTS)
+    number = F.row_number().over(Window.orderBy("loaded_at")).cast("bigint")
+    batches = materialize(typed.select("loaded_at").distinct().withColumn("batch_no", number))
+    return typed.join(batches, "loaded_at").select(
+        "partition_id", "msg_offset", "batch_no", "event_id", "user_id", "track_id", "event_time"
+    )
+
+
 def stream_artist_plays(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
@@ -79,7 +114,7 @@ def listens_to_rollups(spark: SparkSession, data_dir: str, work_dir: str | None
     Returns the artist rollup. `work_dir` must be new, or the reports would be published twice.
     """
     space = Workspace(spark, data_dir, work_dir)
-    listens = space.to_parse("listens")
+    listens = space.table("listens")
     topics = FolderTopics(spark, space.folder("topics"))
     topics.publish(route_events(events_from_listens(listens, space.catalog()), "listen_id"))
     run(space.stream_job(topics), [queries.raw_landing, *queries.WINDOW_ROLLUPS])
@@ -145,7 +180,8 @@ def stream_user_sessions(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_dedupe_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write each event id of the play topic once, and set aside messages without an id or a time.
 
-    Any one copy of an event may be the one that is kept. Ids are remembered for two minutes of event time.
+    The copy that was logged first is kept, however late it is. Ids are remembered for at least two minutes of
+    event time.
     """
     space = Workspace(spark, data_dir, work_dir)
     unique = _drain(space, tables.UNIQUE_EVENTS, queries.unique_events, queries.set_aside_messages)

@@ -8,17 +8,19 @@ from playstats.operators.catalog import current_catalog
 from playstats.operators.events import with_event_time
 from playstats.schemas import PLAY_TOPIC
 from playstats.scratch import new_folder
+from playstats.sources.base_warehouse import Warehouse
 from playstats.sources.dataset import Dataset
+from playstats.sources.folder_warehouse import FolderWarehouse
 from playstats.sources.tables import Table
 from playstats.sources.topics import Topics
-from playstats.sources.warehouse import Warehouse, open_warehouse
+from playstats.sources.warehouse import open_warehouse
 from playstats.streaming.job import BACKLOG, StreamJob, StreamSettings
 
 
 class Workspace(Dataset):
     """A dataset together with a folder for what a plan writes.
 
-    Tables go to `destination`, a folder or a JDBC URL, or else to a warehouse inside that folder.
+    Tables go to the warehouse at the address `destination`, or else to one inside that folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None, destination: str | None = None):
@@ -31,9 +33,13 @@ class Workspace(Dataset):
         self._work_dir = self._work_dir or new_folder(self.spark, "run")
         return f"{self._work_dir}/{name}"
 
+    @cached_property
+    def own_warehouse(self) -> FolderWarehouse:
+        return FolderWarehouse(self.spark, self.folder("warehouse"))
+
     @cached_property
     def warehouse(self) -> Warehouse:
-        return open_warehouse(self.spark, self._destination or self.folder("warehouse"))
+        return open_warehouse(self.spark, self._destination) if self._destination else self.own_warehouse
 
     def stored(self, table: Table) -> DataFrame:
         """A warehouse table without its load time, which differs from run to run."""
@@ -49,7 +55,7 @@ class Workspace(Dataset):
 
     def plays(self) -> DataFrame:
         """The play history with `event_time`."""
-        return with_event_time(self.to_parse("play_events"))
+        return with_event_time(self.events())
 
     def messages(self, topic: str = PLAY_TOPIC) -> DataFrame:
         """All stored messages of one topic."""
@@ -57,11 +63,11 @@ class Workspace(Dataset):
 
     def raw(self) -> DataFrame:
         """The payloads that have landed in the raw table."""
-        return self.to_parse("raw_events")
+        return self.table("raw_events")
 
     def chart_responses(self) -> DataFrame:
         """The stored answers of the chart service."""
-        return self.to_parse("chart_responses")
+        return self.table("chart_responses")
 
     def catalog(self) -> DataFrame:
         """The tracks of the newest snapshot of the most trusted root."""

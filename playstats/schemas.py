@@ -1,6 +1,7 @@
 """Declared columns of the records that the library reads, as ordered name-to-type mappings."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 Columns = Mapping[str, str]
 
@@ -24,6 +25,21 @@ EVENT_FIELDS = {
 # The JSON key under which each event field travels.
 PAYLOAD_KEYS = {field: field for field in EVENT_FIELDS} | {"event_ts": "timestamp"}
 
+
+class AddedField(NamedTuple):
+    """An optional field that the event contract has gained. Validation, decoding and tables all follow this."""
+
+    name: str
+    kind: str
+    path: tuple[str, ...]
+
+
+ADDED_FIELDS = (
+    AddedField("app_version", "string", ("client", "app_version")),
+    AddedField("network", "string", ("client", "network")),
+    AddedField("experiments", "array<string>", ("experiments",)),
+)
+
 # The devices that players report.
 DEVICES = ("mobile", "desktop", "smart_tv", "tablet")
 

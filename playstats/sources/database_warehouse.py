@@ -1,16 +1,22 @@
 """A warehouse in an outside SQL database, reached over JDBC. Layers are schemas there."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from threading import Lock
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.sources.base_warehouse import Warehouse
 from playstats.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 # Standard SQL types for Spark's. Text has no type that all databases share.
 _SQL_TYPES = {
     "int": "INTEGER",
@@ -26,8 +32,8 @@ _BOOKKEEPING = {"load_id": "VARCHAR(100)", "load_shard": "INTEGER"}
 _SHARDS = 1024
 
 
-class DatabaseWarehouse:
-    """A `Warehouse` for tables without binary or array columns.
+class DatabaseWarehouse(Warehouse):
+    """A `Warehouse` for tables without binary, array or variant columns.
 
     Executors write to a staging table in parallel, and one transaction then moves its rows into
     place. Credentials belong in the URL, and the database's JDBC jar on Spark's class path.
@@ -56,31 +62,42 @@ class DatabaseWarehouse:
             columns = ", ".join(f"{name} {kind}" for name, kind in self._sql_columns(table).items())
             with self._transaction() as connection:
                 connection.createStatement().execute(f"CREATE TABLE {table} ({columns})")
+            try:
+                with self._transaction() as connection:
+                    connection.createStatement().execute(f"CREATE INDEX {table.name}_by_load ON {table} (load_id)")
+            except Py4JJavaError as error:
+                # Column stores have no indexes, and need none.
+                logger.warning("%s gets no index on load_id: %s", table, error.java_exception)
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         shards = {"partitionColumn": "load_shard", "lowerBound": 0, "upperBound": _SHARDS}
         rows = self._spark.read.format("jdbc").options(**self._options, **shards, dbtable=str(table)).load()
-        rows = table.conform(rows.toDF(*(name.lower() for name in rows.columns)))
-        return rows if where is None else table.with_split(rows).where(where).select(*table.columns)
+        return table.filtered(table.conform(rows.toDF(*(name.lower() for name in rows.columns))), where)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
-        self._load(table, rows, ["load_id"], load_id)
+        load_id = load_id or uuid.uuid4().hex
+        self._load(table, rows, where=f"load_id = {_text_literal(load_id)}", load_id=load_id)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._load(table, rows, [])
+        self._load(table, rows)
 
     def replace_splits(self, table: Table, rows: DataFrame) -> None:
         if not table.split or table.split.name not in table.columns:
             raise ValueError(f"{table} must be split by one of its columns")
         self._load(table, rows, [table.split.name])
 
+    def replace_windows(self, table: Table, rows: DataFrame, start: datetime, end: datetime) -> None:
+        self._load(table, rows, where=f"window_start >= {_time_literal(start)} AND window_start < {_time_literal(end)}")
+
     def upsert(self, table: Table, rows: DataFrame, where: Column | None = None) -> None:
         if not table.key:
             raise ValueError(f"{table} needs a key")
         self._load(table, rows, table.key)
 
-    def _load(self, table: Table, rows: DataFrame, matching: Sequence[str], load_id: str | None = None) -> None:
-        """Put `rows` in place of the stored rows that equal one of them in `matching`; with none, of all."""
+    def _load(
+        self, table: Table, rows: DataFrame, matching: Sequence[str] = (), where: str = "", load_id: str | None = None
+    ) -> None:
+        """Put `rows` in place of the stored rows that equal one in `matching`, or meet `where`, or else of all."""
         staging_name = f"{table.name}_{uuid.uuid4().hex[:12]}"
         staging = f"{table.layer}.{staging_name}"
         staged = (
@@ -93,13 +110,13 @@ class DatabaseWarehouse:
         try:
             staged.write.format("jdbc").options(**self._options, dbtable=staging).save()
             with self._transaction() as connection:
-                self._move(connection, staging, table, matching)
+                self._move(connection, staging, table, matching, where)
         finally:
             with self._transaction() as connection:
                 if _has_table(connection, table.layer, staging_name):
                     connection.createStatement().execute(f"DROP TABLE {staging}")
 
-    def _move(self, connection: JavaObject, staging: str, table: Table, matching: Sequence[str]) -> None:
+    def _move(self, connection: JavaObject, staging: str, table: Table, matching: Sequence[str], where: str) -> None:
         statement, kinds = connection.createStatement(), self._sql_columns(table)
         quote = connection.getMetaData().getIdentifierQuoteString()
 
@@ -114,8 +131,14 @@ class DatabaseWarehouse:
         copies = statement.executeQuery(f"SELECT COUNT(*) - COUNT(DISTINCT {fresh('load_row')}) FROM {staging} fresh")
         if copies.next() and copies.getLong(1):
             raise OSError(f"A retried task staged rows for {table} twice; repeat the load")
-        superseded = f"EXISTS (SELECT 1 FROM {staging} fresh WHERE {' AND '.join(map(same, matching))})"
-        statement.execute(f"DELETE FROM {table} WHERE {superseded}" if matching else f"DELETE FROM {table}")
+        if matches := " AND ".join(map(same, matching)):
+            where = f"EXISTS (SELECT 1 FROM {staging} fresh WHERE {matches})"
+        if matches and table.appendable:
+            # An updated row stays in its load, so that a repeat of that load still replaces it.
+            stored = f"FROM {table} WHERE {matches}"
+            own_load = f"{quote}load_id{quote} = (SELECT MAX({table}.load_id) {stored})"
+            statement.execute(f"UPDATE {staging} fresh SET {own_load} WHERE EXISTS (SELECT 1 {stored})")
+        statement.execute(f"DELETE FROM {table} WHERE {where}" if where else f"DELETE FROM {table}")
         statement.execute(f"INSERT INTO {table} SELECT {', '.join(map(fresh, kinds))} FROM {staging} fresh")
 
     def _sql_columns(self, table: Table) -> dict[str, str]:
@@ -141,6 +164,15 @@ class DatabaseWarehouse:
                 raise
 
 
+def _text_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _time_literal(time: datetime) -> str:
+    """The JDBC escape for a zoneless time in UTC."""
+    return f"{{ts '{time.astimezone(UTC) if time.tzinfo else time:%Y-%m-%d %H:%M:%S.%f}'}}"
+
+
 def _has_table(connection: JavaObject, schema: str, name: str) -> bool:
     catalog = connection.getMetaData()
     return catalog.getTables(None, _as_stored(catalog, schema), _as_stored(catalog, name), None).next()

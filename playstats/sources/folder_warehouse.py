@@ -1,29 +1,47 @@
-"""A warehouse of Parquet folders: `<root>/<layer>/<table>/v<version>/[<split>=../][load_id=../]`."""
+"""A warehouse of folders: `<root>/<layer>/<table>/version=<number>/[<split>=../][load_id=../]`.
+
+A load adds folders to a table's newest version. Any other change is written beside the old files, as a
+new version, and takes effect at once when that version's marker appears. The marker lists the folders
+of former versions that still count, so a change rewrites only what it touches.
+"""
 
 import re
+import time
 import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime, timedelta
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from playstats.functions.times import moment, within
 from playstats.locations import Location
-from playstats.operators.relational import join_null_safe
+from playstats.operators.relational import first_per_group, join_null_safe
 from playstats.schemas import ddl
 from playstats.scratch import materialized
-from playstats.sources.parquet import read_parquet
+from playstats.sources.base_warehouse import Contents, Warehouse
 from playstats.sources.tables import Table
 
-_FIRST_VERSION = "v000000"
+_FIRST_VERSION = "version=000000"
 _DECLARATION = "_SCHEMA"
-# Marks a version as complete. Until then readers use the one before.
 _READY = "_READY"
+_COMPACTED = "compacted-"
+# The name that Spark gives to the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-class FolderWarehouse:
-    """A `Warehouse` on any file system that Spark can write to."""
+class FolderWarehouse(Warehouse):
+    """A `Warehouse` on any file system that Spark can write to, in any of its file formats."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+    ):
         self._root = Location(spark, path)
+        self._format = file_format
+        self._options = options or {}
 
     def create_layer(self, layer: str) -> None:
         (self._root / layer).make_folder()
@@ -37,79 +55,215 @@ class FolderWarehouse:
             (self._home(table) / _DECLARATION).write_text(ddl(table.columns))
 
     def location(self, table: Table) -> Location:
-        """The folder of the table's newest complete version, which any Parquet reader can open."""
+        """The folder of the table's newest complete version."""
         home = self._home(table)
         ready = (name for name in self._versions(table) if (home / name / _READY).exists())
         return home / next(ready, _FIRST_VERSION)
 
+    def folders(self, table: Table) -> list[str]:
+        """The innermost folders that make up the table, from its own. A retention policy may remove all others."""
+        home, found = self._home(table), [self.location(table).name]
+        for column in _folder_columns(table):
+            children = (f"{folder}/{name}" for folder in found for name in (home / folder).names())
+            found = [child for child in children if f"/{column}=" in child]
+        return self._inherited(table) + found
+
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """A condition on the split column skips whole folders."""
-        return self._scan(table, where).select(*table.columns)
+        rows = self._scan(table)
+        if _keeps_revisions(table):
+            rows = first_per_group(rows, table.key, [F.desc("revision")])
+        return (rows if where is None else rows.where(where)).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
         """Each load has folders of its own, which a repeat writes anew. The rows are not shuffled."""
         if not table.appendable:
             raise ValueError(f"{table} is not appendable")
         self.create(table)
-        self._write_folders(table, _with_folders(table, rows, load_id or uuid.uuid4().hex))
+        placed = _with_folders(table, rows, load_id or uuid.uuid4().hex)
+        if _matching(self._inherited(table), ["load_id"], [[load_id]]):
+            self._swap(table, placed, _matching(self.folders(table), ["load_id"], [[load_id]]))
+        else:
+            self._add_folders(table, placed)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """The rows become a new version. Former versions are left for a retention policy to remove."""
-        self.create(table)
-        version = self._home(table) / f"v{int(self._versions(table)[0][1:]) + 1:06d}"
-        placed = table.clustered(_with_folders(table, rows, "rebuild"))
-        placed.write.partitionBy(*_folder_columns(table)).parquet(version.path)
-        (version / _READY).write_text("")
+        _mark_ready(self._stage_whole(table, rows))
 
     def replace_splits(self, table: Table, rows: DataFrame) -> None:
         if table.appendable or not table.split:
             raise ValueError(f"{table} must be split and not appendable")
+        version = self._stage(table, table.clustered(_with_folders(table, rows)))
+        written = set(version.names())
+        _mark_ready(version, [folder for folder in self.folders(table) if folder.split("/")[1] not in written])
+
+    def replace_windows(self, table: Table, rows: DataFrame, start: datetime, end: datetime) -> None:
+        """Only folders that hold such windows are rewritten."""
         self.create(table)
-        self._write_folders(table, table.clustered(_with_folders(table, rows)))
+        in_period = within(F.col("window_start"), start, end)
+        on_its_days = F.col(table.split.name).between(*(F.to_date(moment(bound)) for bound in (start, end)))
+        touched = self._holding(table, self._scan(table).where(on_its_days & in_period))
+        kept = self._scan(table, touched).where(~in_period).drop("version")
+        fresh = _with_folders(table, rows, f"backfill-{uuid.uuid4().hex}")
+        self._swap(table, table.clustered(kept.unionByName(fresh)), touched)
 
     def upsert(self, table: Table, rows: DataFrame, where: Column | None = None) -> None:
-        """Only folders that gain or change a row are rewritten. An updated row stays in its folder."""
-        if not (table.key and table.split):
-            raise ValueError(f"{table} needs a key and a split")
+        """In a split table, the folders in which a row changes are rewritten, and that row stays in its load.
+
+        In any other the rows are added as a revision, and readers take each key's newest until `compact` merges them.
+        """
+        if not table.key:
+            raise ValueError(f"{table} needs a key")
         self.create(table)
-        fresh, stored = _with_folders(table, rows, f"upsert-{uuid.uuid4().hex}"), self._scan(table, where)
-        if not any(name.startswith(table.split.name) for name in self.location(table).names()):
-            # Nothing to match yet. The union moves a stream's batch to a session that can split large folders.
-            self._write_folders(table, table.clustered(stored.unionByName(fresh)))
+        fresh = _with_folders(table, rows, f"upsert-{uuid.uuid4().hex}")
+        if _keeps_revisions(table):
+            self._add_folders(table, fresh.withColumn("revision", F.lit(len(self.folders(table)))))
+            return
+        if not self.folders(table):
+            self._swap(table, table.clustered(fresh), [])
             return
 
-        folders = list(_folder_columns(table))
-        homes = stored.select(*table.key, F.struct(*folders).alias("home"))
-        at_home = {name: F.coalesce(F.col("home")[name], name) for name in folders}
-        with materialized(join_null_safe(fresh, homes, table.key, "left").withColumns(at_home).drop("home")) as placed:
-            neighbours = self._scan(table, table.split.among(placed))
+        stored = self._scan(table).where(F.lit(True) if where is None else where)
+        homes = stored.select(*table.key, F.struct("version", *_folder_columns(table)).alias("home"))
+        with materialized(join_null_safe(fresh, homes, table.key, "left")) as placed:
+            touched = self._holding(table, placed.select("home.*"))
+            kept = join_null_safe(self._scan(table, touched), placed.select(*table.key), table.key, "left_anti")
             if table.appendable:
-                neighbours = neighbours.join(placed.select(*folders).distinct(), folders, "left_semi")
-            kept = join_null_safe(neighbours, placed.select(*table.key), table.key, "left_anti")
-            self._write_folders(table, table.clustered(kept.unionByName(placed)))
+                placed = placed.withColumn("load_id", F.coalesce("home.load_id", "load_id"))
+            self._swap(table, table.clustered(kept.drop("version").unionByName(placed.drop("home"))), touched)
+
+    def distribute(self, rows: DataFrame, conditions: Mapping[Table, Column]) -> None:
+        """Appendable tables without splits are written in one pass, and their folders then moved into place."""
+        if not all(table.appendable and not table.split for table in conditions):
+            super().distribute(rows, conditions)
+            return
+        target = F.coalesce(*(F.when(condition, str(table)) for table, condition in conditions.items()))
+        owners = defaultdict(list)
+        for table in conditions:
+            for column in table.columns.items():
+                owners[column].append(str(table))
+        values = (F.when(target.isin(own), rows[name]).cast(kind).alias(name) for (name, kind), own in owners.items())
+        placed = rows.select(*values, target.alias("target"), F.lit("rebuild").alias("load_id"))
+        draft = (self._root / "_distributed").draft()
+        self._writer(placed, ["target", "load_id"]).save(draft.path)
+        for table in conditions:
+            version, share = self._next_version(table), draft / f"target={table}"
+            share.make_folder()
+            share.move_to(version)
+            _mark_ready(version)
+
+    def replace_if_sound(self, contents: Contents, test: Callable[[Contents], None]) -> None:
+        """The test reads the new versions where they lie, before they are marked."""
+        versions = {table: self._stage_whole(table, rows) for table, rows in contents.items()}
+        test({table: self._scan(table, [version.name]).select(*table.columns) for table, version in versions.items()})
+        for version in versions.values():
+            _mark_ready(version)
+
+    def compact(self, table: Table, quiet: timedelta) -> None:
+        """The merged loads lose their ids, so they must not be repeated afterwards."""
+        if _keeps_revisions(table):
+            if len(self.folders(table)) > 1:
+                self.replace(table, self.read(table))
+            return
+        by_split, home, since = defaultdict(list), self._home(table), time.time() - quiet.total_seconds()
+        for folder in self.folders(table):
+            by_split[folder.split("/")[1] if table.split else None].append(folder)
+        closed = []
+        for folders in by_split.values():
+            is_scattered = len(folders) > 1 or table.appendable and f"/load_id={_COMPACTED}" not in folders[0]
+            if is_scattered and not any((home / folder).changed_since(since) for folder in folders):
+                closed += folders
+        if closed:
+            merged = _with_folders(table, self._scan(table, closed), f"{_COMPACTED}{uuid.uuid4().hex}")
+            self._swap(table, table.clustered(merged), closed)
+
+    def stream_into(self, table: Table, stream: DataFrame) -> DataStreamWriter:
+        """A writer for a table that nothing else writes. Spark logs its files, so each row counts exactly once."""
+        self.create(table)
+        writer = _with_folders(table, stream).writeStream.format(self._format).options(**self._options)
+        return writer.partitionBy(*_folder_columns(table)).option("path", self.location(table).path)
+
+    def stream_from(self, table: Table) -> DataFrame:
+        """The rows that `stream_into` writes, as a stream that takes whole batches of that writer."""
+        self.create(table)
+        reader = self._root.spark.readStream.format(self._format).options(**self._options)
+        stream = reader.schema(ddl(table.columns | _folder_columns(table))).load(self.location(table).path)
+        return stream.select(*table.columns)
 
     def _home(self, table: Table) -> Location:
         return self._root / table.layer / table.name
 
     def _versions(self, table: Table) -> list[str]:
         """The table's version folders, newest first, complete or not."""
-        return [name for name in reversed(self._home(table).names()) if re.fullmatch(r"v\d{6}", name)]
+        return [name for name in reversed(self._home(table).names()) if re.fullmatch(r"version=\d{6}", name)]
+
+    def _next_version(self, table: Table) -> Location:
+        self.create(table)
+        return self._home(table) / f"version={int(self._versions(table)[0][-6:]) + 1:06d}"
+
+    def _inherited(self, table: Table) -> list[str]:
+        marker = self.location(table) / _READY
+        return marker.read_text().splitlines() if marker.exists() else []
+
+    def _scan(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some folders, by default of the whole table, with the columns that name those folders."""
+        home, columns = self._home(table), table.columns | {"version": "string"} | _folder_columns(table)
+        if folders is None:
+            folders = [self.location(table).name, *self._inherited(table)]
+        reader = home.spark.read.format(self._format).options(**self._options, basePath=home.path)
+        return reader.schema(ddl(columns)).load([(home / folder).path for folder in folders])
+
+    def _holding(self, table: Table, scanned: DataFrame) -> list[str]:
+        """The folders that these rows of a scan come from."""
+        columns = ["version", *_folder_columns(table)]
+        return _matching(self.folders(table), columns, scanned.select(*columns).distinct().collect())
+
+    def _writer(self, placed: DataFrame, folder_columns: Iterable[str]) -> DataFrameWriter:
+        return placed.write.format(self._format).options(**self._options).partitionBy(*folder_columns)
+
+    def _add_folders(self, table: Table, placed: DataFrame) -> None:
+        """Spark stages the files and moves their folders into place only after every task has succeeded."""
+        writer = self._writer(placed, _folder_columns(table)).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.location(table).path)
+
+    def _stage(self, table: Table, placed: DataFrame) -> Location:
+        """Write a version that readers do not see yet."""
+        version = self._next_version(table)
+        self._writer(placed, _folder_columns(table)).save(version.path)
+        return version
+
+    def _stage_whole(self, table: Table, rows: DataFrame) -> Location:
+        return self._stage(table, table.clustered(_with_folders(table, rows, "rebuild")))
+
+    def _swap(self, table: Table, placed: DataFrame, superseded: Sequence[str]) -> None:
+        _mark_ready(self._stage(table, placed), sorted(set(self.folders(table)).difference(superseded)))
+
+
+def _mark_ready(version: Location, inherited: Sequence[str] = ()) -> None:
+    draft = (version / _READY).draft()
+    draft.write_text("\n".join(inherited))
+    draft.move_to(version / _READY)
+
+
+def _matching(folders: Sequence[str], columns: Sequence[str], rows: Iterable[Sequence]) -> list[str]:
+    """The folders whose names give `columns` the values of one of `rows`."""
+    wanted = {tuple(_NULL_FOLDER if value is None else str(value) for value in row) for row in rows}
+    named = ((folder, dict(part.split("=", 1) for part in folder.split("/"))) for folder in folders)
+    return [folder for folder, values in named if tuple(unquote(values[column]) for column in columns) in wanted]
 
-    def _scan(self, table: Table, where: Column | None) -> DataFrame:
-        rows = read_parquet(self.location(table), {**table.columns, **_folder_columns(table)})
-        return rows if where is None else rows.where(where)
 
-    def _write_folders(self, table: Table, placed: DataFrame) -> None:
-        """Spark stages the files and swaps them into their folders only after every task has succeeded."""
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*_folder_columns(table)).parquet(self.location(table).path)
+def _keeps_revisions(table: Table) -> bool:
+    return bool(table.key) and not table.split
 
 
 def _folder_columns(table: Table) -> dict[str, str]:
+    if _keeps_revisions(table):
+        return {"revision": "int"}
     columns = {table.split.name: table.split.kind} if table.split else {}
     return columns | ({"load_id": "string"} if table.appendable else {})
 
 
 def _with_folders(table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-    rows = table.with_split(table.conform(rows))
-    return rows.withColumn("load_id", F.lit(load_id)) if table.appendable else rows
+    values = {"load_id": F.lit(load_id), "revision": F.lit(0)}
+    return table.with_split(table.conform(rows)).withColumns(
+        {name: value for name, value in values.items() if name in _folder_columns(table)}
+    )

@@ -1,12 +1,25 @@
 """The tables that the library keeps, layer by layer."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.times import utc_now
-from playstats.schemas import EVENT_FIELDS, LISTEN, MESSAGE, RAW_EVENT, TRACK, TRACK_DETAILS, Columns, columns
+from playstats.schemas import (
+    ADDED_FIELDS,
+    EVENT_FIELDS,
+    LISTEN,
+    MESSAGE,
+    PLAY_EVENT,
+    RAW_EVENT,
+    TRACK,
+    TRACK_DETAILS,
+    AddedField,
+    Columns,
+    columns,
+)
 
 LAYERS = ("raw", "streaming", "staging", "marts")
 
@@ -21,7 +34,10 @@ class Split:
 
     def among(self, rows: DataFrame) -> Column:
         """A condition for the splits named in `rows`, one value per folder, spelled out so that it prunes."""
-        return F.col(self.name).isin([row[0] for row in rows.select(self.name).distinct().collect()])
+        values = [row[0] for row in rows.select(self.name).distinct().collect()]
+        split = F.col(self.name)
+        named = split.isNotNull() & split.isin([value for value in values if value is not None])
+        return named | split.isNull() if None in values else named
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,6 +68,14 @@ class Table:
         """The rows with the column that names their folder, if the table is split."""
         return rows.withColumn(self.split.name, F.expr(self.split.expression)) if self.split else rows
 
+    def filtered(self, rows: DataFrame, where: Column | None) -> DataFrame:
+        """The rows that meet a condition, if there is one. It may use the split column."""
+        return rows if where is None else self.with_split(rows).where(where).select(*self.columns)
+
+    def widened(self, added: Sequence[AddedField]) -> "Table":
+        """The same table with more columns. In a folder, rows that were stored without them read null there."""
+        return replace(self, columns=self.columns | {field.name: field.kind for field in added})
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together for few files; a large folder still gets many tasks."""
         return self.with_split(rows).hint("rebalance", self.split.name) if self.split else rows
@@ -75,6 +99,9 @@ def _window_table(name: str, keys: str, measures: str) -> Table:
 # Layer raw: payloads as they arrived.
 RAW_PLAY_EVENTS = Table("raw", "play_events", RAW_EVENT | columns("raw_text string"), _BY_LOAD_DAY, appendable=True)
 COMPACT_PLAY_EVENTS = Table("raw", "compact_play_events", RAW_EVENT, _BY_LOAD_DAY)
+PARSED_PLAY_EVENTS = replace(
+    RAW_PLAY_EVENTS, name="parsed_play_events", columns=RAW_PLAY_EVENTS.columns | columns("raw_data variant")
+)
 
 # Layer streaming: what the live queries write.
 AGG_ARTIST_PLAYS = _window_table(
@@ -131,13 +158,18 @@ LISTENER_TOTALS = Table(
         """user_id string, play_count bigint, skip_count bigint, listened_ms bigint,
         last_play_at timestamp_ntz, last_track_id string"""
     ),
-    Split("bucket", "int", "pmod(hash(user_id), 16)"),
     key=("user_id",),
 )
 
 # Layer staging: typed and cleaned events, and what was set aside on the way.
-VALID_EVENTS = Table("staging", "valid_events", _POSITION | EVENT_FIELDS)
-REJECTED_MESSAGES = Table("staging", "rejected_messages", MESSAGE | columns("reject_reason string"))
+TYPED_EVENTS = Table("staging", "typed_events", _POSITION | _PLAY | _LOADED_AT, _BY_LOG_DAY)
+VALID_EVENTS = Table("staging", "valid_events", _POSITION | EVENT_FIELDS, appendable=True)
+# The same table under the extended event contract, which is how queries by name see it.
+EXTENDED_EVENTS = VALID_EVENTS.widened(ADDED_FIELDS)
+REJECTED_MESSAGES = Table("staging", "rejected_messages", MESSAGE | columns("reject_reason string"), appendable=True)
+RECENT_EVENT_IDS = Table(
+    "staging", "recent_event_ids", columns("after_batch string, event_id string, seen_us bigint"), appendable=True
+)
 UNIQUE_EVENTS = Table("staging", "unique_events", _POSITION | _PLAY, _BY_LOG_DAY, appendable=True)
 SET_ASIDE_MESSAGES = Table(
     "staging", "set_aside_messages", MESSAGE | columns("reason string"), _BY_LOG_DAY, appendable=True
@@ -156,8 +188,13 @@ STAGED_PLAYS = Table(
     key=("event_id",),
 )
 UNIDENTIFIED_PAYLOADS = Table(
-    "staging", "unidentified_payloads", columns("payload string, arrived_at timestamp_ntz"), appendable=True
+    "staging",
+    "unidentified_payloads",
+    columns("payload string, arrived_at timestamp_ntz"),
+    Split("arrival_date", "date", "to_date(arrived_at)"),
+    appendable=True,
 )
+SET_ASIDE_PLAYS = Table("staging", "set_aside_plays", PLAY_EVENT | columns("reason string"))
 DISTINCT_PLAYS = Table(
     "staging",
     "distinct_plays",
@@ -195,6 +232,16 @@ DAILY_ARTISTS = Table(
 TRACK_HISTORY = Table(
     "marts", "track_history", columns("track_id string, valid_from string, valid_to string") | TRACK_DETAILS
 )
+PLAY_FACTS = Table(
+    "marts",
+    "play_facts",
+    columns(
+        """event_id string, play_date date, event_time timestamp_ntz, user_id string, track_id string,
+        played_ms int, skipped boolean, device string, country string, valid_from string"""
+    )
+    | TRACK_DETAILS,
+    _BY_PLAY_DAY,
+)
 LISTENER_PROFILES = Table(
     "marts",
     "listener_profiles",

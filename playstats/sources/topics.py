@@ -1,5 +1,6 @@
 """The message log, on a Kafka broker or in a folder of Parquet files."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 from playstats.functions.times import utc_now
 from playstats.locations import Location
 from playstats.schemas import MESSAGE
-from playstats.sources.parquet import on_all_cores, read_parquet, stream_parquet
+from playstats.sources.parquet import read_parquet, stream_parquet
+
+logger = logging.getLogger(__name__)
 
 BROKER_SCHEME = "kafka://"
 
+_TASK_MESSAGES = 250_000
+
 # Producer settings: durable, compressed, briefly batched, and kept in order across retries.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -30,18 +35,22 @@ PRODUCER_OPTIONS = {
 class Intake:
     """Where a stream without a saved position starts, and how much one batch may hold.
 
-    A broker caps a batch by messages. A folder is read in whole files and caps it by files.
+    A broker caps a batch by messages. A folder is read in whole files and caps it by files; to
+    cut those too, see `arrivals.drain_backlog`. What exceeds a cap waits for the next batch.
     """
 
     start: str = "latest"
     max_messages: int | None = 1000
-    max_files: int | None = None
+    max_files: int | None = 64
 
     def __post_init__(self):
         if self.start not in ("earliest", "latest"):
             raise ValueError(f"start must be 'earliest' or 'latest', not {self.start!r}")
 
 
+UNCAPPED = Intake("earliest", max_messages=None, max_files=None)
+
+
 class Topics(Protocol):
     """A log of keyed messages in topics, read as rows of `schemas.MESSAGE`."""
 
@@ -53,10 +62,11 @@ class Topics(Protocol):
     def stream(self, topic: str, intake: Intake, checkpoint: str) -> DataFrame:
         """The topic as a stream, for the query that keeps its position in `checkpoint`."""
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Add rows of `topic`, `msg_key`, `msg_value` and `sequence`, a number that orders a key's messages.
 
-        All messages of a key go to one partition of their topic.
+        All messages of a key go to one partition of their topic. A folder takes a named `batch` only
+        once, however often it is published. A broker takes it again, under new offsets.
         """
 
 
@@ -79,20 +89,19 @@ class BrokerTopics:
         self._connection = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self, *topics: str) -> DataFrame:
-        options = self.read_options(",".join(topics), Intake("earliest", max_messages=None))
+        options = self.read_options(",".join(topics), UNCAPPED)
         return from_records(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self, topic: str, intake: Intake, checkpoint: str) -> DataFrame:
         """The connector itself saves its start in the query's checkpoint."""
         return from_records(self.spark.readStream.format("kafka").options(**self.read_options(topic, intake)).load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         to_records(messages).write.format("kafka").options(**self.write_options()).mode("append").save()
 
     def read_options(self, topic: str, intake: Intake) -> dict[str, str]:
-        """Without `minPartitions`, a topic of three partitions would be decoded by three cores."""
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        options = {"subscribe": topic, "startingOffsets": intake.start, "minPartitions": cores}
+        """Tasks are sized by messages, so a large batch uses many cores and a small one writes few files."""
+        options = {"subscribe": topic, "startingOffsets": intake.start, "maxRecordsPerPartition": str(_TASK_MESSAGES)}
         if intake.max_messages:
             options["maxOffsetsPerTrigger"] = str(intake.max_messages)
         return options | self._connection
@@ -132,12 +141,14 @@ class FolderTopics:
         self._partitions = partitions
 
     def read(self, *topics: str) -> DataFrame:
-        return on_all_cores(read_parquet(self.folder, MESSAGE).where(F.col("topic").isin(*topics)), self.folder)
+        return read_parquet(self.folder, MESSAGE).where(F.col("topic").isin(*topics))
 
     def stream(self, topic: str, intake: Intake, checkpoint: str) -> DataFrame:
         """A start at the newest message passes over the files that exist at that moment."""
         if not self.folder.exists():
             raise FileNotFoundError(f"No topic folder at {self.folder.path}")
+        if intake.max_messages:
+            logger.warning("A folder is read in whole files, so only max_files (%s) caps a batch", intake.max_files)
         messages = stream_parquet(self.folder, MESSAGE, intake.max_files)
         position = Location(self.spark, checkpoint)
         newest = position / "newest_at_start"
@@ -145,7 +156,7 @@ class FolderTopics:
             self._note_newest_files(newest)
         if newest.exists():
             messages = _arrived_after(messages, self.spark.read.parquet(newest.path))
-        return on_all_cores(messages.where(F.col("topic") == topic).select(*MESSAGE), self.folder)
+        return messages.where(F.col("topic") == topic).select(*MESSAGE)
 
     def _note_newest_files(self, target: Location) -> None:
         """Save the most recently written files, which are the folder's end, without opening them."""
@@ -159,18 +170,34 @@ class FolderTopics:
         files.where(F.col("file_modification_time") == latest).write.parquet(draft.path)
         draft.move_to(target)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """`sequence` serves as the offset, so offsets order a partition without being dense or needing a shuffle."""
         positions = {
             "partition_id": F.pmod(F.hash("msg_key"), F.lit(self._partitions)),
             "msg_offset": F.col("sequence"),
             "logged_at": utc_now(),
         }
-        self.append(messages.withColumns(positions).sortWithinPartitions("topic", "partition_id", "msg_offset"))
+        self.append(messages.withColumns(positions).sortWithinPartitions("topic", "partition_id", "msg_offset"), batch)
+
+    def append(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Add messages that already have a partition, an offset and a log time.
 
-    def append(self, messages: DataFrame) -> None:
-        """Add messages that already have a partition, an offset and a log time."""
-        messages.select(*MESSAGE).write.mode("append").partitionBy("topic").parquet(self.folder.path)
+        A named `batch` is first written out of sight, and its files then moved in. A retry moves only those
+        that are left, so neither the log nor a stream that follows it gets a message twice.
+        """
+        writer = messages.select(*MESSAGE).write.partitionBy("topic")
+        if batch is None:
+            writer.mode("append").parquet(self.folder.path)
+            return
+        staged = self.folder / "_batches" / batch
+        if not staged.exists():
+            draft = staged.draft()
+            writer.parquet(draft.path)
+            draft.move_to(staged)
+        for topic in (name for name in staged.names() if name.startswith("topic=")):
+            (self.folder / topic).make_folder()
+            for name in (staged / topic).names():
+                (staged / topic / name).move_to(self.folder / topic / name)
 
 
 def _arrived_after(messages: DataFrame, newest: DataFrame) -> DataFrame:

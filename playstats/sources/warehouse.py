@@ -1,53 +1,36 @@
-"""What jobs can ask of a warehouse, whether that is a folder of Parquet tables or a SQL database."""
+"""Opening a warehouse by its address, setting it up and querying it."""
 
-from typing import Protocol
+import re
+from urllib.parse import parse_qsl
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.session import prepare
+from playstats.sources.base_warehouse import Warehouse
+from playstats.sources.connector_warehouse import ConnectorWarehouse
 from playstats.sources.database_warehouse import DatabaseWarehouse
 from playstats.sources.folder_warehouse import FolderWarehouse
-from playstats.sources.tables import ALL_TABLES, CORE_TABLES, LAYERS, Table
+from playstats.sources.tables import ALL_TABLES, CORE_TABLES, LAYERS
 
-
-class Warehouse(Protocol):
-    """Named tables in layers. Each table takes one writer at a time.
-
-    Every write creates its table if need be, accepts rows that are computed from the table itself,
-    and leaves the table as it was if computing them fails.
-    """
-
-    def create_layer(self, layer: str) -> None:
-        """Create the layer unless it exists."""
-
-    def exists(self, table: Table) -> bool:
-        """Whether the table has been created."""
-
-    def create(self, table: Table) -> None:
-        """Create the table, empty, unless it exists."""
-
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The table's rows. `where` may also use the table's split column."""
-
-    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add rows to an appendable table. Repeating a load under the same `load_id` adds none."""
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Swap the whole table for `rows`."""
-
-    def replace_splits(self, table: Table, rows: DataFrame) -> None:
-        """Swap the splits, such as days, that `rows` fall in, and leave all others untouched."""
-
-    def upsert(self, table: Table, rows: DataFrame, where: Column | None = None) -> None:
-        """Insert or update rows, which must be unique by the table's key. Null keys match.
-
-        `where` promises that all stored rows to be updated meet it, which narrows the search.
-        """
+_CONNECTOR_SCHEME = "connector:"
+_TEXT_OR_QUALIFIED_NAME = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--.*|\w+(?:\.\w+)?""")
 
 
 def open_warehouse(spark: SparkSession, address: str) -> Warehouse:
-    """The database at a `jdbc:` URL, or the folder that any other address names."""
-    return DatabaseWarehouse(spark, address) if address.startswith("jdbc:") else FolderWarehouse(spark, address)
+    """The warehouse that an address names.
+
+    - `jdbc:...` is a SQL database.
+    - `connector:<format>?<options>` is any Spark data source.
+    - Anything else is a folder of Parquet files, or of others, as in `<folder>?format=orc&compression=zlib`.
+    """
+    if address.startswith("jdbc:"):
+        return DatabaseWarehouse(spark, address)
+    place, _, settings = address.partition("?")
+    options = dict(parse_qsl(settings))
+    if place.startswith(_CONNECTOR_SCHEME):
+        return ConnectorWarehouse(spark, place.removeprefix(_CONNECTOR_SCHEME), options)
+    return FolderWarehouse(spark, place, options.pop("format", "parquet"), options)
 
 
 def set_up(warehouse: Warehouse) -> None:
@@ -58,13 +41,29 @@ def set_up(warehouse: Warehouse) -> None:
         warehouse.create(table)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make each existing table a temporary view under its name, for Spark SQL.
+class WarehouseReader:
+    """Spark SQL over a warehouse, for any session that knows its address. Opening it prepares the session."""
 
-    `raw_data` is a variant there, so that `raw_data:client.network::string` reaches into a payload.
-    """
-    for table in filter(warehouse.exists, ALL_TABLES):
-        rows = warehouse.read(table)
-        if "raw_data" in table.columns:
-            rows = rows.withColumn("raw_data", F.try_parse_json("raw_data"))
-        rows.createOrReplaceTempView(table.name)
+    def __init__(self, spark: SparkSession, address: str):
+        self._spark = prepare(spark)
+        self._warehouse = open_warehouse(spark, address)
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a query on the tables as they are now. They go by `<layer>.<table>`, or by their name alone.
+
+        They are bound as temporary views, so no metastore is needed or changed. `raw_data` is a variant
+        there, so that `raw_data:client.network::string` reaches into a payload.
+        """
+        known = {name: table for table in ALL_TABLES for name in (table.name, str(table))}
+
+        def bind(word: re.Match) -> str:
+            table = known.get(word[0].lower())
+            if not (table and self._warehouse.exists(table)):
+                return word[0]
+            rows = self._warehouse.read(table)
+            if table.columns.get("raw_data") == "string":
+                rows = rows.withColumn("raw_data", F.try_parse_json("raw_data"))
+            rows.createOrReplaceTempView(table.name)
+            return table.name
+
+        return self._spark.sql(_TEXT_OR_QUALIFIED_NAME.sub(bind, query))

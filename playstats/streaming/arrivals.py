@@ -1,33 +1,105 @@
-"""Feeding an archived log to a stream in the order in which it arrived."""
+"""Feeding an archived log to a stream in deliveries, where the file source alone would take whole files."""
 
+import logging
+import uuid
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.functions.numbers import quotient
 from playstats.functions.times import slot_number
 from playstats.locations import Location
-from playstats.sources.topics import FolderTopics
+from playstats.operators.ordered import with_row_number
+from playstats.operators.relational import join_null_safe, shuffle_partitions
+from playstats.schemas import MESSAGE, PLAY_TOPIC
+from playstats.scratch import materialize
+from playstats.sources import tables
+from playstats.sources.topics import UNCAPPED, FolderTopics, Intake
+from playstats.streaming import queries
+from playstats.streaming.job import StreamJob
+from playstats.streaming.supervision import Starter, log_progress, run, running
 
+logger = logging.getLogger(__name__)
+
+_POSITION = ["partition_id", "msg_offset"]
+
+
+def by_log_time(messages: DataFrame, period: timedelta) -> DataFrame:
+    """Add `delivery`: one for each period of log time. That reproduces what a live query kept and dropped."""
+    return messages.withColumn("delivery", slot_number(F.col("logged_at"), period))
 
-class Arrivals:
-    """Releases archived messages into `topics`, one period of log time after another.
 
-    Watermarks depend on what arrived together, so this reproduces what a live query kept and
-    dropped. The archive is read once, and each period stays as many files as it needs.
+def by_count(messages: DataFrame, size: int) -> DataFrame:
+    """Add `delivery`: one for every `size` messages.
+
+    As on a broker, each takes the next messages of all partitions, in proportion to their backlogs.
     """
+    offset = F.col("msg_offset").cast("double")
+    ranges = messages.groupBy("partition_id").agg(F.min(offset).alias("first"), F.max(offset).alias("last"))
+    progress = F.zeroifnull((offset - F.col("first")) / (F.col("last") - F.col("first") + 1)).alias("progress")
+    placed = join_null_safe(messages, materialize(ranges), ["partition_id"], "inner")
+    block = F.floor(F.col("place.progress") * 4 * shuffle_partitions(messages))
+    numbered = with_row_number(placed.withColumn("place", F.struct(progress, *_POSITION)), "place", block, "number")
+    return numbered.withColumn("delivery", quotient(F.col("number") - 1, size))
+
+
+class Arrivals:
+    """Holds messages back and releases them into `topics`, each delivery at once and in as many files as it needs."""
 
-    def __init__(self, messages: DataFrame, period: timedelta, path: str):
-        folder = Location(messages.sparkSession, path)
-        self._held = folder / "held"
-        periods = messages.withColumn("period", slot_number(F.col("logged_at"), period))
-        periods.hint("rebalance", "period").write.partitionBy("period").parquet(self._held.path)
-        names = [name for name in self._held.names() if name.startswith("period=")]
-        self._waiting = iter(sorted(names, key=lambda name: int(name.removeprefix("period="))))
-        self.topics = FolderTopics(messages.sparkSession, (folder / "released").path)
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Location(spark, path)
+        self._held: list[Location] = []
+        self.topics = FolderTopics(spark, (self._folder / "released").path)
         self.topics.folder.make_folder()
 
-    def release_next(self) -> None:
-        """Make the next period that has messages visible, if one is left."""
-        if name := next(self._waiting, None):
-            (self._held / name).move_to(self.topics.folder / name)
+    def hold(self, messages: DataFrame) -> None:
+        """Queue messages by their column `delivery`, in ascending order."""
+        folder = self._folder / f"held-{uuid.uuid4().hex}"
+        deliveries = messages.select(*MESSAGE, "delivery").hint("rebalance", "delivery")
+        deliveries.write.partitionBy("delivery").parquet(folder.path)
+        names = [name for name in folder.names() if name.startswith("delivery=")]
+        self._held += [folder / name for name in sorted(names, key=lambda name: int(name.removeprefix("delivery=")))]
+
+    def release_next(self) -> bool:
+        """Make the next delivery visible, and tell whether one was left."""
+        if not self._held:
+            return False
+        self._held.pop(0).move_to(self.topics.folder / f"delivery={len(self.topics.folder.names())}")
+        return True
+
+    def feed(self, job: StreamJob, starter: Starter) -> None:
+        """Run a query over the held deliveries. It deals with each in full, closing windows too, before the next."""
+        self.release_next()
+        settings = replace(job.settings, intake=UNCAPPED, interval=timedelta(0))
+        with running(replace(job, topics=self.topics, settings=settings), [starter]) as [query]:
+            logged, delivered = -1, True
+            while delivered:
+                query.processAllAvailable()
+                logged, delivered = log_progress(query, logged), self.release_next()
+
+
+def drain_backlog(job: StreamJob, max_messages: int, path: str) -> None:
+    """Bring the job's typed table up to date with the whole play topic, in batches of at most `max_messages`.
+
+    A broker cuts the batches itself. A folder's messages are cut into deliveries under `path`; a later
+    run with the same path finishes an interrupted delivery and goes on with what the table lacks.
+    """
+    backlog = replace(job.settings, interval=None, intake=Intake("earliest", max_messages))
+    if not isinstance(job.topics, FolderTopics):
+        run(replace(job, settings=backlog), [queries.typed_events])
+        return
+
+    arrivals = Arrivals(job.topics.spark, path)
+    delivered = replace(job, topics=arrivals.topics, settings=replace(backlog, intake=UNCAPPED))
+    job.typed.create(tables.TYPED_EVENTS)
+    if arrivals.topics.folder.names():
+        run(delivered, [queries.typed_events])
+    missing = join_null_safe(job.topics.read(PLAY_TOPIC), job.typed.read(tables.TYPED_EVENTS), _POSITION, "left_anti")
+    waiting = missing.count()
+    arrivals.hold(by_count(missing, max_messages))
+    while arrivals.release_next():
+        run(delivered, [queries.typed_events])
+        waiting = max(waiting - max_messages, 0)
+        logger.info("%s: %d messages are still waiting", tables.TYPED_EVENTS, waiting)

@@ -1,6 +1,8 @@
 """What all streaming queries share: source, trigger, checkpoints, state and repeat-safe sinks."""
 
+import itertools
 import logging
+import math
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -9,7 +11,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,13 +20,15 @@ from playstats.operators.payloads import decode_plays
 from playstats.operators.rollups import ALLOWED_LATENESS, WINDOW
 from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC
 from playstats.scratch import cached
-from playstats.session import default_settings
-from playstats.sources.tables import Table
-from playstats.sources.topics import Intake, Topics
-from playstats.sources.warehouse import Warehouse
+from playstats.session import is_local, temporary_settings
+from playstats.sources.base_warehouse import Warehouse
+from playstats.sources.folder_warehouse import FolderWarehouse
+from playstats.sources.tables import TYPED_EVENTS, Table
+from playstats.sources.topics import UNCAPPED, Intake, Topics
 
 logger = logging.getLogger(__name__)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     # Exact listener counts keep a row per listener, which may not fit on the heap.
@@ -35,6 +39,9 @@ _ROCKSDB = {
     # A join then commits one store per partition rather than four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# Spark's first watermark is 1970. Streams run on a clock that is ahead by more than that, so no time starts out late.
+_LEAST_CLOCK_LEAD = timedelta(days=366 * 1970)
+_ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,8 @@ class StreamSettings:
     """How a query reads and when it runs. Without an `interval` it clears its backlog and stops.
 
     A write that fails is tried again after each of the `retry_pauses`, and only then ends the query.
+    `state_partitions` is the width of a query's state, which its checkpoint keeps for good. After every
+    `compact_every` batches, a query compacts the days of its table that have been `quiet` for so long.
     """
 
     intake: Intake = Intake()
@@ -49,30 +58,40 @@ class StreamSettings:
     window: timedelta = WINDOW
     lateness: timedelta = ALLOWED_LATENESS
     retry_pauses: tuple[timedelta, ...] = (timedelta(seconds=2), timedelta(seconds=30))
+    state_partitions: int | None = None
+    compact_every: int = 120
+    quiet: timedelta = timedelta(hours=1)
 
 
 LIVE = StreamSettings()
-# Everything from the beginning as one batch. Spark's first watermark is 1970, so no later event is late.
-BACKLOG = StreamSettings(Intake("earliest", max_messages=None), interval=None)
+# Everything from the beginning as one batch, in which no event is late.
+BACKLOG = StreamSettings(UNCAPPED, interval=None)
 
 
-def state_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for stateful queries. A checkpoint keeps the ones it was first started with."""
+def state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """Settings for stateful queries, where the session has none. A checkpoint keeps those it first started with."""
     # Shuffle partial sessions, not plays, so that a busy account does not flood one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if spark.conf.get(_STATE_STORE, None) in (None, _ROCKSDB[_STATE_STORE]):
-        settings |= _ROCKSDB
-    # Every batch commits each state partition, so one per core is enough, unless the cluster can still grow.
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
+        defaults |= _ROCKSDB
+    # Every batch commits each state partition. Only on a single machine is one per core sure to stay enough.
+    if is_local(spark):
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return settings | ({_PARTITIONS: str(partitions)} if partitions else {})
+
+
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for a batch of the running query. Batch numbers start again with a new checkpoint, but names do not."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """Connects queries to topics and a warehouse. Each query is known by the table it writes.
 
-    `after_batch`, if given, is called whenever a batch has been written.
+    `after_batch`, if given, is called whenever a batch has been written. With `typed`, queries take
+    their plays from that warehouse's table of typed events, so that the topic is decoded only once.
     """
 
     topics: Topics
@@ -80,6 +99,7 @@ class StreamJob:
     checkpoints: str
     settings: StreamSettings = LIVE
     after_batch: Callable[[], None] | None = None
+    typed: FolderWarehouse | None = None
 
     def messages(self, table: Table, topic: str = PLAY_TOPIC) -> DataFrame:
         """A topic's messages, from where the query for `table` left off."""
@@ -87,32 +107,45 @@ class StreamJob:
 
     def plays(self, table: Table, topic: str = PLAY_TOPIC, fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
         """Those messages, decoded and with their event time."""
+        if self.typed and topic == PLAY_TOPIC:
+            return self.typed.stream_from(TYPED_EVENTS)
         return decode_plays(self.messages(table, topic), fields=fields)
 
     def watermarked(self, rows: DataFrame, clock: str = "event_time") -> DataFrame:
-        """Let state go once the column `clock` has moved past it by the allowed lateness."""
-        instants = rows.withColumn(clock, F.col(clock).cast("timestamp_ltz"))
+        """Let state go once the column `clock` has moved past it by the allowed lateness.
+
+        The column is put ahead by a whole number of windows, which `in_true_time` undoes.
+        """
+        instants = rows.withColumn(clock, (F.col(clock) + self._clock_lead()).cast("timestamp_ltz"))
         return instants.withWatermark(clock, interval_text(self.settings.lateness))
 
+    def in_true_time(self, rows: DataFrame) -> DataFrame:
+        """Rows all of whose times come from a `watermarked` clock, with those times put back."""
+        times = (name for name, kind in rows.dtypes if kind.startswith("timestamp"))
+        return rows.withColumns({name: F.col(name).cast("timestamp_ntz") - self._clock_lead() for name in times})
+
+    def _clock_lead(self) -> Column:
+        return F.lit(math.ceil(_LEAST_CLOCK_LEAD / self.settings.window) * self.settings.window)
+
     def append(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Append each batch to the table as it is computed. A retried batch replaces its own rows."""
-        return self._write_batches(stream.writeStream, table, partial(self._append_batch, table))
+        return self.write_batches(stream.writeStream, table, partial(self.append_batch, table))
 
     def append_closed(
         self, stream: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda batch: batch
     ) -> StreamingQuery:
-        """Like `append`, for windows or sessions as they close, after passing each batch through `finish`.
+        """Like `append`, for `watermarked` windows or sessions as they close, each batch passed through `finish`.
 
         Most batches close nothing, so each is counted first and written only if it has rows.
         """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            with cached(finish(batch)) as rows:
+            with cached(self.in_true_time(finish(batch))) as rows:
                 if count := rows.count():
-                    self._append_batch(table, rows, batch_id)
+                    self.append_batch(table, rows.coalesce(math.ceil(count / _ROWS_PER_FILE)), batch_id)
                     logger.info("%s: batch %d wrote %d rows", table, batch_id, count)
 
-        return self._write_batches(stream.writeStream, table, write_batch)
+        return self.write_batches(stream.writeStream, table, write_batch)
 
     def upsert(self, stream: DataFrame, table: Table) -> StreamingQuery:
         """Upsert the aggregates that each batch changes. They are totals, so a retry is harmless."""
@@ -120,23 +153,26 @@ class StreamJob:
         def write_batch(batch: DataFrame, _: int) -> None:
             self._with_retries(partial(self.warehouse.upsert, table, batch), table)
 
-        return self._write_batches(stream.writeStream.outputMode("update"), table, write_batch)
+        return self.write_batches(stream.writeStream.outputMode("update"), table, write_batch)
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a writer with the job's trigger and a checkpoint of its own."""
         interval = self.settings.interval
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
         spark = self.topics.spark
-        with default_settings(spark, state_settings(spark)):
+        with temporary_settings(spark, state_settings(spark, self.settings.state_partitions)):
             return writer.trigger(**trigger).start(queryName=name, checkpointLocation=self._checkpoint(name))
 
-    def _checkpoint(self, name: str) -> str:
-        return f"{self.checkpoints}/{name}"
-
-    def _write_batches(
+    def write_batches(
         self, writer: DataStreamWriter, table: Table, write_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
+        """Start the query for `table`, with a function that writes each batch and can safely do so twice."""
+        batches_begun = itertools.count()
+
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            # Only the first batch after a start can be a retry, whose former attempt must keep its load id.
+            if (begun := next(batches_begun)) and begun % self.settings.compact_every == 0:
+                self._with_retries(partial(self.warehouse.compact, table, self.settings.quiet), table)
             write_batch(batch, batch_id)
             if self.after_batch:
                 self.after_batch()
@@ -144,10 +180,12 @@ class StreamJob:
         self.warehouse.create(table)
         return self.start(writer.foreachBatch(on_batch), str(table))
 
-    def _append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with a new checkpoint, but the query id does not repeat.
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self._with_retries(partial(self.warehouse.append, table, rows, f"{query_id}-{batch_id}"), table)
+    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Append rows of the running query in place of any that it has appended under the same number."""
+        self._with_retries(partial(self.warehouse.append, table, rows, batch_name(rows, batch_id)), table)
+
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.checkpoints}/{name}"
 
     def _with_retries(self, write: Callable[[], None], table: Table) -> None:
         for pause in self.settings.retry_pauses:

@@ -7,25 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playstats.functions.times import epoch_micros, interval_text, parse_event_time, slot_number
+from playstats.functions.text import utf8_text
+from playstats.functions.times import epoch_micros, in_micros, interval_text, parse_event_time, slot_number, utc_now
 from playstats.operators import listeners, raw, rollups
 from playstats.operators.events import skipped_only
-from playstats.operators.payloads import decode_events, encode_events
+from playstats.operators.facts import unplaceable_reason
+from playstats.operators.payloads import decode_events, decode_plays, encode_events
 from playstats.operators.publishing import enrich_listens, events_from_listens, route_events
+from playstats.operators.relational import first_per_group
 from playstats.operators.sessions import SESSION_GAP
 from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC, SKIP_TOPIC
+from playstats.scratch import materialized
 from playstats.sources import tables
-from playstats.sources.topics import BROKER_SCHEME, open_topics
-from playstats.streaming.job import StreamJob
+from playstats.sources.topics import BROKER_SCHEME, Topics, open_topics
+from playstats.streaming.job import StreamJob, batch_name
 
 
 def published_events(job: StreamJob, listens: DataFrame, catalog: DataFrame) -> StreamingQuery:
-    """Publish a stream of player reports to the job's topics, at least once.
+    """Publish a stream of player reports to the job's topics: to a folder once, to a broker at least once.
 
-    A batch that is retried repeats its event ids, so `unique_events` can remove the copies.
+    A batch that a broker gets twice repeats its event ids, so `unique_events` can remove the copies.
     """
     messages = route_events(events_from_listens(listens, catalog), "listen_id")
-    return job.start(messages.writeStream.foreachBatch(lambda batch, _: job.topics.publish(batch)), "published_events")
+    return _publish(job, job.topics, messages, "published_events")
+
+
+def _publish(job: StreamJob, topics: Topics, messages: DataFrame, name: str) -> StreamingQuery:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        topics.publish(batch, batch_name(batch, batch_id))
+
+    return job.start(messages.writeStream.foreachBatch(write_batch), name)
 
 
 def raw_landing(job: StreamJob) -> StreamingQuery:
@@ -33,6 +44,25 @@ def raw_landing(job: StreamJob) -> StreamingQuery:
     return job.append(raw.land_messages(job.messages(tables.RAW_PLAY_EVENTS)), tables.RAW_PLAY_EVENTS)
 
 
+def parsed_landing(job: StreamJob) -> StreamingQuery:
+    """Land every play message whole as a parsed value, whose fields can be read by path."""
+    table = tables.PARSED_PLAY_EVENTS
+    texts = job.messages(table).select(utf8_text(F.col("msg_value")).alias("raw_data"), utc_now().alias("consumed_at"))
+    return job.append(raw.parse_payloads(texts), table)
+
+
+def typed_events(job: StreamJob) -> StreamingQuery:
+    """Decode the play topic into the job's typed table, from which its other queries then stream.
+
+    In a backlog job this returns when it is done, so queries that are started after it see all of the backlog.
+    """
+    table = tables.TYPED_EVENTS
+    query = job.start(job.typed.stream_into(table, decode_plays(job.messages(table))), str(table))
+    if job.settings.interval is None:
+        query.awaitTermination()
+    return query
+
+
 def _roll_up(job: StreamJob, table: tables.Table, rollup: rollups.Rollup, topic: str = PLAY_TOPIC) -> StreamingQuery:
     plays = job.watermarked(job.plays(table, topic, rollup.fields))
     return job.append_closed(rollup.tally(plays, job.settings.window), table, finish=rollup.combine)
@@ -100,32 +130,45 @@ def listener_totals(job: StreamJob) -> StreamingQuery:
     return job.upsert(listeners.listener_totals(plays), tables.LISTENER_TOTALS)
 
 
-def unique_events(job: StreamJob, lanes: int = 256) -> StreamingQuery:
-    """Append one message per event id, remembering ids for the allowed lateness.
+def unique_events(job: StreamJob) -> StreamingQuery:
+    """Append the first message of each event id, remembering ids for the allowed lateness or longer.
 
-    Copies are first thinned out within `lanes`, so a flood of one id is shared among many tasks.
+    Spark's own deduplication drops whatever is behind its watermark, even the only copy of an event. Here
+    nothing is too late: each batch is joined with the recent ids that the batch before it has stored.
     """
-    plays = job.watermarked(job.plays(tables.UNIQUE_EVENTS).dropna(subset=["event_id", "event_time"]))
-    unique = (
-        plays.select(*tables.UNIQUE_EVENTS.columns, F.pmod("msg_offset", F.lit(lanes)).alias("lane"))
-        .dropDuplicatesWithinWatermark(["event_id", "lane"])
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    return job.append(unique, tables.UNIQUE_EVENTS)
+    table, memory = tables.UNIQUE_EVENTS, tables.RECENT_EVENT_IDS
+    played = epoch_micros(F.col("event_time"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        recent = job.warehouse.read(memory, F.col("after_batch") == batch_name(batch, batch_id - 1)).drop("after_batch")
+        first_copies = first_per_group(batch, ["event_id"], ["logged_at", "partition_id", "msg_offset"])
+        with materialized(first_copies.join(recent, "event_id", "left_anti")) as unseen:
+            job.append_batch(table, unseen, batch_id)
+            # A quantile tells how far event time has come, so that a few wrong clocks release no ids.
+            if (now := unseen.agg(F.percentile_approx(played, 0.9)).first()[0]) is not None:
+                recent = recent.where(F.col("seen_us") >= now - in_micros(job.settings.lateness))
+                recent = recent.union(unseen.select("event_id", F.greatest(played, F.lit(now))))
+            # Batches write to two loads in turn, so a retry finds the ids that its first attempt started from.
+            job.append_batch(memory, recent.withColumn("after_batch", F.lit(batch_name(batch, batch_id))), batch_id % 2)
+
+    job.warehouse.create(memory)
+    plays = job.plays(table).where(unplaceable_reason().isNull()).select(*table.columns)
+    return job.write_batches(plays.writeStream, table, write_batch)
 
 
 def set_aside_messages(job: StreamJob) -> StreamingQuery:
     """Keep the messages that `unique_events` cannot place, with the reason."""
-    reason = F.when(F.col("event_id").isNull(), "no_event_id").when(F.col("event_time").isNull(), "no_event_time")
-    plays = job.plays(tables.SET_ASIDE_MESSAGES, fields=["event_id"]).withColumn("reason", reason)
-    return job.append(plays.where(F.col("reason").isNotNull()), tables.SET_ASIDE_MESSAGES)
+    table = tables.SET_ASIDE_MESSAGES
+    plays = decode_plays(job.messages(table), fields=["event_id"]).withColumn("reason", unplaceable_reason())
+    return job.append(plays.where(F.col("reason").isNotNull()), table)
 
 
-def skip_copies(job: StreamJob, tolerance: timedelta = timedelta(minutes=2)) -> StreamingQuery:
+def skip_copies(job: StreamJob, tolerance: timedelta = timedelta(minutes=2), lanes: int = 4) -> StreamingQuery:
     """Append each pair of a play and a skip message with one event id, logged within `tolerance`.
 
     State holds a digest of each payload rather than the payload. The join key includes a slot of
-    log time, so an id that keeps recurring is spread over tasks and meets only its near copies.
+    log time, so an id that keeps recurring is spread over tasks and meets only its near copies. The plays of
+    one slot are further dealt into `lanes`, each of which gets every skip.
     """
     slot_width = 10 * tolerance
 
@@ -144,8 +187,10 @@ def skip_copies(job: StreamJob, tolerance: timedelta = timedelta(minutes=2)) ->
     reachable = F.sequence(slot_number(earliest, slot_width), slot_number(latest, slot_width))
     plays = side(PLAY_TOPIC, "play").withColumn("play_slot", slot_number(play_time, slot_width))
     skips = side(SKIP_TOPIC, "skip").withColumn("skip_slot", F.explode(reachable))
-    matches = F.expr("play_id = skip_id and play_slot = skip_slot") & play_time.between(earliest, latest)
-    pairs = plays.join(skips, matches).withColumns(
+    plays = plays.withColumn("play_lane", F.pmod(F.hash("play_offset"), F.lit(lanes)))
+    skips = skips.withColumn("skip_lane", F.explode(F.lit(list(range(lanes)))))
+    same_keys = F.expr("play_id = skip_id and play_slot = skip_slot and play_lane = skip_lane")
+    pairs = plays.join(skips, same_keys & play_time.between(earliest, latest)).withColumns(
         {
             "event_id": F.col("play_id"),
             "logged_at": play_time,
@@ -153,7 +198,7 @@ def skip_copies(job: StreamJob, tolerance: timedelta = timedelta(minutes=2)) ->
             "same_payload": F.col("play_digest") == F.col("skip_digest"),
         }
     )
-    return job.append(pairs, tables.SKIP_COPIES)
+    return job.append(job.in_true_time(pairs), tables.SKIP_COPIES)
 
 
 def enriched_listens(job: StreamJob, listens: DataFrame, catalog: DataFrame) -> StreamingQuery:
@@ -164,11 +209,8 @@ def enriched_listens(job: StreamJob, listens: DataFrame, catalog: DataFrame) ->
 def skip_events(job: StreamJob, events: DataFrame, destination: str) -> StreamingQuery:
     """Send a stream's skipped events to a broker's skip topic or, exactly once, to a folder."""
     skips = skipped_only(events).select(*EVENT_FIELDS)
-    if destination.startswith(BROKER_SCHEME):
-        topics = open_topics(events.sparkSession, destination)
-        order = epoch_micros(parse_event_time(F.col("event_ts")))
-        messages = encode_events(skips).withColumns({"topic": F.lit(SKIP_TOPIC), "sequence": order})
-        writer = messages.writeStream.foreachBatch(lambda batch, _: topics.publish(batch))
-    else:
-        writer = skips.writeStream.format("parquet").option("path", destination)
-    return job.start(writer, "skip_events")
+    if not destination.startswith(BROKER_SCHEME):
+        return job.start(skips.writeStream.format("parquet").option("path", destination), "skip_events")
+    order = epoch_micros(parse_event_time(F.col("event_ts")))
+    messages = encode_events(skips, keep_rate=True).withColumns({"topic": F.lit(SKIP_TOPIC), "sequence": order})
+    return _publish(job, open_topics(events.sparkSession, destination), messages, "skip_events")

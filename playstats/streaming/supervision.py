@@ -1,5 +1,6 @@
 """Running several streaming queries as one job."""
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -7,6 +8,7 @@ from dataclasses import replace
 from threading import Event
 
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import SourceProgress
 
 from playstats.streaming.job import StreamJob
 
@@ -83,4 +85,14 @@ def log_progress(query: StreamingQuery, after_batch: int = -1) -> int:
             level = logging.WARNING if dropped else logging.INFO
             report = "%s: batch %d read %d rows and dropped %d late rows"
             logger.log(level, report, query.name, progress.batchId, progress.numInputRows, dropped)
+            if waiting := sum(map(_waiting_at_broker, progress.sources)):
+                logger.info("%s: %d messages are still waiting", query.name, waiting)
     return after_batch
+
+
+def _waiting_at_broker(source: SourceProgress) -> int:
+    """How many messages a broker had beyond the end of a batch; none for other sources."""
+    if not source.description.startswith("Kafka") or source.latestOffset in (None, "null"):
+        return 0
+    taken, newest = json.loads(source.endOffset), json.loads(source.latestOffset)
+    return sum(sum(newest[topic].values()) - sum(offsets.values()) for topic, offsets in taken.items())

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators import quality
+from playstats.sources.base_warehouse import Warehouse
 from playstats.sources.tables import CORE_TABLES, ROLLUP_TABLES, Table
-from playstats.sources.warehouse import Warehouse
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:

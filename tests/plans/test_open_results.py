@@ -115,3 +115,13 @@ def test_late_events_count_only_while_their_window_is_open(result, data_dir):
         SELECT ${device_columns} FROM judged WHERE %s GROUP BY ALL"""
     assert_same_rows(result.rows, query(data_dir, counted % "refused IS NOT TRUE"))
     assert query(data_dir, counted % "refused")
+
+
+@pytest.mark.parametrize("plan", ["drain_topic_backlog"])
+def test_a_backlog_is_drained_whole_in_capped_batches_and_in_order(result, data_dir):
+    statement = "SELECT partition_id, msg_offset, event_id, user_id, track_id, event_time FROM ${play_topic}"
+    assert_same_rows([(*row[:2], *row[3:]) for row in result.rows], query(data_dir, statement))
+    sizes = Counter(row.batch_no for row in result.rows)
+    assert sorted(sizes) == list(range(1, len(sizes) + 1)) and max(sizes.values()) <= 1000
+    by_offset = sorted(row[:3] for row in result.rows)
+    assert by_offset == sorted(by_offset, key=lambda row: (row[0], row[2]))

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -140,6 +141,6 @@ def _same_value(found, wanted) -> bool:
     return found == wanted
 
 
-def data_files(folder: str | Path) -> set[Path]:
-    """The Parquet files under a folder. Spark gives every file it writes a new name."""
-    return set(Path(folder).rglob("part-*.parquet"))
+def data_files(table: DataFrame) -> set[Path]:
+    """The files that a table consists of. Spark gives every file it writes a new name."""
+    return {Path(urlparse(uri).path) for uri in table.inputFiles()}

@@ -40,7 +40,7 @@ def test_the_flow_from_snapshot_to_rollups(spark, command, warehouse, tmp_path,
     command("stream raw rollups --topics ~topics --warehouse ~warehouse --checkpoints ~state --start earliest --once")
     assert artist_rows() == [("Band", 1, 0.1)]
     command("compact --warehouse ~warehouse play_events")
-    assert len(data_files(warehouse.location(tables.RAW_PLAY_EVENTS).path)) == 1
+    assert len(data_files(warehouse.read(tables.RAW_PLAY_EVENTS))) == 1
     command("backfill --warehouse ~warehouse --start 2025-03-18 --end 2025-03-19")
     assert artist_rows() == [("Band", 1, 0.1)] * 2
     command("replay --warehouse ~warehouse --end 2025-03-18T00:05")

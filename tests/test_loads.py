@@ -1,10 +1,12 @@
 import json
 import logging
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from playstats import loads, verification
-from playstats.operators import rollups
+from playstats.operators import facts, rollups
 from playstats.schemas import CATALOG_ENTRY, CHART_RESPONSE, PLAY_EVENT, RAW_EVENT
 from playstats.sources import tables
 from tests.support import at, data_files, event, frame, messages_of, payload, plays_of, rows
@@ -20,6 +22,40 @@ def test_screening_quarantines_the_payload_with_its_reason(spark, warehouse):
     assert rows(warehouse.read(tables.REJECTED_MESSAGES), "msg_value", "reject_reason") == [(b"<html>", "not_object")]
 
 
+def test_an_interrupted_readmission_can_be_repeated_and_rewrites_no_event(spark, warehouse):
+    extended = event(client={"app_version": 7, "network": "wifi"}, experiments=["a", 1, None, "a"])
+    loads.screen_messages(warehouse, messages_of(spark, [event(), extended, event(client={}, debug=1)]))
+    first_files = data_files(warehouse.read(tables.VALID_EVENTS))
+    with pytest.raises(OSError, match="power cut"):
+        loads.readmit_messages(Mock(wraps=warehouse, replace=Mock(side_effect=OSError("power cut"))))
+    for _ in range(2):
+        loads.readmit_messages(warehouse)
+
+    valid = warehouse.read(tables.EXTENDED_EVENTS)
+    added = rows(valid, "msg_offset", "app_version", "network", "experiments")
+    assert added == [(0, None, None, None), (1, None, "wifi", ["a", "a"])] and first_files < data_files(valid)
+    assert rows(warehouse.read(tables.REJECTED_MESSAGES), "msg_offset") == [(2,)]
+
+
+def test_facts_take_the_track_version_of_their_day_and_are_tested(spark, warehouse):
+    snapshots = [(2, "t1", "Old"), (4, "other", "Other"), (6, "t1", "New")]
+    entries = [
+        {"entry_id": day, "root_rank": 1, "snapshot_name": f"2025-03-0{day}", "id": track, "name": title}
+        for day, track, title in snapshots
+    ]
+    played = [event(event_id=str(day), event_ts=at("12:00:00", day).isoformat()) for day in (1, 2, 3, 3, 4, 7)]
+    events = frame(spark, PLAY_EVENT, [*played, event(event_id=None), event(event_ts="soon")])
+    loads.build_play_facts(warehouse, events, frame(spark, CATALOG_ENTRY, entries))
+
+    built, versions = warehouse.read(tables.PLAY_FACTS), warehouse.read(tables.TRACK_HISTORY)
+    assert rows(built, "event_id", "track_name") == [("1", None), ("2", "Old"), ("3", "Old"), ("4", None), ("7", "New")]
+    assert rows(warehouse.read(tables.SET_ASIDE_PLAYS), "reason") == [("no_event_id",), ("no_event_time",)]
+    with pytest.raises(ValueError, match="5 event ids"):
+        facts.check_facts(built.union(built), versions)
+    with pytest.raises(ValueError, match="1 track versions"):
+        facts.check_facts(built, versions.where("track_name != 'Old'"))
+
+
 def test_replay_replaces_all_three_rollups_whose_tests_then_catch_a_doubled_load(spark, warehouse):
     def failed_tests():
         return rows(verification.rollup_tests(warehouse).where("not passed"), "table_name", "check_name", "failed_rows")
@@ -42,6 +78,7 @@ def test_replay_replaces_all_three_rollups_whose_tests_then_catch_a_doubled_load
 def test_backfill_recomputes_whole_windows_of_its_period_only(spark, warehouse):
     played = [event(clock) for clock in ("00:02:00", "00:07:00", "00:12:00")]
     loads.append_rollups(warehouse, plays_of(spark, played), "live")
+    loads.append_rollups(warehouse, plays_of(spark, [played[1], event("00:07:00", device="stale")]), "doubled")
     raw = frame(spark, RAW_EVENT, [(payload(fields), at("09:00:00")) for fields in played * 2])
     loads.backfill_rollups(warehouse, raw, start=at("00:01:00"), end=at("00:06:00"))
     totals = rows(verification.window_totals(warehouse).select("window_start", "play_count").distinct())
@@ -82,19 +119,32 @@ def test_staging_merge_keeps_the_latest_copy_whatever_the_order_of_loads(spark,
     assert warehouse.read(tables.UNIDENTIFIED_PAYLOADS).count() == 2
 
 
+def test_staging_merge_rewrites_only_the_days_of_known_events(spark, warehouse):
+    def merge(*arrivals: tuple[str, int | None]):
+        copies = [(payload(event(event_id=name)), day and at("00:00:00", day)) for name, day in arrivals]
+        loads.merge_plays(warehouse, frame(spark, "payload string, arrived_at timestamp_ntz", copies))
+        return warehouse.read(tables.STAGED_PLAYS)
+
+    before = data_files(merge(("a", 1), ("b", 2), ("c", 2), ("undated", None), ("still undated", None)))
+    staged = merge(("b", 1), ("d", 3), ("undated", 3))
+    superseded = {file.parent.name.removeprefix("staged_date=") for file in before - data_files(staged)}
+    assert superseded == {"2025-03-02", "__HIVE_DEFAULT_PARTITION__"}
+    first_days = dict(rows(staged.select("event_id", F.day("first_seen"))))
+    assert first_days == {"a": 1, "b": 1, "c": 2, "d": 3, "undated": 3, "still undated": None} and staged.count() == 6
+
+
 def test_daily_mart_rebuilds_only_touched_days_and_counts_copies_once(spark, warehouse):
     def load(*plays: tuple[int, str]):
         events = [event(event_ts=at("12:00:00", day).isoformat(), track_id=track) for day, track in plays]
         loads.load_daily_artists(warehouse, frame(spark, PLAY_EVENT, events))
 
     load((1, "t1"), (2, "t1"))
-    folder = warehouse.location(tables.DAILY_ARTISTS).path
-    before = data_files(folder)
+    before = data_files(warehouse.read(tables.DAILY_ARTISTS))
     for _ in range(2):
         load((2, "t1"), (2, "t2"))
     mart = warehouse.read(tables.DAILY_ARTISTS).withColumn("day", F.day("play_date"))
     assert rows(mart, "day", "play_count", "unique_listeners", "unique_tracks") == [(1, 1, 1, 1), (2, 2, 1, 2)]
-    assert {file.parent.name for file in before ^ data_files(folder)} == {"play_date=2025-03-02"}
+    assert {file.parent.name for file in before ^ data_files(mart)} == {"play_date=2025-03-02"}
 
 
 def test_late_correction_counts_a_listener_once_and_can_be_repeated(spark, warehouse):

@@ -3,17 +3,18 @@
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from playstats.operators import payloads, quality, raw
-from playstats.schemas import EVENT_FIELDS, RAW_EVENT
+from playstats.operators import charts, payloads, quality, raw
+from playstats.schemas import CHART_RESPONSE, EVENT_FIELDS, RAW_EVENT
 from tests.support import at, event, frame, in_order, messages_of, payload, rows
 
 WHOLE = payload(event())
 OTHER_JSON = ["null", "12", '"text"', "[]", f"[{WHOLE}]"]
 NOT_JSON = ["", " ", "<html>", WHOLE[:-1], WHOLE[:40], WHOLE + "}", WHOLE + " junk", WHOLE * 2, f"{WHOLE},{WHOLE}"]
 NOT_JSON += ["{'event_id': 'e1'}", '{"event_id": "e1",}', '{"event_id": "e1", "completion_rate": NaN}']
+NOT_JSON += [WHOLE + ending for ending in ('],"x":[1', '],"closed":true} garbage', ",1]}", '],"items":[{}')]
 
 
 def decoded(spark, values) -> list[dict]:
@@ -39,6 +40,42 @@ def test_text_fields_take_other_values_as_json(spark):
     assert decoded(spark, [sent]) == [expected]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1.10", "1e3", "-0", "0.12345678901234567890123", "1E+400", "12345678901234567890123", "-2.50e-3", "7"]
+    around = '{"a": {"user_id": 9.90}, "track_name": "\\"2.50\\"", "device": "3.0", "user_id": %s, "played_ms": 5}'
+    found = decoded(spark, [around % number for number in numbers])
+    assert [fields["user_id"] for fields in found] == numbers
+    assert {(each["track_name"], each["device"], each["played_ms"]) for each in found} == {('say "2.50"', "3.0", 5)}
+
+
+def strictly_read(text: str) -> list:
+    """The text's value in a list, which is empty unless the text is valid JSON."""
+    try:
+        return [json.loads(text, parse_constant=int)]
+    except ValueError:
+        return []
+
+
+CHART = '{"event_id": "e1", "played_ms": 1, "x": [{"y": "z"}], "tracks": {"track": [{"mbid": "t1", "name": "Song"}]}}'
+DEBRIS = st.lists(st.sampled_from([*'[]{},:" 1\\\t', '"x":', '"closed":true', '"items":[', "null", "{}"]), max_size=4)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(DEBRIS.map("".join), min_size=30, max_size=30, unique=True))
+def test_every_reader_agrees_with_a_strict_parser_wherever_debris_is_put(spark, debris):
+    texts = [CHART[:place] + extra + CHART[place:] for extra in debris for place in range(len(CHART) + 1)]
+    objects = {offset for offset, text in enumerate(texts) if dict in map(type, strictly_read(text))}
+    messages = messages_of(spark, texts)
+
+    judged = rows(payloads.validate_events(messages), "msg_offset", "reject_reason", "event_id", "played_ms")
+    assert [texts[offset] for offset, reason, *_ in judged if (reason != "not_object") != (offset in objects)] == []
+    assert {tuple(fields) for offset, _, *fields in judged if offset not in objects} == {(None, None)}
+    landed = rows(raw.land_messages(messages).dropna(subset="raw_data"), "raw_data")
+    assert landed == sorted((text,) for text in texts if strictly_read(text))
+    responses = frame(spark, CHART_RESPONSE, [(offset, at("00:00:00"), text) for offset, text in enumerate(texts)])
+    assert {offset for (offset,) in rows(charts.chart_entries(responses), "response_id")} <= objects
+
+
 def test_keys_are_case_sensitive_and_unknown_ones_ignored(spark):
     sent = payload(event(Device="tablet", client={"device": "car"}, items=[], flawed="x"), without=["device", "source"])
     assert decoded(spark, [f" \n{sent}\t"]) == [event(device=None, source=None)]
@@ -125,3 +162,19 @@ def test_breakdown_follows_any_paths(spark):
     assert rows(breakdown) == [("one", "US", 2, 1, 1), (None, "US", 1, 1, 0)]
     with pytest.raises(ValueError, match="inside another"):
         raw.field_breakdown(landed, {"whole": "client", "part": "client.os"})
+
+
+def test_parsed_payloads_give_fields_only_of_their_own_type(spark):
+    sent = [
+        '{"event_id": 1, "played_ms": 5.0, "skipped": "true", "experiments": "[1]", "client": "{}", "z": 1, "Z": 2}',
+        '{"played_ms": 1, "played_ms": 9223372036854775807, "experiments": [null], "client": {"app_version": "1"}}',
+        '"{\\"event_id\\": \\"e1\\"}"',
+        "{} junk",
+    ]
+    landed = frame(spark, RAW_EVENT, [(text, at(f"00:00:0{place}")) for place, text in enumerate(sent)])
+    assert [row[1:] for row in rows(raw.parsed_overview(raw.parse_payloads(landed)))] == [
+        (None, "object", ["Z", "client", "experiments", "z"], None, None, None, None, None),
+        (None, "object", ["client", "experiments"], None, "1", 2**63 - 1, None, 1),
+        (None, "string", *[None] * 6),
+        ("{} junk", *[None] * 7),
+    ]

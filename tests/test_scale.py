@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from playstats.operators import charts, events, listeners, publishing, rankings, rollups, sessions
+from playstats.models import skips
+from playstats.operators import charts, events, facts, listeners, publishing, rankings, rollups, sessions
 from playstats.plans.registry import PLANS
 from playstats.plans.workspace import Workspace
+from playstats.scratch import materialize
 from playstats.session import prepare
-from tests.support import data_folder
+from playstats.sources import tables
+from tests.support import data_folder, frame
 
 PLAYS = 120_000
 PARTITIONS = 24
@@ -82,12 +85,30 @@ def test_no_task_gets_a_hot_keys_rows(skewed_plays, operator):
     assert max(map(max, shuffles)) < 2 * fair_share
 
 
-@pytest.mark.parametrize("look_up", [publishing.enrich_listens, charts.with_chart_standing])
-def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(session, skewed_plays, look_up):
+@pytest.fixture
+def nothing_is_small(session):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+
+
+def test_scoring_skips_splits_hot_listeners_and_tracks(nothing_is_small, skewed_plays, tmp_path):
+    skips.train(skewed_plays.limit(50), str(tmp_path / "model"))
+    scored = skips.score(materialize(skewed_plays.select("event_time", *skips.FACTORS)), str(tmp_path / "model"))
+    assert scored._jdf.queryExecution().toRdd().count() == PLAYS
+    assert physical_plan(scored).count("skew=true") == len(skips.FACTORS)
+
+
+def test_facts_of_a_hot_track_are_split_among_tasks(session, nothing_is_small, skewed_plays):
+    versions = frame(session, tables.TRACK_HISTORY.columns, [{"track_id": "hit", "valid_from": "2025"}])
+    built = facts.play_facts(skewed_plays, materialize(versions))
+    built._jdf.queryExecution().toRdd().count()
+    assert "skew=true" in physical_plan(built)
+
+
+@pytest.mark.parametrize("look_up", [publishing.enrich_listens, charts.with_chart_standing])
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(session, nothing_is_small, skewed_plays, look_up):
     tracks = session.range(4001).selectExpr(
         *(f"if(id = 0, 'hit', string(id)) as {name}" for name in ("artist_id", *rollups.TRACK_KEYS)),
         *(f"1 as {name}" for name in ("duration_ms", "popularity", "response_id", "position")),
@@ -98,8 +119,9 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(session, skewed_play
     assert "skew=true" in physical_plan(found)
 
 
-def test_the_artist_rollup_reads_only_its_columns_and_shuffles_twice(session):
-    plan = physical_plan(PLANS["artist_plays"](session, data_folder("sf0.001")))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_artist_rollup_reads_only_its_columns_and_shuffles_twice(session, scale):
+    plan = physical_plan(PLANS["artist_plays"](session, data_folder(scale)))
     read = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
     assert set(read) == {"user_id", "artist_id", "artist_name", "skipped", "event_ts", "completion_rate"}
     assert plan.count("Exchange") == 2 and plan.count("RLIKE") == 1

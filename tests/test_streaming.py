@@ -6,20 +6,26 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from itertools import count
+from pathlib import Path
 from threading import Event
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from playstats import loads
+from playstats.functions.times import periods
+from playstats.operators import rollups
+from playstats.operators.payloads import decode_plays
+from playstats.plans import sql, streams
+from playstats.plans.workspace import Workspace
 from playstats.schemas import LISTEN, MESSAGE, PLAY_EVENT, PLAY_TOPIC, SKIP_TOPIC, TRACK, ddl
 from playstats.sources import tables
 from playstats.sources.topics import FolderTopics, Intake
-from playstats.streaming import queries
+from playstats.streaming import arrivals, queries
 from playstats.streaming.job import BACKLOG, StreamJob
 from playstats.streaming.supervision import run, running
-from tests.support import at, event, frame, message, rows
+from tests.support import assert_same_rows, at, data_folder, event, frame, message, plays_of, query, rows
 
 HOURLY = replace(BACKLOG, interval=timedelta(hours=1))
 
@@ -114,8 +120,8 @@ def test_a_stopped_live_job_writes_what_is_pending(job, deliver):
 
 def test_a_window_that_closed_just_before_a_stop_is_written_with_the_next_message(job, deliver):
     deliver(event("00:01:00"), event("01:00:00"))
-    with running(replace(job, settings=HOURLY), [queries.device_stats]) as [query]:
-        while query.isActive and not query.lastProgress:
+    with running(replace(job, settings=HOURLY), [queries.device_stats]) as [stream]:
+        while stream.isActive and not stream.lastProgress:
             time.sleep(0.1)
     deliver(event("01:00:01"))
     run(job, [queries.device_stats])
@@ -185,15 +191,118 @@ def test_a_skip_copy_finds_its_play_after_a_restart(job, deliver):
     assert rows(job.warehouse.read(tables.SKIP_COPIES), "lag_us", "same_payload") == [(120_000_000, False)]
 
 
-def test_events_before_1970_are_late_even_in_a_backlog_until_a_replay(job, deliver, caplog):
-    deliver(event(event_ts="1970-01-01T00:00:00Z"), event(event_ts="1970-01-01T00:00:00+05:30"), event())
-    run(job, [queries.raw_landing, queries.device_stats])
-    assert [start.year for (start,) in rows(job.warehouse.read(tables.AGG_DEVICE_STATS), "window_start")] == [1970]
-    assert "dropped 1 late rows" in caplog.text
+def test_a_backlog_keeps_events_from_1970_and_before(spark, job, deliver):
+    times = ["0001-01-02T00:00:00Z", "1970-01-01T00:00:00+05:30", "1969-12-31T23:59:59.999999Z", "1970-01-01T00:00:00Z"]
+    early = [event(event_id=time, event_ts=time) for time in times]
+    deliver(*early, event())
+    job = replace(job, settings=replace(BACKLOG, window=timedelta(minutes=7)))
+    run(job, [queries.artist_plays, queries.sliding_skip_rates, queries.user_sessions, queries.unique_events])
 
-    loads.rebuild_rollups(job.warehouse, job.warehouse.read(tables.RAW_PLAY_EVENTS))
-    replayed = rows(job.warehouse.read(tables.AGG_DEVICE_STATS), "window_start")
-    assert [start.year for (start,) in replayed] == [1969, 1970, 2025]
+    expected = rollups.artist_plays(plays_of(spark, early), job.settings.window)
+    assert rows(job.warehouse.read(tables.AGG_ARTIST_PLAYS).drop("loaded_at")) == rows(expected)
+    sliding = rollups.sliding_skip_rates(plays_of(spark, early), 3 * job.settings.window, job.settings.window)
+    assert rows(job.warehouse.read(tables.SLIDING_SKIP_RATES).drop("loaded_at")) == rows(sliding)
+    sessions = rows(job.warehouse.read(tables.USER_SESSIONS), "session_start", "play_count")
+    assert [(start.year, plays) for start, plays in sessions] == [(1, 1), (1969, 1), (1969, 2)]
+    assert job.warehouse.read(tables.UNIQUE_EVENTS).count() == len(early) + 1
+
+
+def test_a_late_first_copy_is_kept_once_even_across_a_crash(job, deliver):
+    deliver(event("09:00:00"), event(event_id="wrong clock", event_ts="2099-01-01T00:00:00Z"))
+    run(job, [queries.unique_events])
+    deliver(event("01:00:00", event_id="late"), event("09:00:10", event_id="e2"))
+    crash_after_writing(job, queries.unique_events, batches=1)
+    deliver(event("01:00:00", event_id="late"))
+    run(job, [queries.unique_events])
+    assert rows(job.warehouse.read(tables.UNIQUE_EVENTS), "event_id") == [("e1",), ("e2",), ("late",), ("wrong clock",)]
+
+
+def test_the_sample_log_loses_no_event_id_when_it_comes_in_several_runs(spark, job):
+    messages = Workspace(spark, data_folder("sf0.01")).messages()
+    for logged_in_period in periods(F.col("logged_at"), [at("22:30:00"), at("00:00:00", 19), at("01:30:00", 19)]):
+        job.topics.append(messages.where(logged_in_period))
+        run(job, [queries.unique_events])
+    sent = decode_plays(messages).dropna(subset=["event_id", "event_time"])
+    assert set(rows(job.warehouse.read(tables.UNIQUE_EVENTS), "event_id")) == set(rows(sent, "event_id"))
+
+
+def test_a_capped_folder_stream_takes_several_batches_and_loses_nothing(job, deliver, caplog):
+    for number in range(3):
+        deliver(str(number))
+    after_batch, capped = Mock(), replace(BACKLOG, intake=Intake("earliest", max_files=2))
+    run(replace(job, settings=capped, after_batch=after_batch), [queries.raw_landing])
+    assert after_batch.call_count == 2 and job.warehouse.read(tables.RAW_PLAY_EVENTS).count() == 3
+    assert "only max_files" in caplog.text and Intake().max_files
+
+
+def test_an_interrupted_drain_resumes_within_its_cap_and_feeds_the_rollups(job, deliver, tmp_path, monkeypatch, caplog):
+    job, path = replace(job, typed=job.warehouse), str(tmp_path / "deliveries")
+    deliver(*(event(f"00:0{minute}:00") for minute in range(3)))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(arrivals, "run", Mock(side_effect=OSError("power cut")))
+        arrivals.drain_backlog(job, 2, path)
+    deliver("<html>", event("01:00:00"))
+    with caplog.at_level(logging.INFO, "playstats"):
+        arrivals.drain_backlog(job, 2, path)
+
+    typed = job.typed.read(tables.TYPED_EVENTS)
+    batches = rows(typed.groupBy("loaded_at").agg(F.array_sort(F.collect_list("msg_offset"))))
+    assert [offsets for _, offsets in batches] == [[0, 1], [2, 3], [4]]
+    assert "read 2 rows" in caplog.text and "1 messages are still waiting" in caplog.text
+    run(replace(job, topics=Mock(spark=job.topics.spark)), [queries.device_stats])
+    assert rows(job.warehouse.read(tables.AGG_DEVICE_STATS), "play_count") == [(3,)]
+
+
+def test_rollups_that_share_one_decode_equal_those_that_do_not(spark):
+    data_dir = data_folder("sf0.001")
+    totals = streams.run_window_rollups(spark, data_dir, decode_once=True)
+    assert_same_rows(rows(totals), query(data_dir, sql.statement("run_window_rollups")))
+
+
+def test_a_job_compacts_its_quiet_days_on_its_own(job, deliver):
+    for number in range(4):
+        deliver(str(number))
+    settings = replace(BACKLOG, intake=Intake("earliest", None, max_files=1), compact_every=3, quiet=timedelta(0))
+    run(replace(job, settings=settings), [queries.raw_landing])
+    landed = job.warehouse.read(tables.RAW_PLAY_EVENTS)
+    assert rows(landed, "raw_data") == [("0",), ("1",), ("2",), ("3",)] and len(landed.inputFiles()) == 2
+
+
+def test_the_width_of_the_state_is_a_setting(spark, job, deliver):
+    deliver(event())
+    run(replace(job, settings=replace(BACKLOG, state_partitions=2)), [queries.device_stats])
+    assert len(list(Path(job.checkpoints).glob("*/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_the_loader_can_land_parsed_values(job, deliver):
+    deliver(event(client={"network": "wifi"}), "<html>")
+    run(job, [queries.parsed_landing])
+    landed = job.warehouse.read(tables.PARSED_PLAY_EVENTS).selectExpr("raw_data:client.network::string", "raw_text")
+    assert rows(landed) == [("wifi", None), (None, "<html>")]
+
+
+def test_skips_sent_to_a_topic_keep_all_their_fields(spark, job, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "open_topics", lambda *_: job.topics)
+    skip = event(skipped=True, played_ms=1000, completion_rate=0.9)
+    frame(spark, PLAY_EVENT, [skip, event()]).write.parquet(str(tmp_path / "plays"))
+    events = spark.readStream.schema(ddl(PLAY_EVENT)).parquet(str(tmp_path / "plays"))
+    run(job, [partial(queries.skip_events, events=events, destination="kafka://broker.invalid:9092")])
+    assert rows(decode_plays(job.topics.read(SKIP_TOPIC)), *skip) == [tuple(skip.values())]
+
+
+def test_a_batch_published_again_after_a_crash_adds_no_message(spark, job, tmp_path):
+    def publish_then_fail(*arguments):
+        job.topics.publish(*arguments)
+        raise OSError("power cut")
+
+    frame(spark, LISTEN, [{"listen_id": 7}]).write.parquet(str(tmp_path / "listens"))
+    listens = spark.readStream.schema(ddl(LISTEN)).parquet(str(tmp_path / "listens"))
+    publish = partial(queries.published_events, listens=listens, catalog=frame(spark, TRACK, []))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run(replace(job, topics=Mock(spark=spark, publish=publish_then_fail)), [publish])
+    run(job, [publish])
+    assert rows(job.topics.read(PLAY_TOPIC), "msg_offset") == [(7,)]
 
 
 def test_restarted_report_streams_take_only_new_reports(spark, job, tmp_path):

@@ -1,14 +1,10 @@
-import random
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playstats.locations import Location
 from playstats.schemas import MESSAGE, PLAY_TOPIC, SKIP_TOPIC
 from playstats.sources import topics
-from playstats.sources.parquet import on_all_cores, read_parquet
-from tests.support import arrow_table, at, frame, rows
+from tests.support import at, frame, rows
 
 OUTGOING = "topic string, msg_key binary, msg_value binary, sequence bigint"
 
@@ -33,7 +29,7 @@ def test_broker_options(spark):
         "subscribe": "play-events",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "1000",
-        "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "maxRecordsPerPartition": "250000",
     }
     assert "maxOffsetsPerTrigger" not in broker.read_options(PLAY_TOPIC, topics.Intake("earliest", None))
     assert broker.write_options()["kafka.acks"] == "all"
@@ -75,15 +71,18 @@ def test_bad_stream_settings_fail_early(spark, tmp_path):
         topics.FolderTopics(spark, str(tmp_path / "missing")).stream(PLAY_TOPIC, topics.Intake(), str(tmp_path))
 
 
-@pytest.mark.parametrize(
-    "kilobytes, files, row_groups, shuffled",
-    [(2000, 1, 1, True), (10, 1, 1, False), (2000, 2, 1, False), (2000, 1, 2, False)],
-)
-def test_only_a_sizeable_table_of_few_row_groups_is_spread(spark, tmp_path, kilobytes, files, row_groups, shuffled):
-    noise = arrow_table({"data": "binary"}, [(random.Random(number).randbytes(1000),) for number in range(kilobytes)])
-    for number in range(files):
-        pq.write_table(noise, tmp_path / f"{number}.parquet", row_group_size=kilobytes // row_groups)
-    (tmp_path / "_SUCCESS").touch()
-    location = Location(spark, str(tmp_path))
-    table = read_parquet(location, {"data": "binary"})
-    assert (on_all_cores(table, location) is not table) == shuffled
+def test_a_batch_whose_publishing_broke_off_is_completed_and_not_repeated(spark, tmp_path, monkeypatch):
+    log, move = topics.open_topics(spark, str(tmp_path)), Location.move_to
+    sent = frame(spark, OUTGOING, [(topic, b"key", b"value", 1) for topic in (PLAY_TOPIC, SKIP_TOPIC)])
+
+    def fail_at_the_second_topic(source: Location, target: Location) -> None:
+        if SKIP_TOPIC in target.path:
+            raise OSError("power cut")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "move_to", fail_at_the_second_topic)
+        log.publish(sent, "first")
+    for _ in range(2):
+        log.publish(sent, "first")
+    assert rows(log.read(PLAY_TOPIC, SKIP_TOPIC), "topic", "msg_offset") == [(PLAY_TOPIC, 1), (SKIP_TOPIC, 1)]

@@ -1,5 +1,7 @@
+import os
 import uuid
-from datetime import date
+from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,9 +10,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playstats import loads, verification
+from playstats.locations import Location
 from playstats.plans import sql, streams
 from playstats.sources import tables
-from playstats.sources.warehouse import open_warehouse, set_up
+from playstats.sources.warehouse import WarehouseReader, open_warehouse, set_up
 from tests.support import assert_same_rows, at, data_files, data_folder, event, frame, plays_of, query, rows
 
 STATS, DAILY = tables.AGG_DEVICE_STATS, tables.DAILY_ARTISTS
@@ -27,6 +30,17 @@ def either(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def connector(spark, tmp_path):
+    """Spark's ORC source stands in for an outside one."""
+    return open_warehouse(spark, f"connector:orc?path={tmp_path}/{{layer}}/{{table}}")
+
+
+@pytest.fixture(params=["warehouse", "database", "connector"])
+def anywhere(request):
+    return request.getfixturevalue(request.param)
+
+
 def stats(spark, *counts: tuple[int, str | None, int]):
     """Device rollup rows, each given by its day, device and plays."""
     records = [
@@ -112,24 +126,107 @@ def test_a_database_refuses_rows_that_a_retried_task_staged_twice(spark, databas
     assert stored_stats(database) == []
 
 
-def test_upsert_rewrites_only_the_folders_that_change(spark, warehouse, tmp_path):
+def test_upsert_rewrites_only_the_folders_that_change(spark, warehouse):
     warehouse.append(STATS, stats(spark, (1, "tv", 1), (2, "tv", 2)), "first")
     warehouse.append(STATS, stats(spark, (1, "car", 3)), "second")
-    before = data_files(tmp_path)
+    before = data_files(warehouse.read(STATS))
     warehouse.upsert(STATS, stats(spark, (1, "tv", 10)))
-    changed = before ^ data_files(tmp_path)
+    changed = before ^ data_files(warehouse.read(STATS))
     assert {file.parts[-3:-1] for file in changed} == {("window_date=2025-03-01", "load_id=first")}
 
 
+def test_a_change_that_dies_while_it_commits_leaves_the_former_rows(spark, warehouse, monkeypatch):
+    warehouse.append(STATS, stats(spark, (1, "tv", 1), (2, "tv", 2)))
+    changed = stats(spark, (1, "tv", 10), (2, "tv", 20))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "move_to", Mock(side_effect=OSError("power cut")))
+        warehouse.upsert(STATS, changed)
+    assert stored_stats(warehouse) == [(1, "tv", 1), (2, "tv", 2)]
+    warehouse.upsert(STATS, changed)
+    assert stored_stats(warehouse) == [(1, "tv", 10), (2, "tv", 20)]
+
+
+def test_a_load_repeated_after_another_change_still_replaces_itself(spark, either):
+    either.append(STATS, stats(spark, (1, "tv", 1), (2, "tv", 2)), "it's a/b=c")
+    either.upsert(STATS, stats(spark, (1, "tv", 10), (3, "tv", 3)))
+    either.append(STATS, stats(spark, (1, "tv", 1), (2, "tv", 2)), "it's a/b=c")
+    assert stored_stats(either) == [(1, "tv", 1), (2, "tv", 2), (3, "tv", 3)]
+
+
+def test_replacing_a_period_removes_its_stale_and_doubled_rows(spark, anywhere):
+    for load_id in ("first", "second"):
+        anywhere.append(STATS, stats(spark, (1, "tv", 1), (2, "tv", 2), (3, "stale", 3), (4, "tv", 4)), load_id)
+    anywhere.replace_windows(STATS, stats(spark, (2, "tv", 20)), at("02:30:00", 2), at("02:30:00", 4))
+    assert stored_stats(anywhere) == [(1, "tv", 1)] * 2 + [(2, "tv", 20)] + [(4, "tv", 4)] * 2
+
+
+def test_a_connector_supports_every_kind_of_change(spark, connector):
+    set_up(connector)
+    for plays in (1, 2):
+        connector.upsert(STATS, stats(spark, (1, None, plays), (plays + 1, "tv", 5)))
+    connector.replace_splits(STATS, stats(spark, (3, "car", 6)))
+    assert stored_stats(connector) == [(1, None, 2), (2, "tv", 5), (3, "car", 6)]
+
+
+def test_a_batch_of_listeners_writes_only_their_rows(spark, warehouse):
+    def upsert(listeners: int, plays: int):
+        records = [{"user_id": str(number), "play_count": plays} for number in range(listeners)]
+        warehouse.upsert(totals, frame(spark, totals.columns, records))
+
+    totals = tables.LISTENER_TOTALS
+    upsert(5000, plays=1)
+    before = data_files(warehouse.read(totals))
+    upsert(100, plays=2)
+    assert spark.read.parquet(*map(str, before ^ data_files(warehouse.read(totals)))).count() == 100
+    for _ in range(2):
+        assert rows(warehouse.read(totals).groupBy("play_count").count()) == [(1, 4900), (2, 100)]
+        warehouse.compact(totals, timedelta(hours=1))
+    assert len(warehouse.folders(totals)) == 1
+
+
+def test_compaction_merges_quiet_days_and_leaves_the_others(spark, warehouse):
+    for plays in range(3):
+        warehouse.append(STATS, stats(spark, (1, "tv", plays), (2, "tv", plays)))
+    stored, before = stored_stats(warehouse), data_files(warehouse.read(STATS))
+    quiet_files = {file for file in before if "2025-03-01" in str(file)}
+    for file in quiet_files:
+        os.utime(file, (0, 0))
+    warehouse.compact(STATS, timedelta(hours=1))
+    after = data_files(warehouse.read(STATS))
+    assert stored_stats(warehouse) == stored and before - after == quiet_files and len(after - before) == 1
+
+
+def test_tables_are_replaced_together_and_only_after_their_test(spark, anywhere):
+    anywhere.append(STATS, stats(spark, (1, "tv", 1)))
+    anywhere.create(DAILY)
+    contents = {DAILY: frame(spark, DAILY.columns, [{"artist_id": "a"}]), STATS: stats(spark, (2, "tv", 2))}
+    with pytest.raises(ValueError, match="unsound"):
+        anywhere.replace_if_sound(contents, Mock(side_effect=ValueError("unsound")))
+    assert stored_stats(anywhere) == [(1, "tv", 1)] and anywhere.read(DAILY).isEmpty()
+    anywhere.replace_if_sound(contents, Mock())
+    assert stored_stats(anywhere) == [(2, "tv", 2)] and anywhere.read(DAILY).count() == 1
+
+
+def test_another_session_queries_by_layer_and_name_and_sees_later_loads(spark, tmp_path):
+    address = f"{tmp_path}?format=orc&compression=zlib"
+    warehouse, reader = open_warehouse(spark, address), WarehouseReader(spark.newSession(), address)
+    for loads_so_far in (1, 2):
+        warehouse.append(STATS, stats(spark, (1, "streaming.agg_device_stats", 1)))
+        answer = reader.sql(f"SELECT count(*) FROM Streaming.agg_device_stats WHERE device = '{STATS}'")
+        assert rows(answer) == [(loads_so_far,)]
+    assert all(file.name.endswith(".zlib.orc") for file in data_files(warehouse.read(STATS)))
+
+
 def test_writes_that_a_table_is_not_laid_out_for_are_refused(spark, warehouse):
     for write, table in [(warehouse.append, DAILY), (warehouse.upsert, DAILY), (warehouse.replace_splits, STATS)]:
         with pytest.raises(ValueError, match=str(table)):
             write(table, spark.range(1))
 
 
-def test_the_rollup_job_fills_a_database_as_it_does_a_folder(spark):
-    data_dir, url = data_folder("sf0.001"), f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    totals = streams.run_window_rollups(spark, data_dir, destination=url)
+@pytest.mark.parametrize("address", ["jdbc:derby:memory:%s;create=true", "connector:orc?path=%s/{table}"])
+def test_the_rollup_job_fills_other_warehouses_as_it_does_a_folder(spark, tmp_path, address):
+    data_dir = data_folder("sf0.001")
+    totals = streams.run_window_rollups(spark, data_dir, destination=address % tmp_path)
     assert_same_rows(rows(totals), query(data_dir, sql.statement("run_window_rollups")))
 
 
