@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playstats.llm.batches import byte_view, map_texts, ragged_positions, slices, whole_text
 from playstats.operators.relational import top_per_group
+from playstats.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -157,7 +158,10 @@ def _training_windows(labelled: DataFrame, settings: TrainingSettings) -> pa.Tab
     text = whole_text("text")
     labelled = labelled.where("lang is not null").select("lang", F.xxhash64("doc_id").alias("draw"), text.alias("text"))
     # The sample is drawn without the texts, and bounded once more afterwards in case ids repeat.
-    drawn = F.broadcast(first_draws(labelled.drop("text"), "draw"))
+    # Only the lowest draws, a few more than needed, are shuffled, so a common language floods no task.
+    sizes = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size")))
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("size") <= 1.25 * settings.documents_per_language + 20
+    drawn = F.broadcast(first_draws(labelled.drop("text").join(sizes, "lang").where(is_low), "draw"))
     sampled = labelled.join(drawn, ["lang", "draw"], "left_semi").where(_has_letter(F.col("text")))
     windows = sampled.mapInArrow(spread_windows, "lang string, draw long, windows binary")
     return first_draws(windows, "draw", "windows").toArrow()
