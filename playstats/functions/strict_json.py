@@ -29,7 +29,7 @@ _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_object(text: Column, keys: Columns) -> Column:
-    """A struct of the given keys, or null unless the text is a JSON object.
+    """A struct with the given keys, or null unless the text is a JSON object.
 
     An absent or mistyped value nulls only its own field, and of a repeated key the last one counts.
     A number that a string key has is spelled as in the text.
@@ -38,8 +38,9 @@ def parse_object(text: Column, keys: Columns) -> Column:
     textual = [key for key, kind in keys.items() if kind == "string"]
 
     def fields(parsed: Column) -> Column:
-        found = parsed[_GUARD][0].dropFields(_GUARD)
-        return F.when(_has_one_object(parsed), F.when(parsed["flawed"].isNull(), found).otherwise(recheck(found)))
+        found = parsed[_GUARD][0]
+        is_plain = parsed["flawed"].isNull() & ~_is_respelled(*(found[key] for key in textual))
+        return F.when(_has_one_object(parsed), F.when(is_plain, found).otherwise(_using(recheck(found), as_spelled)))
 
     def recheck(found: Column) -> Column:
         # `from_json` treats some broken values like mistyped ones, and where the last value of a repeated
@@ -59,10 +60,9 @@ def parse_object(text: Column, keys: Columns) -> Column:
             return _with_fields(found, {key: value.otherwise(found[key]) for key, value in spelled.items()})
 
         quoted = _parse_object(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), dict.fromkeys(textual, "string"))
-        return F.when(_is_respelled(*(found[key] for key in textual)), _using(quoted, restore)).otherwise(found)
+        return _using(quoted, restore) if textual else found
 
-    document = _using(_parse_object(text, keys), fields)
-    return _using(document, as_spelled) if textual else document
+    return _using(_parse_object(text, keys), fields)
 
 
 def is_json(text: Column) -> Column:

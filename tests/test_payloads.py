@@ -45,7 +45,7 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     around = '{"a": {"user_id": 9.90}, "track_name": "\\"2.50\\"", "device": "3.0", "user_id": %s, "played_ms": 5}'
     found = decoded(spark, [around % number for number in numbers])
     assert [fields["user_id"] for fields in found] == numbers
-    assert {(each["track_name"], each["device"], each["played_ms"]) for each in found} == {('say "2.50"', "3.0", 5)}
+    assert {(each["track_name"], each["device"], each["played_ms"]) for each in found} == {('"2.50"', "3.0", 5)}
 
 
 def strictly_read(text: str) -> list:
