@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playstats.operators.catalog import current_catalog
 from playstats.operators.events import with_event_time
 from playstats.schemas import PLAY_TOPIC
-from playstats.scratch import new_folder
+from playstats.scratch import temporary_folder
 from playstats.sources.base_warehouse import Warehouse
 from playstats.sources.dataset import Dataset
 from playstats.sources.folder_warehouse import FolderWarehouse
@@ -30,7 +30,7 @@ class Workspace(Dataset):
 
     def folder(self, name: str) -> str:
         """A path inside the run's folder."""
-        self._work_dir = self._work_dir or new_folder(self.spark, "run")
+        self._work_dir = self._work_dir or temporary_folder(self.spark, "run")
         return f"{self._work_dir}/{name}"
 
     @cached_property

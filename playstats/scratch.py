@@ -33,6 +33,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/playstats/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder under the shared folder, which goes when the application ends."""
+    folder = Location(spark, new_folder(spark, label))
+    folder.make_folder()
+    system, path = folder.resolve()
+    system.deleteOnExit(path)
+    return folder.path
+
+
 class _Step:
     """Rows written to a folder made just for them, which goes when the application ends at the latest."""
 

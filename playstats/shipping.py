@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import SparkSession
 
 from playstats.locations import Location
-from playstats.scratch import new_folder
+from playstats.scratch import temporary_folder
 
 _PACKAGE = Path(__file__).parent
 _ARCHIVE_NAME = "playstats-tasks.zip"
@@ -32,8 +32,6 @@ def _store_archive(spark: SparkSession) -> Location:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    target = Location(spark, new_folder(spark, "library")) / _ARCHIVE_NAME
+    target = Location(spark, temporary_folder(spark, "library")) / _ARCHIVE_NAME
     target.write_bytes(content.getvalue())
-    system, path = target.resolve()
-    system.deleteOnExit(path.getParent())
     return target
