@@ -12,21 +12,24 @@ from playstats.schemas import PLAY_TOPIC, SKIP_TOPIC, TRACK_DETAILS
 from playstats.scratch import materialize
 
 
-def enrich_listens(listens: DataFrame, catalog: DataFrame) -> DataFrame:
+def enrich_listens(listens: DataFrame, catalog: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add each track's details, `matched` and the completion rate to a table or stream of reports.
 
     Tracks that the catalog lacks get the default details. The catalog must be unique by `track_id`.
     It is stored first, so a stream does not rebuild it for every batch, and Spark broadcasts it
-    only while its measured size allows.
+    only while its measured size allows. With `buckets` it is also held sorted by track in so many partitions,
+    which spares a long-running stream from shuffling a larger catalog for every batch.
     """
     details = materialize(catalog.select("track_id", F.lit(True).alias("matched"), *TRACK_DETAILS))
+    if buckets:
+        details = details.repartition(buckets, "track_id").sortWithinPartitions("track_id").persist()
     defaults = DETAIL_DEFAULTS | {"matched": False}
     return with_completion_rate(listens.join(details, "track_id", "left").fillna(defaults))
 
 
-def events_from_listens(listens: DataFrame, catalog: DataFrame) -> DataFrame:
+def events_from_listens(listens: DataFrame, catalog: DataFrame, buckets: int | None = None) -> DataFrame:
     """A full play event for each report. Its id follows from the report, so a rerun repeats it."""
-    return enrich_listens(listens, catalog).withColumns(
+    return enrich_listens(listens, catalog, buckets).withColumns(
         {
             "event_id": stable_uuid("listen_id"),
             "event_ts": iso_text(F.col("played_at")),

@@ -14,7 +14,7 @@ from playstats.operators.events import skipped_only
 from playstats.operators.facts import unplaceable_reason
 from playstats.operators.payloads import decode_events, decode_plays, encode_events
 from playstats.operators.publishing import enrich_listens, events_from_listens, route_events
-from playstats.operators.relational import first_per_group
+from playstats.operators.relational import first_per_group, shuffle_partitions
 from playstats.operators.sessions import SESSION_GAP
 from playstats.schemas import EVENT_FIELDS, PLAY_TOPIC, SKIP_TOPIC
 from playstats.scratch import materialized
@@ -28,10 +28,15 @@ def published_events(job: StreamJob, listens: DataFrame, catalog: DataFrame) ->
 
     A batch that a broker gets twice repeats its event ids, so `unique_events` can remove the copies.
     """
-    messages = route_events(events_from_listens(listens, catalog), "listen_id")
+    messages = route_events(events_from_listens(listens, catalog, _catalog_buckets(job, catalog)), "listen_id")
     return _publish(job, job.topics, messages, "published_events")
 
 
+def _catalog_buckets(job: StreamJob, catalog: DataFrame) -> int | None:
+    """A backlog is joined only once, so only a live job holds its catalog in buckets."""
+    return None if job.settings.interval is None else job.settings.state_partitions or shuffle_partitions(catalog)
+
+
 def _publish(job: StreamJob, topics: Topics, messages: DataFrame, name: str) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         topics.publish(batch, batch_name(batch, batch_id))
@@ -203,7 +208,7 @@ def skip_copies(job: StreamJob, tolerance: timedelta = timedelta(minutes=2), lan
 
 def enriched_listens(job: StreamJob, listens: DataFrame, catalog: DataFrame) -> StreamingQuery:
     """Append a stream of player reports with their tracks' details, as of the query's start."""
-    return job.append(enrich_listens(listens, catalog), tables.ENRICHED_LISTENS)
+    return job.append(enrich_listens(listens, catalog, _catalog_buckets(job, catalog)), tables.ENRICHED_LISTENS)
 
 
 def skip_events(job: StreamJob, events: DataFrame, destination: str) -> StreamingQuery:

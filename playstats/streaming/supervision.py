@@ -1,7 +1,7 @@
 """Running several streaming queries as one job."""
 
-import json
 import logging
+from ast import literal_eval
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import replace
@@ -92,7 +92,8 @@ def log_progress(query: StreamingQuery, after_batch: int = -1) -> int:
 
 def _waiting_at_broker(source: SourceProgress) -> int:
     """How many messages a broker had beyond the end of a batch; none for other sources."""
-    if not source.description.startswith("Kafka") or source.latestOffset in (None, "null"):
+    if not source.description.startswith("Kafka") or not source.latestOffset.startswith("{"):
         return 0
-    taken, newest = json.loads(source.endOffset), json.loads(source.latestOffset)
+    # PySpark reports offsets as the text of a dictionary.
+    taken, newest = literal_eval(source.endOffset), literal_eval(source.latestOffset)
     return sum(sum(newest[topic].values()) - sum(offsets.values()) for topic, offsets in taken.items())

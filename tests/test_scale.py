@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from playstats.models import skips
+from playstats.models import recommendations, skips
 from playstats.operators import charts, events, facts, listeners, publishing, rankings, rollups, sessions
 from playstats.plans.registry import PLANS
 from playstats.plans.workspace import Workspace
@@ -100,6 +100,17 @@ def test_scoring_skips_splits_hot_listeners_and_tracks(nothing_is_small, skewed_
     assert physical_plan(scored).count("skew=true") == len(skips.FACTORS)
 
 
+def test_the_popular_tracks_that_every_listener_is_offered_are_split_among_tasks(session, nothing_is_small):
+    session.conf.set("spark.sql.shuffle.partitions", 100)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    plays = session.range(20_000).selectExpr(
+        "string(id) as user_id", "string(id % 500) as track_id", "cast(timestamp(id) as timestamp_ntz) as event_time"
+    )
+    offered = recommendations.recommend(plays.selectExpr("*", "user_id as event_id", "false as skipped"))
+    assert offered._jdf.queryExecution().toRdd().count() == 200_000
+    assert re.search(r"Join\(skew=true\) .*place#", physical_plan(offered))
+
+
 def test_facts_of_a_hot_track_are_split_among_tasks(session, nothing_is_small, skewed_plays):
     versions = frame(session, tables.TRACK_HISTORY.columns, [{"track_id": "hit", "valid_from": "2025"}])
     built = facts.play_facts(skewed_plays, materialize(versions))

@@ -2,14 +2,17 @@ from threading import Barrier
 
 import pytest
 
-from playstats.session import default_settings, side_by_side
+from playstats.session import side_by_side, temporary_settings
+from playstats.streaming.job import state_settings
 
 
 def test_defaults_yield_to_the_sessions_choices_and_are_taken_back(spark):
-    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.streaming.join.stateFormatVersion"
     before = spark.conf.get(chosen)
-    with default_settings(spark, {chosen: "99", free: "99"}):
-        assert (spark.conf.get(chosen), spark.conf.get(free)) == (before, "99")
+    with temporary_settings(spark, state_settings(spark, partitions=None)):
+        assert (spark.conf.get(chosen), spark.conf.get(free)) == (before, "3")
+    with temporary_settings(spark, state_settings(spark, partitions=99)):
+        assert spark.conf.get(chosen) == "99"
     assert (spark.conf.get(chosen), spark.conf.get(free, None)) == (before, None)
 
 

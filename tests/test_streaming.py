@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from playstats.functions.times import periods
 from playstats.operators import rollups
 from playstats.operators.payloads import decode_plays
-from playstats.plans import sql, streams
+from playstats.plans import audits, sql, streams
 from playstats.plans.workspace import Workspace
 from playstats.schemas import LISTEN, MESSAGE, PLAY_EVENT, PLAY_TOPIC, SKIP_TOPIC, TRACK, ddl
+from playstats.scratch import materialize
+from playstats.session import prepare
 from playstats.sources import tables
 from playstats.sources.topics import FolderTopics, Intake
 from playstats.streaming import arrivals, queries
 from playstats.streaming.job import BACKLOG, StreamJob
-from playstats.streaming.supervision import run, running
+from playstats.streaming.supervision import log_progress, run, running
 from tests.support import assert_same_rows, at, data_folder, event, frame, message, plays_of, query, rows
 
 HOURLY = replace(BACKLOG, interval=timedelta(hours=1))
@@ -253,6 +255,24 @@ def test_an_interrupted_drain_resumes_within_its_cap_and_feeds_the_rollups(job,
     assert rows(job.warehouse.read(tables.AGG_DEVICE_STATS), "play_count") == [(3,)]
 
 
+def test_a_brokers_remaining_lag_is_logged(caplog):
+    offsets = {"endOffset": str({"plays": {"0": 10, "1": 5}}), "latestOffset": str({"plays": {"0": 17, "1": 8}})}
+    source = Mock(description="KafkaV2[Subscribe[plays]]", **offsets)
+    progress = Mock(batchId=0, durationMs={"addBatch": 1}, stateOperators=[], numInputRows=15, sources=[source])
+    with caplog.at_level(logging.INFO, "playstats"):
+        log_progress(Mock(recentProgress=[progress]))
+    assert "10 messages are still waiting" in caplog.text
+
+
+def test_the_rollup_checks_catch_a_stream_that_lost_its_checkpoint(spark, tmp_path):
+    def failed() -> set[tuple]:
+        report = audits.rollup_quality_checks(spark, data_folder("sf0.001"), destination=str(tmp_path))
+        return set(rows(report.where("not passed"), "check_name"))
+
+    assert ("key_repeated",) not in failed()
+    assert ("key_repeated",) in failed()
+
+
 def test_rollups_that_share_one_decode_equal_those_that_do_not(spark):
     data_dir = data_folder("sf0.001")
     totals = streams.run_window_rollups(spark, data_dir, decode_once=True)
@@ -305,6 +325,19 @@ def test_a_batch_published_again_after_a_crash_adds_no_message(spark, job, tmp_p
     assert rows(job.topics.read(PLAY_TOPIC), "msg_offset") == [(7,)]
 
 
+def test_a_live_job_does_not_shuffle_a_large_catalog_for_each_batch(spark, job, tmp_path):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    frame(session, LISTEN, [{"listen_id": 1, "track_id": "t1"}]).write.parquet(str(tmp_path / "listens"))
+    listens = session.readStream.schema(ddl(LISTEN)).parquet(str(tmp_path / "listens"))
+    catalog, sink = materialize(frame(session, TRACK, [{"track_id": "t1"}])), Mock()
+    enrich = partial(queries.enriched_listens, listens=listens, catalog=catalog)
+    with running(replace(job, warehouse=sink, settings=replace(BACKLOG, interval=timedelta(0))), [enrich]) as [stream]:
+        stream.processAllAvailable()
+        each_batch, _, once = stream._jsq.explainInternal(False).partition("InMemoryTableScan")
+    assert each_batch.count("Exchange") == 1 and "Exchange" in once
+
+
 def test_restarted_report_streams_take_only_new_reports(spark, job, tmp_path):
     folder, catalog = str(tmp_path / "listens"), frame(spark, TRACK, [])
     for number in range(2):
