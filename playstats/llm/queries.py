@@ -51,7 +51,9 @@ def masked_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     table = ChunkTable.build(documents, WordTokenizer.load(tokenizer_file("byte_bpe_50k.json", tokenizer_dir)))
     documents = with_computed(documents, "masks", secret_scan.masking_edits(secret_scan.secret_spans("text")))
-    counted = token_counts.with_token_trees(documents, table).withColumn("n_tokens", token_counts.token_count())
+    # All trees are stored, but only the texts that are about to change.
+    trees = token_counts.with_token_trees(documents, table).withColumn("text", F.when(F.size("masks") > 0, F.col("text")))
+    counted = materialize(trees).withColumn("n_tokens", token_counts.token_count())
     return token_counts.apply_edits(counted, F.col("masks"), table).select(
         "doc_id",
         F.col("n_tokens").cast("long"),
