@@ -17,7 +17,7 @@ from playstats.llm.chunk_table import ChunkTable
 from playstats.llm.corpus import held_out, read_table, tokenizer_file
 from playstats.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
 from playstats.llm.language import LanguageModel
-from playstats.llm.sentence_pieces import PieceModel, with_piece_ids
+from playstats.llm.sentence_pieces import PieceModel, with_round_trip
 from playstats.llm.word_tokenizer import WordTokenizer
 from playstats.operators.relational import with_computed
 from playstats.scratch import materialize, new_folder
@@ -99,11 +99,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids and decode those again."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return with_piece_ids(read_table(spark, data_dir, "documents"), model).select(
+    return with_round_trip(read_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playstats.llm.batches import byte_view, list_view
+from playstats.llm.batches import byte_view, list_view, map_texts
 from playstats.llm.chunk_table import ID_LISTS, ChunkTable, cut_at
+from playstats.llm.groups import unused_name
 
 _MARKER = "▁"
 _CROSSING_PIECE = re.compile(f"[^{_MARKER}]{_MARKER}")
@@ -65,12 +66,11 @@ class PieceModel:
 
     def decode(self, ids: Column | str) -> Column:
         """The text that a list of ids stands for. A null list is empty; an id outside the model is an error."""
+        return F.arrow_udf(lambda lists: self.decode_lists(lists), "string")(ids)
 
-        def decode_lists(lists: pa.Array) -> pa.Array:
-            (values, offsets), decode = list_view(lists), _processor(self.content).decode
-            return pa.array([decode(part.tolist()) or "" for part in np.split(values, offsets[1:-1])], pa.string())
-
-        return F.arrow_udf(decode_lists, "string")(ids)
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        (ids, offsets), decode = list_view(lists), _processor(self.content).decode
+        return pa.array([decode(part.tolist()) or "" for part in np.split(ids, offsets[1:-1])], pa.string())
 
 
 def with_piece_ids(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -79,3 +79,15 @@ def with_piece_ids(documents: DataFrame, model: PieceModel) -> DataFrame:
     There are no begin or end ids, so null and empty texts have none. Every row and column is kept.
     """
     return documents.withColumn("ids", ChunkTable.build(documents, model).encode("text"))
+
+
+def with_round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Like `with_piece_ids`, and in the same pass add `decoded`: the text that those ids stand for."""
+    table, trip = ChunkTable.build(documents, model), unused_name(documents, "round_trip")
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = table.text_ids(texts)
+        return pa.StructArray.from_arrays([ids, model.decode_lists(ids)], ["ids", "decoded"])
+
+    documents = documents.withColumn(trip, map_texts(there_and_back, "text", "struct<ids: array<int>, decoded: string>"))
+    return documents.withColumns({name: F.col(trip)[name] for name in ("ids", "decoded")}).drop(trip)

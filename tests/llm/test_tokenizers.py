@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from playstats.llm.chunk_table import ChunkTable
 from playstats.llm.corpus import tokenizer_file
-from playstats.llm.sentence_pieces import PieceModel, with_piece_ids
+from playstats.llm.sentence_pieces import PieceModel, with_piece_ids, with_round_trip
 from playstats.llm.word_tokenizer import WordTokenizer
 from tests.llm.support import ODD_TEXTS, documents_of, prose, values, with_clashing_columns
 
@@ -51,6 +51,7 @@ def test_pieces_and_decoded_texts_are_the_librarys(spark):
     expected = library.encode([text or "" for text in texts])
     assert values(encoded, "ids") == expected
     assert values(encoded, model.decode("ids")) == [library.decode(ids) for ids in expected]
+    assert rows(with_round_trip(encoded, model)) == rows(encoded.withColumn("decoded", model.decode("ids")))
     assert values(encoded.limit(1), model.decode(F.lit(None).cast("array<int>"))) == [""]
 
 
