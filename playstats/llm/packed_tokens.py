@@ -13,9 +13,8 @@ any id is one small read away.
 """
 
 import struct
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import chain, count
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -121,37 +120,42 @@ def _write_file(file: pa.NativeFile, blocks: Iterator[pa.RecordBatch], vocabular
     return {"documents": len(doc_ids), "ids": written}
 
 
-def _write_partition(
-    vocabulary_size: int, block_ids: int, file_ids: int, folder_uri: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    blocks = (batch[first:stop] for batch in batches for first, stop in runs(list_view(batch["ids"])[1], block_ids))
-    for number, first_block in zip(count(), blocks):
-        name = file_sets.new_file_name(number, ".tokens")
-        with file_sets.create_file(folder_uri, name) as file:
-            counts = _write_file(file, chain([first_block], blocks), vocabulary_size, file_ids)
-        yield pa.RecordBatch.from_pylist([{"name": name} | counts])
-
-
 def write_packed(
     documents: DataFrame,
-    ids: Column,
+    content: Column,
     folder: str,
     vocabulary_size: int,
-    ties: Sequence[Column] = (),
+    encode: Callable[[pa.Array], pa.ListArray] = lambda ids: ids,
+    end_id: int | None = None,
     block_ids: int = 2**16,
     file_ids: int = 2**27,
 ) -> None:
-    """Write the `ids` of each row to files in a new `folder`, in ascending order of `doc_id` and then of `ties`.
+    """Write the ids of each row, and then `end_id` if given, to files in a new `folder`, in ascending order of `doc_id`.
 
-    `ids` is evaluated after the sort and only once, so it may be a costly encoding of the text. Rows
-    without an id come last, repeated rows are written repeatedly, and a null list is empty. An id that
-    is null or outside the vocabulary fails the job. Blocks and files end between documents, after about
-    `block_ids` and `file_ids` ids. No rows give a folder without files.
+    `content` is a list of ids, or something smaller, such as a text, that `encode` turns into one after the
+    sort. Rows without an id come last, and rows with equal ids are ordered by a hash of their content.
+    Repeated rows are written repeatedly, and a null list is empty. An id that is null or outside the vocabulary
+    fails the job. Blocks and files end between documents, after about `block_ids` and `file_ids` ids.
+    No rows give a folder without files.
     """
-    ordered = documents.orderBy(F.asc_nulls_last("doc_id"), *ties)
-    encoded = ordered.select(F.col("doc_id").cast("long"), ids.cast("array<int>").alias("ids"))
-    write = partial(_write_partition, vocabulary_size, block_ids, file_ids)
-    file_sets.write_files(encoded, folder, write, _MANIFEST_COLUMNS)
+
+    def blocks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, offsets = list_view(encode(batch["content"]))
+        if end_id is not None:
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": lists_of(ids, offsets)})
+        return (encoded[first:stop] for first, stop in runs(offsets, block_ids))
+
+    def write(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = chain.from_iterable(map(blocks_of, batches))
+        for number, first_block in enumerate(blocks):
+            name = file_sets.new_file_name(number, ".tokens")
+            with file_sets.create_file(folder_uri, name) as file:
+                counts = _write_file(file, chain([first_block], blocks), vocabulary_size, file_ids)
+            yield pa.RecordBatch.from_pylist([{"name": name} | counts])
+
+    rows = documents.select(F.col("doc_id").cast("long"), content.alias("content"))
+    file_sets.write_files(rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("content")), folder, write, _MANIFEST_COLUMNS)
 
 
 def packed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,8 +164,16 @@ def packed_files(spark: SparkSession, folder: str) -> DataFrame:
     return file_sets.read_manifest(spark, folder, _MANIFEST_COLUMNS).withColumn("start", through - F.col("ids"))
 
 
-def read_packed(spark: SparkSession, folder: str, batch_ids: int = 2**20) -> DataFrame:
-    """The `doc_id` and `ids` of every document in `folder`, and its `start`: the ids of all documents before it."""
+def _as_bytes(lists: pa.ListArray) -> pa.Array:
+    ids, offsets = list_view(lists)
+    return pa.array([part.tobytes() for part in np.split(ids.astype("<u4"), offsets[1:-1])], pa.binary())
+
+
+def read_packed(spark: SparkSession, folder: str, as_bytes: bool = False, batch_ids: int = 2**20) -> DataFrame:
+    """The `doc_id` and `ids` of every document in `folder`, and its `start`: the ids of all documents before it.
+
+    The ids are a list or, `as_bytes`, little-endian unsigned 32-bit integers that a data loader can view as a tensor.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -169,7 +181,8 @@ def read_packed(spark: SparkSession, folder: str, batch_ids: int = 2**20) -> Dat
                 packed = PackedFile(file)
                 for first, stop in runs(packed.starts, batch_ids):
                     starts, ids = entry["start"] + packed.starts[first:stop], packed.documents(first, stop)
+                    ids = _as_bytes(ids) if as_bytes else ids
                     yield pa.record_batch({"doc_id": packed.doc_ids[first:stop], "start": starts, "ids": ids})
 
     files = file_sets.one_per_task(packed_files(spark, folder))
-    return files.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return files.mapInArrow(read, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}")

@@ -4,15 +4,11 @@ Each applies one operator to a whole table and reports on every row. Large outpu
 payloads, are reported by their digests, so that two runs or two copies of a corpus can be compared.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.llm import decontamination, packed_tokens, quality, secret_scan, simhash, token_counts, warc
-from playstats.llm.batches import list_view
+from playstats.llm.batches import whole_text
 from playstats.llm.chunk_table import ChunkTable
 from playstats.llm.corpus import held_out, read_table, tokenizer_file
 from playstats.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
@@ -107,25 +103,16 @@ def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
-def _id_checksums(lists: pa.Array) -> pa.Array:
-    ids, offsets = list_view(lists)
-    return pa.array([zlib.crc32(part) for part in np.split(ids.astype("<u4"), offsets[1:-1])], pa.int64())
-
-
 def packed_token_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, end_id: int = 1, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the ids of all documents, each followed by `end_id`, to bit-packed files, and read those back."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     tokenizer = WordTokenizer.load(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
-    ids = F.concat(ChunkTable.build(documents, tokenizer).encode("text"), F.array(F.lit(end_id)))
-    folder = folder or new_folder(spark, "tokens")
-    packed_tokens.write_packed(documents, ids, folder, tokenizer.vocabulary_size(), ties=[F.xxhash64("text")])
-    return packed_tokens.read_packed(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_checksums, "long")("ids").alias("ids_crc32"),
+    encode, folder = ChunkTable.build(documents, tokenizer).text_ids, folder or new_folder(spark, "tokens")
+    packed_tokens.write_packed(documents, whole_text("text"), folder, tokenizer.vocabulary_size(), encode, end_id)
+    return packed_tokens.read_packed(spark, folder, as_bytes=True).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 

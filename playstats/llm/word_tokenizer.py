@@ -15,7 +15,7 @@ from playstats.llm.chunk_table import ID_LISTS, cut_at
 
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_PROBE = "Of the  New York\n \nco-op's 1 234,5 cafés !  ok "
+_PROBE = "Of the  New York\n \nco-op's 1 234,5 caf\xe9s\xa0!  ok.\nYes.\n\n"
 
 
 @lru_cache(maxsize=2)
@@ -31,23 +31,27 @@ class WordTokenizer:
     """The content of a tokenizer's JSON file, which travels with the tasks."""
 
     definition: str
+    separators: bytes
 
     @classmethod
     def load(cls, path: str | Path) -> WordTokenizer:
-        """Read a tokenizer. It is refused if a trial text gets other ids word by word than as a whole."""
-        loaded = cls(Path(path).read_text(encoding="utf-8"))
-        probe = pa.array([_PROBE])
-        if loaded.segment(loaded.split(probe).values).values != loaded.segment(probe).values:
-            raise ValueError(f"The tokens of {path} depend on neighbouring words")
-        return loaded
+        """Read a tokenizer. It is refused if a trial text gets other ids word by word than as a whole.
+
+        Words are cut at line breaks too, unless the tokenizer joins those to what precedes them.
+        """
+        definition, probe = Path(path).read_text(encoding="utf-8"), pa.array([_PROBE])
+        for loaded in (cls(definition, b" \n"), cls(definition, b" ")):
+            if loaded.segment(loaded.split(probe).values).values == loaded.segment(probe).values:
+                return loaded
+        raise ValueError(f"The tokens of {path} depend on neighbouring words")
 
     def vocabulary_size(self) -> int:
         return max(_tokenizer(self.definition).get_vocab().values()) + 1
 
     def split(self, texts: pa.Array) -> pa.ListArray:
-        """Cut before each space that is sure not to follow white space. Only those two characters decide."""
+        """Cut before each separator that is sure not to follow white space. Only those two characters decide."""
         data, offsets = byte_view(texts)
-        spaces = np.flatnonzero(data == ord(" "))
+        spaces = np.flatnonzero(np.any([data == separator for separator in self.separators], axis=0))
         last, last_but_one = (data.take(spaces - back, mode="clip") for back in (1, 2))
         is_cut = np.zeros(len(data), bool)
         is_cut[spaces] = (last > ord(" ")) & ((last < 0x80) | ~np.isin(last_but_one, _WIDE_SPACE_BYTES))

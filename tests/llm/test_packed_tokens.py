@@ -16,7 +16,7 @@ ENCODED = "doc_id long, tokens array<int>"
 
 def write(spark, folder, records, vocabulary_size: int = 1000, **layout) -> None:
     documents = with_clashing_columns(table(spark, ENCODED, records))
-    packed_tokens.write_packed(documents, F.col("tokens"), str(folder), vocabulary_size, [F.col("tokens")], **layout)
+    packed_tokens.write_packed(documents, F.col("tokens"), str(folder), vocabulary_size, **layout)
 
 
 @pytest.mark.parametrize("size, width", [(1, 1), (2, 1), (3, 2), (32_000, 15), (65_536, 16), (65_537, 17)])
@@ -35,7 +35,7 @@ def test_packing_of_every_width_is_plain_bit_order():
 def test_documents_come_back_in_order_across_blocks_and_files(spark, tmp_path):
     chance = np.random.default_rng(1)
     ordered = [(number, chance.integers(1000, size=number % 23).tolist()) for number in range(-5, 300)]
-    ordered += [(300, [1]), (300, [1]), (300, [2]), (301, [7] * 5000), (302, []), (2**62, [999]), (None, [3, 4])]
+    ordered += [(300, [1]), (300, [1]), (301, [7] * 5000), (302, []), (2**62, [999]), (None, [3, 4])]
     shuffled = [(doc_id, ids or None) for doc_id, ids in (ordered[place] for place in chance.permutation(len(ordered)))]
     write(spark, tmp_path / "with space", shuffled, block_ids=50, file_ids=700)
 
@@ -45,6 +45,14 @@ def test_documents_come_back_in_order_across_blocks_and_files(spark, tmp_path):
     assert len(list(tmp_path.glob("*/*.tokens"))) > 3
 
 
+def test_rows_with_one_id_have_one_order_and_each_its_end_id(spark, tmp_path):
+    records = [(1, [number]) for number in range(20)] + [(1, None)]
+    for name, given in (("forward", records), ("backward", records[::-1])):
+        write(spark, tmp_path / name, given, end_id=999)
+    forward, backward = (rows(packed_tokens.read_packed(spark, str(folder))) for folder in tmp_path.iterdir())
+    assert forward == backward and sorted(ids for *_, ids in forward) == [[*(ids or []), 999] for _, ids in records]
+
+
 def test_any_range_is_read_without_the_rest(spark, tmp_path):
     ids = np.random.default_rng(2).integers(1000, size=40_000)
     write(spark, tmp_path, enumerate(part.tolist() for part in np.array_split(ids, 37)), block_ids=3000)
