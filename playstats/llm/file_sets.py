@@ -5,6 +5,7 @@ rows as the folder's manifest, and readers open only what it lists. So the files
 speculative attempt are never read, and a folder without a manifest is known to be unfinished.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -27,13 +28,18 @@ def new_file_name(number: int, suffix: str) -> str:
     return f"part-{TaskContext.get().partitionId():07d}-{number:05d}-{uuid.uuid4().hex}{suffix}"
 
 
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows the stores that Hadoop does, but S3 only under its plain name."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def create_file(folder_uri: str, name: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(f"{folder_uri}/{name}")
+    system, path = _resolve(f"{folder_uri}/{name}")
     return system.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _resolve(uri)
     return system.open_input_file(path)
 
 

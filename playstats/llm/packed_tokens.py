@@ -130,7 +130,7 @@ def write_packed(
     block_ids: int = 2**16,
     file_ids: int = 2**27,
 ) -> None:
-    """Write the ids of each row, and then `end_id` if given, to files in a new `folder`, in ascending order of `doc_id`.
+    """Write the ids of each row, and then any `end_id`, to files in a new `folder`, by ascending `doc_id`.
 
     `content` is a list of ids, or something smaller, such as a text, that `encode` turns into one after the
     sort. Rows without an id come last, and rows with equal ids are ordered by a hash of their content.
@@ -155,7 +155,8 @@ def write_packed(
             yield pa.RecordBatch.from_pylist([{"name": name} | counts])
 
     rows = documents.select(F.col("doc_id").cast("long"), content.alias("content"))
-    file_sets.write_files(rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("content")), folder, write, _MANIFEST_COLUMNS)
+    ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("content"))
+    file_sets.write_files(ordered, folder, write, _MANIFEST_COLUMNS)
 
 
 def packed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from playstats.llm.language import LanguageModel
 from playstats.llm.sentence_pieces import PieceModel, with_round_trip
 from playstats.llm.word_tokenizer import WordTokenizer
 from playstats.operators.relational import with_computed
-from playstats.scratch import materialize, new_folder
+from playstats.scratch import materialize, temporary_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -48,7 +48,8 @@ def masked_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     table = ChunkTable.build(documents, WordTokenizer.load(tokenizer_file("byte_bpe_50k.json", tokenizer_dir)))
     documents = with_computed(documents, "masks", secret_scan.masking_edits(secret_scan.secret_spans("text")))
     # All trees are stored, but only the texts that are about to change.
-    trees = token_counts.with_token_trees(documents, table).withColumn("text", F.when(F.size("masks") > 0, F.col("text")))
+    changing_text = F.when(F.size("masks") > 0, F.col("text"))
+    trees = token_counts.with_token_trees(documents, table).withColumn("text", changing_text)
     counted = materialize(trees).withColumn("n_tokens", token_counts.token_count())
     return token_counts.apply_edits(counted, F.col("masks"), table).select(
         "doc_id",
@@ -106,10 +107,13 @@ def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def packed_token_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, end_id: int = 1, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the ids of all documents, each followed by `end_id`, to bit-packed files, and read those back."""
+    """Write the ids of all documents, each followed by `end_id`, to bit-packed files, and read those back.
+
+    Without a `folder`, the files last only as long as the application.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     tokenizer = WordTokenizer.load(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
-    encode, folder = ChunkTable.build(documents, tokenizer).text_ids, folder or new_folder(spark, "tokens")
+    encode, folder = ChunkTable.build(documents, tokenizer).text_ids, folder or temporary_folder(spark, "tokens")
     packed_tokens.write_packed(documents, whole_text("text"), folder, tokenizer.vocabulary_size(), encode, end_id)
     return packed_tokens.read_packed(spark, folder, as_bytes=True).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
@@ -117,8 +121,11 @@ def packed_token_files(
 
 
 def page_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write all pages to WARC files, storing each payload once, and read those back."""
-    folder = folder or new_folder(spark, "archives")
+    """Write all pages to WARC files, storing each payload once, and read those back.
+
+    Without a `folder`, the files last only as long as the application.
+    """
+    folder = folder or temporary_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     captured = warc.captures(warc.read_records(warc.archive_files(spark, folder))).select(
         *("record_id", "record_type", "original_id", "page_id", "segments"),

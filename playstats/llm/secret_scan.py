@@ -24,6 +24,7 @@ from playstats.llm.groups import unused_name
 from playstats.operators.relational import with_computed
 
 MASK = "[SECRET]"
+_WINDOWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class SecretPattern:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of `alphabet` are secrets if some `window` of their characters has `min_bits` of entropy each."""
+    """Runs of an ASCII `alphabet` are secrets if some `window` of their characters has `min_bits` of entropy each."""
 
     kind: str
     alphabet: str
@@ -81,7 +82,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def reach_back(partial: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own))
+        return F.transform(
+            partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own)
+        )
 
     def all_steps(first: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(first) + 1).cast("int")), first, reach_back)
@@ -130,7 +133,9 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         lost = F.when(leaving >= 0, term(counts[leaving]) - term(counts[leaving] - 1)).otherwise(0.0)
         staying = counts[entering] - (entering == leaving).cast("int")
         total = state["total"] - lost + term(staying + 1) - term(staying)
-        moved = F.transform(counts, lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int"))
+        moved = F.transform(
+            counts, lambda count, at: count + (at == entering).cast("int") - (at == leaving).cast("int")
+        )
         least = F.when(move["is_full"], F.least(state["least"], total))
         return F.struct(moved.alias("counts"), total.alias("total"), least.alias("least"))
 
@@ -162,10 +167,17 @@ def _pattern_spans(text: Column, rank: int, pattern: SecretPattern) -> Column:
 
 
 def _entropy_spans(text: Column, rank: int, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
+    def is_random(run: Column) -> Column:
+        # Overlapping stretches bound the memory for a huge run, and the first random one ends its scan.
+        def from_here(start: Column) -> Column:
+            stretch = run.substr(start, F.lit(_WINDOWS_AT_ONCE + characters.window - 1)).cast("string")
+            return F.round(peak_entropy(stretch, characters.alphabet, characters.window), 9) >= characters.min_bits
+
+        return F.exists(F.sequence(F.lit(1), F.length(run), F.lit(_WINDOWS_AT_ONCE)), from_here)
+
     def length_if_random(run: Column) -> Column:
         is_excused = run.rlike("|".join(f"(?:{entry})" for entry in allow_list)) if allow_list else F.lit(False)
-        bits = F.round(peak_entropy(run, characters.alphabet, characters.window), 9)
-        return F.when(~is_excused & (bits >= characters.min_bits), F.length(run))
+        return F.when(~is_excused & _let(run.cast("binary"), is_random), F.length(run))
 
     member = f"[{re.escape(characters.alphabet)}]"
     return _spans(text, f"(?<!{member}){member}{{{characters.window},}}", rank, characters.kind, length_if_random)
@@ -212,7 +224,8 @@ def _edited(text: Column, edits: Column) -> Column:
 
     def splice(wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+            part = wide.substr(4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         def up_to(edit: Column, at: Column) -> Column:
             return F.concat(between(F.coalesce(F.get(edits, at - 1)["end"], F.lit(0)), edit["start"]), edit["text"])

@@ -89,5 +89,6 @@ def with_round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
         ids = table.text_ids(texts)
         return pa.StructArray.from_arrays([ids, model.decode_lists(ids)], ["ids", "decoded"])
 
-    documents = documents.withColumn(trip, map_texts(there_and_back, "text", "struct<ids: array<int>, decoded: string>"))
-    return documents.withColumns({name: F.col(trip)[name] for name in ("ids", "decoded")}).drop(trip)
+    both = map_texts(there_and_back, "text", "struct<ids: array<int>, decoded: string>")
+    unpacked = {name: F.col(trip)[name] for name in ("ids", "decoded")}
+    return documents.withColumn(trip, both).withColumns(unpacked).drop(trip)

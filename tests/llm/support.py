@@ -35,7 +35,8 @@ CLASHING_NAMES = (
 
 def table(spark: SparkSession, columns: str, records: Iterable[Sequence]) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in records], schema), columns)
+    content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in records], schema)
+    return spark.createDataFrame(content, columns)
 
 
 def documents_of(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -26,7 +26,8 @@ def test_weights_are_shares_of_an_items_own_bm25_score(spark):
             rarity = math.log(1 + (3 - holders + 0.5) / (holders + 0.5))
             weights[term] = rarity * uses * 2.2 / (uses + 1.2 * (0.25 + 0.75 * len(terms) / 4))
         expected += [(item, term, weight / sum(weights.values())) for term, weight in weights.items()]
-    assert_same_rows(rows(bm25.weighted_postings(table(spark, "item long, terms array<long>", enumerate(items)))), expected)
+    postings = bm25.weighted_postings(table(spark, "item long, terms array<long>", enumerate(items)))
+    assert_same_rows(rows(postings), expected)
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 1000])

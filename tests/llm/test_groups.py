@@ -21,6 +21,7 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_the_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", False)
     members = session.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 1, 1).otherwise(F.col("id")))
     firsts = members.groupBy("key").agg(F.min("id").alias("first"))
-    for found in (groups.lookup(members, firsts, "key", F.col("id")), groups.with_group_minimum(members, "key", "id", "first")):
+    looked_up = groups.lookup(members, firsts, "key", F.col("id"))
+    for found in (looked_up, groups.with_group_minimum(members, "key", "id", "first")):
         loads = rows(found.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("first") == F.col("key"))))
         assert sum(load for _, load in loads) == 30_000 and max(load for _, load in loads) < 2000

@@ -28,7 +28,8 @@ def test_packing_of_every_width_is_plain_bit_order():
     for width in range(1, 32):
         ids = np.append(np.random.default_rng(width).integers(2**width, size=20), 2**width - 1)
         packed = packed_tokens.pack(ids, width)
-        assert packed == sum(int(value) << place * width for place, value in enumerate(ids)).to_bytes(3 * width, "little")
+        bits = sum(int(value) << place * width for place, value in enumerate(ids))
+        assert packed == bits.to_bytes(3 * width, "little")
         assert packed_tokens.unpack(packed, width).tolist() == [*ids, 0, 0, 0]
 
 

@@ -29,7 +29,8 @@ def test_pairs_of_neighbours_teach_a_whole_ranking(spark):
 
 def test_the_learned_odds_are_those_of_the_preferences(spark):
     documents = documents_of(spark, [prose(1, 50), spoiled(2)])
-    ranker = quality.fit_ranker(documents, table(spark, "winner long, loser long", [(0, 1)] * 3 + [(1, 0)]), penalty=1e-9)
+    preferences = table(spark, "winner long, loser long", [(0, 1)] * 3 + [(1, 0)])
+    ranker = quality.fit_ranker(documents, preferences, penalty=1e-9)
     better, worse = values(documents, ranker.strength("text"))
     assert better - worse == pytest.approx(math.log(3), abs=1e-4)
 

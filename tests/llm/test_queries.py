@@ -1,8 +1,9 @@
 """The ready-made jobs and the pipeline, on the sample corpus and on odd and empty tables."""
 
 import hashlib
+import re
 import zlib
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from playstats.llm import queries, secret_scan
 from playstats.llm.corpus import read_table, tokenizer_file
 from playstats.scratch import materialize
 from playstats.session import side_by_side
-from tests.llm.support import ODD_TEXTS, prose, table, values, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, prose, smallest_linked, table, values, with_clashing_columns
 from tests.support import data_folder, rows
 
 JOBS = {
@@ -101,7 +102,8 @@ def test_digests_are_those_of_the_tokenizer_libraries(results, documents):
 
 
 def test_token_counts_are_those_of_the_texts_before_and_after_masking(results, documents):
-    tokenizer, counts = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json"))), results[queries.masked_token_counts]
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    counts = results[queries.masked_token_counts]
     for column, texts in (("n_tokens", documents), ("n_tokens_edited", secret_scan.mask_secrets(documents))):
         assert values(counts, column) == list(map(len, tokenizer.encode_batch(values(texts, "text"))))
     assert not counts.where("n_tokens != n_tokens_edited").isEmpty()
@@ -113,6 +115,20 @@ def test_leaks_are_the_documents_that_hold_an_item(spark, results, documents):
     assert values(results[queries.benchmark_leaks], "contaminated") == expected and any(expected)
 
 
+def test_archived_payloads_are_the_pages(spark, results):
+    pages = rows(read_table(spark, data_folder("sf0.01"), "pages"), "page_id", "html")
+    expected = [(page_id, len(html.encode()), sha256(html)) for page_id, html in pages]
+    assert rows(results[queries.page_archives], "page_id", "payload_bytes", "payload_digest") == expected
+
+
+def test_groups_are_those_of_all_pairs_of_fingerprints(results):
+    doc_ids, prints, components = zip(*rows(results[queries.simhash_groups]))
+    assert all(re.fullmatch("[0-9a-f]{16}", text) for text in prints)
+    pairs = combinations(enumerate(int(text, 16) for text in prints), 2)
+    links = [(one, other) for (one, left), (other, right) in pairs if (left ^ right).bit_count() <= 3]
+    assert list(components) == [doc_ids[first] for first in smallest_linked(len(doc_ids), links)] and links
+
+
 def test_the_digest_of_secrets_covers_the_spans_that_patterns_found(results):
     for _, *counts, digest, spans in rows(results[queries.secret_findings]):
         known = [span for span in spans.split(",") if span and not span.startswith("entropy")]

@@ -60,8 +60,8 @@ def test_incremental_entropy_equals_counting_each_window_anew(spark):
 
 
 def test_a_random_stretch_is_found_inside_a_dull_run(spark):
-    run = "z" * 300 + BASE64 + "z" * 300
-    assert spans(spark, [run, "z" * 600]) == [[("entropy_base64", 0, len(run))], []]
+    runs = ["z" * before + BASE64 + "z" * 100 for before in range(200, 280, 7)] + [BASE64 * 50_000]
+    assert spans(spark, [*runs, "z" * 600]) == [*([("entropy_base64", 0, len(run))] for run in runs), []]
 
 
 def test_the_allow_list_excuses_lookalikes_but_never_a_pattern(spark):
@@ -86,5 +86,5 @@ def test_masking_hides_values_and_leaves_all_else(spark):
 
 
 def test_scanning_needs_neither_python_nor_a_shuffle(spark):
-    plan = secret_scan.mask_secrets(spark.range(3).selectExpr("string(id) as text"))._jdf.queryExecution().executedPlan()
-    assert not re.search("Python|Arrow|Pandas|Exchange", plan.toString())
+    masked = secret_scan.mask_secrets(spark.range(3).selectExpr("string(id) as text"))
+    assert not re.search("Python|Arrow|Pandas|Exchange", masked._jdf.queryExecution().executedPlan().toString())

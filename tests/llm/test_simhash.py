@@ -52,7 +52,8 @@ def test_links_connect_exactly_what_all_pairs_would(spark, max_distance, shard_v
 def copies(spark):
     long = prose(2, 20_000)
     records = [(5, long), (3, long.upper() + " more"), (None, long), (7, "same"), (7, "same"), (7, "unrelated")]
-    records += [(9, None), (8, " "), (None, "no id"), (None, "no id"), *((number, "flood") for number in range(10, 400))]
+    records += [(9, None), (8, " "), (None, "no id"), (None, "no id")]
+    records += [(number, "flood") for number in range(10, 400)]
     return with_clashing_columns(table(spark, "doc_id long, text string", records))
 
 

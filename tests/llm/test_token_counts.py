@@ -36,7 +36,8 @@ def test_counts_equal_a_fresh_encoding_after_each_of_many_edits(spark, name):
         edits = []
         for number, text in enumerate(text or "" for text in texts):
             starts = sorted({chance.randint(0, len(text)) for _ in range(chance.randint(1, 6))})
-            ends = (min(start + chance.choice([0, 1, 2, 90]), stop) for start, stop in zip(starts, [*starts[1:], len(text)]))
+            stops = [*starts[1:], len(text)]
+            ends = (min(start + chance.choice([0, 1, 2, 90]), stop) for start, stop in zip(starts, stops))
             edits.append([(start, end, chance.choice(INSERTS)) for start, end in zip(starts, ends)])
             for start, end, insert in reversed(edits[-1]):
                 text = text[:start] + insert + text[end:]
@@ -69,5 +70,6 @@ def test_odd_edits(spark):
     texts, edits, expected = map(list, zip(*cases))
     documents, chunks = counted(with_clashing_columns(documents_of(spark, texts)))
     after = edited(documents, chunks, edits)
-    assert values(after, "text") == expected and rows(after.select("edits", "edited").distinct()) == [("edits", "edited")]
+    assert values(after, "text") == expected
+    assert rows(after.select("edits", "edited").distinct()) == [("edits", "edited")]
     assert [count > 0 for count in values(after, token_counts.token_count())] == list(map(bool, expected))

@@ -17,7 +17,8 @@ CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
 
 def archived(spark, folder, pages, **settings):
-    warc.write_archives(with_clashing_columns(table(spark, PAGES, pages)), str(folder), warc.ArchiveSettings(**settings))
+    given = with_clashing_columns(table(spark, PAGES, pages))
+    warc.write_archives(given, str(folder), warc.ArchiveSettings(**settings))
     captured = materialize(warc.captures(warc.read_records(warc.archive_files(spark, str(folder)))))
     return warc.resolve_revisits(captured, ["page_id", "payload"])
 
@@ -28,7 +29,7 @@ def test_pages_come_back_whole_from_segments_in_many_files(spark, tmp_path):
     pages = [(number, "http://example.com/a b\r\nWARC-Type: é", text) for number, text in enumerate(texts)]
     found = archived(spark, tmp_path, pages, chunk_bytes=37, segment_bytes=200, file_bytes=5000)
     assert rows(found, "page_id", "payload") == [(number, (text or "").encode()) for number, text in enumerate(texts)]
-    assert rows(found.select("url", "fault").distinct()) == [("http://example.com/a%20b%0D%0AWARC-Type:%20%C3%A9", None)]
+    assert set(rows(found, "url", "fault")) == {("http://example.com/a%20b%0D%0AWARC-Type:%20%C3%A9", None)}
 
     contents = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz")]
     headers = [[own for own, _ in warc_format.parse_records(io.BytesIO(content))] for content in contents]
@@ -42,7 +43,8 @@ def test_equal_payloads_revisit_the_page_with_the_smallest_id(spark, tmp_path):
     found = archived(spark, tmp_path, [*pages, *((number, "e", large) for number in range(10, 300))])
     revisits = [(number, "revisit", 4, large.encode()) for number in (4, 9, None, *range(10, 300))]
     responses = [(number, "response", number, text.encode()) for number, text in ((4, large), (1, small), (2, small))]
-    assert rows(found, "page_id", "record_type", "original.page_id", "original.payload") == in_order(revisits + responses)
+    resolved = rows(found, "page_id", "record_type", "original.page_id", "original.payload")
+    assert resolved == in_order(revisits + responses)
     assert found.select("record_id").distinct().count() == found.count()
     assert sum(gzip.decompress(file.read_bytes()).count(large.encode()) for file in tmp_path.glob("*.gz")) == 1
 
