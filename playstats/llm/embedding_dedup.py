@@ -6,29 +6,34 @@ are linked if their cosine, in double precision, reaches the threshold.
 
 The pivots are random directions. Unlike pivots drawn from the data they cannot crowd into a large group
 of copies, and the chance of finding a pair depends on its angle alone, so it can be measured beforehand.
+
+A large group of near copies would still fill a few lists with countless pairs. But vectors within half the
+threshold's angle of one centre, a *crowd*, are certain to link, so those links are counted without comparing.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.llm.batches import list_view, lists_of, matrix_of, offsets_of
 from playstats.llm.groups import Forest, lookup, smallest_reachable
-from playstats.scratch import materialize
+from playstats.scratch import materialize, materialized
 
 _LIST = ["dimension", "pivot"]
 _SUBLIST = [*_LIST, "second"]
-_NO_PIVOT = -1
+_NO_PIVOT = _NO_CROWD = -1
 _MOST_PIVOT_VALUES = 2**24
 _SCORES_AT_ONCE = 2**21
 _TRIAL_PAIRS = 2000
+_LEAST_CROWD = 8
 
 
 @dataclass(frozen=True)
@@ -44,6 +49,8 @@ class IndexSettings:
     recall: float = 0.99
     # Longer lists are divided, which changes the plan but not the result.
     block_rows: int = 1024
+    # Crowds are looked for among so many distinct vectors, drawn by hash, and must hold several of them.
+    crowd_sample: int = 4096
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 2 <= self.min_shared <= self.filed <= self.described):
@@ -94,18 +101,52 @@ def pivot_count(dimension: int, rows: int, settings: IndexSettings) -> int:
     return settings.filed
 
 
-def _description(vector: Column, pivot_counts: dict[int, int], described: int) -> Column:
+def _crowd_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of the groups of linked vectors in a sample, largest first."""
+    units, centres = _unit(_rescaled(sample)).astype(np.float32), []
+    linked = np.concatenate([part @ units.T >= threshold for part in np.array_split(units, 8)])
+    is_free = np.ones(len(units), bool)
+    for row in np.argsort(-linked.sum(axis=1), kind="stable"):
+        if np.count_nonzero(members := linked[row] & is_free) >= _LEAST_CROWD:
+            centres.append(units[members].mean(axis=0, dtype=np.float64))
+            is_free &= ~members
+    return _unit(np.reshape(centres, (-1, sample.shape[1])))
+
+
+def _by_dimension(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length that the vectors have, with their rows and their matrix."""
+    values, offsets = list_view(vectors)
+    for dimension in np.unique(np.diff(offsets)).tolist():
+        rows = np.flatnonzero(np.diff(offsets) == dimension)
+        yield dimension, rows, values[offsets[rows, None] + np.arange(dimension)]
+
+
+def _describe(distinct: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Add each vector's nearest `pivots` and, if it lies in one, the number of its `crowd`."""
+    sizes = distinct.groupBy("dimension").count().collect()
+    pivot_counts = {dimension: pivot_count(dimension, size, settings) for dimension, size in sizes}
+    draws = math.ceil(sum(size for _, size in sizes) / settings.crowd_sample)
+    sample = distinct.where(F.xxhash64("node") % max(draws, 1) == 0).orderBy("node").limit(settings.crowd_sample)
+    drawn = _by_dimension(sample.select("vector").toArrow()["vector"].combine_chunks())
+    centres = {dimension: _crowd_centres(matrix, settings.threshold) for dimension, _, matrix in drawn}
+    # The margin keeps rounding from admitting a pair just below the threshold.
+    crowd_cosine = math.cos(math.acos(settings.threshold) / 2) + 1e-9
+
     def describe(vectors: pa.Array) -> pa.Array:
-        values, offsets = list_view(vectors)
-        dimensions, nearest = np.diff(offsets), np.full((len(vectors), described), _NO_PIVOT, np.int32)
-        for dimension in np.unique(dimensions).tolist():
-            rows = np.flatnonzero(dimensions == dimension)
-            matrix = values[offsets[rows, None] + np.arange(dimension)]
-            nearest[rows, : pivot_counts[dimension]] = _nearest_pivots(matrix, pivot_counts[dimension], described)
+        nearest = np.full((len(vectors), settings.described), _NO_PIVOT, np.int32)
+        crowds = np.full(len(vectors), _NO_CROWD, np.int32)
+        for dimension, rows, matrix in _by_dimension(vectors):
+            count = pivot_counts[dimension]
+            nearest[rows, :count] = _nearest_pivots(matrix, count, settings.described)
+            if len(centres.get(dimension, ())):
+                is_inside = _unit(_rescaled(matrix)) @ centres[dimension].T >= crowd_cosine
+                crowds[rows] = np.where(is_inside.any(axis=1), is_inside.argmax(axis=1), _NO_CROWD)
         present = nearest != _NO_PIVOT
-        return lists_of(nearest[present], offsets_of(present.sum(axis=1)))
+        pivots = lists_of(nearest[present], offsets_of(present.sum(axis=1)))
+        return pa.StructArray.from_arrays([pivots, pa.array(crowds)], ["pivots", "crowd"])
 
-    return F.arrow_udf(describe, "array<int>")(vector)
+    description = F.arrow_udf(describe, "struct<pivots: array<int>, crowd: int>")("vector")
+    return distinct.withColumn("description", description).select(*distinct.columns, "description.*")
 
 
 def _inverted_lists(indexed: DataFrame, settings: IndexSettings) -> DataFrame:
@@ -117,7 +158,7 @@ def _inverted_lists(indexed: DataFrame, settings: IndexSettings) -> DataFrame:
 
     long_lists = materialize(entries.groupBy(*_LIST).count().where(F.col("count") > settings.block_rows))
     if long_lists.isEmpty():
-        return entries.withColumns({"second": F.lit(_NO_PIVOT), "blocks": F.lit(1)})
+        return entries.withColumn("second", F.lit(_NO_PIVOT))
     divided = (
         entries.join(long_lists.withColumnRenamed("count", "length"), _LIST)
         .select(*_LIST, "length", F.explode(seconds).alias("second"))
@@ -128,22 +169,37 @@ def _inverted_lists(indexed: DataFrame, settings: IndexSettings) -> DataFrame:
         .where(2 * F.col("work") < F.pow("length", 2))
         .select(*_LIST, F.lit(True).alias("divided"))
     )
-    entries = entries.join(materialize(divided), _LIST, "left").withColumn(
+    return entries.join(materialize(divided), _LIST, "left").withColumn(
         "second", F.explode(F.when(F.col("divided"), seconds).otherwise(F.array(F.lit(_NO_PIVOT))))
     )
-    blocks = entries.groupBy(*_SUBLIST).agg(F.ceil(F.count("*") / settings.block_rows).alias("blocks"))
-    return entries.join(materialize(blocks.where("blocks > 1")), _SUBLIST, "left").fillna(1, ["blocks"])
 
 
-def _tiles(entries: DataFrame) -> DataFrame:
-    """Deal each list into its `blocks`, and send every block to a tile with itself and with each other one."""
-    block, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    return entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Deal each list into blocks, and send every block to a tile with itself and with each other one.
+
+    The list's largest crowd has blocks of its own, which need not meet each other.
+    """
+    crowd = F.when(F.col("crowd") != _NO_CROWD, F.struct("count", F.col("crowd").alias("number")))
+    in_crowd, length = F.zeroifnull("largest.count"), F.col("length")
+    layouts = (
+        entries.groupBy(*_SUBLIST, "crowd")
+        .count()
+        .groupBy(*_SUBLIST)
+        .agg(F.sum("count").alias("length"), F.max(crowd).alias("largest"))
+        .where(length > block_rows)
+    )
+    blocks = F.greatest(F.ceil((length - in_crowd) / block_rows), F.lit(1))
+    crowd_blocks, is_apart = F.ceil(in_crowd / block_rows), F.col("crowd") == F.col("largest.number")
+    draw, other = F.xxhash64(F.lit("block"), "node"), F.col("other")
+    block = F.when(is_apart, blocks + F.pmod(draw, crowd_blocks)).otherwise(F.pmod(draw, blocks))
+    others = F.sequence(F.lit(0), F.when(is_apart, blocks).otherwise(blocks + crowd_blocks) - 1)
+    placed = entries.join(materialize(layouts), _SUBLIST, "left").withColumn("other", F.explode(others))
+    return placed.select(
         *_SUBLIST,
         F.least(block, other).alias("low"),
         F.greatest(block, other).alias("high"),
         block.alias("block"),
-        *("node", "copies", "pivots", "vector"),
+        *("node", "copies", "crowd", "pivots", "vector"),
     )
 
 
@@ -162,6 +218,8 @@ def _link_tile(tile: pa.Table, settings: IndexSettings) -> pa.Table:
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     pivots = matrix_of(tile["pivots"])
     candidates = _shared_counts(pivots, left, right) >= settings.min_shared
+    crowds = tile["crowd"].to_numpy()
+    candidates &= (crowds[left, None] != crowds[right]) | (crowds[right] == _NO_CROWD)
     if low == high:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
@@ -185,6 +243,16 @@ def _link_tile(tile: pa.Table, settings: IndexSettings) -> pa.Table:
     return pa.table(found).filter(links > 0)
 
 
+def _crowd_links(indexed: DataFrame) -> DataFrame:
+    """What `_link_tile` would return if each crowd were one tile."""
+    members = indexed.where(F.col("crowd") != _NO_CROWD)
+    crowds = members.groupBy("dimension", "crowd").agg(F.min("node").alias("target"), F.sum("copies").alias("size"))
+    # There are fewer crowds than vectors in the sample.
+    return members.join(F.broadcast(crowds), ["dimension", "crowd"]).select(
+        F.col("node").alias("source"), "target", (F.col("size") - F.col("copies")).alias("links")
+    )
+
+
 def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> DataFrame:
     """For each row of `embeddings`, which have a `vec_id` and an `embedding`, its links and its group.
 
@@ -198,22 +266,19 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
     """
     vector = F.col("embedding")
     is_usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
-    node = F.when(is_usable, F.unhex(F.md5(vector.cast("string"))))
-    rows = embeddings.select("vec_id", node.alias("node"), F.size(vector).alias("dimension"), vector.alias("vector"))
+    digest = F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), vector)), 16, "0") for half in range(2))))
+    rows = embeddings.select("vec_id", F.when(is_usable, digest).alias("node"), vector.alias("vector"))
     members = materialize(rows.drop("vector"))
 
-    sizes = members.dropna(subset="node").groupBy("dimension").agg(F.count_distinct("node")).collect()
-    pivot_counts = {dimension: pivot_count(dimension, size, settings) for dimension, size in sizes}
-    indexed = materialize(
-        rows.dropna(subset="node")
-        .groupBy("node", "dimension")
-        .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("label"))
-        .withColumn("pivots", _description(F.col("vector"), pivot_counts, settings.described))
-    )
+    copies = rows.dropna(subset="node").groupBy("node", F.size("vector").alias("dimension"))
+    merged = copies.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("label"))
+    with materialized(merged) as distinct:
+        indexed = materialize(_describe(distinct, settings))
     found = materialize(
-        _tiles(_inverted_lists(indexed, settings))
+        _tiles(_inverted_lists(indexed, settings), settings.block_rows)
         .groupBy(*_SUBLIST, "low", "high")
         .applyInArrow(lambda tile: _link_tile(tile, settings), "source binary, target binary, links long")
+        .union(_crowd_links(indexed))
     )
 
     own_copies = indexed.select("node", (F.col("copies") - 1).alias("links"))
