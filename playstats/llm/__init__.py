@@ -1,4 +1,8 @@
 """Preparing text corpora for language-model training: filtering, deduplication, tokenising and archiving.
 
 This subpackage is optional. It uses the library's general helpers, and nothing else in the library uses it.
+
+All operators share these rules. A text is read whole, however long it is, and null counts as empty. Repeated
+rows count separately. An empty table gives an empty result with the usual columns. Columns that an operator
+does not name have no effect on it, whatever they are called.
 """

@@ -198,7 +198,8 @@ def with_leaks(
     to be continued: two thirds of its words are the question, and the rest is the answer.
 
     Null and empty texts leak nothing, and neither does anything if the benchmark is empty. Repeated
-    items count once, a null answer is met by any passage, and every row of `documents` is kept.
+    items count once, a null answer is met by any passage, and every row and other column of `documents` is
+    kept. A text of any length is searched to its end.
     """
     kind, passes = from_arrow_type(_LEAKS), LoopState()
     documents = documents.withColumn(name, F.array().cast(kind))

@@ -259,7 +259,8 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
     `n_links` counts the other rows linked directly, `component_id` is the smallest id reachable, and
     `kept` marks the rows that have this id. Vectors that are null, empty or zero, or that hold a null
     or non-finite number, link with nothing, and neither do vectors of different lengths with each
-    other. Repeated rows link with each other. A row without an id links, but is never kept.
+    other. Repeated rows link with each other. A row without an id links, but is never kept. Other
+    columns are ignored, and an empty table gives no rows.
 
     Exact copies are indexed once with their number. Links leave a task only as counts and a spanning
     forest, so rows grow with the size of a group and not with its pairs.

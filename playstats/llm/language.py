@@ -157,8 +157,8 @@ def _training_windows(labelled: DataFrame, settings: TrainingSettings) -> pa.Tab
 
     text = whole_text("text")
     labelled = labelled.where("lang is not null").select("lang", F.xxhash64("doc_id").alias("draw"), text.alias("text"))
-    # The sample is drawn without the texts, and bounded once more afterwards in case ids repeat.
-    # Only the lowest draws, a few more than needed, are shuffled, so a common language floods no task.
+    # The sample is drawn without the texts, and bounded once more afterwards in case ids repeat. Only the
+    # lowest draws, a few more than needed, are shuffled, so a common language floods no task.
     sizes = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size")))
     is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("size") <= 1.25 * settings.documents_per_language + 20
     drawn = F.broadcast(first_draws(labelled.drop("text").join(sizes, "lang").where(is_low), "draw"))
@@ -176,7 +176,10 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LanguageModel:
-        """Learn from the `text` and `lang` of a bounded sample. Rows without a language or a letter teach nothing."""
+        """Learn from the `text` and `lang` of a bounded sample. Rows without a language or a letter teach nothing.
+
+        Ids may be null or repeated, other columns are ignored, and an empty table gives a model without languages.
+        """
         sample = _training_windows(labelled, settings)
         if not len(sample):
             return cls()

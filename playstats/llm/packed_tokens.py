@@ -136,7 +136,7 @@ def write_packed(
     sort. Rows without an id come last, and rows with equal ids are ordered by a hash of their content.
     Repeated rows are written repeatedly, and a null list is empty. An id that is null or outside the vocabulary
     fails the job. Blocks and files end between documents, after about `block_ids` and `file_ids` ids.
-    No rows give a folder without files.
+    Other columns are ignored, and no rows give a folder without files.
     """
 
     def blocks_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -215,7 +215,8 @@ def keep_good(documents: DataFrame, labels: DataFrame, reject_share: float | Non
     """The rows, unchanged, whose `text` is at or above the threshold of a ranker learned from `labels`.
 
     Rows are judged by their text alone, so null and repeated ids do no harm and copies share one
-    fate. If the labels give no preference, every row stays.
+    fate. Null texts are empty, long ones are read whole, and other columns pass through. If the labels give
+    no preference, every row stays. No documents give no rows.
     """
     strength = fit_ranker(documents, preferences_from_labels(labels)).strength("text")
     threshold = choose_threshold(documents.select("doc_id", strength.alias("strength")), labels, reject_share)

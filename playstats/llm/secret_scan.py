@@ -241,6 +241,7 @@ def mask_secrets(documents: DataFrame, spans: Column | None = None, mask: str =
 
     The name in an assignment stays, and secrets that touch or overlap get one mask. `n_chars`, if
     there is such a column, follows the new text. Rows without secrets stay as they are, nulls included.
+    So do repeated rows, other columns and empty tables, and a text of any length is scanned to its end.
     """
     edits = unused_name(documents, "edits")
     found = with_computed(documents, edits, masking_edits(secret_spans("text") if spans is None else spans, mask))

@@ -76,7 +76,8 @@ class PieceModel:
 def with_piece_ids(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add, or replace, `ids`: the pieces of each whole `text`, exactly as the SentencePiece library gives them.
 
-    There are no begin or end ids, so null and empty texts have none. Every row and column is kept.
+    There are no begin or end ids, so null and empty texts have none. Every row and column is kept, so
+    repeated rows stay repeated and an empty table stays empty.
     """
     return documents.withColumn("ids", ChunkTable.build(documents, model).encode("text"))
 

@@ -155,7 +155,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 
     Fingerprints link if at most `max_distance` bits differ. Copies count as one fingerprint, however
     many they are, and so do all null and empty texts. Repeated rows stay repeated. Rows without an id
-    link like any other; a group of such rows alone has a null `component_id`.
+    link like any other; a group of such rows alone has a null `component_id`. Other columns are ignored,
+    and an empty table gives no rows.
     """
     prints = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("node")))
     grouped = lookup(prints, _group_minima(prints, F.col("doc_id"), max_distance), "node", F.col("doc_id"))
@@ -166,6 +167,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """Exactly one row, unchanged, of each group of `near_duplicate_groups`: one with the smallest `doc_id`.
 
     Null ids come last. Rows are told apart by id and text together, so unrelated texts under one id all stay.
+    Other columns pass through.
     """
     key = unused_name(documents, "row_key")
     digest = F.unhex(F.md5(F.concat_ws(":", F.format_string("%s", "doc_id"), "text")))

@@ -122,7 +122,10 @@ def _tree_array(trees: list[TokenTree]) -> pa.StructArray:
 
 
 def with_token_trees(documents: DataFrame, table: ChunkTable) -> DataFrame:
-    """Add, or replace, the `token_tree` of each whole `text`. A null or empty text has no tokens."""
+    """Add, or replace, the `token_tree` of each whole `text`. A null or empty text has no tokens.
+
+    Every row and column is kept, so repeated rows stay repeated and an empty table stays empty.
+    """
 
     def trees(texts: pa.Array) -> pa.Array:
         return _tree_array([TokenTree.over(leaves) for leaves in _count_leaves(table, texts)])

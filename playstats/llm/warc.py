@@ -144,7 +144,8 @@ def write_archives(pages: DataFrame, folder: str, settings: ArchiveSettings | No
 
     The payload is the html in UTF-8; null is empty. Of the pages with one payload, that with the smallest
     id (null last), then URL, is the response, and the others revisit it, even if they repeat its very row.
-    Characters that a URI cannot hold are percent-encoded, and a missing one is `about:blank`.
+    Characters that a URI cannot hold are percent-encoded, and a missing one is `about:blank`. A page of any
+    length is stored whole, in segments. Other columns are ignored, and no pages give a folder without archives.
     """
     settings = settings or ArchiveSettings()
     payload = whole_text("html").cast("binary")
