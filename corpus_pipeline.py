@@ -1,8 +1,9 @@
 """From raw documents to training ids: filter by quality, drop near copies and benchmark leaks, mask secrets, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus
-tables. All but the last return those documents' own columns. Null texts count as empty, rows may
-repeat or lack an id, and no documents give no rows.
+tables. All but the last return those documents' own columns. Texts are read whole and null ones
+count as empty. Rows may repeat or lack an id, further columns pass through whatever they are called,
+and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from playstats.llm import decontamination, quality, secret_scan, simhash
 from playstats.llm.corpus import held_out, prepare, read_table, tokenizer_file
 from playstats.llm.queries import PIECE_MODEL
-from playstats.llm.sentence_pieces import PieceModel, with_piece_ids
+from playstats.llm.sentence_pieces import PieceModel, with_round_trip
 from playstats.scratch import LoopState
 
 
@@ -40,11 +41,11 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """The `doc_id`, SentencePiece `ids` and `n_tokens` of every document, and whether decoding gives its text back."""
     prepare(spark)
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    return with_piece_ids(docs, model).select(
+    return with_round_trip(docs, model).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        (model.decode("ids") == F.coalesce("text", F.lit(""))).alias("lossless"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
     )
 
 
