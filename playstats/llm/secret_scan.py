@@ -171,7 +171,9 @@ def _entropy_spans(text: Column, rank: int, characters: CharacterClass, allow_li
         # Overlapping stretches bound the memory for a huge run, and the first random one ends its scan.
         def from_here(start: Column) -> Column:
             stretch = run.substr(start, F.lit(_WINDOWS_AT_ONCE + characters.window - 1)).cast("string")
-            return F.round(peak_entropy(stretch, characters.alphabet, characters.window), 9) >= characters.min_bits
+            most_possible = F.log2(F.size(F.array_distinct(F.split(stretch, ""))))
+            peak = peak_entropy(stretch, characters.alphabet, characters.window)
+            return (F.round(most_possible, 9) >= characters.min_bits) & (F.round(peak, 9) >= characters.min_bits)
 
         return F.exists(F.sequence(F.lit(1), F.length(run), F.lit(_WINDOWS_AT_ONCE)), from_here)
 
