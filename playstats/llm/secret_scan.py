@@ -5,8 +5,8 @@ of characters of a class, a window slides along while the counts of its characte
 run is reported if the Shannon entropy of any window reaches the class's threshold and no entry of the
 allow-list excuses it. The allow-list never hides what a pattern has found.
 
-A span has a `kind`, a `start` and an `end` (code points from 0, end exclusive), and the `value_start`
-from which on it is confidential.
+A span has a `kind`, a `start` and an `end` (code points from 0, end exclusive). It covers the secret
+itself: of an assignment, the value but not the name.
 """
 
 import codecs
@@ -29,7 +29,7 @@ _WINDOWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """Leftmost matches that do not overlap. One counts if its `value_group` has `min_value` characters."""
+    """Leftmost matches that do not overlap. The secret is the closing `value_group`, of `min_value` or more."""
 
     kind: str
     regex: str
@@ -93,7 +93,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def _spans(text: Column, regex: str, rank: int, kind: str, secret_length: Callable[[Column], Column]) -> Column:
-    """The spans of those matches of `regex` that have a `secret_length`: the confidential part at their end."""
+    """A span for the last `secret_length` characters of each match of `regex`, unless that length is null."""
 
     def place(matches: Column, lengths: Column) -> Column:
         steps = F.zip_with(F.split(text, regex), matches, lambda gap, match: F.length(gap) + F.length(match))
@@ -101,14 +101,13 @@ def _spans(text: Column, regex: str, rank: int, kind: str, secret_length: Callab
 
         def span(end: Column, at: Column) -> Column:
             return F.struct(
-                (end - F.length(matches[at])).alias("start"),
+                (end - lengths[at]).alias("start"),
                 F.lit(rank).alias("rank"),
                 F.lit(kind).alias("kind"),
                 end.alias("end"),
-                (end - lengths[at]).alias("value_start"),
             )
 
-        secrets = F.filter(F.transform(ends, span), lambda found: found["value_start"].isNotNull())
+        secrets = F.filter(F.transform(ends, span), lambda found: found["start"].isNotNull())
         return F.when(F.array_max(lengths).isNotNull(), secrets).otherwise(F.array())
 
     return _let(
@@ -205,7 +204,7 @@ def secret_spans(
 
 
 def masking_edits(spans: Column, mask: str = MASK) -> Column:
-    """Edits (`start`, `end`, `text`) that put `mask` in place of each stretch that confidential parts cover."""
+    """Edits (`start`, `end`, `text`) that put `mask` in place of each stretch that ordered `spans` cover."""
 
     def merge(parts: Column, reach: Column) -> Column:
         starts = F.filter(parts["start"], lambda start, at: (at == 0) | (start > F.get(reach, at - 1)))
@@ -214,11 +213,7 @@ def masking_edits(spans: Column, mask: str = MASK) -> Column:
             starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end"), F.lit(mask).alias("text"))
         )
 
-    values = F.transform(spans, lambda span: F.struct(span["value_start"].alias("start"), span["end"].alias("end")))
-    return _let(
-        F.sort_array(values),
-        lambda parts: _let(_running(parts["end"], F.greatest), lambda reach: merge(parts, reach)),
-    )
+    return _let(spans, lambda parts: _let(_running(parts["end"], F.greatest), lambda reach: merge(parts, reach)))
 
 
 def _edited(text: Column, edits: Column) -> Column:

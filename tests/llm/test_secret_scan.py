@@ -38,7 +38,7 @@ def plain_spans(text: str) -> list[tuple]:
             is_excused = any(re.search(entry, match[0]) for entry in secret_scan.ALLOW_LIST)
             if not is_excused and round(plain_peak(match[0], each.window), 9) >= each.min_bits:
                 found.append((each.kind, match))
-    return [(kind, *match.span()) for kind, match in sorted(found, key=lambda entry: entry[1].start())]
+    return sorted(((kind, *match.span(match.re.groups)) for kind, match in found), key=lambda span: span[1])
 
 
 def spans(spark, texts, **settings) -> list[list[tuple]]:
