@@ -123,11 +123,13 @@ def packed_token_files(
 def page_archives(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all pages to WARC files, storing each payload once, and read those back.
 
-    Without a `folder`, the files last only as long as the application.
+    A damaged record is an error. Without a `folder`, the files last only as long as the application.
     """
     folder = folder or temporary_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    captured = warc.captures(warc.read_records(warc.archive_files(spark, folder))).select(
+    is_whole = F.assert_true(F.isnull("fault"), F.concat_ws(": ", "record_id", "fault")).isNull()
+    read_back = warc.captures(warc.read_records(warc.archive_files(spark, folder)))
+    captured = read_back.where(is_whole).select(
         *("record_id", "record_type", "original_id", "page_id", "segments"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
