@@ -50,7 +50,8 @@ def write_files(rows: DataFrame, folder: str, write: TaskWriter, manifest_column
         raise FileExistsError(f"{folder} is not empty")
     location.make_folder()
     uri = location.uri()
-    rows.mapInArrow(lambda batches: write(uri, batches), manifest_columns).write.parquet((location / _MANIFEST).path)
+    written = rows.mapInArrow(lambda batches: write(uri, batches), manifest_columns)
+    written.hint("rebalance").write.parquet((location / _MANIFEST).path)
 
 
 def read_manifest(spark: SparkSession, folder: str, manifest_columns: str) -> DataFrame:
