@@ -53,6 +53,8 @@ class FolderWarehouse(Warehouse):
         if not self.exists(table):
             (self._home(table) / _FIRST_VERSION).make_folder()
             (self._home(table) / _DECLARATION).write_text(ddl(table.columns))
+        elif not self._versions(table):
+            raise ValueError(f"{table} has the layout of an earlier release, whose rows a write would hide")
 
     def location(self, table: Table) -> Location:
         """The folder of the table's newest complete version."""

@@ -1,6 +1,7 @@
 import os
 import uuid
 from datetime import date, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -217,6 +218,14 @@ def test_another_session_queries_by_layer_and_name_and_sees_later_loads(spark, t
     assert all(file.name.endswith(".zlib.orc") for file in data_files(warehouse.read(STATS)))
 
 
+def test_a_table_in_the_former_layout_is_not_written_to(spark, warehouse):
+    warehouse.append(STATS, stats(spark, (1, "tv", 1)))
+    version = Path(warehouse.location(STATS).path)
+    version.rename(version.with_name("v000000"))
+    with pytest.raises(ValueError, match="earlier release"):
+        warehouse.append(STATS, stats(spark, (2, "tv", 2)))
+
+
 def test_writes_that_a_table_is_not_laid_out_for_are_refused(spark, warehouse):
     for write, table in [(warehouse.append, DAILY), (warehouse.upsert, DAILY), (warehouse.replace_splits, STATS)]:
         with pytest.raises(ValueError, match=str(table)):
