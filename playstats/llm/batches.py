@@ -1,5 +1,6 @@
 """Working on Arrow batches of texts inside tasks."""
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 4 * 2**20
+STRETCH_BYTES = 2**18
 
 
 def whole_text(text: Column | str) -> Column:
@@ -33,12 +35,25 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[first:stop]
 
 
+def stretches(text: bytes, ending: bytes = rb"\s") -> Iterator[bytes]:
+    """One text in one or more parts. Each ends with the first match of the regex `ending` after `STRETCH_BYTES`."""
+    start = 0
+    while len(text) - start > STRETCH_BYTES and (found := re.compile(ending).search(text, start + STRETCH_BYTES)):
+        yield text[start : found.end()]
+        start = found.end()
+    yield text[start:]
+
+
 def runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Index ranges of the consecutive items that begin in the same stretch of `size` positions."""
     firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
     return pairwise([*firsts.tolist(), len(offsets) - 1])
 
 
+def byte_strings(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_pylist()
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, uncopied, and the offset of each text and of the end."""
     texts = texts.cast(pa.large_string())

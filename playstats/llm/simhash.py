@@ -9,6 +9,7 @@ the variants' leading bits, and one row, a stem, stands for all variants of a fi
 alike. The receiving task spells them out. A shard that would get too many is split by further bits.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import cache, reduce
 from itertools import combinations, repeat
 from math import ceil, comb, log2
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from playstats.llm.batches import map_texts
+from playstats.llm.batches import byte_strings, map_texts, stretches
 from playstats.llm.groups import Forest, lookup, smallest_reachable, unused_name
 from playstats.operators.relational import top_per_group
 from playstats.scratch import materialize
@@ -34,13 +35,25 @@ _VARIANTS_AT_ONCE = 2**18
 _STEM_COST = 16
 
 
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each stretch of a text, so that a huge text never has all its words in memory."""
+    words, is_short = [], True
+    for stretch in stretches(text):
+        words = words[max(len(words) - length + 1, 0) :] + stretch.lower().split()
+        is_short &= len(words) < length
+        yield map(b" ".join, zip(*(words[place:] for place in range(length))))
+    if words and is_short:
+        yield [b" ".join(words)]
+
+
 def text_fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the hashes of a text's shingles, as a signed number."""
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[place:] for place in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, voters = np.zeros(_BITS, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(votes > voters // 2).tobytes(), "little", signed=True)
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -51,8 +64,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([text_fingerprint(text, shingle_words) for text in encoded], pa.int64())
+        return pa.array([text_fingerprint(text, shingle_words) for text in byte_strings(texts)], pa.int64())
 
     return map_texts(fingerprints, text, "long")
 
