@@ -13,13 +13,14 @@ import operator
 import string
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.llm.batches import map_texts, matrix_of, rows_as_lists
+from playstats.llm.batches import byte_strings, map_texts, matrix_of, rows_as_lists, stretches
 
 # Kinds of bytes whose shares of a text are features. Of two that list a byte, the later one has it.
 _BYTE_KINDS = (
@@ -46,30 +47,43 @@ _BIN_WIDTH = 0.01
 _OUTERMOST_BIN = 10_000
 
 
+def _word_uses(text: bytes) -> tuple[Counter[bytes], int]:
+    """How often each word occurs, and how often any word directly follows itself."""
+    uses, stutters, last = Counter(), 0, None
+    for words in map(bytes.split, stretches(text)):
+        uses.update(words)
+        stutters += sum(map(operator.eq, [last, *words], words))
+        last = words[-1] if words else last
+    return uses, stutters
+
+
 def text_features(text: bytes) -> list[float]:
-    """Measures of character mix, word shape, repetition and line structure that hold in any language."""
-    words, lines = text.split(), text.splitlines()
-    size, word_count, line_count = (max(len(items), 1) for items in (text, words, lines))
-    kinds = np.bincount(_KIND_OF_BYTE, np.bincount(np.frombuffer(text, np.uint8), minlength=256))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    uses = Counter(words)
+    """Measures of character mix, word shape, repetition and line structure that hold in any language.
+
+    The text is read in stretches, and only its distinct words and lines are held.
+    """
+    words, stutters = _word_uses(text)
+    lines = Counter(chain.from_iterable(map(bytes.splitlines, stretches(text, rb"\r\n?|\n"))))
+    size, word_count, line_count = (max(count, 1) for count in (len(text), words.total(), lines.total()))
+    byte_uses = sum(np.bincount(np.frombuffer(part, np.uint8), minlength=256) for part in stretches(text, b""))
+    lengths, uses = (np.fromiter(numbers, np.int64, len(words)) for numbers in (map(len, words), words.values()))
     return [
-        *(kinds / size),
+        *(np.bincount(_KIND_OF_BYTE, byte_uses) / size),
         math.log(size),
-        lengths.sum() / word_count,
-        np.count_nonzero(lengths <= 3) / word_count,
-        np.count_nonzero(lengths > 20) / word_count,
-        math.log(len(uses) + 1) / math.log(word_count + 1),
-        (max(uses.values(), default=1) - 1) / word_count,
-        sum(map(operator.eq, words, words[1:])) / word_count,
+        lengths @ uses / word_count,
+        uses[lengths <= 3].sum() / word_count,
+        uses[lengths > 20].sum() / word_count,
+        math.log(len(words) + 1) / math.log(word_count + 1),
+        (uses.max(initial=1) - 1) / word_count,
+        stutters / word_count,
         math.log(size / line_count),
-        (sum(map(len, lines)) - sum(map(len, set(lines)))) / size,
-        sum(line.endswith(_SENTENCE_ENDS) for line in lines) / line_count,
+        sum(len(line) * (count - 1) for line, count in lines.items()) / size,
+        sum(count for line, count in lines.items() if line.endswith(_SENTENCE_ENDS)) / line_count,
     ]
 
 
 def _features(texts: pa.Array) -> np.ndarray:
-    return np.array([text_features(text) for text in texts.cast(pa.large_binary()).to_pylist()])
+    return np.array([text_features(text) for text in byte_strings(texts)])
 
 
 def _ramps(features: np.ndarray, bends: np.ndarray) -> np.ndarray:
