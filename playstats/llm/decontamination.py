@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from playstats.llm.batches import list_view, lists_of, map_texts, offsets_of, slices
+from playstats.llm.batches import byte_strings, list_view, lists_of, map_texts, offsets_of, runs, slices, stretches
 from playstats.llm.bm25 import BlockMaxIndex, weighted_postings
 from playstats.llm.groups import unused_name
 from playstats.scratch import LoopState, materialize
@@ -69,7 +70,16 @@ def _character_roles() -> np.ndarray:
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every case-folded word of the texts, and the offset of each text among them."""
-    folded = [f" {unicodedata.normalize('NFKC', text).casefold()}" for text in texts.to_pylist()]
+    by_text = [list(stretches(text)) for text in byte_strings(texts)]
+    parts = list(chain.from_iterable(by_text))
+    portions = runs(offsets_of(list(map(len, parts))), _BYTES_AT_ONCE)
+    hashes, counts = map(np.concatenate, zip(*(_hash_parts(parts[first:stop]) for first, stop in portions)))
+    return hashes, offsets_of(counts)[offsets_of(list(map(len, by_text)))]
+
+
+def _hash_parts(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words in some stretches of text, and the number of words in each."""
+    folded = [f" {unicodedata.normalize('NFKC', part.decode()).casefold()}" for part in parts]
     codes = np.frombuffer("".join(folded).encode("utf-32-le"), "<u4")
     roles = _character_roles().take(codes)
     starts = np.flatnonzero((roles[1:] == _ALONE) | (roles[1:] == _IN_WORD) & (roles[:-1] != _IN_WORD)) + 1
@@ -78,7 +88,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     powers, inverses = (np.full(len(codes), pow(_CHARACTER_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
     hashes = np.add.reduceat(powers * (codes * (roles > 0)), starts) * inverses[starts]
     hashes ^= hashes >> np.uint64(32)
-    return hashes.view(np.int64), np.searchsorted(starts, offsets_of([len(text) for text in folded]))
+    return hashes.view(np.int64), np.diff(np.searchsorted(starts, offsets_of(list(map(len, folded)))))
 
 
 def _runs(words: np.ndarray, length: int) -> np.ndarray:
