@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playstats.llm.batches import byte_view, list_view, map_texts
+from playstats.llm.batches import byte_strings, byte_view, list_view, map_texts, stretches
 from playstats.llm.chunk_table import ID_LISTS, ChunkTable, cut_at
 from playstats.llm.groups import unused_name
 
@@ -26,6 +26,11 @@ _CROSSING_PIECE = re.compile(f"[^{_MARKER}]{_MARKER}")
 # Protobuf fields that, appended to a model, turn off its character map, its leading marker and its
 # trimming of white space. Words that are cut from normalised text must not be normalised again.
 _NO_NORMALISING = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
+# A long text is normalised and decoded in parts. The library treats the start of its input specially, so each
+# later part is put behind this letter. No normalisation rule joins two printable ASCII characters.
+_LEAD = "a"
+_PART_ENDING = rb"[!-~](?=[ -~])"
+_IDS_AT_ONCE = 2**16
 
 
 @lru_cache(maxsize=4)
@@ -33,6 +38,26 @@ def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
+def _normalized(processor: SentencePieceProcessor, text: bytes) -> bytes:
+    first, *later = stretches(text, _PART_ENDING)
+    normalize, lead = processor.normalize, _LEAD.encode()
+    return b"".join([normalize(first), *(normalize(lead + part).removeprefix(normalize(lead)) for part in later)])
+
+
+def _decoded(processor: SentencePieceProcessor, ids: np.ndarray) -> str:
+    """The text of `ids`. No part ends before a byte piece, which may continue a character."""
+    parts, start, stop = [], 0, 0
+    while stop < len(ids):
+        stop += _IDS_AT_ONCE
+        while stop < len(ids) and processor.is_byte(int(ids[stop])):
+            stop += 1
+        lead = processor.encode(_LEAD) if parts else []
+        if text := processor.decode(lead + ids[start:stop].tolist()):
+            parts.append(text.removeprefix(processor.decode(lead)) if lead else text)
+            start = stop
+    return "".join(parts)
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """The content of a `.model` file, which travels with the tasks."""
@@ -51,8 +76,8 @@ class PieceModel:
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """Normalise each text and cut it before each run of markers, as some pieces are such runs."""
-        normalize = _processor(self.content).normalize
-        data, offsets = byte_view(pa.array([normalize(text) for text in texts.to_pylist()], pa.large_string()))
+        normalize = partial(_normalized, _processor(self.content))
+        data, offsets = byte_view(pa.array(map(normalize, byte_strings(texts)), pa.large_string()))
         lead, middle, last = _MARKER.encode()
         markers = np.flatnonzero(data == lead)
         markers = markers[(data[markers + 1] == middle) & (data[markers + 2] == last)]
@@ -69,8 +94,8 @@ class PieceModel:
         return F.arrow_udf(lambda lists: self.decode_lists(lists), "string")(ids)
 
     def decode_lists(self, lists: pa.Array) -> pa.Array:
-        (ids, offsets), decode = list_view(lists), _processor(self.content).decode
-        return pa.array([decode(part.tolist()) or "" for part in np.split(ids, offsets[1:-1])], pa.string())
+        (ids, offsets), processor = list_view(lists), _processor(self.content)
+        return pa.array([_decoded(processor, own) for own in np.split(ids, offsets[1:-1])], pa.string())
 
 
 def with_piece_ids(documents: DataFrame, model: PieceModel) -> DataFrame:
