@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from playstats.llm.batches import byte_strings, list_view, lists_of, map_texts, offsets_of, runs, slices, stretches
+from playstats.llm.batches import (
+    byte_strings,
+    list_view,
+    lists_of,
+    map_texts,
+    offsets_of,
+    ragged_positions,
+    runs,
+    stretches,
+)
 from playstats.llm.bm25 import BlockMaxIndex, weighted_postings
 from playstats.llm.groups import unused_name
 from playstats.scratch import LoopState, materialize
@@ -38,6 +47,7 @@ _CHARACTER_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0x2545F4914F6CDD1D
 _RUN_WORDS = 3
 _BYTES_AT_ONCE = 2**20
+_WORDS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -52,7 +62,7 @@ class LeakSettings:
     whole_question_overlap: float = 0.9
     # Shorter items occur by chance, so they prove nothing and are not indexed.
     min_words: int = 8
-    # A passage starts every so many words and is twice as long. It grows to fit the longest item.
+    # A passage starts every so many words and is twice as long. For a longer item, the stride doubles until it fits.
     stride_words: int = 64
     # The most item words in one broadcast index. A larger benchmark takes one pass over the documents per index.
     index_words: int = 1_000_000
@@ -109,41 +119,65 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return np.count_nonzero(np.convolve(is_found, np.ones(length))) / len(part)
 
 
+def _passages(offsets: np.ndarray, stride: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The text, the first word and the end of every passage of the texts at `offsets`, in portions of bounded size."""
+    rows, places = ragged_positions(-(-np.diff(offsets) // stride))
+    starts = offsets[rows] + places * stride
+    stops = np.minimum(starts + 2 * stride + 1, offsets[rows + 1])
+    for first, stop in runs(np.append(starts, offsets[-1]), _WORDS_AT_ONCE):
+        yield rows[first:stop], starts[first:stop], stops[first:stop]
+
+
+def _queries(
+    index: BlockMaxIndex, words: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A passage's number and a posting list for each indexed term of each passage. A term lies in one or two."""
+    lists = index.lists_for(_runs(words[starts[0] : stops[-1]], 2))
+    positions = starts[0] + np.flatnonzero(lists >= 0)
+    latest = np.searchsorted(starts, positions, "right") - 1
+    passages, positions = np.concatenate([latest, latest - 1]), np.tile(positions, 2)
+    is_within = (passages >= 0) & (positions + 1 < stops[passages])
+    return passages[is_within], lists[positions[is_within] - starts[0]]
+
+
 class _ItemIndex:
-    """Some or all of the items, ready to be searched inside tasks."""
+    """Some or all of the items, ready to be searched inside tasks.
 
-    def __init__(self, items: pa.Table, postings: pa.Table, stride: int, settings: LeakSettings):
-        items = items.sort_by("item")
-        numbers = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        self._index = BlockMaxIndex(postings["term"].to_numpy(), numbers, postings["weight"].to_numpy())
+    Items of like length share an index and a length of passage. If the longest item set that length for
+    all, the words of a short one could be gathered from all over a document.
+    """
+
+    def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings):
+        items, self._settings = items.sort_by("item"), settings
         self._item_ids, self._question_words = items["item_id"].to_pylist(), items["question_words"].to_numpy()
         self._words, self._offsets = list_view(items["words"].combine_chunks())
-        self._stride, self._settings = stride, settings
 
-    def leaks(self, texts: pa.Array) -> pa.Array:
-        return pa.array([found for part in slices(texts, _BYTES_AT_ONCE) for found in self._search(part)], _LEAKS)
+        terms, weights = postings["term"].to_numpy(), postings["weight"].to_numpy()
+        numbers = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
+        doublings = np.ceil(np.log2(np.diff(self._offsets) / settings.stride_words)).clip(0).astype(int)
+        strides = settings.stride_words << doublings[numbers]
+        self._indexes = {
+            stride: BlockMaxIndex(*(column[strides == stride] for column in (terms, numbers, weights)))
+            for stride in np.unique(strides).tolist()
+        }
 
-    def _search(self, texts: pa.Array) -> list[list[dict]]:
-        """For each text, its first leak of each item. A passage is known by the position of its first word."""
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        """For each text, its first leak of each item."""
         words, offsets = hash_words(texts)
-        lists = self._index.lists_for(_runs(words, 2))
-        positions = np.flatnonzero(lists >= 0)
-        rows = np.searchsorted(offsets, positions, "right") - 1
-        is_within = positions + 1 < offsets[rows + 1]
-        positions, text_starts = positions[is_within], offsets[rows[is_within]]
-        passages = positions - (positions - text_starts) % self._stride
-        has_earlier = passages > text_starts
-        queries = np.concatenate([passages, passages[has_earlier] - self._stride])
-        lists = lists[np.concatenate([positions, positions[has_earlier]])]
-
         found = [{} for _ in range(len(texts))]
-        for start, item, score in sorted(self._index.search(queries, lists, self._settings.min_score)):
-            row = np.searchsorted(offsets, start, "right") - 1
-            passage = words[start : min(start + 2 * self._stride + 1, offsets[row + 1])]
-            if item not in found[row] and (overlaps := self._verify(item, passage)):
-                place = {"item_id": self._item_ids[item], "passage_start": start - offsets[row]}
+        for row, passage, item, score in self._retrieve(words, offsets):
+            if item not in found[row] and (overlaps := self._verify(item, words[passage])):
+                place = {"item_id": self._item_ids[item], "passage_start": passage.start - offsets[row]}
                 found[row][item] = place | dict(zip(_MEASURES, (round(score, 6), *overlaps)))
-        return [list(leaks.values()) for leaks in found]
+        return pa.array([list(leaks.values()) for leaks in found], _LEAKS)
+
+    def _retrieve(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, slice, int, float]]:
+        """The text, passage, item and score of all that reaches the threshold. An item's passages come in order."""
+        for stride, index in self._indexes.items():
+            for rows, starts, stops in _passages(offsets, stride):
+                hits = index.search(*_queries(index, words, starts, stops), self._settings.min_score)
+                for passage, item, score in sorted(hits):
+                    yield rows[passage], slice(starts[passage], stops[passage]), item, score
 
     def _verify(self, item: int, passage: np.ndarray) -> tuple[float, float] | None:
         words, settings = self._words[self._offsets[item] : self._offsets[item + 1]], self._settings
@@ -187,10 +221,10 @@ def _item_indexes(items: DataFrame, settings: LeakSettings) -> Iterator[_ItemInd
         if all(total <= max(settings.index_words, longest) for _, total, longest in shares):
             break
         count *= 2
-    stride, postings = max([settings.stride_words, *(longest for _, _, longest in shares)]), weighted_postings(items)
+    postings = weighted_postings(items)
     for number, _, _ in sorted(shares):
         parts = (rows.where(share == number).toArrow() for rows in (items.drop("terms"), postings))
-        yield _ItemIndex(*parts, stride, settings)
+        yield _ItemIndex(*parts, settings)
 
 
 def with_leaks(

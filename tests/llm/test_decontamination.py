@@ -74,6 +74,21 @@ def test_an_item_split_between_two_documents_is_in_neither(spark):
     assert leaked(documents, table(spark, ITEMS, [(1, " ".join(words))])) == [[], []]
 
 
+def test_a_long_item_does_not_make_scattered_words_a_leak_of_a_short_one(spark):
+    short, long = prose(1, 30), prose(2, 3000)
+    words = short.split()
+    scattered = " ".join(" ".join(words[start : start + 3]) + " filler" * 200 for start in range(0, 30, 3))
+    documents = documents_of(spark, [scattered, f"{prose(3, 5000)} {long} {short}"])
+    assert leaked(documents, table(spark, ITEMS, [(1, short), (2, long)])) == [[], [1, 2]]
+
+
+def test_items_are_found_across_the_portions_of_a_huge_text(spark):
+    items = [prose(1, 60), prose(2, 200)]
+    texts = ["x " * (2**17 - len(item.split()) // 2) + item + " x" * 500 for item in items]
+    documents = documents_of(spark, texts).repartitionByRange(2, "doc_id")
+    assert leaked(documents, table(spark, ITEMS, enumerate(items))) == [[0], [1]]
+
+
 def test_a_benchmark_too_large_for_one_index_gives_the_same_leaks(spark):
     items = [prose(number, 20) for number in range(12)]
     documents = documents_of(spark, [" ".join(items[number::5]) for number in range(6)])
