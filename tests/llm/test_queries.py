@@ -5,18 +5,20 @@ import re
 import zlib
 from itertools import accumulate, combinations
 
+import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from playstats.llm import queries, secret_scan
+from playstats.llm import queries, secret_scan, statements
 from playstats.llm.corpus import read_table, tokenizer_file
 from playstats.scratch import materialize
 from playstats.session import side_by_side
 from tests.llm.support import ODD_TEXTS, prose, smallest_linked, table, values, with_clashing_columns
-from tests.support import data_folder, rows
+from tests.support import assert_same_rows, data_folder, rows
 
 JOBS = {
     queries.quality_scores: "documents",
@@ -30,6 +32,11 @@ JOBS = {
     queries.simhash_groups: "documents",
     queries.document_languages: "documents",
 }
+STATEMENTS = {
+    queries.embedding_groups: statements.EMBEDDING_GROUPS,
+    queries.secret_findings: statements.PATTERN_SECRETS,
+    queries.page_archives: statements.PAGE_ARCHIVES,
+}
 COLUMNS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -54,6 +61,30 @@ def run_all(spark, data_dir: str) -> dict:
     return dict(zip(JOBS, side_by_side(spark, lambda job: materialize(job(spark, data_dir)), JOBS)))
 
 
+def assert_as_stated(result, job, data_dir: str) -> None:
+    with duckdb.connect() as connection:
+        connection.register(JOBS[job], read_table(result.sparkSession, data_dir, JOBS[job]).toArrow())
+        stated = connection.sql(STATEMENTS[job])
+        assert_same_rows(rows(result, *stated.columns), stated.fetchall())
+
+
+@pytest.fixture(scope="module")
+def borderline_corpus(spark, tmp_path_factory):
+    """Rows on either side of each rule's limit. All credentials are made up for the test."""
+    secrets = [f"😀 Api_Key' : \"{'a1' * 12} x AKIA{'Z' * 16}", f"AKIA{'Z' * 15} {'f' * 23} token=short é TOKEN=enough"]
+    texts = [*ODD_TEXTS, *secrets, "\n".join(secrets * 3), "secret=token=abcdef", "\u017fecret=abcdef"]
+    pages = [None, "", *("é" * (size // 2) + "x" * (size % 2) for size in (99, 100, 16_276, 16_277, 70_000))] * 3
+    chain = [[np.cos(angle), np.sin(angle), 0.0] for angle in (0.0, 0.0, 0.45, 0.9, 1.352, 3.0)]
+    vectors = [*chain, None, [], [0.0] * 3, [1.0, None, 0.0], [np.nan, 0.0, 0.0], [np.inf, 0.0, 0.0], [1.0, 0.0]] * 2
+    return write_corpus(
+        spark,
+        tmp_path_factory.mktemp("borderline"),
+        documents=enumerate(texts),
+        pages=[(-number, "https://example.org/", html) for number, html in enumerate(pages)],
+        embeddings=enumerate(vectors),
+    )
+
+
 @pytest.fixture(scope="module")
 def results(spark):
     return run_all(spark, data_folder("sf0.01"))
@@ -64,6 +95,12 @@ def documents(spark):
     return read_table(spark, data_folder("sf0.01"), "documents")
 
 
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_results_are_those_of_the_sql_statements(spark, results, borderline_corpus, job):
+    assert_as_stated(results[job], job, data_folder("sf0.01"))
+    assert_as_stated(job(spark, borderline_corpus), job, borderline_corpus)
+
+
 def test_quality_is_right_on_held_out_labels(spark, results):
     scores = results[queries.quality_scores]
     for doc_id, held_out, score, predicted in rows(scores):
