@@ -10,6 +10,7 @@ from playstats.functions.numbers import finite
 from playstats.functions.rates import completion_rate, is_full_listen
 from playstats.functions.text import is_blank
 from playstats.functions.times import hour_start
+from playstats.operators.events import with_event_time
 from playstats.operators.payloads import missing_keys, payload_keys, unknown_keys
 from playstats.operators.relational import with_computed
 from playstats.schemas import DEVICES
@@ -29,8 +30,11 @@ def rate_disagreements(events: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(plays: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A row per test of required values, uniqueness, accepted values, ranges and catalog ids."""
+def quality_report(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A row per test of required values, uniqueness, accepted values, ranges and catalog ids.
+
+    One pass over the events serves all tests but that of uniqueness, which reads and shuffles the ids alone.
+    """
     played, duration = F.col("played_ms"), F.col("duration_ms")
     row_faults = {
         **{f"{name}_missing": is_blank(F.col(name)) for name in ("event_id", "user_id", "track_id", "artist_id")},
@@ -40,16 +44,15 @@ def quality_report(plays: DataFrame, catalog: DataFrame) -> DataFrame:
         "duration_invalid": _not_true(duration > 0),
         "played_out_of_range": _not_true(played >= 0) | (played > duration),
     }
-    by_id = plays.groupBy("event_id").count()
+    by_id = events.groupBy("event_id").count()
     repeated = F.col("event_id").isNotNull() & (F.col("count") > 1)
     listed = catalog.select("track_id", F.lit(True).alias("listed"))
-    by_track = plays.groupBy("track_id").count().join(listed, "track_id", "left")
-    unlisted = F.col("track_id").isNotNull() & F.col("listed").isNull()
-    return (
-        _tally(plays.withColumn("count", F.lit(1)), row_faults)
-        .unionByName(_tally(by_id, {"event_id_repeated": repeated}))
-        .unionByName(_tally(by_track, {"track_not_in_catalog": unlisted}))
-    )
+    failures = (F.count_if(fault).alias(name) for name, fault in row_faults.items())
+    by_track = with_event_time(events).groupBy("track_id").agg(F.count("*").alias("count"), *failures)
+    unlisted = F.when(F.col("track_id").isNotNull() & F.col("listed").isNull(), F.col("count"))
+    failed = {name: F.col(name) for name in row_faults} | {"track_not_in_catalog": unlisted}
+    report = _add_up(by_track.join(listed, "track_id", "left"), failed)
+    return report.unionByName(_tally(by_id, {"event_id_repeated": repeated}))
 
 
 def rollup_report(rollup: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -86,9 +89,14 @@ def _not_true(condition: Column) -> Column:
 
 def _tally(groups: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """A row per fault, counted in one pass over groups that each stand for `count` rows."""
-    failed = (F.zeroifnull(F.sum(F.when(fault, F.col("count")))).alias(name) for name, fault in faults.items())
+    return _add_up(groups, {name: F.when(fault, F.col("count")) for name, fault in faults.items()})
+
+
+def _add_up(groups: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
+    """A row per test, from the number of each group's `count` rows that fail it."""
+    failed = (F.zeroifnull(F.sum(rows)).alias(name) for name, rows in failures.items())
     totals = groups.agg(F.zeroifnull(F.sum("count")).alias("checked_rows"), *failed)
-    listed = totals.unpivot("checked_rows", list(faults), "check_name", "failed_rows")
+    listed = totals.unpivot("checked_rows", list(failures), "check_name", "failed_rows")
     return listed.select("check_name", "checked_rows", "failed_rows", (F.col("failed_rows") == 0).alias("passed"))
 
 

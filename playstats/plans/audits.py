@@ -19,7 +19,7 @@ def event_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per test with the number of events that fail it. An event can fail several.
     """
     space = Workspace(spark, data_dir)
-    return quality.quality_report(space.plays(), space.catalog())
+    return quality.quality_report(space.events(), space.catalog())
 
 
 def rollup_quality_checks(
