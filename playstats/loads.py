@@ -204,7 +204,7 @@ def correct_artist_rollup(warehouse: Warehouse, plays: DataFrame, late: Column)
     groups = materialize(placed.where(late).select(*table.key).distinct())
     on_touched_days = table.split.among(table.with_split(groups))
 
-    corrected = rollups.artist_plays(join_null_safe(placed, groups, table.key, "left_semi").select(*plays.columns))
+    corrected = rollups.artist_plays(rollups.plays_in_groups(plays, groups))
     stored = warehouse.read(table, on_touched_days).select(
         *table.key, F.col("play_count").alias("old_play_count"), F.col("unique_listeners").alias("old_unique_listeners")
     )

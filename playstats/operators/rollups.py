@@ -198,7 +198,11 @@ def newest_artist_plays(plays: DataFrame, count: int = 10, window: timedelta = W
 
 def busiest_track_plays(plays: DataFrame, count: int = 10, window: timedelta = WINDOW) -> DataFrame:
     """The busiest rows of the track rollup. Play counts pick them, so listeners are counted only for those."""
-    keys = ["window_start", *TRACK_KEYS]
-    winners = F.broadcast(busiest_rows(track_play_counts(plays, window), count).select(*keys))
+    winners = F.broadcast(busiest_rows(track_play_counts(plays, window), count).select("window_start", *TRACK_KEYS))
+    return busiest_rows(track_plays(plays_in_groups(plays, winners, window), window), count)
+
+
+def plays_in_groups(plays: DataFrame, groups: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """The plays that fall in one of `groups`, whose columns are `window_start` and the keys of a rollup."""
     placed = plays.withColumn("window_start", event_window(window)["start"])
-    return busiest_rows(track_plays(join_null_safe(placed, winners, keys, "left_semi"), window), count)
+    return join_null_safe(placed, groups, groups.columns, "left_semi").select(*plays.columns)

@@ -118,6 +118,13 @@ def test_facts_of_a_hot_track_are_split_among_tasks(session, nothing_is_small, s
     assert "skew=true" in physical_plan(built)
 
 
+def test_recomputing_a_hot_group_splits_its_plays_among_tasks(nothing_is_small, skewed_plays):
+    groups = materialize(rollups.artist_plays(skewed_plays).select(*tables.AGG_ARTIST_PLAYS.key))
+    recomputed = rollups.artist_plays(rollups.plays_in_groups(skewed_plays, groups))
+    assert recomputed._jdf.queryExecution().toRdd().count() == groups.count()
+    assert "skew=true" in physical_plan(recomputed)
+
+
 @pytest.mark.parametrize("look_up", [publishing.enrich_listens, charts.with_chart_standing])
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(session, nothing_is_small, skewed_plays, look_up):
     tracks = session.range(4001).selectExpr(
@@ -138,6 +145,12 @@ def test_the_artist_rollup_reads_only_its_columns_and_shuffles_twice(session, sc
     assert plan.count("Exchange") == 2 and plan.count("RLIKE") == 1
 
 
+def test_the_quality_checks_read_the_plays_once_and_their_ids_once_more(session):
+    plan = physical_plan(PLANS["event_quality_checks"](session, data_folder("sf0.001")))
+    scans = re.findall(r"play_events.*ReadSchema: struct<(.*)>", plan)
+    assert len(scans) == 2 and "event_id:string" in scans
+
+
 def test_decoding_filters_at_the_scan_and_a_later_filter_parses_nothing_again(session):
     decoded = PLANS["decode_events"](session, data_folder("sf0.001"))
     plan = physical_plan(decoded.where("skipped and event_time is not null"))
