@@ -22,17 +22,20 @@ _OPTIONS = {
 }
 # The types that a JSON value can fail to have. A string column takes any value, as its JSON text.
 _CHECKED_TYPES = ("int", "double", "boolean")
-# A value, between spaces, that Spark may have made from a number spelled otherwise, such as 1.10, 1e3 or -0.
-_RESPELLED = r' (?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")(?: |\z)'
+# What Spark may have made from a number spelled otherwise, such as 1.10, 1e3 or -0: between spaces, or as a
+# member of a list or an object.
+_RESPELLED = r'[ ,:\[](?<![^"]:)(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")(?:[ ,}\]]|\z)'
 # Everything up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# A number that has passed through the parser as a marked string, within a value or as the whole of it.
+_MARKED_NUMBER = f'"{_GUARD}([^"]*)"|^{_GUARD}'
 
 
 def parse_object(text: Column, keys: Columns) -> Column:
     """A struct with the given keys, or null unless the text is a JSON object.
 
     An absent or mistyped value nulls only its own field, and of a repeated key the last one counts.
-    A number that a string key has is spelled as in the text.
+    A string key takes any other value as compact JSON, with its numbers spelled as in the text.
     """
     checked = [key for key, kind in keys.items() if kind in _CHECKED_TYPES]
     textual = [key for key, kind in keys.items() if kind == "string"]
@@ -56,11 +59,12 @@ def parse_object(text: Column, keys: Columns) -> Column:
 
     def as_spelled(found: Column) -> Column:
         def restore(parsed: Column) -> Column:
-            spelled = {key: F.when(_is_respelled(found[key]), parsed[_GUARD][0][key]) for key in textual}
+            unmarked = {key: F.regexp_replace(parsed[_GUARD][0][key], _MARKED_NUMBER, "$1") for key in textual}
+            spelled = {key: F.when(_is_respelled(found[key]), value) for key, value in unmarked.items()}
             return _with_fields(found, {key: value.otherwise(found[key]) for key, value in spelled.items()})
 
-        quoted = _parse_object(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), dict.fromkeys(textual, "string"))
-        return _using(quoted, restore) if textual else found
+        marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_GUARD}$2"')
+        return _using(_parse_object(marked, dict.fromkeys(textual, "string")), restore) if textual else found
 
     return _using(_parse_object(text, keys), fields)
 

@@ -48,6 +48,13 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     assert {(each["track_name"], each["device"], each["played_ms"]) for each in found} == {('"2.50"', "3.0", 5)}
 
 
+def test_numbers_nested_in_a_text_field_keep_their_spelling(spark):
+    values = ["[1.10]", '[1e3,"1e3",-0,7]', '{"a":{"b":[2.50,true]},"1.10":1E+400}', '{"c":0.12345678901234567890123}']
+    found = decoded(spark, ['{"device": %s, "track_name": "[1.0,2.50]", "played_ms": 5}' % value for value in values])
+    assert [fields["device"] for fields in found] == values
+    assert {(fields["track_name"], fields["played_ms"]) for fields in found} == {("[1.0,2.50]", 5)}
+
+
 def strictly_read(text: str) -> list:
     """The text's value in a list, which is empty unless the text is valid JSON."""
     try:
