@@ -48,6 +48,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below the folder matches a glob pattern."""
+        system, path = (self / pattern).resolve()
+        return bool(system.globStatus(path))
+
     def changed_since(self, epoch_seconds: float) -> bool:
         """Whether any of the folder's direct children was written after that time."""
         system, path = self.resolve()

@@ -16,7 +16,8 @@ class ConnectorWarehouse(Warehouse):
     """In the options, `{layer}` and `{table}` stand for those of the table at hand, as in `dbtable={table}`.
 
     Spark gives no way to take rows back from an arbitrary source. Appends are therefore at least once:
-    a load that is repeated adds its rows again, which `verify` reports and a backfill mends.
+    a load that is repeated adds its rows again, which `verify` reports. A backfill mends that unless the
+    source has a `path`.
     """
 
     def __init__(self, spark: SparkSession, source_format: str, options: Mapping[str, str]):
@@ -49,6 +50,9 @@ class ConnectorWarehouse(Warehouse):
         self._write(table, rows, "append")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Refused for a source with a `path`, since Spark would first delete all that is there, whoever wrote it."""
+        if "path" in map(str.lower, self._options):
+            raise ValueError(f"{table} at a connector's path only takes appends; use <folder>?format={self._format}")
         with materialized(table.conform(rows)) as stored:
             self._write(table, stored, "overwrite")
 

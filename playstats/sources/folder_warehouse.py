@@ -42,6 +42,7 @@ class FolderWarehouse(Warehouse):
         self._root = Location(spark, path)
         self._format = file_format
         self._options = options or {}
+        self._refillable: set[tuple[Table, str]] = set()
 
     def create_layer(self, layer: str) -> None:
         (self._root / layer).make_folder()
@@ -78,15 +79,24 @@ class FolderWarehouse(Warehouse):
         return (rows if where is None else rows.where(where)).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
-        """Each load has folders of its own, which a repeat writes anew. The rows are not shuffled."""
+        """Each load has folders of its own. A repeat is written beside them and supersedes them all at once.
+
+        In a table without splits, further repeats refill the folder that this object has made for the first
+        one, so a load that is renewed with every batch piles up no versions. The rows are not shuffled.
+        """
         if not table.appendable:
             raise ValueError(f"{table} is not appendable")
         self.create(table)
         placed = _with_folders(table, rows, load_id or uuid.uuid4().hex)
-        if _matching(self._inherited(table), ["load_id"], [[load_id]]):
-            self._swap(table, placed, _matching(self.folders(table), ["load_id"], [[load_id]]))
+        former = self._folders_of_load(table, load_id) if load_id else []
+        if not former:
+            self._put_folders(table, placed, self.location(table))
+        elif (table, former[0]) in self._refillable:
+            self._put_folders(table, placed, self._home(table) / former[0].partition("/")[0])
         else:
-            self._add_folders(table, placed)
+            self._swap(table, placed, former)
+            if not table.split:
+                self._refillable.update((table, folder) for folder in self._folders_of_load(table, load_id))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         _mark_ready(self._stage_whole(table, rows))
@@ -118,7 +128,8 @@ class FolderWarehouse(Warehouse):
         self.create(table)
         fresh = _with_folders(table, rows, f"upsert-{uuid.uuid4().hex}")
         if _keeps_revisions(table):
-            self._add_folders(table, fresh.withColumn("revision", F.lit(len(self.folders(table)))))
+            revision = fresh.withColumn("revision", F.lit(len(self.folders(table))))
+            self._put_folders(table, revision, self.location(table))
             return
         if not self.folders(table):
             self._swap(table, table.clustered(fresh), [])
@@ -206,6 +217,12 @@ class FolderWarehouse(Warehouse):
         marker = self.location(table) / _READY
         return marker.read_text().splitlines() if marker.exists() else []
 
+    def _folders_of_load(self, table: Table, load_id: str) -> list[str]:
+        """Nearly every load is new, which is found out without listing the folders of all others."""
+        name = re.sub(r"[^A-Za-z0-9_-]+", "*", load_id)
+        is_recent = self.location(table).holds(f"*/load_id={name}" if table.split else f"load_id={name}")
+        return _matching(self.folders(table) if is_recent else self._inherited(table), ["load_id"], [[load_id]])
+
     def _scan(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of some folders, by default of the whole table, with the columns that name those folders."""
         home, columns = self._home(table), table.columns | {"version": "string"} | _folder_columns(table)
@@ -222,10 +239,10 @@ class FolderWarehouse(Warehouse):
     def _writer(self, placed: DataFrame, folder_columns: Iterable[str]) -> DataFrameWriter:
         return placed.write.format(self._format).options(**self._options).partitionBy(*folder_columns)
 
-    def _add_folders(self, table: Table, placed: DataFrame) -> None:
-        """Spark stages the files and moves their folders into place only after every task has succeeded."""
+    def _put_folders(self, table: Table, placed: DataFrame, version: Location) -> None:
+        """Write folders that are new or refillable. Spark moves them into place once every task has succeeded."""
         writer = self._writer(placed, _folder_columns(table)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.location(table).path)
+        writer.mode("overwrite").save(version.path)
 
     def _stage(self, table: Table, placed: DataFrame) -> Location:
         """Write a version that readers do not see yet."""

@@ -32,9 +32,10 @@ def either(request):
 
 
 @pytest.fixture
-def connector(spark, tmp_path):
-    """Spark's ORC source stands in for an outside one."""
-    return open_warehouse(spark, f"connector:orc?path={tmp_path}/{{layer}}/{{table}}")
+def connector(spark):
+    """Spark's plain JDBC source, over the same in-memory library, stands in for an outside one."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return open_warehouse(spark, f"connector:jdbc?url={url}&dbtable={{layer}}_{{table}}&pushDownPredicate=false")
 
 
 @pytest.fixture(params=["warehouse", "database", "connector"])
@@ -77,6 +78,29 @@ def test_a_repeated_load_adds_nothing_but_another_load_does(spark, either):
     assert stored_stats(either, F.col("window_date") == date(2025, 3, 2)) == [(2, None, 6)] * 2
 
 
+def test_a_repeated_load_replaces_its_rows_on_days_that_it_no_longer_has(spark, either):
+    either.append(STATS, stats(spark, (1, "tv", 5), (2, "tv", 6)), "it's a/b=c")
+    either.append(STATS, stats(spark, (1, "car", 1)), "it s a b c")
+    either.append(STATS, stats(spark, (2, "tv", 7)), "it's a/b=c")
+    assert stored_stats(either) == [(1, "car", 1), (2, "tv", 7)]
+
+
+def test_a_repeated_load_removes_no_file_of_an_earlier_run_and_piles_up_no_versions(spark, tmp_path):
+    def load(warehouse, number: int):
+        warehouse.append(recent, frame(spark, recent.columns, [{"event_id": str(number)}]), f"turn-{number % 2}")
+
+    recent = tables.RECENT_EVENT_IDS
+    earlier, later = (open_warehouse(spark, str(tmp_path)) for _ in range(2))
+    for number in range(2):
+        load(earlier, number)
+    opened_before = earlier.read(recent)
+    for number in range(2, 8):
+        load(later, number)
+    assert rows(later.read(recent), "event_id") == [("6",), ("7",)]
+    assert rows(opened_before, "event_id") == [("0",), ("1",)]
+    assert len(list(tmp_path.glob("*/*/version=*"))) == 3
+
+
 def test_a_table_can_be_replaced_by_rows_made_from_it(spark, either):
     either.append(STATS, stats(spark, (1, "tv", 5), (2, "tv", 6)))
     either.replace(STATS, either.read(STATS).where("play_count > 5").withColumn("device", F.upper("device")))
@@ -169,6 +193,15 @@ def test_a_connector_supports_every_kind_of_change(spark, connector):
     assert stored_stats(connector) == [(1, None, 2), (2, "tv", 5), (3, "car", 6)]
 
 
+def test_a_connector_never_empties_a_path(spark, tmp_path):
+    files = open_warehouse(spark, f"connector:orc?path={tmp_path}/{{layer}}/{{table}}")
+    files.append(STATS, stats(spark, (1, "tv", 1)))
+    for change in (files.replace, files.upsert):
+        with pytest.raises(ValueError, match="only takes appends"):
+            change(STATS, stats(spark, (1, "tv", 2)))
+    assert stored_stats(files) == [(1, "tv", 1)]
+
+
 def test_a_batch_of_listeners_writes_only_their_rows(spark, warehouse):
     def upsert(listeners: int, plays: int):
         records = [{"user_id": str(number), "play_count": plays} for number in range(listeners)]
