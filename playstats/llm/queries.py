@@ -74,7 +74,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the secrets of every document as `kind:start:end`, with counts and a digest of those that patterns found."""
+    """List the secrets of every document as `kind:start:end`, with counts and a digest of those that patterns found.
+
+    A pattern's span is its whole match, so that of an assignment begins at the name.
+    """
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
 
     def of_kinds(*wanted: str) -> Column:
@@ -85,7 +88,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(places, ",")
 
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_computed(documents, "found", secret_scan.secret_spans("text")).select(
+    return with_computed(documents, "found", secret_scan.secret_spans("text", whole_matches=True)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

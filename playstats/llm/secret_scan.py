@@ -6,7 +6,7 @@ run is reported if the Shannon entropy of any window reaches the class's thresho
 allow-list excuses it. The allow-list never hides what a pattern has found.
 
 A span has a `kind`, a `start` and an `end` (code points from 0, end exclusive). It covers the secret
-itself: of an assignment, the value but not the name.
+itself: of an assignment, the value but not the name, unless whole matches are asked for.
 """
 
 import codecs
@@ -157,12 +157,12 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     return F.aggregate(_let(symbols, moves), empty, slide, lambda state: math.log2(window) - state["least"] / window)
 
 
-def _pattern_spans(text: Column, rank: int, pattern: SecretPattern) -> Column:
-    def value_length(match: Column) -> Column:
+def _pattern_spans(text: Column, rank: int, pattern: SecretPattern, whole_matches: bool) -> Column:
+    def span_length(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, pattern.regex, pattern.value_group))
-        return F.when(length >= pattern.min_value, length)
+        return F.when(length >= pattern.min_value, F.length(match) if whole_matches else length)
 
-    return _spans(text, pattern.regex, rank, pattern.kind, value_length)
+    return _spans(text, pattern.regex, rank, pattern.kind, span_length)
 
 
 def _entropy_spans(text: Column, rank: int, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
@@ -189,14 +189,16 @@ def secret_spans(
     patterns: Sequence[SecretPattern] = PATTERNS,
     classes: Sequence[CharacterClass] = CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """All spans of a whole text, by start and then in the order of `patterns` and `classes`.
 
     Each kind is searched on its own, so spans of different kinds may overlap. A null text has none.
+    With `whole_matches`, a span covers all that its pattern matched, such as the name in an assignment.
     """
 
     def find(whole: Column) -> Column:
-        known = [_pattern_spans(whole, rank, pattern) for rank, pattern in enumerate(patterns)]
+        known = [_pattern_spans(whole, rank, pattern, whole_matches) for rank, pattern in enumerate(patterns)]
         random = [_entropy_spans(whole, rank, each, allow_list) for rank, each in enumerate(classes, len(patterns))]
         return F.transform(F.sort_array(F.concat(*known, *random)), lambda span: span.dropFields("rank"))
 

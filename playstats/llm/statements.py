@@ -63,10 +63,12 @@ with patterns(rank, kind, regex, value_group, min_value) as (
     select doc_id, rank, kind, min_value,
         generate_subscripts(matches, 1) as place,
         len(unnest(regexp_split_to_array(searched, regex))) + len(unnest(matches)) as step,
-        len(unnest(regexp_extract_all(searched, regex, value_group))) as size
+        len(unnest(matches)) as size,
+        len(unnest(regexp_extract_all(searched, regex, value_group))) as value_size
     from searches
 ), spans as (
-    select *, sum(step) over (partition by doc_id, kind order by place) as stop from steps qualify size >= min_value
+    select *, sum(step) over (partition by doc_id, kind order by place) as stop
+    from steps qualify value_size >= min_value
 )
 select
     doc_id,

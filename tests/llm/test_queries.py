@@ -173,6 +173,18 @@ def test_the_digest_of_secrets_covers_the_spans_that_patterns_found(results):
         assert counts == [sum(span.startswith(kind) for span in known) for kind in ("assign", "access", "hex")]
 
 
+def test_a_reported_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # All credentials are made up for the test.
+    cases = {
+        "😀 Token = 'enough'": "assign:2:17",
+        f"passwd:{'f' * 24}": "assign:0:31,hex:7:31",
+        "password=short secret=token=abcdef": "assign:15:34",
+    }
+    found = queries.secret_findings(spark, write_corpus(spark, tmp_path, documents=enumerate(cases)))
+    expected = [(doc_id, 1, spans, sha256(spans)) for doc_id, spans in enumerate(cases.values())]
+    assert rows(found, "doc_id", "n_assign", "spans", "base_sha256") == expected
+
+
 @pytest.mark.parametrize("copies", [0, 2])
 def test_every_job_reports_on_every_odd_row(spark, tmp_path, results, copies):
     ids = [None, *range(len(ODD_TEXTS) - 2), 3]
