@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstats.operators.codes import Codes, code_tracks
 from playstats.operators.graphs import undirected
 from playstats.operators.ordered import with_row_number
 from playstats.operators.relational import explode_range, top_per_group
@@ -16,7 +17,7 @@ _SHRINKAGE = 5
 def related_tracks(plays: DataFrame, count: int) -> DataFrame:
     """The model: each track's strongest links to tracks played right before or after it."""
     links = materialize(undirected(transitions(plays)))
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total")).hint("merge")
     strongest = top_per_group(links, ["source"], [F.desc("weight"), "target"], count, "rank").join(totals, "source")
     return strongest.select("source", "target", (F.col("weight") / (F.col("total") + _SHRINKAGE)).alias("strength"))
 
@@ -27,19 +28,22 @@ def recommend(plays: DataFrame, count: int = 10, links: int = 20, popularity_wei
     Each heard track votes for its related tracks, more so if it was played often. Popular tracks
     get a vote too: as many of them as the listener has heard, and `count` more, so that enough
     unheard ones are always among them. The work is linear in the listening history.
+
+    The joins are told to shuffle. Spark judges a side by its compressed files, before any row is
+    multiplied, and would gather a row for every heard track of every listener on the driver.
     """
-    plays = plays.dropna(subset=["user_id", "track_id"])
+    codes, plays = code_tracks(plays.dropna(subset=["user_id"]))
     heard = materialize(plays.groupBy("user_id", "track_id").agg(F.log1p(F.count("*")).alias("liking")))
     listeners = materialize(heard.groupBy("user_id").agg(F.count("*").alias("tracks"), F.sum("liking").alias("total")))
 
     by_taste = (
-        heard.join(listeners, "user_id")
-        .join(materialize(related_tracks(plays, links)), F.col("track_id") == F.col("source"))
+        heard.join(listeners.hint("shuffle_hash"), "user_id")
+        .join(materialize(related_tracks(plays, links)).hint("merge"), F.col("track_id") == F.col("source"))
         .select("user_id", F.col("target").alias("track_id"), F.expr("liking / total * strength").alias("vote"))
     )
     by_popularity = (
         explode_range(listeners, "user_id", "place", F.lit(1), F.col("tracks") + count)
-        .join(materialize(_popularity_order(heard)), "place")
+        .join(materialize(_popularity_order(heard, codes)).hint("merge"), "place")
         .select("user_id", "track_id", (popularity_weight * F.col("share")).alias("vote"))
     )
     vetoes = heard.select("user_id", "track_id", F.lit(True).alias("veto"))
@@ -51,13 +55,15 @@ def recommend(plays: DataFrame, count: int = 10, links: int = 20, popularity_wei
         .where(F.col("vetoes") == 0)
     )
     best = top_per_group(scores, ["user_id"], [F.desc("score"), "track_id"], count, "rec_rank")
-    return best.select("user_id", "rec_rank", "track_id", "score")
+    return codes.decode(best.select("user_id", "rec_rank", "track_id", "score"), "track_id")
 
 
-def _popularity_order(heard: DataFrame) -> DataFrame:
+def _popularity_order(heard: DataFrame, codes: Codes) -> DataFrame:
     """Each track's `share` of all listener-track pairs, and its `place` by that share, from 1."""
-    tracks = heard.groupBy("track_id").agg(F.count("*").alias("listeners"))
+    audiences = heard.groupBy("track_id").agg(F.count("*").alias("listeners"))
+    tracks = materialize(codes.decode(audiences.withColumn("code", F.col("track_id")), "track_id"))
     # Most tracks tie on a few listeners, so each tie is cut further by a hash.
     block = -F.col("listeners") * 256 + F.pmod(F.hash("track_id"), F.lit(256))
     share = F.col("listeners") / heard.agg(F.count("*")).scalar()
-    return with_row_number(tracks, "track_id", block, "place").select("place", "track_id", share.alias("share"))
+    ordered = with_row_number(tracks, "code", block, "place")
+    return ordered.select("place", F.col("code").alias("track_id"), share.alias("share"))

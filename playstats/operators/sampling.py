@@ -35,7 +35,7 @@ def weighted_sample(items: DataFrame, key: str, weight: Column, size: int, seed:
     draws = items.sparkSession.range(1, size + 1).select(F.col("id").alias("draw_no"), point.alias("point"))
     return (
         draws.withColumn("cell", F.floor(F.col("point") * cells))
-        .join(covered, "cell")
+        .join(covered.hint("merge"), "cell")
         .where("low <= point and point < high")
         .select("draw_no", key, "weight")
     )
