@@ -59,12 +59,13 @@ class _Groups:
     def with_partners(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Join each such row to those with the same keys and a greater code, slice by slice."""
         sliced = rows.withColumn("slice", F.pmod(F.hash("code"), "slices"))
+        # Spark sizes the partners by their compressed files, before they are multiplied, and would broadcast them.
         partners = rows.select(
             *keys,
             F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
             F.col("code").alias("other_code"),
             F.col("hub_count").alias("other_hub_count"),
-        )
+        ).hint("merge")
         in_slice = [*keys, "slice"]
         pairs = pinned_by(sliced, in_slice, self._comparisons).join(partners, in_slice).where("code < other_code")
         return pairs.withColumn("hub_count", F.least("hub_count", "other_hub_count")).drop("other_hub_count", "slice")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import quotient
+from playstats.operators.codes import Codes
 from playstats.operators.relational import join_null_safe, pinned_by
 from playstats.scratch import LoopState, cached, materialize
 
@@ -104,34 +105,42 @@ def label_communities(edges: DataFrame, max_iterations: int = 500) -> DataFrame:
     2009), which keeps one label from swallowing the graph. A changing quarter of the nodes sits
     out each iteration, so that neighbours cannot swap labels forever. It ends when no node wants to
     move, and it is an error if that takes more than `max_iterations`.
+
+    The edges are shuffled into place once, between codes of their nodes, and the labels come to them.
+    Nothing is broadcast, as that would take every node through the driver in every iteration.
     """
     edges = materialize(edges)
-    degrees = materialize(edges.groupBy("source").agg(F.sum("weight").alias("degree")))
-    total = degrees.agg(F.sum("degree")).first()[0]
+    nodes = Codes(edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree")), "node")
+    total = nodes.table.agg(F.sum("degree")).first()[0]
+    labels, state = nodes.table.dropna(subset=["node"]).withColumn("label", F.col("code")), LoopState()
+    links = nodes.encode(edges, "target").join(labels.hint("shuffle_hash"), F.col("source") == F.col("node"))
     # An empty edge from each node to itself puts the node's present label among those on offer.
-    anchors = degrees.selectExpr("source", "source as target", "0d as weight", "degree")
-    edges = materialize(edges.join(degrees, "source").unionByName(anchors))
+    anchors = labels.selectExpr("code", "code as target", "0d as weight", "degree")
+    routes = materialize(links.select(*anchors.columns).unionByName(anchors))
 
-    labels, state = degrees.selectExpr("source as node", "degree", "source as label"), LoopState()
     others = F.col("volume") - F.when(F.col("present"), F.col("degree")).otherwise(0)
     gain = F.round(F.col("pull") - F.col("degree") * others / total, 9)
-    for iteration in range(max_iterations):
-        volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-        offers = (
-            edges.join(labels.select(F.col("node").alias("target"), "label"), "target")
-            .groupBy(F.col("source").alias("node"), "degree", "label")
-            .agg(F.sum("weight").alias("pull"), F.bool_or(F.expr("source = target")).alias("present"))
-        )
-        rests = F.pmod(F.xxhash64(F.lit(iteration), "node"), F.lit(4)) == 0
-        labels = state.advance(
-            # This kind of join shuffles both sides anew, which lets Spark split the offers of a very common label.
-            join_null_safe(offers, volumes, ["label"], "inner")
-            .groupBy("node", "degree")
-            .agg(F.max(F.struct(gain, "label"))["label"].alias("choice"), F.max_by("label", "present").alias("label"))
-            .withColumn("restless", F.col("choice") != F.col("label"))
-            .withColumn("label", F.when(rests, F.col("label")).otherwise(F.col("choice")))
-            .drop("choice")
-        )
-        if labels.where("restless").isEmpty():
-            return labels.select("node", "label")
+    with cached(pinned_by(routes, ["target"], routes.count())) as routes:
+        for iteration in range(max_iterations):
+            volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+            offers = (
+                routes.join(labels.selectExpr("code as target", "label").hint("shuffle_hash"), "target")
+                .groupBy("code", "degree", "label")
+                .agg(F.sum("weight").alias("pull"), F.bool_or(F.expr("code = target")).alias("present"))
+            )
+            choices = (
+                # This kind of join shuffles both sides anew, which lets Spark split the offers of a very common label.
+                join_null_safe(offers, volumes.hint("shuffle_hash"), ["label"], "inner")
+                .groupBy("code")
+                .agg(F.max(F.struct(gain, "label"))["label"].alias("choice"))
+            )
+            rests = F.pmod(F.xxhash64(F.lit(iteration), "node"), F.lit(4)) == 0
+            labels = state.advance(
+                labels.join(choices.hint("merge"), "code")
+                .withColumn("restless", F.col("choice") != F.col("label"))
+                .withColumn("label", F.when(rests, F.col("label")).otherwise(F.col("choice")))
+                .drop("choice")
+            )
+            if labels.where("restless").isEmpty():
+                return materialize(nodes.decode(labels.select("node", "label"), "label"))
     raise RuntimeError(f"The communities have not settled after {max_iterations} iterations")

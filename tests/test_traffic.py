@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstats.models import recommendations
-from playstats.operators import sampling
+from playstats.operators import audiences, graphs, sampling
 from playstats.scratch import materialize
 
 
@@ -47,3 +47,18 @@ def test_the_cells_of_a_weighted_sample_are_not_broadcast(spark):
     drawn = sampling.weighted_sample(spark.range(50).toDF("item"), key="item", weight=F.lit(1), size=10**7)
     plan = drawn._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [cell#" in plan
+
+
+def test_pairing_audiences_does_not_gather_them_on_the_driver(spark):
+    plays = history(spark, 40_000, 2000, 200)
+    assert traffic(spark, lambda: materialize(audiences.closest_audiences(plays, "track_id")))["to_driver"] < 150_000
+
+
+def test_finding_communities_does_not_gather_the_labels_on_the_driver(spark):
+    ring = spark.range(20_000).selectExpr("md5(string(id))", "md5(string((id + 1) % 20000))", "1d")
+
+    def iterate() -> None:
+        with pytest.raises(RuntimeError, match="not settled"):
+            graphs.label_communities(graphs.undirected(ring.toDF("source", "target", "weight")), max_iterations=1)
+
+    assert traffic(spark, iterate)["to_driver"] < 150_000
