@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstats.operators.codes import code_tracks
 from playstats.operators.graphs import undirected
 from playstats.operators.ordered import with_row_number
 from playstats.operators.sessions import transitions
@@ -24,15 +25,17 @@ def track_vectors(
     `blocks` is the number of tasks that share the work; give it about one per million linked pairs of tracks.
     ALS seeds each block on its own, so the vectors depend on `blocks` and `seed`, but not on the cluster.
     """
+    codes, plays = code_tracks(plays)
     links = materialize(undirected(transitions(plays)))
-    tracks = links.groupBy(F.col("source").alias("track_id")).agg(F.max("weight").alias("weight"))
+    linked = links.groupBy(F.col("source").alias("code")).agg(F.max("weight").alias("weight"))
+    tracks = materialize(codes.decode(linked.withColumn("track_id", F.col("code")), "track_id"))
     numbered = with_row_number(tracks, "track_id", F.pmod(F.hash("track_id"), F.lit(4096)), "id")
-    numbers = materialize(numbered.select("track_id", F.col("id").cast("int"), "weight"))
+    numbers = materialize(numbered.select("track_id", "code", F.col("id").cast("int"), "weight"))
     if links.isEmpty():
         return numbers.select("track_id", F.lit(None).cast("array<float>").alias("vector"))
 
     for end, role in (("source", "user"), ("target", "item")):
-        links = links.join(numbers.select(F.col("track_id").alias(end), F.col("id").alias(role)), end)
+        links = links.join(numbers.select("code", "id").toDF(end, role).hint("shuffle_hash"), end)
     contexts = links.select("user", "item", "weight").union(numbers.select("id", "id", "weight"))
     factoriser = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=20.0, regParam=0.1, seed=seed)
     model = factoriser.setNumBlocks(blocks).fit(contexts.withColumn("rating", F.log1p("weight")))

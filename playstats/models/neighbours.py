@@ -3,6 +3,7 @@
 All tracks start in one cell. As long as a cell is crowded, some of its tracks become the centres of
 smaller cells, and every track moves on to the nearest centres of the cells that it was in. Spark then
 brings each cell to one task, where a matrix product finds the best matches, and merges each track's lists.
+Choices of cells and matches are many per track, so they hold its code and neither its id nor its vector.
 """
 
 import itertools
@@ -12,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstats.operators.codes import Codes
 from playstats.operators.relational import pinned_by, top_per_group
 from playstats.scratch import LoopState, materialize
 from playstats.shipping import ship_library
@@ -20,7 +22,7 @@ from playstats.shipping import ship_library
 _SLICE_TRACKS = 4096
 # Noise below the precision of the vectors, which deals equal tracks evenly among equal centres.
 _TIE_NOISE = 1e-7
-_MATCH = "track_id string, neighbour_id string, similarity double"
+_MATCH = "code bigint, neighbour bigint, similarity double"
 
 
 def nearest_neighbours(
@@ -33,43 +35,56 @@ def nearest_neighbours(
     """
     placed = overlapping_cells(vectors, cell_tracks, overlap, branches)
     matches = (
-        pinned_by(placed, ["cell"], work=placed.count() * count)
+        pinned_by(placed.select("cell", "code", "vector"), ["cell"], work=placed.count() * count)
         .groupBy("cell")
         .applyInPandas(lambda cell: _best_matches(cell, count), _MATCH)
-        .groupBy("track_id", "neighbour_id")
+        # A track has few matches, so one shuffle serves to merge, rank and name them.
+        .repartition("code")
+        .groupBy("code", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
     )
-    best = top_per_group(matches, ["track_id"], [F.desc("similarity"), "neighbour_id"], count, "neighbour_rank")
-    return best.select("track_id", "neighbour_rank", "neighbour_id", "similarity")
+    names = materialize(placed.select("code", "track_id").distinct()).hint("shuffle_hash")
+    return (
+        top_per_group(matches, ["code"], [F.desc("similarity"), "neighbour"], count, "neighbour_rank")
+        .join(names, "code")
+        .join(names.toDF("neighbour", "neighbour_id"), "neighbour")
+        .select("track_id", "neighbour_rank", "neighbour_id", "similarity")
+    )
 
 
 def overlapping_cells(vectors: DataFrame, cell_tracks: int, overlap: int, branches: int) -> DataFrame:
-    """A row for each track and `cell` that it is in. No cell has more than twice `cell_tracks` tracks."""
+    """A row for each track, with its `code`, and each `cell` that it is in. No cell has over twice `cell_tracks`."""
     if min(branches, cell_tracks) < 2 * overlap:
         raise ValueError("Cells shrink only if branches and cell_tracks are at least twice the overlap")
     ship_library(vectors.sparkSession)
-    state = LoopState()
-    placed = state.advance(vectors.selectExpr("track_id", "vector", "0L as cell", "0d as closeness"))
+    tracks, state = Codes(vectors.select("track_id", "vector"), "track_id").table, LoopState()
+    placed = state.advance(tracks.selectExpr("code", "0L as cell", "0d as closeness"))
+
+    def with_track(rows: DataFrame) -> DataFrame:
+        return rows.join(tracks.hint("shuffle_hash"), "code")
+
     for level in itertools.count():
         crowded = materialize(placed.groupBy("cell").count().where(F.col("count") > 2 * cell_tracks))
         if crowded.isEmpty():
-            return placed
-        members = placed.join(crowded, "cell").withColumn("slices", F.ceil(F.col("count") / _SLICE_TRACKS))
-        draw = F.xxhash64("track_id", "cell", F.lit(level))
+            return with_track(placed)
+        members = with_track(placed.join(crowded, "cell")).withColumn("slices", F.ceil(F.col("count") / _SLICE_TRACKS))
+        draws = members.withColumn("child", F.xxhash64("track_id", "cell", F.lit(level))).drop("track_id", "vector")
         centres = (
-            top_per_group(members, ["cell"], [draw], branches, "rank")
+            top_per_group(draws, ["cell"], ["child"], branches, "rank")
             .where(F.col("rank") <= F.ceil(overlap * F.col("count") / cell_tracks))
+            .transform(with_track)
             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-            .select("cell", "slice", "vector", draw.alias("child"))
+            .select("cell", "slice", "vector", "child")
         )
         moved = (
-            members.select("track_id", "vector", "cell", F.pmod(F.xxhash64("track_id"), "slices").alias("slice"))
+            members.withColumn("slice", F.pmod(F.xxhash64("track_id"), "slices"))
+            .select("code", "track_id", "vector", "cell", "slice")
             .groupBy("cell", "slice")
             .cogroup(materialize(centres).groupBy("cell", "slice"))
-            .applyInPandas(lambda tracks, around: _to_nearest_centres(tracks, around, overlap), placed.schema)
+            .applyInPandas(lambda moving, around: _to_nearest_centres(moving, around, overlap), placed.schema)
         )
-        choices = moved.unionByName(placed.join(crowded, "cell", "left_anti"))
-        nearest = top_per_group(choices, ["track_id"], [F.desc("closeness"), "cell"], overlap, "rank")
+        choices = moved.unionByName(placed.join(crowded, "cell", "left_anti")).repartition("code")
+        nearest = top_per_group(choices, ["code"], [F.desc("closeness"), "cell"], overlap, "rank")
         placed = state.advance(nearest.drop("rank"))
 
 
@@ -79,20 +94,22 @@ def _to_nearest_centres(tracks: pd.DataFrame, centres: pd.DataFrame, overlap: in
     closeness = np.stack(tracks["vector"]).astype(float) @ np.stack(centres["vector"]).T + _TIE_NOISE * noise
     kept = min(overlap, len(cells))
     nearest = np.argpartition(-closeness, kept - 1)[:, :kept]
-    copies = tracks[["track_id", "vector"]].iloc[np.arange(len(tracks)).repeat(kept)]
+    copies = tracks[["code"]].iloc[np.arange(len(tracks)).repeat(kept)]
     return copies.assign(cell=cells[nearest.ravel()], closeness=np.take_along_axis(closeness, nearest, axis=1).ravel())
 
 
 def _best_matches(cell: pd.DataFrame, count: int) -> pd.DataFrame:
-    tracks, points = cell["track_id"].to_numpy(), np.stack(cell["vector"])
+    # A fixed order keeps the choice among equally similar tracks independent of the shuffle.
+    cell = cell.sort_values("code")
+    tracks, points = cell["code"].to_numpy(), np.stack(cell["vector"])
     similarities = points @ points.T
     np.fill_diagonal(similarities, -np.inf)
     kept = min(count, len(tracks) - 1)
     best = np.argpartition(-similarities, kept)[:, :kept]
     return pd.DataFrame(
         {
-            "track_id": tracks.repeat(kept),
-            "neighbour_id": tracks[best.ravel()],
+            "code": tracks.repeat(kept),
+            "neighbour": tracks[best.ravel()],
             "similarity": np.take_along_axis(similarities, best, axis=1).ravel(),
         }
     )

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import functions as F
 
-from playstats.models import recommendations
+from playstats.models import embeddings, neighbours, recommendations
 from playstats.operators import audiences, graphs, sampling
 from playstats.scratch import materialize
 
@@ -62,3 +62,25 @@ def test_finding_communities_does_not_gather_the_labels_on_the_driver(spark):
             graphs.label_communities(graphs.undirected(ring.toDF("source", "target", "weight")), max_iterations=1)
 
     assert traffic(spark, iterate)["to_driver"] < 150_000
+
+
+def with_long_ids(rows):
+    """The rows with track ids of 512 characters that hardly compress."""
+    parts = (F.sha2(F.concat("track_id", F.lit(f"/{part}")), 512) for part in range(4))
+    return rows.withColumn("track_id", F.concat(*parts))
+
+
+def test_learning_vectors_moves_the_id_of_a_play_about_once(spark):
+    def on_disk(plays) -> int:
+        return traffic(spark, lambda: materialize(embeddings.track_vectors(plays, iterations=1)))["on_disk"]
+
+    plays = history(spark, 20_000, 100, 1000)
+    assert on_disk(with_long_ids(plays)) - on_disk(plays) < 3 * 512 * 20_000
+
+
+def test_the_neighbour_search_moves_no_ids_with_its_candidates(spark):
+    def on_disk(vectors) -> int:
+        return traffic(spark, lambda: materialize(neighbours.nearest_neighbours(vectors, cell_tracks=200)))["on_disk"]
+
+    vectors = spark.range(2000).selectExpr("string(id) as track_id", "array(float(cos(id)), float(sin(id))) as vector")
+    assert on_disk(with_long_ids(vectors)) - on_disk(vectors) < 20 * 512 * 2000
