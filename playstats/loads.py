@@ -148,9 +148,9 @@ def merge_plays(warehouse: Warehouse, copies: DataFrame) -> None:
         # One scan of the keys finds the days that hold known events. Payloads are read from those days only.
         met_again = warehouse.read(staged).join(ids, "event_id", "left_semi")
         on_touched_days = staged.split.among(staged.with_split(met_again))
-        known = warehouse.read(staged, on_touched_days).join(ids, "event_id", "left_semi")
-        merged = _latest_copies(known.select(*incoming.columns).unionByName(incoming))
-        warehouse.upsert(staged, decode_plays(merged, "payload"), on_touched_days)
+        merged = _latest_copies(warehouse.read(staged, on_touched_days).select(*incoming.columns).unionByName(incoming))
+        # Decoding comes after the last shuffle, so that no event travels both as text and as fields.
+        warehouse.upsert_splits(staged, decode_plays(staged.clustered(merged), "payload"), on_touched_days)
 
 
 def _latest_copies(copies: DataFrame) -> DataFrame:

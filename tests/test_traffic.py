@@ -7,9 +7,12 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import functions as F
 
+from playstats import loads
 from playstats.models import embeddings, neighbours, recommendations
 from playstats.operators import audiences, graphs, sampling
 from playstats.scratch import materialize
+from playstats.sources import tables
+from tests.support import data_files
 
 
 def traffic(spark, job: Callable[[], object]) -> Counter:
@@ -84,3 +87,17 @@ def test_the_neighbour_search_moves_no_ids_with_its_candidates(spark):
 
     vectors = spark.range(2000).selectExpr("string(id) as track_id", "array(float(cos(id)), float(sin(id))) as vector")
     assert on_disk(with_long_ids(vectors)) - on_disk(vectors) < 20 * 512 * 2000
+
+
+def test_merging_plays_moves_few_copies_of_each_payload(spark, warehouse):
+    def merge(first: int, day: int) -> None:
+        fields = "'event_id', string(id), 'track_name', sha2(string(id), 512), 'artist_name', sha2(string(-id), 512)"
+        copies = spark.range(first, first + 10_000).selectExpr(
+            f"to_json(named_struct({fields})) as payload", f"timestamp_ntz'2025-03-{day}' as arrived_at"
+        )
+        loads.merge_plays(warehouse, copies)
+
+    moved = traffic(spark, lambda: (merge(0, 17), merge(5000, 18)))["on_disk"]
+    staged = warehouse.read(tables.STAGED_PLAYS)
+    assert staged.count() == 15_000
+    assert moved < 4.2 * sum(file.stat().st_size for file in data_files(staged))
