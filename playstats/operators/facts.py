@@ -19,7 +19,8 @@ def play_facts(plays: DataFrame, versions: DataFrame) -> DataFrame:
 
     Snapshots are named by their dates. If the one in force lacks the track, the details are null.
     """
-    first = with_play_date(dedupe_events(plays.where(unplaceable_reason().isNull()))).select(*_FROM_PLAY)
+    placeable = plays.where(unplaceable_reason().isNull())
+    first = with_play_date(dedupe_events(placeable, keep_unidentified=False)).select(*_FROM_PLAY)
     day = F.col("play_date").cast("string")
     in_force = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     versions = versions.withColumnRenamed("track_id", "listed_id")

@@ -1,22 +1,27 @@
-"""What whole jobs send to the driver, shuffle and write, in any of their steps."""
+"""What whole jobs read, send to the driver, shuffle and write, in any of their steps."""
 
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from playstats import loads
 from playstats.models import embeddings, neighbours, recommendations
-from playstats.operators import audiences, graphs, sampling
+from playstats.operators import audiences, facts, graphs, sampling
 from playstats.scratch import materialize
 from playstats.sources import tables
-from tests.support import data_files
+from tests.support import data_files, event, frame, plays_of
 
 
 def traffic(spark, job: Callable[[], object]) -> Counter:
-    """The most bytes that one stage of the job sends `to_driver`, and all that it puts `on_disk`, shuffles included."""
+    """The most bytes that one stage of the job sends `to_driver`, and all that it puts `on_disk`, shuffles included.
+
+    `rows_read` counts the rows of all its scans.
+    """
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -25,10 +30,17 @@ def traffic(spark, job: Callable[[], object]) -> Counter:
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage in map(core.statusStore().lastStageAttempt, {stage for each in jobs for stage in each.stageIds}):
+    jobs, store, stages = list(core.statusTracker().getJobIdsForTag(tag)), core.statusStore(), []
+    for number in {stage for each in jobs for stage in context.statusTracker().getJobInfo(each).stageIds}:
+        # A long session soon forgets the stages that it skipped. None that ran may be missing.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(number))
+    completed = sum(store.job(each).numCompletedStages() for each in jobs)
+    assert sum(stage.status().name() == "COMPLETE" for stage in stages) >= completed
+    for stage in stages:
         totals["to_driver"] = max(totals["to_driver"], stage.resultSize())
         totals["on_disk"] += stage.shuffleWriteBytes() + stage.outputBytes()
+        totals["rows_read"] += stage.inputRecords()
     return totals
 
 
@@ -101,3 +113,15 @@ def test_merging_plays_moves_few_copies_of_each_payload(spark, warehouse):
     staged = warehouse.read(tables.STAGED_PLAYS)
     assert staged.count() == 15_000
     assert moved < 4.2 * sum(file.stat().st_size for file in data_files(staged))
+
+
+def test_facts_take_one_pass_over_the_plays(spark, warehouse):
+    unplaceable = [event(event_id=None), event(event_id=None), event(event_ts=None)]
+    played = [event(), event(), event(event_id="", track_id=None), *unplaceable]
+    plays, versions = materialize(plays_of(spark, played).coalesce(1)), frame(spark, tables.TRACK_HISTORY.columns, [])
+    moved = traffic(spark, lambda: warehouse.replace(tables.PLAY_FACTS, facts.play_facts(plays, versions)))
+    assert sorted(warehouse.read(tables.PLAY_FACTS).select("event_id", "track_id").collect()) == [
+        ("", None),
+        ("e1", "t1"),
+    ]
+    assert moved["rows_read"] == len(played)
