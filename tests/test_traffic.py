@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from playstats import loads
 from playstats.models import embeddings, neighbours, recommendations
-from playstats.operators import audiences, facts, graphs, sampling
+from playstats.operators import audiences, catalog, facts, graphs, sampling
+from playstats.schemas import CATALOG_ENTRY
 from playstats.scratch import materialize
 from playstats.sources import tables
-from tests.support import data_files, event, frame, plays_of
+from tests.support import data_files, event, frame, plays_of, rows
 
 
 def traffic(spark, job: Callable[[], object]) -> Counter:
@@ -120,8 +121,15 @@ def test_facts_take_one_pass_over_the_plays(spark, warehouse):
     played = [event(), event(), event(event_id="", track_id=None), *unplaceable]
     plays, versions = materialize(plays_of(spark, played).coalesce(1)), frame(spark, tables.TRACK_HISTORY.columns, [])
     moved = traffic(spark, lambda: warehouse.replace(tables.PLAY_FACTS, facts.play_facts(plays, versions)))
-    assert sorted(warehouse.read(tables.PLAY_FACTS).select("event_id", "track_id").collect()) == [
-        ("", None),
-        ("e1", "t1"),
-    ]
+    assert rows(warehouse.read(tables.PLAY_FACTS), "event_id", "track_id") == [("", None), ("e1", "t1")]
     assert moved["rows_read"] == len(played)
+
+
+def test_the_track_history_takes_two_passes_over_the_catalog(spark, warehouse):
+    listed = [(2, "1", "t1")] * 200 + [(2, "3", None), (2, None, "undated"), (3, "2", "t1"), (None, "2", "rootless")]
+    records = [{"root_rank": root, "snapshot_name": name, "id": track} for root, name, track in listed]
+    entries = materialize(frame(spark, CATALOG_ENTRY, records).coalesce(1))
+    moved = traffic(spark, lambda: warehouse.replace(tables.TRACK_HISTORY, catalog.track_versions(entries)))
+    assert rows(warehouse.read(tables.TRACK_HISTORY), "track_id", "valid_from", "valid_to") == [("t1", "1", "3")]
+    assert moved["rows_read"] < 2.2 * len(listed)
+    assert catalog.track_versions(entries.limit(0)).isEmpty()
