@@ -29,9 +29,17 @@ def play_facts(plays: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def check_facts(facts: DataFrame, versions: DataFrame) -> None:
-    """Raise unless event ids are unique and every version that a fact refers to exists."""
-    if repeated := facts.groupBy("event_id").count().where("count > 1").count():
+    """Raise unless event ids are unique and every version that a fact refers to exists.
+
+    One scan serves both tests. Ids are grouped by two hashes, and compared themselves only if those repeat.
+    """
+    hashes, key = {"long_hash": F.xxhash64("event_id"), "short_hash": F.hash("event_id")}, ["track_id", "valid_from"]
+    groups = facts.withColumns(hashes).groupingSets([list(hashes), key], *hashes, *key).count()
+    is_repeat = F.col("long_hash").isNotNull() & (F.col("count") > 1)
+    is_reference = F.col("track_id").isNotNull() & F.col("valid_from").isNotNull()
+    faults = groups.where(is_repeat | is_reference).select(*key).join(versions, key, "left_anti")
+    suspects, missing = faults.agg(F.count_if(~is_reference), F.count_if(is_reference)).first()
+    if suspects and (repeated := facts.groupBy("event_id").count().where("count > 1").count()):
         raise ValueError(f"{repeated} event ids have more than one fact")
-    key = ["track_id", "valid_from"]
-    if missing := facts.select(*key).dropna().distinct().join(versions, key, "left_anti").count():
+    if missing:
         raise ValueError(f"Facts refer to {missing} track versions that do not exist")
