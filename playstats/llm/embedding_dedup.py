@@ -205,11 +205,17 @@ def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
 
 def _shared_counts(pivots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each of the rows `left` has in common with each of the rows `right`."""
-    common = np.setdiff1d(np.intersect1d(pivots[left], pivots[right]), [_NO_PIVOT], assume_unique=True)
-    rows, places = np.nonzero(np.isin(pivots, common))
-    marks = np.zeros((len(pivots), len(common)), np.float32)
-    marks[rows, np.searchsorted(common, pivots[rows, places])] = 1
-    return marks[left] @ marks[right].T
+    present, places = np.unique(pivots, return_inverse=True)
+    # Each pivot marks the rows `right` that have it, so a row's counts are the sum of its own few pivots' marks.
+    marks = np.zeros((len(present), len(right)), np.min_scalar_type(pivots.shape[1]))
+    marks[places[right], np.arange(len(right))[:, None]] = pivots[right] != _NO_PIVOT
+    return sum(marks[column] for column in places[left].T)
+
+
+def _paired(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the rows `left` and `right` that a matrix marks in some pair, and their part of that matrix."""
+    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+    return left[rows], right[columns], pairs[rows].compress(columns, axis=1)
 
 
 def _link_tile(tile: pa.Table, settings: IndexSettings) -> pa.Table:
@@ -222,18 +228,18 @@ def _link_tile(tile: pa.Table, settings: IndexSettings) -> pa.Table:
     candidates &= (crowds[left, None] != crowds[right]) | (crowds[right] == _NO_CROWD)
     if low == high:
         candidates = np.triu(candidates, 1)
-    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
+    left, right, candidates = _paired(left, right, candidates)
+
+    vectors = _rescaled(matrix_of(tile["vector"]))
+    norms = np.linalg.norm(vectors, axis=1)
+    is_close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= settings.threshold
+    left, right, linked = _paired(left, right, candidates & is_close)
 
     # A pair that meets in several lists counts only in the lowest of them.
     is_filed = np.arange(pivots.shape[1]) < settings.filed
     lower = is_filed & (pivots < pivot) | (pivots < second) & (pivots != pivot)
-    candidates &= _shared_counts(np.where(lower, pivots, _NO_PIVOT), left, right) == 0
-
-    vectors = _rescaled(matrix_of(tile["vector"]))
-    norms = np.linalg.norm(vectors, axis=1)
-    cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-    rows, columns = np.nonzero(candidates & (cosines >= settings.threshold))
+    linked &= _shared_counts(np.where(lower, pivots, _NO_PIVOT), left, right) == 0
+    rows, columns = np.nonzero(linked)
     left, right, copies = left[rows], right[columns], tile["copies"].to_numpy()
 
     forest = Forest(len(tile))
