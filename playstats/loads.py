Quarantine payloads without rereading the load in merge_staging_plays

Symptom: Each merge in merge_staging_plays scanned its stored copy of the load four times.
Evidence: Two of those scans served the quarantine. In the second merge each read all 299,395 payloads to find the 2,244 without an id.
Fix: The copy keeps payloads with and without an id in separate folders, written in the same pass and without a sort, so each step reads only its own.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 701 -> 686 s, shuffle 3.00 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2468 -> 2416 s, shuffle 17.99 -> 17.60 GB, spill 0.00 -> 0.00 GB, read 26.07 -> 17.58 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 670 -> 665 s, shuffle 3.00 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.87 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -137,13 +137,15 @@ def merge_plays(warehouse: Warehouse, copies: DataFrame) -> None:
     staged, quarantine = tables.STAGED_PLAYS, tables.UNIDENTIFIED_PAYLOADS
     warehouse.create(staged)
     warehouse.create(quarantine)
-    identified, arrival = F.col("event_id").isNotNull(), F.col("arrived_at")
-    with materialized(decode_events(copies, "payload", ["event_id"])) as keyed:
+    flagged = decode_events(copies, "payload", ["event_id"]).withColumn("identified", F.col("event_id").isNotNull())
+    identified, arrival = F.col("identified"), F.col("arrived_at")
+    with materialized(flagged, split_by="identified") as keyed:
         unidentified = quarantine.conform(keyed.where(~identified))
         held = warehouse.read(quarantine, quarantine.split.among(quarantine.with_split(unidentified)))
         warehouse.append(quarantine, unidentified.exceptAll(held))
 
-        incoming = keyed.where(identified).withColumns({"first_seen": arrival, "last_seen": arrival}).drop("arrived_at")
+        seen = {"first_seen": arrival, "last_seen": arrival}
+        incoming = keyed.where(identified).withColumns(seen).drop("arrived_at", "identified")
         ids = incoming.select("event_id").distinct()
         # One scan of the keys finds the days that hold known events. Payloads are read from those days only.
         met_again = warehouse.read(staged).join(ids, "event_id", "left_semi")

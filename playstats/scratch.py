@@ -12,7 +12,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats.locations import Location
-from playstats.session import is_local
+from playstats.session import is_local, temporary_settings
+
+# A task sorts its rows by folder only once it has this many files open, which a flag's two values never reach.
+_UNSORTED_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,10 +48,11 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
 class _Step:
     """Rows written to a folder made just for them, which goes when the application ends at the latest."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, split_by: str | None = None):
         spark = rows.sparkSession
         folder = Location(spark, new_folder(spark, "step"))
-        rows.write.parquet(folder.path)
+        with temporary_settings(spark, _UNSORTED_SPLIT if split_by else {}):
+            rows.write.parquet(folder.path, partitionBy=split_by)
         self._system, self._path = folder.resolve()
         self._system.deleteOnExit(self._path)
         self.rows = spark.read.schema(rows.schema).parquet(folder.path)
@@ -69,9 +73,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that nothing reads after the block."""
-    step = _Step(rows)
+def materialized(rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that nothing reads after the block.
+
+    `split_by` names a flag whose values are stored apart, so that a filter on it reads only its own rows.
+    """
+    step = _Step(rows, split_by)
     try:
         yield step.rows
     finally:

@@ -13,15 +13,15 @@ from playstats import loads
 from playstats.models import embeddings, neighbours, recommendations
 from playstats.operators import audiences, catalog, facts, graphs, sampling
 from playstats.schemas import CATALOG_ENTRY
-from playstats.scratch import materialize
+from playstats.scratch import materialize, materialized
 from playstats.sources import tables
-from tests.support import data_files, event, frame, plays_of, rows
+from tests.support import at, data_files, event, frame, payload, plays_of, rows
 
 
 def traffic(spark, job: Callable[[], object]) -> Counter:
     """The most bytes that one stage of the job sends `to_driver`, and all that it puts `on_disk`, shuffles included.
 
-    `rows_read` counts the rows of all its scans.
+    `rows_read` counts the rows of all its scans, and `in_memory` the bytes that its tasks hold to sort, group and join.
     """
     context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
@@ -42,6 +42,7 @@ def traffic(spark, job: Callable[[], object]) -> Counter:
         totals["to_driver"] = max(totals["to_driver"], stage.resultSize())
         totals["on_disk"] += stage.shuffleWriteBytes() + stage.outputBytes()
         totals["rows_read"] += stage.inputRecords()
+        totals["in_memory"] += stage.peakExecutionMemory()
     return totals
 
 
@@ -145,3 +146,26 @@ def test_sound_facts_are_tested_in_one_pass(spark):
         facts.check_facts(built.union(built.where("event_id is null")), versions.limit(0))
     with pytest.raises(ValueError, match="to 1 track versions"):
         facts.check_facts(built, versions.limit(0))
+
+
+def copies_of(spark, records):
+    return materialize(frame(spark, "payload string, arrived_at timestamp_ntz", records).coalesce(1))
+
+
+def test_quarantining_payloads_reads_none_that_have_an_id(spark, warehouse):
+    # The broken payloads are made up for the test.
+    broken = [("", None), *[("{cut", at("00:00:00"))] * 2, (None, at("00:00:00"))]
+    copies = copies_of(spark, broken + [(payload(event(event_id=str(n % 10))), at("00:00:00")) for n in range(500)])
+    for _ in range(2):
+        assert traffic(spark, lambda: loads.merge_plays(warehouse, copies))["rows_read"] < 3.2 * 500
+    loads.merge_plays(warehouse, copies.limit(0))
+    assert rows(warehouse.read(tables.UNIDENTIFIED_PAYLOADS)) == broken
+    assert rows(warehouse.read(tables.STAGED_PLAYS), "event_id") == [(str(n),) for n in range(10)]
+
+
+def test_storing_rows_apart_by_a_flag_sorts_nothing(spark):
+    def store() -> None:
+        with materialized(spark.range(100).selectExpr("id", "id % 4 = 0 as flag"), split_by="flag") as stored:
+            assert rows(stored.where("flag"), "id") == [(n,) for n in range(0, 100, 4)]
+
+    assert traffic(spark, store)["in_memory"] == 0
