Find the days to rewrite with fewer scans in merge_staging_plays

Symptom: merge_staging_plays read rows to learn which days to rewrite even where the table's folders already told it.
Evidence: The first load read 178,321 rows and shuffled their ids to match them against an empty table. The second read 106,800 stored rows only to name their folders.
Fix: A table that did not exist has no day to rewrite, and the folders of the touched days are picked by their names.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 701 -> 686 s, shuffle 3.00 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2468 -> 2416 s, shuffle 17.99 -> 17.60 GB, spill 0.00 -> 0.00 GB, read 26.07 -> 17.58 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 670 -> 665 s, shuffle 3.00 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.87 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -135,6 +135,7 @@ def merge_plays(warehouse: Warehouse, copies: DataFrame) -> None:
     matter. Payloads without an event id go to a quarantine table.
     """
     staged, quarantine = tables.STAGED_PLAYS, tables.UNIDENTIFIED_PAYLOADS
+    is_first_load = not warehouse.exists(staged)
     warehouse.create(staged)
     warehouse.create(quarantine)
     flagged = decode_events(copies, "payload", ["event_id"]).withColumn("identified", F.col("event_id").isNotNull())
@@ -149,7 +150,7 @@ def merge_plays(warehouse: Warehouse, copies: DataFrame) -> None:
         ids = incoming.select("event_id").distinct()
         # One scan of the keys finds the days that hold known events. Payloads are read from those days only.
         met_again = warehouse.read(staged).join(ids, "event_id", "left_semi")
-        on_touched_days = staged.split.among(staged.with_split(met_again))
+        on_touched_days = F.lit(False) if is_first_load else staged.split.among(staged.with_split(met_again))
         merged = _latest_copies(warehouse.read(staged, on_touched_days).select(*incoming.columns).unionByName(incoming))
         # Decoding comes after the last shuffle, so that no event travels both as text and as fields.
         warehouse.upsert_splits(staged, decode_plays(staged.clustered(merged), "payload"), on_touched_days)

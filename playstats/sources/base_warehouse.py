@@ -69,7 +69,8 @@ class Warehouse(ABC):
     def upsert_splits(self, table: Table, rows: DataFrame, where: Column) -> None:
         """Like `upsert`, for rows that update every stored row of the splits that `where` names, and no other.
 
-        New and updated rows may fall in any split. They should come from `Table.clustered`.
+        `where` uses only the split column. New and updated rows may fall in any split. They should come
+        from `Table.clustered`.
         """
         self.upsert(table, rows, where)
 

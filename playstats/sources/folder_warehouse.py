@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -150,7 +151,7 @@ class FolderWarehouse(Warehouse):
             super().upsert_splits(table, rows, where)
             return
         self.create(table)
-        self._swap(table, _with_folders(table, rows), self._holding(table, self._scan(table).where(where)))
+        self._swap(table, _with_folders(table, rows), self._holding(table, self._listing(table).where(where)))
 
     def distribute(self, rows: DataFrame, conditions: Mapping[Table, Column]) -> None:
         """Appendable tables without splits are written in one pass, and their folders then moved into place."""
@@ -239,8 +240,16 @@ class FolderWarehouse(Warehouse):
         reader = home.spark.read.format(self._format).options(**self._options, basePath=home.path)
         return reader.schema(ddl(columns)).load([(home / folder).path for folder in folders])
 
+    def _listing(self, table: Table) -> DataFrame:
+        """A row for each folder of the table, with only the columns that name it. No data file is opened."""
+        columns = {"version": "string"} | _folder_columns(table)
+        named = [dict(unquote(part).split("=", 1) for part in folder.split("/")) for folder in self.folders(table)]
+        names = pa.Table.from_pylist(named, pa.schema(dict.fromkeys(columns, pa.string())))
+        values = (F.nullif(name, F.lit(_NULL_FOLDER)).cast(kind).alias(name) for name, kind in columns.items())
+        return self._root.spark.createDataFrame(names).select(*values)
+
     def _holding(self, table: Table, scanned: DataFrame) -> list[str]:
-        """The folders that these rows of a scan come from."""
+        """The folders that these rows of a scan or a listing come from."""
         columns = ["version", *_folder_columns(table)]
         return _matching(self.folders(table), columns, scanned.select(*columns).distinct().collect())
 

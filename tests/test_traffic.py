@@ -169,3 +169,13 @@ def test_storing_rows_apart_by_a_flag_sorts_nothing(spark):
             assert rows(stored.where("flag"), "id") == [(n,) for n in range(0, 100, 4)]
 
     assert traffic(spark, store)["in_memory"] == 0
+
+
+def test_finding_the_days_to_rewrite_takes_at_most_one_scan_of_the_keys(spark, warehouse):
+    arrivals = [at("00:00:00", 1), at("00:00:00", 2), None]
+    records = [(payload(event(event_id=str(n))), arrivals[n % 3]) for n in range(300)]
+    first, second = copies_of(spark, records), copies_of(spark, records[1:3])
+    assert traffic(spark, lambda: loads.merge_plays(warehouse, first))["rows_read"] == 2 * 300
+    # The new copies three times, all stored keys, and the two days that those copies touch.
+    assert traffic(spark, lambda: loads.merge_plays(warehouse, second))["rows_read"] == 3 * 2 + 300 + 200
+    assert rows(warehouse.read(tables.STAGED_PLAYS), "payload", "first_seen") == sorted(records)
