@@ -288,9 +288,11 @@ def near_duplicate_vectors(embeddings: DataFrame, settings: IndexSettings = Inde
         .union(_crowd_links(indexed))
     )
 
-    own_copies = indexed.select("node", (F.col("copies") - 1).alias("links"))
-    degrees = own_copies.union(found.select("source", "links")).groupBy("node").agg(F.sum("links").alias("n_links"))
-    facts = smallest_reachable(indexed, found.select("source", "target")).join(degrees, "node")
+    degrees = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
+    counted = indexed.join(degrees, "node", "left").withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
+    # A vector without copies or links is a group of its own, so it need not go through the grouping.
+    linked = materialize(counted.where(F.col("n_links") > 0).select("node", "label", "n_links"))
+    facts = smallest_reachable(linked, found.select("source", "target")).join(linked.drop("label"), "node")
     component = F.coalesce("smallest", "vec_id")
     return lookup(members, facts, "node", F.col("vec_id")).select(
         "vec_id",
