@@ -56,6 +56,18 @@ def test_facts_take_the_track_version_of_their_day_and_are_tested(spark, warehou
         facts.check_facts(built, versions.where("track_name != 'Old'"))
 
 
+def test_facts_without_an_id_repeat_each_other_and_those_without_a_version_refer_to_none(spark):
+    records = [("a", "t1", "1"), ("A", "t1", "1"), ("", "unlisted", None), (None, None, "2")]
+    built = frame(spark, "event_id string, track_id string, valid_from string", records)
+    versions = frame(spark, "track_id string, valid_from string", [("t1", "1")] * 2)
+    facts.check_facts(built, versions)
+    facts.check_facts(built.limit(0), versions.limit(0))
+    with pytest.raises(ValueError, match="^1 event ids"):
+        facts.check_facts(built.union(built.where("event_id is null")), versions.limit(0))
+    with pytest.raises(ValueError, match="to 1 track versions"):
+        facts.check_facts(built, versions.limit(0))
+
+
 def test_replay_replaces_all_three_rollups_whose_tests_then_catch_a_doubled_load(spark, warehouse):
     def failed_tests():
         return rows(verification.rollup_tests(warehouse).where("not passed"), "table_name", "check_name", "failed_rows")
