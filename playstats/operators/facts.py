@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.events import dedupe_events, with_play_date
-from playstats.schemas import TRACK_DETAILS
+from playstats.operators.relational import ascending
+from playstats.schemas import EVENT_FIELDS, TRACK_DETAILS
 
 _FROM_PLAY = ("event_id", "play_date", "event_time", "user_id", "track_id", "played_ms", "skipped", "device", "country")
+# The fields by which `dedupe_events` breaks ties, but the last two, which cannot change a fact.
+_TIE_BREAKERS = [field for field in EVENT_FIELDS if field not in ("source", "completion_rate")]
 
 
 def unplaceable_reason() -> Column:
@@ -19,8 +22,8 @@ def play_facts(plays: DataFrame, versions: DataFrame) -> DataFrame:
 
     Snapshots are named by their dates. If the one in force lacks the track, the details are null.
     """
-    placeable = plays.where(unplaceable_reason().isNull())
-    first = with_play_date(dedupe_events(placeable, keep_unidentified=False)).select(*_FROM_PLAY)
+    placeable, order = plays.where(unplaceable_reason().isNull()), ["consumed_at", *ascending(*_TIE_BREAKERS)]
+    first = with_play_date(dedupe_events(placeable, order, keep_unidentified=False)).select(*_FROM_PLAY)
     day = F.col("play_date").cast("string")
     in_force = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     versions = versions.withColumnRenamed("track_id", "listed_id")

@@ -1,5 +1,7 @@
 """What whole jobs read, send to the driver, shuffle and write, in any of their steps."""
 
+import math
+import random
 import uuid
 from collections import Counter
 from collections.abc import Callable
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from playstats import loads
 from playstats.models import embeddings, neighbours, recommendations
 from playstats.operators import audiences, catalog, facts, graphs, sampling
-from playstats.schemas import CATALOG_ENTRY
+from playstats.operators.events import dedupe_events, with_event_time
+from playstats.schemas import CATALOG_ENTRY, PLAY_EVENT, TRACK_DETAILS
 from playstats.scratch import materialize, materialized
 from playstats.sources import tables
 from tests.support import at, data_files, event, frame, payload, plays_of, rows
@@ -126,6 +129,24 @@ def test_facts_take_one_pass_over_the_plays(spark, warehouse):
     assert moved["rows_read"] == len(played)
 
 
+def test_facts_break_ties_like_dedupe_events_without_reading_the_last_fields(spark):
+    chance, times = random.Random(1), ["2025-03-17T01:00:00+02:00", "2025-03-17T00:00:00Z"]
+    by_type = {"string": ["", "a"], "int": [1, 2], "boolean": [False, True], "double": [-0.0, math.nan]}
+    values = {name: [None, *by_type.get(kind, [at("00:00:00")])] for name, kind in PLAY_EVENT.items()}
+    played = []
+    for number in range(600):
+        shared = {name: chance.choice(values[name]) for name in ["consumed_at", *values][: number % len(values)]}
+        for _ in range(3):
+            own = {name: chance.choice(options) for name, options in values.items()}
+            played.append(own | shared | {"event_id": str(number), "event_ts": chance.choice(times)})
+    plays = materialize(with_event_time(frame(spark, PLAY_EVENT, played)))
+    built = facts.play_facts(plays, frame(spark, tables.TRACK_HISTORY.columns, []))
+    from_play = built.drop("play_date", "valid_from", *TRACK_DETAILS).columns
+    assert rows(built, *from_play) == rows(dedupe_events(plays), *from_play)
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    assert "source#" not in plan and "completion_rate#" not in plan
+
+
 def test_the_track_history_takes_two_passes_over_the_catalog(spark, warehouse):
     listed = [(2, "1", "t1")] * 200 + [(2, "3", None), (2, None, "undated"), (3, "2", "t1"), (None, "2", "rootless")]
     records = [{"root_rank": root, "snapshot_name": name, "id": track} for root, name, track in listed]
