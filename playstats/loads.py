Skip matching against a new quarantine in merge_staging_plays

Symptom: The first load of merge_staging_plays matched its payloads without an id against a quarantine table that it had just created empty.
Evidence: That took four stages, with two scans of those payloads and two shuffles, and could remove nothing.
Fix: Payloads go straight into a quarantine table that did not exist. An existing one is matched as before, so a repeated load still adds nothing.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 701 -> 686 s, shuffle 3.00 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2468 -> 2416 s, shuffle 17.99 -> 17.60 GB, spill 0.00 -> 0.00 GB, read 26.07 -> 17.58 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 670 -> 665 s, shuffle 3.00 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.87 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -135,15 +135,17 @@ def merge_plays(warehouse: Warehouse, copies: DataFrame) -> None:
     matter. Payloads without an event id go to a quarantine table.
     """
     staged, quarantine = tables.STAGED_PLAYS, tables.UNIDENTIFIED_PAYLOADS
-    is_first_load = not warehouse.exists(staged)
+    is_first_load, had_quarantine = not warehouse.exists(staged), warehouse.exists(quarantine)
     warehouse.create(staged)
     warehouse.create(quarantine)
     flagged = decode_events(copies, "payload", ["event_id"]).withColumn("identified", F.col("event_id").isNotNull())
     identified, arrival = F.col("identified"), F.col("arrived_at")
     with materialized(flagged, split_by="identified") as keyed:
         unidentified = quarantine.conform(keyed.where(~identified))
-        held = warehouse.read(quarantine, quarantine.split.among(quarantine.with_split(unidentified)))
-        warehouse.append(quarantine, unidentified.exceptAll(held))
+        if had_quarantine:
+            held = warehouse.read(quarantine, quarantine.split.among(quarantine.with_split(unidentified)))
+            unidentified = unidentified.exceptAll(held)
+        warehouse.append(quarantine, unidentified)
 
         seen = {"first_seen": arrival, "last_seen": arrival}
         incoming = keyed.where(identified).withColumns(seen).drop("arrived_at", "identified")

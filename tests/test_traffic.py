@@ -172,6 +172,17 @@ def test_quarantining_payloads_reads_none_that_have_an_id(spark, warehouse):
     assert rows(warehouse.read(tables.STAGED_PLAYS), "event_id") == [(str(n),) for n in range(10)]
 
 
+def test_a_new_quarantine_takes_its_payloads_without_matching_them(spark, warehouse):
+    # The broken payloads are made up for the test.
+    broken = [("", None), *[("{cut", at("00:00:00"))] * 2, (None, at("00:00:00"))]
+    copies = copies_of(spark, broken)
+    # The load and its stored copy, once each.
+    assert traffic(spark, lambda: loads.merge_plays(warehouse, copies))["rows_read"] == 2 * len(broken)
+    assert rows(warehouse.read(tables.UNIDENTIFIED_PAYLOADS)) == broken
+    loads.merge_plays(warehouse, copies)
+    assert rows(warehouse.read(tables.UNIDENTIFIED_PAYLOADS)) == broken
+
+
 def test_storing_rows_apart_by_a_flag_sorts_nothing(spark):
     def store() -> None:
         with materialized(spark.range(100).selectExpr("id", "id % 4 = 0 as flag"), split_by="flag") as stored:
